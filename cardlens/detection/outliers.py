@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cardlens.functions.exact import sum_or_zero
-from cardlens.functions.moments import MOMENT_COLUMNS, Moments, moment_sums
+from cardlens.functions.moments import MOMENT_COLUMNS, Moments, moment_sums, with_upper_limit
 from cardlens.functions.risk import fraud_count
 from cardlens.functions.row_rules import all_present
 from cardlens.operators.joins import lookup
@@ -37,13 +37,13 @@ def category_baselines(star: Star, sigmas: float = SIGMAS) -> DataFrame:
         *(F.sum(name).over(category).alias(name) for name in MOMENT_COLUMNS),
     )
     moments = Moments.from_columns()
-    return merged.select(
+    return with_upper_limit(merged, sigmas).select(
         "spelling",
         "category",
         moments.count.alias("txns"),
         moments.mean().alias("category_mean"),
         moments.stddev().alias("category_stddev"),
-        moments.upper_limit(sigmas).alias("upper_limit"),
+        "upper_limit",
     )
 
 
@@ -125,28 +125,30 @@ def sigma_clipping(star: Star, sigmas: float = SIGMAS, max_passes: int = 10) ->
     What a category keeps is always its amounts up to some limit, so a pass hands on just that limit. Once a
     pass removes nothing, later ones do not either; ``rounds`` counts those that removed something.
     """
-    histogram = _amount_histogram(star)
-    moments = Moments.from_columns()
-    next_limit = moments.upper_limit(sigmas).alias("upper_limit")
+    histogram = materialize(_amount_histogram(star))
     is_kept = F.col("amount") <= F.col("upper_limit")
+    removals = {"removed": "txns", "removed_frauds": "frauds"}
     summary = [
         *moment_sums("kept_amount", copies="txns"),
-        sum_or_zero(F.when(~is_kept, F.col("txns"))).alias("removed"),
-        sum_or_zero(F.when(~is_kept, F.col("frauds"))).alias("removed_frauds"),
+        *(sum_or_zero(F.when(~is_kept, F.col(count))).alias(name) for name, count in removals.items()),
     ]
+    removed_more = (F.col("removed") > F.col("removed_before")).cast("int")
 
     state = histogram.groupBy("category").agg(
-        *moment_sums(copies="txns"), *(F.lit(0).alias(name) for name in ("rounds", "removed", "removed_frauds"))
+        *moment_sums(copies="txns"), *(F.lit(0).alias(name) for name in ["rounds", *removals])
     )
     for _ in range(max_passes):
-        limits = state.select("category", "rounds", F.col("removed").alias("removed_before"), next_limit)
+        limits = with_upper_limit(state, sigmas).select(
+            "category", "upper_limit", "rounds", F.col("removed").alias("removed_before")
+        )
         state = (
-            lookup(histogram, limits, "category")
+            lookup(histogram, materialize(limits), "category")
             .withColumn("kept_amount", F.when(is_kept, F.col("amount")))
             .groupBy("category", "rounds", "removed_before")
             .agg(*summary)
-            .withColumn("rounds", F.col("rounds") + (F.col("removed") > F.col("removed_before")).cast("int"))
+            .withColumn("rounds", F.col("rounds") + removed_more)
         )
+    moments = Moments.from_columns()
     return state.select(
         "category",
         "rounds",

@@ -26,8 +26,10 @@ def spend_anomalies(star: Star, sigmas: float = SIGMAS, min_history: int = 10) -
 
     # Only the few seconds whose highest amount stands out go back to meet the facts.
     history = Moments.from_columns("prior_")
-    flagged = histories.where((history.count >= min_history) & history.is_beyond(F.col("highest"), sigmas))
-    judged = lookup(facts, materialize(flagged.select("customer_id", "full_date", *prior)), ["customer_id", "full_date"])
+    comparable = (history.count >= min_history) & history.varies()
+    flagged = histories.where(comparable & history.is_beyond(F.col("highest"), sigmas))
+    second = ["customer_id", "full_date"]
+    judged = lookup(facts, materialize(flagged.select(*second, *prior)), second)
     return judged.where(history.is_beyond(F.col("amount"), sigmas)).select(
         "transaction_id",
         "customer_id",

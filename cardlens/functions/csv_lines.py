@@ -20,16 +20,16 @@ _OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _UNTYPED}
 _LINE_END = chr(0xFFFF)
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
-# Possessive quantifiers keep matching linear in the length of the line.
-_ANY_FIELD = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^",\r\n]*+)'
+# Atomic groups never backtrack, which keeps matching linear in the length of the line.
+_ANY_FIELD = '(?>(?:"(?>[^"]*)")++|[^",]*)'
 
 
 def _field_pattern(data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return _ANY_FIELD
-    fraction = r"(?:\.[0-9]++)?+" if isinstance(data_type, DecimalType) else ""
-    number = rf"(?:[+-]?+[0-9]++{fraction})?+"
-    return f'(?:"{number}"|{number})'
+    fraction = r"(?:\.[0-9]+)?" if isinstance(data_type, DecimalType) else ""
+    number = f"[+-]?[0-9]+{fraction}"
+    return f'(?>{number}|"(?>{number})?"|)'
 
 
 _ANY_WIDTH = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
@@ -38,7 +38,11 @@ _PLAIN_NUMBERS = ",".join(_field_pattern(field.dataType) for field in FIELDS)
 
 
 def _matches(line: Column, pattern: str) -> Column:
-    return line.rlike(rf"\A{pattern}\z")
+    return ~has_line_break(line) & line.rlike(rf"\A{pattern}\z")
+
+
+def has_line_break(text: Column) -> Column:
+    return text.contains("\n") | text.contains("\r")
 
 
 def is_valid_header(line: Column) -> Column:

@@ -7,7 +7,7 @@ count, sum and sum of squares are exact decimals, and can be added across mercha
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.schema import MONEY
@@ -45,33 +45,37 @@ class Moments:
         return self.total.cast("double") / self.count
 
     def stddev(self) -> Column:
-        rough = self.count * self.squares.cast("double") - F.pow(self.total, 2)
-        spread = F.coalesce(self._spread().cast("double"), F.greatest(rough, F.lit(0.0)))
-        return F.sqrt(spread) / self.count
+        return F.sqrt(self._spread()) / self.count
 
     def z_score(self, amount: Column) -> Column:
         """Standard deviations from the mean up to ``amount``; null if all amounts are equal."""
-        return F.try_divide(self._excess(amount).cast("double") / self.count, self.stddev())
+        return F.try_divide(self._excess(amount), F.sqrt(self._spread()))
+
+    def varies(self) -> Column:
+        """Whether the amounts are not all equal."""
+        return self._spread() > 0
 
     def is_beyond(self, amount: Column, sigmas: float) -> Column:
         """Whether ``amount`` is strictly above the mean plus ``sigmas`` deviations.
 
-        Both sides are squared, so the test is exact. Doubles decide only where 38 digits do not suffice.
+        Both sides are squared, so the test is exact. A square too large for a decimal is surely beyond.
         """
         excess = self._excess(amount)
-        allowed = F.try_multiply(self._spread(), F.lit(Decimal(str(sigmas)) ** 2))
-        rough = amount > self.mean() + sigmas * self.stddev()
-        return (excess > 0) & F.coalesce(F.try_multiply(excess, excess) > allowed, rough)
-
-    def upper_limit(self, sigmas: float) -> Column:
-        """The greatest amount, to the cent, that is not beyond ``sigmas`` deviations."""
-        nearest = (self.mean() + sigmas * self.stddev()).cast(MONEY)
-        return F.when(self.is_beyond(nearest, sigmas), nearest - _CENT).otherwise(nearest).cast(MONEY)
+        allowed = self._spread() * Decimal(str(sigmas)) ** 2
+        return (excess > 0) & F.coalesce(F.try_multiply(excess, excess) > allowed, F.lit(True))
 
     def _excess(self, amount: Column) -> Column:
         """The count times the distance of ``amount`` from the mean."""
         return self.count * amount - self.total
 
     def _spread(self) -> Column:
-        """The squared count times the variance; null on overflow."""
-        return F.try_multiply(self.count, self.squares) - F.try_multiply(self.total, self.total)
+        """The squared count times the variance. It fits for a trillion amounts of around $100,000."""
+        return self.count * self.squares - self.total * self.total
+
+
+def with_upper_limit(rows: DataFrame, sigmas: float) -> DataFrame:
+    """To rows with ``MOMENT_COLUMNS``, add ``upper_limit``: the last cent within ``sigmas`` deviations."""
+    moments, nearest = Moments.from_columns(), F.col("upper_limit")
+    rounded = rows.withColumn("upper_limit", (moments.mean() + sigmas * moments.stddev()).cast(MONEY))
+    settled = F.when(moments.is_beyond(nearest, sigmas), nearest - _CENT).otherwise(nearest)
+    return rounded.withColumn("upper_limit", settled.cast(MONEY))

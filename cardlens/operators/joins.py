@@ -14,16 +14,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     Nothing is broadcast by force: Spark broadcasts ``table`` if it measures it to be small, and otherwise
     shuffles and splits the hot partitions. It splits them only if each side has a shuffle of its own and no
     later step counts on the join's partitioning, which is not so next to an aggregate or another join on
-    the same key. Hiding the partitioning of ``table`` and of the result keeps the split possible.
+    the same key. Fencing ``table`` and the result keeps the split possible.
     """
-    return _hide_partitioning(rows.join(_hide_partitioning(table), on, how))
+    return fence(rows.join(fence(table), on, how))
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """The same partitions, with no row moved, but the planner no longer knows how they came about."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same column names."""
     return reduce(lambda above, below: above.unionByName(below), tables)
-
-
-def _hide_partitioning(rows: DataFrame) -> DataFrame:
-    """The same partitions, no rows moved, but without a promise about which keys lie where."""
-    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

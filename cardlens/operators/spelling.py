@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import folded
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import fence, lookup
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def merge_spellings(
     """
     keys = {f"_folded_{name}": folded(name) for name in text}
     shown = [F.min(name).alias(name) for name in text]
-    return rows.withColumns(keys).groupBy(*exact, *keys).agg(*shown, *aggregates).drop(*keys)
+    # Unfenced, the planner would drop a preceding distinct() as redundant and sort every original row.
+    return fence(rows).withColumns(keys).groupBy(*exact, *keys).agg(*shown, *aggregates).drop(*keys)
 
 
 def respell(rows: DataFrame, text: Sequence[str], among: DataFrame | None = None) -> DataFrame:

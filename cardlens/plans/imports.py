@@ -4,7 +4,7 @@ import logging
 from typing import NamedTuple
 
 from cardlens.session import run_together
-from cardlens.sources import files
+from cardlens.sources import files, scratch
 from cardlens.sources.deliveries import check_lines, read_lines
 from cardlens.sources.warehouse import Table
 
@@ -18,6 +18,7 @@ class ImportCounts(NamedTuple):
     rejected: int
 
 
+@scratch.scope()
 def import_deliveries(source: str, staging: Table, quarantine: Table) -> ImportCounts:
     """Append the lines of the CSV files under ``source`` to ``staging``, which is created if it is absent.
 

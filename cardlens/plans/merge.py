@@ -17,7 +17,16 @@ from cardlens.operators.numbering import highest_id, number_rows
 from cardlens.operators.spelling import unmatched
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.staging import rejected_rows
-from cardlens.schema import CUSTOMER_KEY, CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_KEY, MERCHANT_TABLE, MONEY
+from cardlens.schema import (
+    CUSTOMER_KEY,
+    CUSTOMER_TABLE,
+    DATE_TABLE,
+    FACT_TABLE,
+    MERCHANT_KEY,
+    MERCHANT_TABLE,
+    MONEY,
+    STORED_MERCHANT_KEY,
+)
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
 from cardlens.sources.warehouse import Table, Warehouse
@@ -107,7 +116,7 @@ def add_missing_members(staging: DataFrame, warehouse: Warehouse) -> None:
         warehouse.spark,
         [
             lambda: extend(CUSTOMER_TABLE, dimensions.customers(staging), CUSTOMER_KEY),
-            lambda: extend(MERCHANT_TABLE, dimensions.merchants(staging), ["merchant_name", "category"]),
+            lambda: extend(MERCHANT_TABLE, dimensions.merchants(staging), STORED_MERCHANT_KEY),
             lambda: extend(DATE_TABLE, dimensions.dates(staging), ["full_date"]),
         ],
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlens.plans import end_to_end, imports, merge, publish, refresh, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.monthly_summary import MonthlySummary
-from cardlens.schema import CUSTOMER_KEY, CUSTOMER_TABLE, FACT_TABLE, STAGING_TABLE, STAR_SCHEMAS
+from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAGING_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
 from cardlens.sources import scratch
 from cardlens.sources.database import Database
@@ -20,13 +20,17 @@ from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 
 _FACT_VALUES = ["transaction_id", "trans_num", "amount", "is_fraud"]
+_NAME_AND_STREET = ["first_name", "last_name", "street"]
 
 log = logging.getLogger(__name__)
 
 
 def import_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived deliveries, as CSV files, into an empty staging table."""
-    return _imported(spark, data_dir).table(STAGING_TABLE).read()
+    warehouse = Warehouse.temporary(spark)
+    staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(imports.REJECTED_LINES_TABLE)
+    imports.import_deliveries(_delivered_files(spark, data_dir), staging, quarantine)
+    return staging.read()
 
 
 def import_and_build_distinct_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from staging; shows each stored fact with its stored dimension rows."""
     warehouse = Warehouse.temporary(spark)
     refresh.refresh_star(read_staging(spark, data_dir), warehouse)
-    when, who, where = ["full_date", "weekday"], [*CUSTOMER_KEY, "job"], ["merchant_name", "category", "merch_lat"]
+    when, who, where = ["full_date", "weekday"], [*_NAME_AND_STREET, "job"], ["merchant_name", "category", "merch_lat"]
     facts = Star.stored_in(warehouse).facts_with(date=when, customer=who, merchant=where)
     return facts.select(*_FACT_VALUES, *when, *who, *where)
 
@@ -90,7 +94,7 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging's customers into a stored copy of the customer dimension."""
     table = _stored_copy(spark, data_dir, CUSTOMER_TABLE).table(CUSTOMER_TABLE)
     merged = merge.upsert_customers(read_staging(spark, data_dir), table)
-    return merged.select("customer_id", "stored_id", *CUSTOMER_KEY, "job", "city", "state", "city_pop", "action")
+    return merged.select("customer_id", "stored_id", *_NAME_AND_STREET, "job", "city", "state", "city_pop", "action")
 
 
 def merge_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +139,6 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     return restore_files(read_archive(spark, data_dir), scratch.new_path(spark, "deliveries"))
 
 
-def _imported(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(imports.REJECTED_LINES_TABLE)
-    imports.import_deliveries(_delivered_files(spark, data_dir), staging, quarantine)
-    return warehouse
-
-
 def _stored_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A temporary warehouse with these tables of the folder, for jobs that change tables."""
     warehouse = Warehouse.temporary(spark)

@@ -111,8 +111,10 @@ STAR_SCHEMAS = {
     ),
 }
 
-CUSTOMER_KEY = ["first_name", "last_name", "street"]
+# Natural keys, the most selective column first: sorts settle most comparisons on its first bytes.
+CUSTOMER_KEY = ["street", "last_name", "first_name"]
 MERCHANT_KEY = ["merchant", "category"]
+STORED_MERCHANT_KEY = ["merchant_name", "category"]
 
 # Longest text that the typed star accepts, in code points, by star column.
 TEXT_LIMITS = {

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from cardlens.functions import csv_lines
 from cardlens.operators.joins import lookup
 from cardlens.schema import STAGING
+from cardlens.sources.scratch import cached, materialize
 
-LINES_PER_PART = 200_000
+LINES_PER_PART = 100_000
 
 
 class CheckedLines(NamedTuple):
@@ -54,40 +55,39 @@ def check_lines(lines: DataFrame) -> Iterator[CheckedLines]:
         csv_lines.is_loadable(record).alias("loadable"),
         *csv_lines.staging_columns(record),
     )
-    parsed.persist()
-    try:
+    with cached(parsed):
         headers = parsed.groupBy("source_file").agg(
             F.min("place").alias("header_place"), F.min_by("right_width", "place").alias("accepted")
         )
-        body = lookup(parsed, headers, "source_file").where(~F.col("place").eqNullSafe(F.col("header_place")))
+        is_header = F.col("place").eqNullSafe(F.col("header_place"))
+        body = lookup(parsed, materialize(headers), "source_file").where(~is_header)
         loads = F.col("accepted") & F.col("loadable")
         reason = F.when(F.col("accepted"), csv_lines.rejection_reason(line)).otherwise("bad_header")
         yield CheckedLines(
             loaded=body.where(loads).select(*STAGING.names, "source_file"),
             rejected=body.where(~loads).select("source_file", reason.alias("reason"), "line"),
         )
-    finally:
-        parsed.unpersist()
 
 
 def restore_files(
     archive: DataFrame, folder: str, grouped_by: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> str:
-    """Write archived lines back as CSV files under the new ``folder``, one ``file_id=<id>`` folder each.
+    """Write archived lines back as CSV files under the new ``folder``, in ``delivery=<file_id>_<part>``.
 
     A long delivery becomes several parts, each with the header, so that no single task has to write it.
     ``grouped_by`` names further columns, constant within a delivery, to put into folders above it.
     """
-    layout = [*grouped_by, "file_id", "part"]
+    layout = [*grouped_by, "delivery"]
     line_no = F.col("line_no")
+    delivery = F.concat_ws("_", "file_id", F.floor(line_no / lines_per_part))
     lines = archive.where(line_no >= 1).withColumns(
-        {"part": F.floor(line_no / lines_per_part), "line_text": _on_one_line(F.col("line_text"))}
+        {"delivery": delivery, "line_text": _on_one_line(F.col("line_text"))}
     )
     first_lines = lines.where(line_no == 1).select("file_id", "line_text")
+    headers = lines.select(*layout, "file_id").distinct().join(first_lines, "file_id", "left")
     # A blank line stands for a missing header, or the first record would be taken for it.
-    headers = lines.select(layout).distinct().join(first_lines, "file_id", "left").fillna({"line_text": ""})
-    body = lines.where(line_no > 1).select(*layout, "line_text", "line_no")
-    parts = body.unionByName(headers.withColumn("line_no", F.lit(1)))
+    headers = headers.select(*layout, F.coalesce("line_text", F.lit("")), F.lit(1))
+    parts = lines.where(line_no > 1).select(*layout, "line_text", "line_no").union(headers)
     in_order = parts.repartition(*layout).sortWithinPartitions(*layout, "line_no").drop("line_no")
     in_order.write.option("maxRecordsPerFile", 0).partitionBy(layout).text(folder)
     return folder
@@ -95,10 +95,10 @@ def restore_files(
 
 def archived_file_id(source_file: Column | str) -> Column:
     """The ``file_id`` of a file that ``restore_files`` wrote."""
-    return F.regexp_extract(source_file, r"/file_id=(-?[0-9]+)/part=[0-9]+/[^/]+$", 1).cast("bigint")
+    return F.regexp_extract(source_file, r"/delivery=(-?[0-9]+)_[0-9]+/[^/]+$", 1).cast("bigint")
 
 
 def _on_one_line(text: Column) -> Column:
     """Keep a record that holds line breaks one line, and keep it malformed by a stray quote in front."""
     escaped = F.concat(F.lit('\\"'), F.regexp_replace(text, r"[\r\n]", r"\\n"))
-    return F.when(text.contains("\n") | text.contains("\r"), escaped).otherwise(text)
+    return F.when(csv_lines.has_line_break(text), escaped).otherwise(text)

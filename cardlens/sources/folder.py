@@ -13,9 +13,13 @@ REPORTING_DATE = date(2020, 6, 30)
 _SCHEMAS = {**schema.STAR_SCHEMAS, schema.STAGING_TABLE: schema.STAGING, schema.ARCHIVE_TABLE: schema.ARCHIVE}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

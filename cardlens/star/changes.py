@@ -57,7 +57,7 @@ def customer_history(staging: DataFrame) -> DataFrame:
     )
     version_no = F.col("running_periods").cast("int").alias("version_no")
     return periods.join(ends, ["position", *CUSTOMER_KEY], "left").select(
-        *CUSTOMER_KEY, version_no, "job", "city_pop", "valid_from", "valid_to"
+        "first_name", "last_name", "street", version_no, "job", "city_pop", "valid_from", "valid_to"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions.row_rules import all_present, number_rules, passes
 from cardlens.quality.staging import rejected_rows
-from cardlens.sources.scratch import materialize
+from cardlens.sources.scratch import cached
 from cardlens.sources.warehouse import Warehouse
 from cardlens.streaming.sinks import start_stream, write_batch
 
@@ -35,11 +35,13 @@ def deduplicate(staging: DataFrame, warehouse: Warehouse, every: str | None = No
     firsts = sightings(staging.where(passes(number_rules())), IDENTITY).where("is_new").select(IDENTITY)
     set_aside = rejected_rows(staging, number_rules()).select(F.struct("*").alias("unnumbered"))
 
+    distinct, unnumbered = warehouse.table(DISTINCT_TABLE), warehouse.table(UNNUMBERED_TABLE)
+    is_set_aside = all_present("unnumbered")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        both = materialize(batch)
-        is_set_aside = all_present("unnumbered")
-        write_batch(warehouse.table(DISTINCT_TABLE), both.where(~is_set_aside).select(IDENTITY), batch_id)
-        write_batch(warehouse.table(UNNUMBERED_TABLE), both.where(is_set_aside).select("unnumbered.*"), batch_id)
+        with cached(batch):
+            write_batch(distinct, batch.where(~is_set_aside).select(IDENTITY), batch_id)
+            write_batch(unnumbered, batch.where(is_set_aside).select("unnumbered.*"), batch_id)
 
     rows = firsts.unionByName(set_aside, allowMissingColumns=True)
     return start_stream(rows, handle, warehouse.job_folder("deduplicate"), every, mode="update")

@@ -1,5 +1,6 @@
 """Streams over watched folders, and replaying stored tables through them for backfills and trial runs."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -26,9 +27,17 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
     return read_lines(_reader(spark, files_per_batch), folder)
 
 
-def replay_staging(staging: DataFrame, job: Job, instalments: int = INSTALMENTS) -> None:
-    """Feed all of ``staging`` to a job, one batch per instalment, with a stop and a restart between them."""
-    spark = staging.sparkSession
+def replay_staging(spark: SparkSession, path: str, job: Job, instalments: int = INSTALMENTS) -> None:
+    """Feed the whole staging table at ``path`` to a job, in about ``instalments`` batches.
+
+    A table with enough files is streamed where it lies. One with fewer is first dealt out row by row into
+    instalments, which land one after the other with a stop and a restart of the job between them.
+    """
+    staging = spark.read.schema(STAGING).parquet(path)
+    stored_files = len(staging.inputFiles())
+    if stored_files >= instalments:
+        job(watch_staging(spark, path, math.ceil(stored_files / instalments))).awaitTermination()
+        return
     waiting = scratch.new_path(spark, "instalments")
     in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
     staging.withColumn("instalment", in_turn).write.partitionBy("instalment").parquet(waiting)
@@ -38,7 +47,7 @@ def replay_staging(staging: DataFrame, job: Job, instalments: int = INSTALMENTS)
 
 
 def replay_deliveries(archive: DataFrame, job: Job, instalments: int = INSTALMENTS) -> None:
-    """``replay_staging`` for archived deliveries, which land as whole CSV files."""
+    """Let archived deliveries land as CSV files in instalments, stopping and restarting the job in between."""
     spark = archive.sparkSession
     scheduled = archive.withColumn("instalment", F.pmod("file_id", F.lit(instalments)))
     waiting = restore_files(scheduled, scratch.new_path(spark, "instalments"), grouped_by=["instalment"])

@@ -10,10 +10,18 @@ from cardlens.operators.spelling import unmatched
 from cardlens.plans.imports import REJECTED_LINES_TABLE
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.staging import rejected_rows
-from cardlens.schema import CUSTOMER_KEY, CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE, STAGING_TABLE
+from cardlens.schema import (
+    CUSTOMER_KEY,
+    CUSTOMER_TABLE,
+    DATE_TABLE,
+    FACT_TABLE,
+    MERCHANT_TABLE,
+    STAGING_TABLE,
+    STORED_MERCHANT_KEY,
+)
 from cardlens.session import run_together
 from cardlens.sources.deliveries import check_lines
-from cardlens.sources.scratch import materialize
+from cardlens.sources.scratch import cached
 from cardlens.sources.warehouse import Table, Warehouse
 from cardlens.star import dimensions
 from cardlens.star.facts import facts
@@ -45,30 +53,30 @@ def load_star(staging: DataFrame, warehouse: Warehouse, every: str | None = None
     A customer, merchant or second gets its id and attributes in the batch that first sees it, before that
     batch's facts are written. Rows that give no fact go to ``REJECTED_ROWS_TABLE``.
     """
-    customers, merchants = warehouse.table(CUSTOMER_TABLE), warehouse.table(MERCHANT_TABLE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is read whole each time it is used; a stored copy lets each step read its own columns.
-        arrived = materialize(batch)
-        usable = arrived.where(passes(fact_rules()))
-        merchant_key = ["merchant_name", "category"]
-        run_together(
-            warehouse.spark,
-            [
-                lambda: _add(customers, dimensions.customers(usable), "customer_id", batch_id, CUSTOMER_KEY),
-                lambda: _add(merchants, dimensions.merchants(usable), "merchant_id", batch_id, merchant_key),
-                lambda: _add_dates(warehouse.table(DATE_TABLE), dimensions.keyed_dates(usable), batch_id),
-                lambda: write_batch(
-                    warehouse.table(REJECTED_ROWS_TABLE), rejected_rows(arrived, fact_rules()), batch_id
-                ),
-            ],
-        )
-        rows = facts(arrived, customers.read(), merchants.read())
-        _add(warehouse.table(FACT_TABLE), rows, "transaction_id", batch_id)
+        with cached(batch):
+            _load_batch(batch, warehouse, batch_id)
 
     return start_stream(staging, handle, warehouse.job_folder("load_star"), every)
 
 
+def _load_batch(arrived: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+    customers, merchants, dates = map(warehouse.table, (CUSTOMER_TABLE, MERCHANT_TABLE, DATE_TABLE))
+    usable, rejected = arrived.where(passes(fact_rules())), rejected_rows(arrived, fact_rules())
+    run_together(
+        warehouse.spark,
+        [
+            lambda: _add(customers, dimensions.customers(usable), "customer_id", batch_id, CUSTOMER_KEY),
+            lambda: _add(merchants, dimensions.merchants(usable), "merchant_id", batch_id, STORED_MERCHANT_KEY),
+            lambda: _add_dates(dates, dimensions.keyed_dates(usable), batch_id),
+            lambda: write_batch(warehouse.table(REJECTED_ROWS_TABLE), rejected, batch_id),
+        ],
+    )
+    rows = facts(arrived, customers.read(), merchants.read())
+    _add(warehouse.table(FACT_TABLE), rows, "transaction_id", batch_id)
+
+
 def _add(table: Table, rows: DataFrame, id_name: str, batch_id: int, key: list[str] | None = None) -> None:
     """Store ``rows`` under ids above all earlier ones. With a natural ``key``, skip those that are known."""
     earlier = read_before(table, batch_id, rows.select(F.lit(0).cast("bigint").alias(id_name), "*").schema)

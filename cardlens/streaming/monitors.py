@@ -47,6 +47,12 @@ def spike_table(warehouse: Warehouse) -> RevisedTable:
     return RevisedTable(warehouse, "merchant_fraud_spikes", ["window_start", "merchant"])
 
 
+def revised_tables(warehouse: Warehouse) -> list[RevisedTable]:
+    """Those of the three tables that a stream has begun to fill."""
+    tables = (hourly_kpi_table(warehouse), burst_table(warehouse), spike_table(warehouse))
+    return [table for table in tables if table.revisions.exists()]
+
+
 def track_hourly_kpis(staging: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep volume, revenue and fraud per clock hour in ``hourly_kpi_table``. The state is one row per hour."""
     hours = (
@@ -65,15 +71,22 @@ def track_hourly_kpis(staging: DataFrame, warehouse: Warehouse, every: str | Non
 
 
 def alert_on_anomalies(
-    staging: DataFrame, warehouse: Warehouse, history: Star, sigmas: float = SIGMAS, every: str | None = None
+    staging: DataFrame,
+    warehouse: Warehouse,
+    history: Star | None = None,
+    sigmas: float = SIGMAS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``ALERTS_TABLE`` each row more than ``sigmas`` deviations above its category's history.
 
-    The baselines are stored at the first start and stay fixed across restarts.
+    The baselines come from ``history`` (default: the warehouse's star). They are stored at the first start
+    and stay fixed across restarts.
     """
     stored = warehouse.table(BASELINES_TABLE)
-    baselines = stored.read() if stored.exists() else stored.replace(category_amount_stats(history, sigmas))
-    baselines = baselines.where(F.col("category_stddev") > 0).withColumn("key", folded("category")).drop("category")
+    if not stored.exists():
+        stored.replace(category_amount_stats(history or Star.stored_in(warehouse), sigmas))
+    varied = stored.read().where(F.col("category_stddev") > 0)
+    baselines = varied.withColumn("key", folded("category")).drop("category")
     lowest_limit = baselines.agg(F.min("upper_limit")).first()[0]
     shown = ["trans_num", "trans_datetime", "cc_num", "category", "amt"]
 

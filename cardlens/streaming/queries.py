@@ -10,7 +10,7 @@ from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.operators.joins import lookup
 from cardlens.schema import STAGING_TABLE
 from cardlens.sources.deliveries import archived_file_id
-from cardlens.sources.folder import read_archive, read_staging, read_star
+from cardlens.sources.folder import read_archive, read_star, table_path
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from cardlens.streaming import deduplication, loading, monitors
@@ -73,5 +73,5 @@ def stream_merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFram
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    replay_staging(read_staging(spark, data_dir), partial(job, warehouse=warehouse))
+    replay_staging(spark, table_path(data_dir, STAGING_TABLE), partial(job, warehouse=warehouse))
     return warehouse

@@ -76,10 +76,16 @@ class RevisedTable:
         changed = compared.where(~F.col("new").eqNullSafe(F.col("old")))
         self._store(changed.select(*self.key, "new.*", F.col("new").isNull().alias(WITHDRAWN)), batch_id)
 
+    def register(self) -> None:
+        """List the view in the catalog, which must know the revisions."""
+        spark = self.revisions.spark
+        if not spark.catalog.tableExists(self.name):
+            query = self._latest_rows_sql(self.revisions.read().columns, self.revisions.name)
+            spark.sql(f"CREATE VIEW {self.name} AS {query}")
+
     def _store(self, revisions: DataFrame, batch_id: int) -> None:
         write_batch(self.revisions, revisions, batch_id)
-        query = self._latest_rows_sql(revisions.columns, self.revisions.name)
-        self.revisions.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+        self.register()
 
     def _current(self, revisions: DataFrame) -> DataFrame:
         return revisions.sparkSession.sql(self._latest_rows_sql(revisions.columns, "{rows}"), rows=revisions)
