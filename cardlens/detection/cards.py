@@ -63,13 +63,16 @@ def double_charges(staging: DataFrame, within_seconds: int = 5 * MINUTE) -> Data
 
     A transaction number is one charge, at its earliest time, so a row that was merely resent is not found.
     """
-    rows = staging.select("cc_num", "amt", "merchant", "trans_num", purchase_time())
-    rows = rows.where(all_present("cc_num", "merchant", "trans_num") & (F.col("amt") > 0))
+    purchases = staging.where(all_present("cc_num") & (F.col("amt") > 0))
+    # Few amounts recur on a card. Counting two numeric columns finds those, and only their rows are sorted.
+    recurring = materialize(purchases.groupBy("cc_num", "amt").count().where(F.col("count") > 1).drop("count"))
+    rows = lookup(purchases.where(all_present("merchant", "trans_num")), recurring, ["cc_num", "amt"], "left_semi")
+
     same_charge = ["cc_num", "amt", "merchant"]
     charges = (
         respell(rows, ["merchant"], among=staging)
         .groupBy(*same_charge, "trans_num")
-        .agg(F.min("full_date").alias("full_date"))
+        .agg(F.min(purchase_time()).alias("full_date"))
         .where(all_present("full_date"))
     )
     order = ["full_date", "trans_num"]

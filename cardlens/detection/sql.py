@@ -122,7 +122,8 @@ WITH paused AS (
     SELECT *, full_date > lag(full_date) OVER (PARTITION BY customer_id ORDER BY full_date) + INTERVAL 48 HOUR AS pause
     FROM {DATED_FACTS} WHERE is_fraud = 1 AND customer_id IS NOT NULL
 ), numbered AS (
-    SELECT *, CAST(1 + count(*) FILTER (pause) OVER (PARTITION BY customer_id ORDER BY full_date) AS INTEGER) AS episode_no
+    SELECT *,
+        CAST(1 + count(*) FILTER (pause) OVER (PARTITION BY customer_id ORDER BY full_date) AS INTEGER) AS episode_no
     FROM paused
 )
 SELECT *, (
@@ -154,7 +155,8 @@ HAVING later_victims >= 2"""
 _SMALLEST_REACHED = """reached(member, label) AS (
     SELECT member, member FROM links
     UNION
-    SELECT b.member, label FROM reached JOIN links a USING (member) JOIN links b ON a.link = b.link WHERE label < b.member
+    SELECT b.member, label
+    FROM reached JOIN links a USING (member) JOIN links b ON a.link = b.link WHERE label < b.member
 ), labels AS (SELECT member, min(label) AS label FROM reached GROUP BY member)"""
 
 CARDHOLDER_IDENTITIES = f"""

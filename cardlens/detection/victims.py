@@ -45,7 +45,8 @@ def spend_anomalies(star: Star, sigmas: float = SIGMAS, min_history: int = 10) -
 def fraud_episodes(star: Star, gap: int = 48 * HOUR) -> DataFrame:
     """Each customer's runs of fraud with pauses of at most ``gap`` seconds, and the genuine use during them."""
     facts = _labelled_activity(star)
-    slots = number_sessions(summarise_slots(facts.where(is_fraud()), "customer_id", "full_date", gap), "customer_id", gap)
+    fraud_slots = summarise_slots(facts.where(is_fraud()), "customer_id", "full_date", gap)
+    slots = number_sessions(fraud_slots, "customer_id", gap)
     episodes = with_session_span(slots, "customer_id").withColumnRenamed("session_no", "episode_no")
 
     # An episode has fraud in every slot that it reaches, so this join finds all the facts inside it.

@@ -14,7 +14,9 @@ FIELDS = [StructField("row_index", StringType()), *STAGING.fields]
 
 _UNTYPED = "untyped_line"
 _RECORD = StructType([*FIELDS, StructField(_UNTYPED, StringType())])
-_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _UNTYPED}
+
+# Quotes are escaped by doubling. Left unset, the second option would make the parser swallow NUL characters.
+_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": _UNTYPED}
 
 # from_csv takes this character for the end of the line, so a line feed stands in for it while parsing.
 _LINE_END = chr(0xFFFF)

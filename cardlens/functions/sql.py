@@ -61,7 +61,9 @@ STAGED = f"""(
     FROM staging_transactions
 )"""
 
-DATED_FACTS = "(SELECT f.*, full_date FROM fact_transactions f JOIN dim_date USING (date_id) WHERE full_date IS NOT NULL)"
+DATED_FACTS = """(
+    SELECT f.*, full_date FROM fact_transactions f JOIN dim_date USING (date_id) WHERE full_date IS NOT NULL
+)"""
 
 WHOLE_STAR = """fact_transactions
     JOIN dim_date USING (date_id) JOIN dim_merchant USING (merchant_id) JOIN dim_customer USING (customer_id)"""

@@ -18,6 +18,7 @@ def transaction_traits(star: Star) -> DataFrame:
     )
     return facts.withColumn("km", home_distance_km()).select(
         "transaction_id",
+        "customer_id",
         F.col("is_fraud").cast("int"),
         "amount",
         "full_date",

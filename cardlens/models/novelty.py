@@ -11,18 +11,19 @@ from cardlens.sources.scratch import materialize
 from cardlens.star.model import Star
 
 # What a score is made of, and the trait that each part looks at within the category.
-ASPECTS = {"amount": "amount_bin", "time": "hour", "distance": "distance_bin"}
+ASPECTS = {"amount": "amount_bin", "time": "hour", "distance": "distance_bin", "pace": "pace_bin"}
 
 
 def anomaly_scores(star: Star) -> DataFrame:
-    """Score every fact by the surprise, in bits, of its category, amount, hour and distance from home.
+    """Score every fact by the surprise, in bits, of its category, amount, hour, distance from home and pace.
 
     This is a histogram-based outlier score (Goldstein and Dengel, 2012) with one set of histograms per
     category. Each part is the surprise beyond what is average there, so 0 is ordinary, and each further bit
     is twice as rare. An unknown trait adds 0. ``main_reason`` names the greatest part.
     """
-    traits = ["category", *ASPECTS.values()]
-    facts = materialize(transaction_traits(star).select("transaction_id", "amount", F.struct(*traits).alias("cell")))
+    cell = F.struct("category", *ASPECTS.values()).alias("cell")
+    traits = _with_pace(materialize(transaction_traits(star).drop("is_fraud", "age_decade")))
+    facts = materialize(traits.select("transaction_id", "amount", cell))
     # Traits are binned, so a category has a bounded number of cells however many facts it has.
     cells = facts.groupBy("cell").count().select("cell", "cell.*", "count")
     cells = materialize(cells.withColumn("category", F.min("category").over(same_text("category"))))
@@ -40,6 +41,15 @@ def anomaly_scores(star: Star) -> DataFrame:
     return lookup(facts, materialize(scored), "cell").drop("cell")
 
 
+def _with_pace(traits: DataFrame) -> DataFrame:
+    """Add ``pace_bin``: by how many doublings the customer's purchases that day exceed their usual number."""
+    dated = traits.withColumn("day", F.to_date("full_date"))
+    days = dated.where(all_present("customer_id", "day")).groupBy("customer_id", "day").count()
+    times_usual = F.round(F.col("count") / F.avg("count").over(Window.partitionBy("customer_id")))
+    pace = F.ceil(F.log2(F.greatest(times_usual, F.lit(1)))).alias("pace_bin")
+    return lookup(dated, days.select("customer_id", "day", pace), ["customer_id", "day"], "left")
+
+
 def _rows_where(known: Column, *within: str) -> Column:
     return F.sum(F.when(known, F.col("count"))).over(Window.partitionBy("category", *within))
 

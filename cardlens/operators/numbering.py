@@ -36,8 +36,9 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str] = (
 def with_unique_ids(rows: DataFrame, name: str, above: int = 0) -> DataFrame:
     """Add a first column ``name`` of distinct ids greater than ``above``, in the pass that writes the rows.
 
-    The ids have gaps and are fixed only once stored. Partitions take turns at them, so that they grow with
-    the rows written and repeated loads do not use up the 64 bits.
+    This is for the many small loads of a stream. The ids have gaps and are fixed only once stored. At most
+    as many tasks as there are shuffle partitions take turns at them, so that they grow with the rows written
+    and never use up the 64 bits.
     """
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)

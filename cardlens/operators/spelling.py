@@ -51,6 +51,16 @@ def respell_each(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows
 
 
+def matching_ids(rows: DataFrame, members: DataFrame, key: Sequence[str], id_name: str) -> DataFrame:
+    """Each spelling of ``key`` in ``rows`` with the id of every member that matches it, to be joined bytewise.
+
+    Keys with a null part match nothing. If ``rows`` is small, ``members`` is only scanned and not shuffled.
+    """
+    spellings = rows.select(*key).distinct().alias("wanted")
+    same_key = [folded(f"wanted.{name}") == folded(f"member.{name}") for name in key]
+    return spellings.join(members.alias("member"), same_key).select("wanted.*", id_name)
+
+
 def ids_by_spelling(rows: DataFrame, members: DataFrame, key: Sequence[str], id_name: str) -> DataFrame:
     """For each spelling of ``key`` in either table, the smallest id among the ``members`` that match it.
 

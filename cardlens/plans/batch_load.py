@@ -9,14 +9,12 @@ from pyspark.sql.types import LongType
 
 from cardlens.functions.exact import money_sum
 from cardlens.functions.row_rules import fact_rules, passes
-from cardlens.functions.times import purchase_time
 from cardlens.operators.numbering import highest_id, number_rows
 from cardlens.plans.refresh import draft_dimensions
-from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, MERCHANT_TABLE, MONEY, STAR_SCHEMAS, struct_of
+from cardlens.schema import FACT_TABLE, MONEY, STAR_SCHEMAS, struct_of
 from cardlens.sources import scratch
 from cardlens.sources.warehouse import Warehouse
-from cardlens.star.dimensions import date_key
-from cardlens.star.facts import fact_columns, with_party_ids
+from cardlens.star.facts import fact_columns, with_ids
 from cardlens.star.model import Star
 
 BATCH_ROWS = 50_000
@@ -56,8 +54,9 @@ class BatchLoad:
         if not self._plan.exists():
             if self._facts.exists():
                 raise ValueError(f"{self._facts.name} exists already; a batch load needs an empty warehouse")
-            self.warehouse.publish(draft_dimensions(staging, self.warehouse))
-            self._plan.replace(self._planned_rows(staging))
+            drafts, customer_ids, merchant_ids = draft_dimensions(staging, self.warehouse)
+            self.warehouse.publish(drafts)
+            self._plan.replace(self._planned_rows(with_ids(staging, customer_ids, merchant_ids)))
         plan = self._plan.read()
         self._facts.create(plan.drop("gives_fact").schema, partition_by=["batch_no"])
         self._ledger.create(struct_of(batch_no=LongType()))
@@ -96,11 +95,8 @@ class BatchLoad:
             {"fact_rows": F.zeroifnull("fact_rows"), "revenue": F.zeroifnull("revenue").cast(MONEY)}
         )
 
-    def _planned_rows(self, staging: DataFrame) -> DataFrame:
+    def _planned_rows(self, keyed: DataFrame) -> DataFrame:
         """Every staging row as a would-be fact. Its place in the order is its id, whichever run writes it."""
-        customers, merchants = (self.warehouse.table(name).read() for name in (CUSTOMER_TABLE, MERCHANT_TABLE))
-        rows = with_party_ids(staging, customers, merchants).select(
-            *fact_columns(date_key(purchase_time())), passes(fact_rules()).alias("gives_fact")
-        )
+        rows = keyed.select(*fact_columns(), passes(fact_rules()).alias("gives_fact"))
         numbered = number_rows(rows, "transaction_id", ["trans_num", F.desc("gives_fact"), "amount"])
         return numbered.withColumn("batch_no", F.ceil(F.col("transaction_id") / self.batch_rows))

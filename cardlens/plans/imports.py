@@ -3,7 +3,6 @@
 import logging
 from typing import NamedTuple
 
-from cardlens.session import run_together
 from cardlens.sources import files, scratch
 from cardlens.sources.deliveries import check_lines, read_lines
 from cardlens.sources.warehouse import Table
@@ -23,13 +22,14 @@ def import_deliveries(source: str, staging: Table, quarantine: Table) -> ImportC
     """Append the lines of the CSV files under ``source`` to ``staging``, which is created if it is absent.
 
     Lines that cannot load, and all lines of a file with a bad header, go to ``quarantine`` with their file
-    and a reason. Nothing is deduplicated: importing the same files again doubles their rows.
+    and a reason. Nothing is deduplicated: importing the same files again doubles their rows. Staging is
+    therefore written last, so that an import which fails can simply be repeated.
     """
     spark = staging.spark
     if not files.exists(spark, source):
         raise FileNotFoundError(f"There are no deliveries at {source}")
     with check_lines(read_lines(spark.read, source)) as lines:
-        appends = [lambda: staging.append(lines.loaded.drop("source_file")), lambda: quarantine.append(lines.rejected)]
-        counts = ImportCounts(*run_together(spark, appends))
+        rejected = quarantine.append(lines.rejected)
+        counts = ImportCounts(staging.append(lines.loaded.drop("source_file")), rejected)
     log.info("Loaded %d rows into %s and quarantined %d lines", counts.loaded, staging.name, counts.rejected)
     return counts

@@ -74,23 +74,22 @@ def merge_facts(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     the merge with ``stored_id`` and ``action``, as ``upsert_customers`` does.
     """
     rules = {**fact_rules(), **number_rules()}
-    usable = staging.where(passes(rules))
-    best = F.max(F.struct("is_fraud", "amt", "trans_datetime", *CUSTOMER_KEY, *MERCHANT_KEY)).alias("best")
-    winners, *_ = run_together(
+    usable, stored = staging.where(passes(rules)), warehouse.table(FACT_TABLE).read()
+    winners, last_stored_id, *_ = run_together(
         warehouse.spark,
         [
-            lambda: materialize(usable.groupBy("trans_num").agg(best).select("trans_num", "best.*")),
+            lambda: materialize(_winners(usable, stored)),
+            lambda: highest_id(stored, "transaction_id"),
             lambda: warehouse.table(REJECTED_ROWS_TABLE).replace(rejected_rows(staging, rules)),
             lambda: add_missing_members(usable, warehouse),
         ],
     )
-
-    star = Star.stored_in(warehouse)
-    stored = star.facts
-    last_stored_id = highest_id(stored, "transaction_id")
     corrections, inserts = run_together(
         warehouse.spark,
-        [lambda: materialize(_corrections(stored, winners)), lambda: _new_facts(star, winners, last_stored_id)],
+        [
+            lambda: _corrections(stored, winners.where("is_stored")),
+            lambda: _new_facts(Star.stored_in(warehouse), winners.where("NOT is_stored"), last_stored_id),
+        ],
     )
     is_corrected = all_present("new")
     corrected = stored.join(corrections, "transaction_id", "left").withColumns(
@@ -109,14 +108,16 @@ def add_missing_members(staging: DataFrame, warehouse: Warehouse) -> None:
     def extend(name: str, members: DataFrame, key: list[str]) -> None:
         table = warehouse.table(name)
         stored = table.read()
-        added = _numbered_after(stored, materialize(unmatched(members, stored, key)), key)
-        table.replace(stored.select(added.columns).union(added))
+        missing = materialize(unmatched(members, stored, key))
+        if not missing.isEmpty():
+            added = _numbered_after(stored, missing, key)
+            table.replace(stored.select(added.columns).union(added))
 
     run_together(
         warehouse.spark,
         [
-            lambda: extend(CUSTOMER_TABLE, dimensions.customers(staging), CUSTOMER_KEY),
-            lambda: extend(MERCHANT_TABLE, dimensions.merchants(staging), STORED_MERCHANT_KEY),
+            lambda: extend(CUSTOMER_TABLE, dimensions.CUSTOMERS.members(staging), CUSTOMER_KEY),
+            lambda: extend(MERCHANT_TABLE, dimensions.MERCHANTS.members(staging), STORED_MERCHANT_KEY),
             lambda: extend(DATE_TABLE, dimensions.dates(staging), ["full_date"]),
         ],
     )
@@ -145,17 +146,25 @@ def merge_duplicate_customers(customers: Table, facts: Table) -> DataFrame:
     )
 
 
-def _corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ids of the facts that change, with their ``new`` amount and label."""
-    offered = winners.select("trans_num", F.struct(F.col("amt").alias("amount"), "is_fraud").alias("new"))
+def _winners(usable: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winning row of each transaction number, with whether a fact of that number ``is_stored``."""
+    best = F.max(F.struct("is_fraud", "amt", "trans_datetime", *CUSTOMER_KEY, *MERCHANT_KEY)).alias("best")
+    compared = usable.groupBy("trans_num").agg(best).join(stored.groupBy("trans_num").count(), "trans_num", "left")
+    return compared.select("trans_num", "best.*", all_present("count").alias("is_stored"))
+
+
+def _corrections(stored: DataFrame, resent: DataFrame) -> DataFrame:
+    """The ids of the facts that change, with their ``new`` amount and label.
+
+    Resent rows are usually few. Storing them shows Spark their size, so that the fact is then not shuffled.
+    """
+    offered = materialize(resent.select("trans_num", F.struct(F.col("amt").alias("amount"), "is_fraud").alias("new")))
     unchanged = F.col("new.amount").eqNullSafe(F.col("amount")) & F.col("new.is_fraud").eqNullSafe(F.col("is_fraud"))
-    return lookup(stored, offered, "trans_num").where(~unchanged).select("transaction_id", "new")
+    return materialize(lookup(stored, offered, "trans_num").where(~unchanged).select("transaction_id", "new"))
 
 
-def _new_facts(star: Star, winners: DataFrame, above: int) -> DataFrame:
-    unknown = materialize(winners.join(star.facts.select("trans_num").distinct(), "trans_num", "left_anti"))
-    rows = with_stored_ids(unknown, star).select(fact_columns("date_id"))
-    return number_rows(rows, "transaction_id", ["trans_num"], above)
+def _new_facts(star: Star, unknown: DataFrame, above: int) -> DataFrame:
+    return number_rows(with_stored_ids(unknown, star).select(fact_columns()), "transaction_id", ["trans_num"], above)
 
 
 def _numbered_after(stored: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:

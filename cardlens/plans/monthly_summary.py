@@ -32,8 +32,7 @@ class MonthlySummary:
         totals = Rollups(star).by_time.where(all_present("first_ts"))
         months = totals.withColumns({**_month_of("first_ts"), "added_txns": F.lit(0)})
         base = self._base.replace(_sum_by_month(months))
-        if self._additions.exists():
-            self._additions.replace(self._additions.read().limit(0))
+        self._additions.clear()
         self.table.replace(base, MONTH)
 
     def add(self, staging: DataFrame, facts: DataFrame) -> None:

@@ -1,21 +1,21 @@
 """Rebuilding the whole star from staging."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import fact_rules
-from cardlens.operators.numbering import number_rows, with_unique_ids
 from cardlens.quality.staging import rejected_rows
 from cardlens.quality.star import star_row_counts
 from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE
 from cardlens.session import run_together
 from cardlens.sources import scratch
-from cardlens.sources.warehouse import Version, Warehouse
+from cardlens.sources.warehouse import Table, Version, Warehouse
 from cardlens.star import dimensions, facts
+from cardlens.star.dimensions import Dimension
 from cardlens.star.model import Star
 
 REJECTED_ROWS_TABLE = "rejected_rows"
@@ -23,51 +23,72 @@ REJECTED_ROWS_TABLE = "rejected_rows"
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Grain:
-    """What one row of the customer and of the merchant dimension stands for, and the facts that follow."""
+class Grain(NamedTuple):
+    """What one row of the customer and of the merchant dimension stands for."""
 
-    customers: Callable[[DataFrame], DataFrame]
-    merchants: Callable[[DataFrame], DataFrame]
-    facts: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    customers: Dimension
+    merchants: Dimension
 
 
-PER_KEY = Grain(dimensions.customers, dimensions.merchants, facts.facts)
+PER_KEY = Grain(dimensions.CUSTOMERS, dimensions.MERCHANTS)
 """A row per customer and per merchant, and one fact per transaction. Reports expect this."""
 
-PER_VERSION = Grain(dimensions.customer_versions, dimensions.merchant_locations, facts.facts_per_version)
+PER_VERSION = Grain(dimensions.CUSTOMER_VERSIONS, dimensions.MERCHANT_LOCATIONS)
 """A row per customer version and per merchant location, and a fact for each combination of them."""
 
 
+class DraftedDimensions(NamedTuple):
+    """Tables that are written but not yet published, and the ids that they hold for each spelling in staging."""
+
+    drafts: dict[str, Version]
+    customer_ids: DataFrame
+    merchant_ids: DataFrame
+
+
 @scratch.scope()
 def refresh_star(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> dict[str, int]:
     """Replace all four star tables by a star built from ``staging``, and return their stored sizes.
 
     The dimensions are written first and the fact takes its ids from them as written, so every foreign key
-    exists. Readers are switched over only once all is written: a failed run leaves the earlier star intact.
-    Staging rows that give no fact go to ``REJECTED_ROWS_TABLE`` with their reasons.
+    exists. Readers are switched over only once all is written, so a run that fails before leaves the earlier
+    star intact. Staging rows that give no fact go to ``REJECTED_ROWS_TABLE`` with their reasons.
     """
-    spark = warehouse.spark
-    drafts = draft_dimensions(staging, warehouse, grain)
-    rows = grain.facts(staging, drafts[CUSTOMER_TABLE].read(spark), drafts[MERCHANT_TABLE].read(spark))
-    drafts[FACT_TABLE] = warehouse.table(FACT_TABLE).draft(with_unique_ids(rows, "transaction_id"))
-    warehouse.publish(drafts)
+    drafts, customer_ids, merchant_ids = draft_dimensions(staging, warehouse, grain)
+    fact_table = warehouse.table(FACT_TABLE)
+    emptied = {FACT_TABLE: fact_table.draft(fact_table.read().limit(0))} if fact_table.exists() else {}
+    fact_draft = _draft_with_ids(fact_table, facts.facts(staging, customer_ids, merchant_ids), "transaction_id")
+
+    # Ids change with every refresh. Old facts must never meet new dimensions, even if the switch is cut short.
+    warehouse.publish(emptied)
+    warehouse.publish({**drafts, FACT_TABLE: fact_draft})
 
     sizes = dict(star_row_counts(Star.stored_in(warehouse)).collect())
     log.info("Refreshed the star in %s: %s", warehouse.namespace, sizes)
     return sizes
 
 
-def draft_dimensions(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> dict[str, Version]:
+def draft_dimensions(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> DraftedDimensions:
     """Write, without publishing, the three dimensions of all staging rows and the rows that give no fact."""
-    contents = {
-        CUSTOMER_TABLE: lambda: number_rows(grain.customers(staging), "customer_id"),
-        MERCHANT_TABLE: lambda: number_rows(grain.merchants(staging), "merchant_id"),
-        DATE_TABLE: lambda: dimensions.keyed_dates(staging),
-        REJECTED_ROWS_TABLE: lambda: rejected_rows(staging, fact_rules()),
-    }
-
-    def draft(name: str) -> tuple[str, Version]:
-        return name, warehouse.table(name).draft(contents[name]())
+    spark = warehouse.spark
 
-    return dict(run_together(warehouse.spark, [partial(draft, name) for name in contents]))
+    def draft_party(dimension: Dimension) -> tuple[Version, DataFrame]:
+        condensed = scratch.materialize(dimension.condense(staging))
+        draft = _draft_with_ids(warehouse.table(dimension.table), dimension.merge(condensed), dimension.id_name)
+        return draft, scratch.materialize(dimension.ids(condensed, draft.read(spark)))
+
+    (customers, customer_ids), (merchants, merchant_ids), dates, rejected = run_together(
+        spark,
+        [
+            partial(draft_party, grain.customers),
+            partial(draft_party, grain.merchants),
+            lambda: warehouse.table(DATE_TABLE).draft(dimensions.keyed_dates(staging)),
+            lambda: warehouse.table(REJECTED_ROWS_TABLE).draft(rejected_rows(staging, fact_rules())),
+        ],
+    )
+    drafts = {CUSTOMER_TABLE: customers, MERCHANT_TABLE: merchants, DATE_TABLE: dates, REJECTED_ROWS_TABLE: rejected}
+    return DraftedDimensions(drafts, customer_ids, merchant_ids)
+
+
+def _draft_with_ids(table: Table, rows: DataFrame, id_name: str) -> Version:
+    """Write ``rows`` under unique positive ids. They have gaps, which spares a pass to count the rows."""
+    return table.draft(rows.select((F.monotonically_increasing_id() + 1).alias(id_name), "*"))

@@ -32,7 +32,7 @@ def insert_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
     too_long = has_too_long_text(rows.columns)
     insert = f"INSERT INTO {warehouse.table(name).name} BY NAME SELECT * FROM {{rows}}"
     warehouse.spark.sql(insert, rows=rows.where(~too_long))
-    return warehouse.table(f"{name}_too_long").append(rows.where(too_long))
+    return warehouse.table(f"{name}_too_long").append(rows.where(too_long).to(STAR_SCHEMAS[name]))
 
 
 def insert_star(warehouse: Warehouse, star: Star) -> None:

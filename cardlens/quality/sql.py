@@ -73,7 +73,8 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     [
         _violations(
             f"pk_{table}",
-            f"SELECT {schema.names[0]} AS id, id IS NULL OR count(*) OVER (PARTITION BY id) > 1 AS offends FROM {table}",
+            f"""SELECT {schema.names[0]} AS id, id IS NULL OR count(*) OVER (PARTITION BY id) > 1 AS offends
+            FROM {table}""",
         )
         for table, schema in STAR_SCHEMAS.items()
     ]

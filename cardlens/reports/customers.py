@@ -10,7 +10,7 @@ from cardlens.functions.exact import money_sum, percentage, sum_or_zero
 from cardlens.functions.risk import fraud_count, fraud_loss, is_fraud
 from cardlens.operators.ordered import with_running_sums
 from cardlens.operators.spelling import merge_spellings, respell
-from cardlens.reports.rollups import Rollups, present, total_by, total_by_text
+from cardlens.reports.rollups import Rollups, in_order, present, total_by, total_by_text
 from cardlens.schema import LARGE_PERCENT, MONEY
 from cardlens.sources.scratch import materialize
 from cardlens.star.model import Star
@@ -33,7 +33,7 @@ def fraud_by_age_band(rollups: Rollups, as_of: date | None = None) -> DataFrame:
     """Fraud in six bands of age on ``as_of`` (default: today), not on the day of the transaction."""
     band = band_label(age_band("date_of_birth", as_of), AGE_BAND_LABELS).alias("age_band")
     bands = total_by(rollups.by_customer, band)
-    return present(bands, "age_band", "txns", "frauds", "fraud_pct", "avg_amount").orderBy("age_band")
+    return in_order(present(bands, "age_band", "txns", "frauds", "fraud_pct", "avg_amount"), "age_band")
 
 
 def top_jobs_by_fraud_loss(rollups: Rollups, n: int = 10) -> DataFrame:
@@ -101,7 +101,7 @@ def top_merchants_per_state(star: Star, n: int = 3) -> DataFrame:
     losses = (
         respell(materialize(by_spelling), ["state"])
         .groupBy(keys)
-        .agg(F.sum("frauds").alias("frauds"), F.sum("victims").alias("victims"), money_sum("fraud_loss").alias("fraud_loss"))
+        .agg(*(F.sum(name).alias(name) for name in ("frauds", "victims")), money_sum("fraud_loss").alias("fraud_loss"))
     )
     # Spark applies the limit per task before the shuffle, so a large state sends on few rows.
     position = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("fraud_loss"), "merchant_id"))

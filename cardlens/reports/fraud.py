@@ -11,7 +11,7 @@ from cardlens.functions.risk import fraud_count, fraud_loss
 from cardlens.functions.row_rules import all_present
 from cardlens.operators.joins import union_all
 from cardlens.reports.customers import fraud_by_age_band
-from cardlens.reports.rollups import Rollups, present, total_by, total_by_text
+from cardlens.reports.rollups import Rollups, in_order, present, total_by, total_by_text
 from cardlens.star.model import Star
 
 DISTANCE_EDGES_KM = (25, 100, 500)
@@ -27,20 +27,20 @@ def fraud_by_category(rollups: Rollups) -> DataFrame:
 def fraud_by_hour(rollups: Rollups) -> DataFrame:
     """Hours of the day by fraud rate, highest first."""
     report = present(total_by(rollups.by_time, "hour"), "hour", "txns", "frauds", "fraud_pct")
-    return report.orderBy(F.desc("fraud_pct"), "hour")
+    return in_order(report, F.desc("fraud_pct"), "hour")
 
 
 def fraud_by_amount_band(rollups: Rollups) -> DataFrame:
     """Fraud rate and loss in five bands of amount, in band order."""
     bands = rollups.by_amount_band.withColumn("amount_band", band_label("amount_band", AMOUNT_BAND_LABELS))
-    return present(bands, "amount_band", "txns", "frauds", "fraud_pct", "fraud_loss").orderBy("amount_band")
+    return in_order(present(bands, "amount_band", "txns", "frauds", "fraud_pct", "fraud_loss"), "amount_band")
 
 
 def fraud_by_day_type(rollups: Rollups) -> DataFrame:
     """Weekends against working days, by fraud rate. An unknown flag is a working day in a row of its own."""
     days = total_by(rollups.by_time, "is_weekend").withColumn("day_type", day_type(F.col("is_weekend")))
     report = present(days, "is_weekend", "day_type", "txns", "frauds", "fraud_pct", "avg_amount")
-    return report.orderBy(F.desc("fraud_pct"), "is_weekend")
+    return in_order(report, F.desc("fraud_pct"), "is_weekend")
 
 
 def riskiest_segments(rollups: Rollups, as_of: date | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.reports.rollups import Rollups, added_totals, present, time_span, total_by, total_by_text
+from cardlens.reports.rollups import Rollups, added_totals, in_order, present, time_span, total_by, total_by_text
 
 
 def overall_kpis(rollups: Rollups) -> DataFrame:
@@ -23,7 +23,7 @@ def executive_summary(rollups: Rollups) -> DataFrame:
 def yearly_kpis(rollups: Rollups) -> DataFrame:
     """Volume, revenue and fraud per year, in order."""
     years = total_by(rollups.by_time, "year")
-    return present(years, "year", "txns", "revenue", "avg_amount", "frauds", "fraud_pct").orderBy("year")
+    return in_order(present(years, "year", "txns", "revenue", "avg_amount", "frauds", "fraud_pct"), "year")
 
 
 def category_summary(rollups: Rollups) -> DataFrame:
@@ -44,7 +44,5 @@ def category_ranking(rollups: Rollups) -> DataFrame:
 
 def top_merchants(rollups: Rollups, n: int = 10) -> DataFrame:
     """The ``n`` merchant ids with the highest revenue; a name stored under two ids competes twice."""
-    merchants = present(
-        rollups.by_merchant, "merchant_id", "merchant_name", "category", "txns", "revenue", "frauds"
-    )
+    merchants = present(rollups.by_merchant, "merchant_id", "merchant_name", "category", "txns", "revenue", "frauds")
     return merchants.orderBy(F.desc("revenue"), "merchant_id").limit(n)

@@ -71,6 +71,11 @@ def present(totals: DataFrame, *names: str) -> DataFrame:
     return totals.select(*(_MEASURES[name]().alias(name) if name in _MEASURES else name for name in names))
 
 
+def in_order(report: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sort a report whose rows the calendar or a list of bands bounds, without a sampling job and a shuffle."""
+    return report.coalesce(1).orderBy(*keys)
+
+
 class Rollups:
     """Lazy totals of a star. A fact counts in a rollup if that rollup's dimension knows its foreign key."""
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from cardlens.functions.exact import percentage, ratio
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.times import day_number
-from cardlens.reports.rollups import Rollups, present, total_by, total_by_text
+from cardlens.reports.rollups import Rollups, in_order, present, total_by, total_by_text
 from cardlens.schema import LARGE_PERCENT, MONEY
 
 MONTH = ["year", "month"]
@@ -21,24 +21,24 @@ MONTH = ["year", "month"]
 def monthly_revenue(rollups: Rollups) -> DataFrame:
     """Volume, revenue and fraud for each month that has transactions, in order."""
     months = total_by(rollups.by_time, *MONTH)
-    return present(months, *MONTH, "txns", "revenue", "frauds", "fraud_pct").orderBy(MONTH)
+    return in_order(present(months, *MONTH, "txns", "revenue", "frauds", "fraud_pct"), *MONTH)
 
 
 def monthly_fraud_trend(rollups: Rollups) -> DataFrame:
     """Fraud count, loss and rate for each month that has transactions, in order."""
     months = total_by(rollups.by_time, *MONTH)
-    return present(months, *MONTH, "frauds", "fraud_loss", "fraud_pct").orderBy(MONTH)
+    return in_order(present(months, *MONTH, "frauds", "fraud_loss", "fraud_pct"), *MONTH)
 
 
 def weekday_revenue(rollups: Rollups) -> DataFrame:
     """Volume, revenue and fraud per day of the week, busiest first."""
     days = total_by_text(rollups.by_time, "weekday")
-    return present(days, "weekday", "txns", "revenue", "frauds", "fraud_pct").orderBy(F.desc("txns"), "weekday")
+    return in_order(present(days, "weekday", "txns", "revenue", "frauds", "fraud_pct"), F.desc("txns"), "weekday")
 
 
 def hourly_activity(rollups: Rollups) -> DataFrame:
     """Volume and revenue per hour of the day, in order."""
-    return present(total_by(rollups.by_time, "hour"), "hour", "txns", "revenue", "avg_amount").orderBy("hour")
+    return in_order(present(total_by(rollups.by_time, "hour"), "hour", "txns", "revenue", "avg_amount"), "hour")
 
 
 def monthly_moving_avg(rollups: Rollups, months: int = 3) -> DataFrame:
@@ -63,7 +63,7 @@ def yearly_running_total(rollups: Rollups) -> DataFrame:
             "year_share_pct": percentage("revenue", F.sum("revenue").over(year), LARGE_PERCENT),
         }
     )
-    return present(accumulated, *MONTH, "revenue", "revenue_ytd", "year_share_pct").orderBy(MONTH)
+    return in_order(present(accumulated, *MONTH, "revenue", "revenue_ytd", "year_share_pct"), *MONTH)
 
 
 def weekday_hour_heatmap(rollups: Rollups) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.risk import is_fraud
@@ -59,7 +59,8 @@ def amount_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> Data
         "merchant_id", "category", F.col("category").alias("spelling")
     )
     # Grouping by one spelling per category keeps the sketches that a task holds few.
-    facts = lookup(star.facts.where(all_present("amount")), materialize(respell(merchants, ["category"])), "merchant_id")
+    merchants = materialize(respell(merchants, ["category"]))
+    facts = lookup(star.facts.where(all_present("amount")), merchants, "merchant_id")
     cents = (F.col("amount") * 100).cast("bigint")
     spelling = F.min("spelling").alias("spelling")
     groups = (
@@ -74,9 +75,8 @@ def amount_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> Data
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
         return (found * Decimal("0.01")).cast(AMOUNT).alias(f"p{percent}")
 
-    return groups.select(
-        F.col("spelling").alias("category"), F.col("is_fraud").cast("int"), "txns", *map(quantile, percents)
-    )
+    shown = F.min("spelling").over(Window.partitionBy("category")).alias("category")
+    return groups.select(shown, F.col("is_fraud").cast("int"), "txns", *map(quantile, percents))
 
 
 def heavy_merchants(facts: DataFrame, min_share: float = 0.01) -> DataFrame:

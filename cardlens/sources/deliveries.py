@@ -17,7 +17,7 @@ LINES_PER_PART = 100_000
 
 
 class CheckedLines(NamedTuple):
-    """Every line but the headers is in exactly one of the two tables."""
+    """Every line is in exactly one of the two tables, except the headers of accepted files."""
 
     loaded: DataFrame
     """The staging columns and ``source_file``."""
@@ -60,7 +60,7 @@ def check_lines(lines: DataFrame) -> Iterator[CheckedLines]:
             F.min("place").alias("header_place"), F.min_by("right_width", "place").alias("accepted")
         )
         is_header = F.col("place").eqNullSafe(F.col("header_place"))
-        body = lookup(parsed, materialize(headers), "source_file").where(~is_header)
+        body = lookup(parsed, materialize(headers), "source_file").where(~(is_header & F.col("accepted")))
         loads = F.col("accepted") & F.col("loadable")
         reason = F.when(F.col("accepted"), csv_lines.rejection_reason(line)).otherwise("bad_header")
         yield CheckedLines(

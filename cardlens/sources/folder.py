@@ -1,10 +1,15 @@
-"""Input tables in a data folder, each a Parquet file or folder called ``<table>.parquet``."""
+"""Reading the input tables of a data folder.
+
+A data folder is either the location of a ``Warehouse``, or holds each table as a Parquet file or folder
+called ``<table>.parquet``. It is only ever read.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens import schema
+from cardlens.sources.warehouse import current_version
 from cardlens.star.model import Star
 
 # Queries on a data folder take ages on this day unless told otherwise, so that their results do not drift.
@@ -13,13 +18,16 @@ REPORTING_DATE = date(2020, 6, 30)
 _SCHEMAS = {**schema.STAR_SCHEMAS, schema.STAGING_TABLE: schema.STAGING, schema.ARCHIVE_TABLE: schema.ARCHIVE}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the Parquet files of an input table are."""
+    stored = current_version(spark, f"{data_dir}/{name}")
+    return stored.path if stored else f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    stored = current_version(spark, f"{data_dir}/{name}")
+    return stored.read(spark) if stored else spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,18 @@ class Version:
         return f"({columns}) USING parquet {partitions}"
 
 
+def current_version(spark: SparkSession, folder: str) -> Version | None:
+    """The newest complete version in a table's folder, if there is one."""
+    for path in reversed(_version_paths(spark, folder)):
+        if files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
+            return Version.load(spark, path)
+    return None
+
+
+def _version_paths(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.names_in(spark, folder) if _VERSION_NAME.fullmatch(name)]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table of a ``Warehouse``, which need not exist yet. ``name`` is its full name in the catalog."""
@@ -100,7 +112,7 @@ class Table:
 
         ``declarations`` gives columns a fuller SQL type in the catalog, such as ``VARCHAR(2)``.
         """
-        self._list_in_catalog(self._current_or_new(schema, partition_by, declarations))
+        self._current_or_new(schema, partition_by, declarations)
         return self
 
     def append(self, rows: DataFrame) -> int:
@@ -108,7 +120,7 @@ class Table:
         version = self._current_or_new(rows.schema)
         added = Observation()
         version.writer(rows.observe(added, F.count("*").alias("rows"))).mode("append").parquet(version.path)
-        self._list_in_catalog(version)
+        self._announce_files(version)
         return added.get["rows"]
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -127,44 +139,44 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Switch readers to a drafted version."""
-        earlier = self._current()
-        listed = self.spark.catalog.tableExists(self.name)
-        if listed and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"The catalog entry {self.name} does not belong to this warehouse")
+        earlier, listed = self._current(), self._is_listed()
+        if earlier and earlier.path > version.path:
+            raise RuntimeError(f"{self.name} has been replaced since {version.path} was drafted")
         version.mark_complete(self.spark)
         if listed and earlier and not version.partition_by and earlier.definition() == version.definition():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_text(version.path)}")
-        elif listed:
+            self._announce_files(version)
+            return
+        if listed:
             # Dropping an external table forgets the entry and keeps its files.
             self.spark.sql(f"DROP TABLE {self.name}")
         self._list_in_catalog(version)
 
+    def clear(self) -> None:
+        """Leave the table, if it exists, with its columns and no rows."""
+        if version := self._current():
+            self.publish(self._next_version(version.schema, version.partition_by, version.declarations))
+
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
         version = self._current_or_new(rows.schema, partition_by)
         if not partition_by or version.partition_by != list(partition_by):
             raise ValueError(f"{self.name} is partitioned by {version.partition_by}, not {partition_by}")
         version.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(version.path)
-        self._list_in_catalog(version)
+        self._announce_files(version)
 
     def register(self) -> None:
         """List the stored table in a catalog that has not seen it yet."""
-        self._list_in_catalog(self._required())
+        if not self._is_listed():
+            self._list_in_catalog(self._required())
 
     def superseded_paths(self) -> list[str]:
         """Version folders older than the current one, which a retention job may remove."""
         current = self.path()
-        return [path for path in self._version_paths() if path < current]
-
-    def _version_paths(self) -> list[str]:
-        names = files.names_in(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]
+        return [path for path in _version_paths(self.spark, self.folder) if path < current]
 
     def _current(self) -> Version | None:
-        for path in reversed(self._version_paths()):
-            if files.exists(self.spark, f"{path}/{_LAYOUT_FILE}"):
-                return Version.load(self.spark, path)
-        return None
+        return current_version(self.spark, self.folder)
 
     def _required(self) -> Version:
         version = self._current()
@@ -173,7 +185,7 @@ class Table:
         return version
 
     def _next_version(self, schema: StructType, partition_by: Sequence[str], declarations=None) -> Version:
-        number = max((int(path[-8:]) for path in self._version_paths()), default=0) + 1
+        number = max((int(path[-8:]) for path in _version_paths(self.spark, self.folder)), default=0) + 1
         path = f"{self.folder}/v{number:08d}"
         return Version(path, schema.toNullable(), list(partition_by), dict(declarations or {}))
 
@@ -182,11 +194,27 @@ class Table:
         if version is None:
             version = self._next_version(schema, partition_by, declarations)
             self.publish(version)
+        elif not self._is_listed():
+            self._list_in_catalog(version)
         return version
 
+    def _is_listed(self) -> bool:
+        """Whether the catalog has this table. An entry of the same name that is not ours is an error."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        if self.spark.catalog.getTable(self.name).description != self._comment():
+            raise ValueError(f"The catalog entry {self.name} does not belong to the table at {self.folder}")
+        return True
+
+    def _comment(self) -> str:
+        return f"Maintained by cardlens at {self.folder}"
+
     def _list_in_catalog(self, version: Version) -> None:
-        location = _sql_text(version.path)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {version.definition()} LOCATION {location}")
+        comment, location = _sql_text(self._comment()), _sql_text(version.path)
+        self.spark.sql(f"CREATE TABLE {self.name} {version.definition()} COMMENT {comment} LOCATION {location}")
+        self._announce_files(version)
+
+    def _announce_files(self, version: Version) -> None:
         if version.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         else:

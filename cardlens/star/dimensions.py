@@ -1,13 +1,17 @@
 """Dimension rows derived from staging. Ids are added by whoever stores them."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.exact import ratio
 from cardlens.functions.text import alphabetical_min
 from cardlens.functions.times import date_digits, day_name, day_number, parse_date, purchase_time
-from cardlens.operators.spelling import merge_spellings
-from cardlens.schema import COORDINATE, CUSTOMER_KEY, CUSTOMER_TABLE, MERCHANT_KEY, STAR_SCHEMAS
+from cardlens.operators.spelling import matching_ids, merge_spellings
+from cardlens.schema import COORDINATE, CUSTOMER_KEY, CUSTOMER_TABLE, MERCHANT_KEY, MERCHANT_TABLE, STAR_SCHEMAS
+from cardlens.star.model import primary_key
 
 CUSTOMER_COLUMNS = STAR_SCHEMAS[CUSTOMER_TABLE].names[1:]
 CUSTOMER_TEXTS = ["gender", "job", "city", "state"]
@@ -17,14 +21,47 @@ LOCATION = ["merch_lat", "merch_lng"]
 UNKNOWN_DATE_KEY = 1
 
 
-def customers(staging: DataFrame) -> DataFrame:
-    """One row per name and street, with the least value of each attribute, each taken on its own.
+@dataclass(frozen=True)
+class Dimension:
+    """How the customer or the merchant dimension follows from staging, in two steps.
 
-    Null is a key value like any other. The birth date is the least ``dob`` text, read afterwards.
+    ``condense`` is the only step that sees every staging row. It compares bytes, which is fast, and leaves
+    each spelling of the natural ``key`` in at least one row. ``merge`` then unites the spellings into
+    dimension rows. A load keeps the condensed rows, and so learns the id of every spelling in staging
+    without another pass over it.
     """
-    versions = staging.select(*CUSTOMER_KEY, *CUSTOMER_TEXTS, *CUSTOMER_NUMBERS, "dob").distinct()
+
+    table: str
+    key: list[str]
+    condense: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    @property
+    def id_name(self) -> str:
+        return primary_key(self.table)
+
+    def members(self, staging: DataFrame) -> DataFrame:
+        """The dimension's rows, without ids. Null is a key value like any other."""
+        return self.merge(self.condense(staging))
+
+    def ids(self, condensed: DataFrame, members: DataFrame) -> DataFrame:
+        """Each spelling of the key in ``condensed`` with the id of every one of ``members`` that it matches."""
+        return matching_ids(condensed, under_staging_names(members), self.key, self.id_name)
+
+
+def under_staging_names(members: DataFrame) -> DataFrame:
+    """Dimension rows with their natural key named as in staging."""
+    return members.withColumnRenamed("merchant_name", "merchant")
+
+
+def _distinct_customer_rows(staging: DataFrame) -> DataFrame:
+    return staging.select(*CUSTOMER_KEY, *CUSTOMER_TEXTS, *CUSTOMER_NUMBERS, "dob").distinct()
+
+
+def _least_attributes(rows: DataFrame) -> DataFrame:
+    """The birth date is the least ``dob`` text, read afterwards."""
     merged = merge_spellings(
-        versions,
+        rows,
         CUSTOMER_KEY,
         *(alphabetical_min(name).alias(name) for name in CUSTOMER_TEXTS),
         *(F.min(name).alias(name) for name in [*CUSTOMER_NUMBERS, "dob"]),
@@ -32,29 +69,47 @@ def customers(staging: DataFrame) -> DataFrame:
     return merged.withColumn("date_of_birth", parse_date("dob")).select(CUSTOMER_COLUMNS)
 
 
-def customer_versions(staging: DataFrame) -> DataFrame:
-    """One row per distinct combination of all customer attributes."""
-    versions = staging.withColumn("date_of_birth", parse_date("dob")).select(CUSTOMER_COLUMNS).distinct()
-    merged = merge_spellings(
-        versions, [*CUSTOMER_KEY, *CUSTOMER_TEXTS], exact=["date_of_birth", *CUSTOMER_NUMBERS]
-    )
+def _distinct_versions(rows: DataFrame) -> DataFrame:
+    born = rows.withColumn("date_of_birth", parse_date("dob"))
+    merged = merge_spellings(born, [*CUSTOMER_KEY, *CUSTOMER_TEXTS], exact=["date_of_birth", *CUSTOMER_NUMBERS])
     return merged.select(CUSTOMER_COLUMNS)
 
 
-def merchants(staging: DataFrame) -> DataFrame:
-    """One row per name and category, at the exact mean location of its transactions."""
-    sums = staging.groupBy(MERCHANT_KEY).agg(
+def _location_sums(staging: DataFrame) -> DataFrame:
+    return staging.groupBy(MERCHANT_KEY).agg(
         *(F.sum(name).alias(f"{name}_sum") for name in LOCATION),
         *(F.count(name).alias(f"{name}_count") for name in LOCATION),
     )
+
+
+def _mean_locations(sums: DataFrame) -> DataFrame:
     means = [ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), COORDINATE).alias(name) for name in LOCATION]
     return _as_merchant_rows(merge_spellings(sums, MERCHANT_KEY, *means))
 
 
-def merchant_locations(staging: DataFrame) -> DataFrame:
-    """One row per distinct name, category and pair of coordinates."""
-    locations = staging.select(*MERCHANT_KEY, *LOCATION).distinct()
-    return _as_merchant_rows(merge_spellings(locations, MERCHANT_KEY, exact=LOCATION))
+def _distinct_merchant_rows(staging: DataFrame) -> DataFrame:
+    return staging.select(*MERCHANT_KEY, *LOCATION).distinct()
+
+
+def _distinct_locations(rows: DataFrame) -> DataFrame:
+    return _as_merchant_rows(merge_spellings(rows, MERCHANT_KEY, exact=LOCATION))
+
+
+def _as_merchant_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("merchant").alias("merchant_name"), "category", *LOCATION)
+
+
+CUSTOMERS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _distinct_customer_rows, _least_attributes)
+"""One row per name and street, with the least value of each attribute, each taken on its own."""
+
+CUSTOMER_VERSIONS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _distinct_customer_rows, _distinct_versions)
+"""One row per distinct combination of all customer attributes."""
+
+MERCHANTS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, _location_sums, _mean_locations)
+"""One row per name and category, at the exact mean location of its transactions."""
+
+MERCHANT_LOCATIONS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, _distinct_merchant_rows, _distinct_locations)
+"""One row per distinct name, category and pair of coordinates."""
 
 
 def dates(staging: DataFrame) -> DataFrame:
@@ -87,7 +142,3 @@ def date_key(time: Column) -> Column:
 def keyed_dates(staging: DataFrame) -> DataFrame:
     """``dates`` under their ``date_key``."""
     return dates(staging).select(date_key(F.col("full_date")), "*")
-
-
-def _as_merchant_rows(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("merchant").alias("merchant_name"), "category", *LOCATION)

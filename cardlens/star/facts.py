@@ -1,13 +1,12 @@
 """Turning staging rows into facts by replacing their natural keys with dimension ids."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum
-from cardlens.functions.row_rules import fact_rules, passes
-from cardlens.functions.text import folded
+from cardlens.functions.row_rules import all_present, fact_rules, passes
 from cardlens.functions.times import purchase_time
 from cardlens.operators.joins import lookup
 from cardlens.operators.numbering import number_rows
@@ -16,39 +15,44 @@ from cardlens.schema import CUSTOMER_KEY, MERCHANT_KEY
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
 from cardlens.star import dimensions
+from cardlens.star.dimensions import Dimension, date_key, under_staging_names
 from cardlens.star.model import Star
 
 TRANSACTION_ORDER = ["trans_num", "unix_time", "cc_num", "amt", "is_fraud"]
 
 
-def fact_columns(date_id: Column | str) -> list[Column | str]:
+def fact_columns() -> list[Column | str]:
     """The columns of a fact, but for its own id, from a staging row that has its dimension ids."""
-    return ["customer_id", "merchant_id", date_id, F.col("amt").alias("amount"), "trans_num", "is_fraud"]
+    return ["customer_id", "merchant_id", "date_id", F.col("amt").alias("amount"), "trans_num", "is_fraud"]
 
 
-def under_staging_names(merchants: DataFrame) -> DataFrame:
-    """Merchant rows with their natural key named as in staging."""
-    return merchants.withColumnRenamed("merchant_name", "merchant")
+def with_ids(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
+    """Add ``full_date`` and the three dimension ids, given tables of the ids for each spelling of the keys."""
+    timed = staging.select("*", purchase_time()).select("*", date_key(F.col("full_date")))
+    return lookup(lookup(timed, customer_ids, CUSTOMER_KEY, "left"), merchant_ids, MERCHANT_KEY, "left")
 
 
-def with_party_ids(staging: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the smallest matching ``customer_id`` and ``merchant_id`` to each row; null where none matches."""
-    merchants = under_staging_names(merchants)
-    customer_ids, merchant_ids = run_together(
-        staging.sparkSession,
-        [
-            lambda: materialize(ids_by_spelling(staging, customers, CUSTOMER_KEY, "customer_id")),
-            lambda: materialize(ids_by_spelling(staging, merchants, MERCHANT_KEY, "merchant_id")),
-        ],
-    )
-    return lookup(lookup(staging, customer_ids, CUSTOMER_KEY, "left"), merchant_ids, MERCHANT_KEY, "left")
+def facts(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
+    """The facts of the staging rows with complete keys and a valid time, for ids that cover ``staging``.
+
+    A row gives one fact per pair of ids that match it. With a dimension row per key that is exactly one; with
+    customer versions and merchant locations it is more, and ``fanout_by_category`` tells how many.
+    """
+    return with_ids(staging.where(passes(fact_rules())), customer_ids, merchant_ids).select(fact_columns())
 
 
 def with_stored_ids(staging: DataFrame, star: Star) -> DataFrame:
-    """``with_party_ids``, and ``date_id`` looked up likewise, for a star whose date ids are arbitrary."""
-    date_ids = star.dates.groupBy("full_date").agg(F.min("date_id").alias("date_id"))
-    timed = with_party_ids(staging.select("*", purchase_time()), star.customers, star.merchants)
-    return lookup(timed, date_ids, "full_date", "left")
+    """Add the three ids that an existing star has for each row: the smallest that matches, or else null."""
+
+    def smallest_ids(dimension: Dimension) -> DataFrame:
+        members = under_staging_names(star.table(dimension.table))
+        return materialize(ids_by_spelling(staging, members, dimension.key, dimension.id_name))
+
+    party_ids = run_together(
+        staging.sparkSession, [partial(smallest_ids, party) for party in (dimensions.CUSTOMERS, dimensions.MERCHANTS)]
+    )
+    date_ids = star.dates.where(all_present("full_date")).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
+    return lookup(with_ids(staging, *party_ids).drop("date_id"), date_ids, "full_date", "left")
 
 
 def key_lookup(staging: DataFrame, star: Star) -> DataFrame:
@@ -58,39 +62,23 @@ def key_lookup(staging: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def facts(staging: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """One fact per staging row with complete keys and a valid time, for dimensions that cover ``staging``."""
-    keyed = with_party_ids(staging, customers, merchants).where(passes(fact_rules()))
-    return keyed.select(fact_columns(dimensions.date_key(purchase_time())))
-
-
-def facts_per_version(staging: DataFrame, versions: DataFrame, locations: DataFrame) -> DataFrame:
-    """One fact per staging row, version of its customer and location of its merchant.
+def fanout_by_category(staging: DataFrame) -> DataFrame:
+    """How far a star of customer versions and merchant locations would inflate each category.
 
-    This repeats transactions by design; ``fanout_by_category`` tells beforehand by how much.
+    This works from counts alone: no row is multiplied.
     """
-    rows = staging.where(passes(fact_rules()))
-    for members, key, id_name in (
-        (versions, CUSTOMER_KEY, "customer_id"),
-        (under_staging_names(locations), MERCHANT_KEY, "merchant_id"),
-    ):
-        rows = lookup(rows, materialize(_all_ids_by_spelling(staging, members, key, id_name)), key)
-    return rows.select(fact_columns(dimensions.date_key(purchase_time())))
-
 
-def fanout_by_category(staging: DataFrame) -> DataFrame:
-    """How far ``facts_per_version`` would inflate each category, from counts alone: no row is multiplied."""
-
-    def members_by_spelling(members: DataFrame, key: list[str], name: str) -> DataFrame:
+    def members_by_spelling(dimension: Dimension, name: str) -> DataFrame:
+        key, condensed = dimension.key, materialize(dimension.condense(staging))
+        members = under_staging_names(dimension.merge(condensed))
         sizes = merge_spellings(members.groupBy(key).count(), key, F.sum("count").alias(name))
-        return materialize(ids_by_spelling(staging, sizes, key, name))
+        return materialize(ids_by_spelling(condensed, sizes, key, name))
 
-    locations = under_staging_names(dimensions.merchant_locations(staging))
     version_counts, location_counts = run_together(
         staging.sparkSession,
         [
-            lambda: members_by_spelling(dimensions.customer_versions(staging), CUSTOMER_KEY, "versions"),
-            lambda: members_by_spelling(locations, MERCHANT_KEY, "locations"),
+            lambda: members_by_spelling(dimensions.CUSTOMER_VERSIONS, "versions"),
+            lambda: members_by_spelling(dimensions.MERCHANT_LOCATIONS, "locations"),
         ],
     )
     counted = lookup(staging.where(passes(fact_rules())), version_counts, CUSTOMER_KEY)
@@ -118,9 +106,3 @@ def fanout_by_category(staging: DataFrame) -> DataFrame:
 def numbered_transactions(staging: DataFrame) -> DataFrame:
     """Staging rows under a gapless ``transaction_id`` from 1 that is the same in every run."""
     return number_rows(staging.select(TRANSACTION_ORDER), "transaction_id", TRANSACTION_ORDER)
-
-
-def _all_ids_by_spelling(rows: DataFrame, members: DataFrame, key: Sequence[str], id_name: str) -> DataFrame:
-    spellings = rows.select(*key).distinct().alias("wanted")
-    same_key = [folded(f"wanted.{name}") == folded(f"member.{name}") for name in key]
-    return spellings.join(members.alias("member"), same_key).select("wanted.*", id_name)

@@ -21,8 +21,11 @@ class Star:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Star":
-        """The star as the warehouse holds it now."""
-        tables = {name: warehouse.table(name).read() for name in STAR_SCHEMAS}
+        """The star as the warehouse holds it now.
+
+        Loads add dimension rows before their facts, so opening the fact first never finds an unknown key.
+        """
+        tables = {name: warehouse.table(name).read() for name in reversed(STAR_SCHEMAS)}
         return cls(tables.__getitem__)
 
     @property

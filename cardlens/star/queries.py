@@ -10,12 +10,12 @@ from cardlens.star import changes, dimensions, facts
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: one numbered row per name and street."""
-    return number_rows(dimensions.customers(read_staging(spark, data_dir)), "customer_id")
+    return number_rows(dimensions.CUSTOMERS.members(read_staging(spark, data_dir)), "customer_id")
 
 
 def build_dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant dimension: one numbered row per name and category."""
-    return number_rows(dimensions.merchants(read_staging(spark, data_dir)), "merchant_id")
+    return number_rows(dimensions.MERCHANTS.members(read_staging(spark, data_dir)), "merchant_id")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer."""
-    return number_rows(dimensions.customer_versions(read_staging(spark, data_dir)), "customer_id")
+    return number_rows(dimensions.CUSTOMER_VERSIONS.members(read_staging(spark, data_dir)), "customer_id")
 
 
 def dim_merchant_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location of every merchant."""
-    return number_rows(dimensions.merchant_locations(read_staging(spark, data_dir)), "merchant_id")
+    return number_rows(dimensions.MERCHANT_LOCATIONS.members(read_staging(spark, data_dir)), "merchant_id")
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams over watched folders, and replaying stored tables through them for backfills and trial runs."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,14 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
     return read_lines(_reader(spark, files_per_batch), folder)
 
 
-def replay_staging(spark: SparkSession, path: str, job: Job, instalments: int = INSTALMENTS) -> None:
+def replay_staging(
+    spark: SparkSession, path: str, job: Job, columns: Sequence[str] = STAGING.names, instalments: int = INSTALMENTS
+) -> None:
     """Feed the whole staging table at ``path`` to a job, in about ``instalments`` batches.
 
     A table with enough files is streamed where it lies. One with fewer is first dealt out row by row into
-    instalments, which land one after the other with a stop and a restart of the job between them.
+    instalments, which land one after the other with a stop and a restart of the job between them. Only the
+    ``columns`` that the job reads are copied for that.
     """
     staging = spark.read.schema(STAGING).parquet(path)
     stored_files = len(staging.inputFiles())
@@ -40,7 +43,7 @@ def replay_staging(spark: SparkSession, path: str, job: Job, instalments: int =
         return
     waiting = scratch.new_path(spark, "instalments")
     in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
-    staging.withColumn("instalment", in_turn).write.partitionBy("instalment").parquet(waiting)
+    staging.select(*columns, in_turn.alias("instalment")).write.partitionBy("instalment").parquet(waiting)
     if not files.names_in(spark, waiting):
         staging.write.parquet(f"{waiting}/empty")
     _land_in_turn(spark, waiting, partial(watch_staging, spark), job)

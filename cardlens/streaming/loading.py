@@ -1,31 +1,24 @@
 """Continuous loading: CSV files into staging, and staging rows into the star."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions.row_rules import fact_rules, passes
 from cardlens.operators.numbering import highest_id, with_unique_ids
-from cardlens.operators.spelling import unmatched
 from cardlens.plans.imports import REJECTED_LINES_TABLE
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.staging import rejected_rows
-from cardlens.schema import (
-    CUSTOMER_KEY,
-    CUSTOMER_TABLE,
-    DATE_TABLE,
-    FACT_TABLE,
-    MERCHANT_TABLE,
-    STAGING_TABLE,
-    STORED_MERCHANT_KEY,
-)
+from cardlens.schema import DATE_TABLE, FACT_TABLE, STAGING_TABLE
 from cardlens.session import run_together
 from cardlens.sources.deliveries import check_lines
-from cardlens.sources.scratch import cached
+from cardlens.sources.scratch import cached, materialize
 from cardlens.sources.warehouse import Table, Warehouse
 from cardlens.star import dimensions
+from cardlens.star.dimensions import Dimension
 from cardlens.star.facts import facts
-from cardlens.streaming.sinks import read_before, start_stream, write_batch
+from cardlens.streaming.sinks import batches_before, read_batch, read_before, start_stream, write_batch
 
 
 def import_deliveries(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -62,27 +55,42 @@ def load_star(staging: DataFrame, warehouse: Warehouse, every: str | None = None
 
 
 def _load_batch(arrived: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
-    customers, merchants, dates = map(warehouse.table, (CUSTOMER_TABLE, MERCHANT_TABLE, DATE_TABLE))
     usable, rejected = arrived.where(passes(fact_rules())), rejected_rows(arrived, fact_rules())
-    run_together(
+    customer_ids, merchant_ids, *_ = run_together(
         warehouse.spark,
         [
-            lambda: _add(customers, dimensions.customers(usable), "customer_id", batch_id, CUSTOMER_KEY),
-            lambda: _add(merchants, dimensions.merchants(usable), "merchant_id", batch_id, STORED_MERCHANT_KEY),
-            lambda: _add_dates(dates, dimensions.keyed_dates(usable), batch_id),
-            lambda: write_batch(warehouse.table(REJECTED_ROWS_TABLE), rejected, batch_id),
+            partial(_add_members, dimensions.CUSTOMERS, usable, warehouse, batch_id),
+            partial(_add_members, dimensions.MERCHANTS, usable, warehouse, batch_id),
+            partial(_add_dates, usable, warehouse.table(DATE_TABLE), batch_id),
+            partial(write_batch, warehouse.table(REJECTED_ROWS_TABLE), rejected, batch_id),
         ],
     )
-    rows = facts(arrived, customers.read(), merchants.read())
-    _add(warehouse.table(FACT_TABLE), rows, "transaction_id", batch_id)
-
+    _write_with_ids(warehouse.table(FACT_TABLE), facts(arrived, customer_ids, merchant_ids), "transaction_id", batch_id)
 
-def _add(table: Table, rows: DataFrame, id_name: str, batch_id: int, key: list[str] | None = None) -> None:
-    """Store ``rows`` under ids above all earlier ones. With a natural ``key``, skip those that are known."""
-    earlier = read_before(table, batch_id, rows.select(F.lit(0).cast("bigint").alias(id_name), "*").schema)
-    new = unmatched(rows, earlier, key) if key else rows
-    write_batch(table, with_unique_ids(new, id_name, above=highest_id(earlier, id_name)), batch_id)
 
+def _add_members(dimension: Dimension, usable: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Store the batch's unknown members, and return the id for each spelling in the batch.
 
-def _add_dates(table: Table, dates: DataFrame, batch_id: int) -> None:
-    write_batch(table, dates.join(read_before(table, batch_id, dates.schema), "date_id", "left_anti"), batch_id)
+    The batch's side of each join is stored, so Spark sees when it is small and then only scans the dimension.
+    """
+    table = warehouse.table(dimension.table)
+    unknown = condensed = materialize(dimension.condense(usable))
+    if batches_before(table, batch_id):
+        unknown = condensed.join(dimension.ids(condensed, read_before(table, batch_id)), dimension.key, "left_anti")
+    _write_with_ids(table, dimension.merge(unknown), dimension.id_name, batch_id)
+    return materialize(dimension.ids(condensed, table.read()))
+
+
+def _add_dates(usable: DataFrame, table: Table, batch_id: int) -> None:
+    dates = dimensions.keyed_dates(usable)
+    if batches_before(table, batch_id):
+        seen = materialize(dates)
+        dates = seen.join(read_before(table, batch_id).join(seen, "date_id", "left_semi"), "date_id", "left_anti")
+    write_batch(table, dates, batch_id)
+
+
+def _write_with_ids(table: Table, rows: DataFrame, id_name: str, batch_id: int) -> None:
+    """Store ``rows`` under ids above all earlier ones. Ids grow, so the latest stored batch has the highest."""
+    earlier = batches_before(table, batch_id)
+    above = highest_id(read_batch(table, earlier[-1]), id_name) if earlier else 0
+    write_batch(table, with_unique_ids(rows, id_name, above), batch_id)

@@ -15,13 +15,17 @@ from cardlens.functions.text import folded
 from cardlens.functions.times import HOUR, MINUTE, purchase_time, slot_of, slot_start
 from cardlens.operators.joins import lookup
 from cardlens.operators.sessions import number_sessions, summarise_slots
-from cardlens.operators.spelling import respell
+from cardlens.operators.spelling import matching_ids, merge_spellings
 from cardlens.reports.rollups import time_span
+from cardlens.sources.scratch import materialize
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from cardlens.streaming.deduplication import sightings
 from cardlens.streaming.sinks import RevisedTable, read_batch, start_stream, write_batch
 
+# The staging columns that the monitors read.
+INPUT_COLUMNS = ["trans_num", "trans_datetime", "cc_num", "merchant", "category", "amt", "is_fraud"]
+
 ALERTS_TABLE = "anomaly_alerts"
 BASELINES_TABLE = "anomaly_baselines"
 
@@ -137,7 +141,7 @@ def track_fraud_spikes(staging: DataFrame, warehouse: Warehouse, every: str | No
         steps = batch.groupBy("step", "merchant").agg(F.count("*").alias("txns"), fraud_count(), fraud_loss("amt"))
         write_batch(counts, steps, batch_id)
 
-        windows = _in_windows(read_batch(counts, batch_id).select("step")).select("window_start").distinct()
+        windows = _in_windows(read_batch(counts, batch_id).select("step").distinct()).select("window_start").distinct()
         spike_table(warehouse).replace_within(windows, _spikes(counts.read(), windows), batch_id)
 
     rows = staging.select(slot_of(purchase_time(), SPIKE_STEP).alias("step"), "merchant", "amt", "is_fraud")
@@ -155,19 +159,22 @@ def _in_windows(steps: DataFrame) -> DataFrame:
 
 def _spikes(counts: DataFrame, windows: DataFrame) -> DataFrame:
     """The spikes in ``windows``. Fraud is rare, so it is counted first and all rows only where it suffices."""
-    key = ["window_start", "merchant"]
-    rows = _in_windows(respell(counts.withColumn("spelling", F.col("merchant")), ["merchant"]))
-    suspects = (
-        rows.where(F.col("frauds") > 0)
-        .groupBy(key)
-        .agg(F.sum("frauds").alias("frauds"), money_sum("fraud_loss").alias("fraud_loss"))
-        .where(F.col("frauds") >= SPIKE_MIN_FRAUDS)
-        .join(windows, "window_start", "left_semi")
-    )
+    totals = [
+        F.sum("txns").alias("txns"),
+        F.sum("frauds").alias("frauds"),
+        money_sum("fraud_loss").alias("fraud_loss"),
+    ]
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        return merge_spellings(rows, ["merchant"], *totals, exact=["first_step"])
+
+    first_step = F.col("first_step")
+    frauds = _in_windows(counts.where(F.col("frauds") > 0)).join(windows, "window_start", "left_semi")
+    suspects = per_window(frauds).where(F.col("frauds") >= SPIKE_MIN_FRAUDS)
+    covered_steps = F.explode(F.sequence(first_step, first_step + (SPIKE_STEPS_PER_WINDOW - 1)))
+    wanted = matching_ids(counts, suspects, ["merchant"], "first_step").withColumn("step", covered_steps)
     return (
-        lookup(rows.drop("frauds", "fraud_loss"), suspects, key)
-        .groupBy(suspects.columns)
-        .agg(F.min("spelling").alias("spelling"), F.sum("txns").alias("txns"))
+        per_window(lookup(counts, materialize(wanted), ["merchant", "step"]))
         .where(F.col("frauds") * 100 >= F.col("txns") * SPIKE_MIN_FRAUD_PCT)
-        .select("window_start", F.col("spelling").alias("merchant"), "txns", "frauds", "fraud_loss")
+        .select(slot_start(first_step, SPIKE_STEP).alias("window_start"), "merchant", "txns", "frauds", "fraud_loss")
     )

@@ -1,6 +1,6 @@
 """The streaming jobs, each fed a data folder's table in instalments and showing what it has stored at the end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.operators.joins import lookup
-from cardlens.schema import STAGING_TABLE
+from cardlens.schema import STAGING, STAGING_TABLE
 from cardlens.sources.deliveries import archived_file_id
 from cardlens.sources.folder import read_archive, read_star, table_path
 from cardlens.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def stream_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream staging into an empty star; shows each fact with how many share its customer and its merchant."""
-    star = Star.stored_in(_replayed(spark, data_dir, loading.load_star))
+    star = Star.stored_in(_replayed(spark, data_dir, loading.load_star, STAGING.names))
     facts = star.facts_with(date=["full_date"])
     for party in ("customer", "merchant"):
         sharing = star.facts.groupBy(f"{party}_id").agg(F.count("*").alias(f"{party}_txns"))
@@ -46,32 +46,35 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first occurrence of every transaction and of every correction."""
-    warehouse = _replayed(spark, data_dir, deduplication.deduplicate)
+    warehouse = _replayed(spark, data_dir, deduplication.deduplicate, STAGING.names)
     return warehouse.table(deduplication.DISTINCT_TABLE).read().drop(BATCH_ID)
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and fraud per clock hour."""
-    return monitors.hourly_kpi_table(_replayed(spark, data_dir, monitors.track_hourly_kpis)).read()
+    warehouse = _replayed(spark, data_dir, monitors.track_hourly_kpis, monitors.INPUT_COLUMNS)
+    return monitors.hourly_kpi_table(warehouse).read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming transactions more than three deviations above their category's stored history."""
     job = partial(monitors.alert_on_anomalies, history=read_star(spark, data_dir))
-    return _replayed(spark, data_dir, job).table(monitors.ALERTS_TABLE).read().drop(BATCH_ID)
+    return _replayed(spark, data_dir, job, monitors.INPUT_COLUMNS).table(monitors.ALERTS_TABLE).read().drop(BATCH_ID)
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more transactions on one card."""
-    return monitors.burst_table(_replayed(spark, data_dir, monitors.track_card_bursts)).read()
+    warehouse = _replayed(spark, data_dir, monitors.track_card_bursts, monitors.INPUT_COLUMNS)
+    return monitors.burst_table(warehouse).read()
 
 
 def stream_merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants whose fraud rate spikes within a sliding 24-hour window."""
-    return monitors.spike_table(_replayed(spark, data_dir, monitors.track_fraud_spikes)).read()
+    warehouse = _replayed(spark, data_dir, monitors.track_fraud_spikes, monitors.INPUT_COLUMNS)
+    return monitors.spike_table(warehouse).read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable) -> Warehouse:
+def _replayed(spark: SparkSession, data_dir: str, job: Callable, columns: Sequence[str]) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    replay_staging(spark, table_path(data_dir, STAGING_TABLE), partial(job, warehouse=warehouse))
+    replay_staging(spark, table_path(spark, data_dir, STAGING_TABLE), partial(job, warehouse=warehouse), columns)
     return warehouse

@@ -9,9 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cardlens.sources import scratch
+from cardlens.sources import files, scratch
 from cardlens.sources.warehouse import Table, Warehouse
 
 BATCH_ID = "batch_id"
@@ -32,20 +31,50 @@ def start_stream(
 
 
 def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), [BATCH_ID])
+    """Make ``rows`` all that this batch adds to ``table``, which is created if it is absent.
+
+    A stream that has lost its checkpoint counts from 0 again and would overwrite old batches; that is refused.
+    """
+    if (latest := max(stored_batches(table), default=batch_id)) > batch_id:
+        raise RuntimeError(f"{table.name} already holds batch {latest}, so batch {batch_id} is from another checkpoint")
+    table.replace_partitions(_in_batch(rows, batch_id), [BATCH_ID])
+
+
+def stored_batches(table: Table) -> list[int]:
+    """The batches that have rows in ``table``, in order. They are listed from its folders, without a scan."""
+    prefix = f"{BATCH_ID}="
+    names = files.names_in(table.spark, table.path()) if table.exists() else []
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def batches_before(table: Table, batch_id: int) -> list[int]:
+    return [stored for stored in stored_batches(table) if stored < batch_id]
 
 
 def read_batch(table: Table, batch_id: int) -> DataFrame:
     return table.read().where(F.col(BATCH_ID) == batch_id)
 
 
-def read_before(table: Table, batch_id: int, schema: StructType) -> DataFrame:
-    """What earlier batches wrote. Before the first, the table is created empty with ``schema``."""
-    if not table.exists():
-        table.create(StructType([*schema, StructField(BATCH_ID, LongType())]), [BATCH_ID])
+def read_before(table: Table, batch_id: int) -> DataFrame:
     return table.read().where(F.col(BATCH_ID) < batch_id)
 
 
+def compact(table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Merge the many small partitions of a stream's table into one. Run this while the stream is stopped.
+
+    The latest batch keeps its own partition, since Spark may run it again. ``keep`` picks what is still
+    needed of all earlier ones.
+    """
+    batches = stored_batches(table)
+    if len(batches) > 2:
+        settled = _in_batch(keep(read_before(table, batches[-1])), batches[-2])
+        table.replace(read_batch(table, batches[-1]).unionByName(settled).hint("rebalance"), [BATCH_ID])
+
+
+def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
 class RevisedTable:
     """A keyed table whose rows a stream adds, replaces and withdraws.
 
@@ -64,18 +93,24 @@ class RevisedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add ``rows``, replacing those with the same key."""
-        self._store(rows.withColumn(WITHDRAWN, F.lit(False)), batch_id)
+        self._store(_in_force(rows), batch_id)
 
     def replace_within(self, scope: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the only rows that match ``scope``, a table of values for some of the key columns."""
-        schema = StructType([*rows.schema, StructField(WITHDRAWN, BooleanType())])
-        earlier = read_before(self.revisions, batch_id, schema).join(scope, scope.columns, "left_semi")
+        if not batches_before(self.revisions, batch_id):
+            self.upsert(rows, batch_id)
+            return
+        earlier = read_before(self.revisions, batch_id).join(scope, scope.columns, "left_semi")
         values = F.struct(*rows.drop(*self.key).columns)
         old = self._current(earlier).select(*self.key, values.alias("old"))
         compared = rows.select(*self.key, values.alias("new")).join(old, self.key, "full")
         changed = compared.where(~F.col("new").eqNullSafe(F.col("old")))
         self._store(changed.select(*self.key, "new.*", F.col("new").isNull().alias(WITHDRAWN)), batch_id)
 
+    def compact(self) -> None:
+        """Forget superseded and withdrawn revisions. Run this while the stream is stopped."""
+        compact(self.revisions, keep=lambda revisions: _in_force(self._current(revisions)))
+
     def register(self) -> None:
         """List the view in the catalog, which must know the revisions."""
         spark = self.revisions.spark
@@ -102,3 +137,7 @@ class RevisedTable:
             )
             WHERE NOT latest.{WITHDRAWN}
         """
+
+
+def _in_force(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WITHDRAWN, F.lit(False))

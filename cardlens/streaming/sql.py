@@ -17,7 +17,8 @@ SELECT trans_num, amt AS amount, is_fraud, full_date, count(*) OVER (PARTITION B
 FROM {STAGED} WHERE gives_fact"""
 
 DISTINCT_TRANSACTIONS = """
-SELECT DISTINCT trans_num, trans_datetime, cc_num, amt, is_fraud FROM staging_transactions WHERE trans_num IS NOT NULL"""
+SELECT DISTINCT trans_num, trans_datetime, cc_num, amt, is_fraud
+FROM staging_transactions WHERE trans_num IS NOT NULL"""
 
 HOURLY_KPIS = f"""
 SELECT date_trunc('hour', full_date) AS window_start, {TXNS}, {money_sum("amt")} AS revenue, {_FRAUD_TOTALS},

@@ -32,10 +32,11 @@ def test_every_line_is_loaded_or_quarantined_with_its_file_and_reason(staging, q
     (tmp_path / "mixed.csv").write_text("\r\n".join([HEADER, *bad, good]), encoding="utf-8-sig")
     (tmp_path / "wide.csv").write_text(f"{HEADER},extra\n{good}\n")
 
-    assert import_deliveries(str(tmp_path), staging, quarantine) == (1, 5)
+    assert import_deliveries(str(tmp_path), staging, quarantine) == (1, 6)
     assert sorted_rows(staging.read(), "merchant", "job", "city") == [('Lee, Fox and "Co"', "NA", None)]
     found = {(path.rsplit("/")[-1], line, reason) for path, reason, line in quarantine.read().collect()}
-    assert found == {("wide.csv", good, "bad_header"), *(("mixed.csv", *entry) for entry in bad.items())}
+    whole_file = {("wide.csv", line, "bad_header") for line in (f"{HEADER},extra", good)}
+    assert found == whole_file | {("mixed.csv", *entry) for entry in bad.items()}
 
 
 def test_importing_again_doubles_the_rows(staging, quarantine, tmp_path):

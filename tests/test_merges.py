@@ -1,12 +1,11 @@
-import pytest
-
 from cardlens.plans import merge
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.star import require_sound_keys
 from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAR_SCHEMAS
-from cardlens.sources.warehouse import Table, Warehouse
+from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
+from tests.interrupting import stopped_before
 from tests.tables import column_of, sorted_rows, staging_of, star_of
 
 ADA = {"first_name": "Ada", "last_name": "Lee", "street": "1 Elm St", "merchant_name": "Fox, Inc"}
@@ -26,18 +25,6 @@ def stored_star(spark) -> Warehouse:
     return warehouse
 
 
-def stop_before(monkeypatch, method: str, table: str) -> None:
-    """Make a job stop just as it is about to call ``method`` on ``table``."""
-    original = getattr(Table, method)
-
-    def stopping(self, *arguments):
-        if self.name.endswith(f".{table}"):
-            raise InterruptedError
-        return original(self, *arguments)
-
-    monkeypatch.setattr(Table, method, stopping)
-
-
 def test_upsert_takes_the_latest_values_and_keeps_ids_spellings_and_other_columns(spark):
     table = stored_star(spark).table(CUSTOMER_TABLE)
     staging = staging_of(
@@ -59,7 +46,7 @@ def test_upsert_takes_the_latest_values_and_keeps_ids_spellings_and_other_column
     assert column_of(merge.upsert_customers(staging, table), "action") == ["kept"] * 4
 
 
-def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark, monkeypatch):
+def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark):
     staging = staging_of(
         spark,
         {"trans_num": "t1", "amt": 99},
@@ -70,8 +57,7 @@ def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark, monkeypatch):
     )
     straight, interrupted = stored_star(spark), stored_star(spark)
     merge.merge_facts(staging, straight)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before(patch, "publish", FACT_TABLE)
+    with stopped_before("publish", FACT_TABLE):
         merge.merge_facts(staging, interrupted)
     merge.merge_facts(staging, interrupted)
     assert column_of(merge.merge_facts(staging, interrupted), "action") == ["kept"] * 5
@@ -90,12 +76,11 @@ def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark, monkeypatch):
     assert column_of(straight.table(REJECTED_ROWS_TABLE).read(), "reasons") == [["no_number"]]
 
 
-def test_merging_duplicates_never_orphans_a_fact(spark, monkeypatch):
+def test_merging_duplicates_never_orphans_a_fact(spark):
     warehouse = stored_star(spark)
     customers, facts = warehouse.table(CUSTOMER_TABLE), warehouse.table(FACT_TABLE)
     before = sorted_rows(facts.read().drop("customer_id"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before(patch, "publish", CUSTOMER_TABLE)
+    with stopped_before("publish", CUSTOMER_TABLE):
         merge.merge_duplicate_customers(customers, facts)
     require_sound_keys(Star.stored_in(warehouse))
 
@@ -106,7 +91,7 @@ def test_merging_duplicates_never_orphans_a_fact(spark, monkeypatch):
     assert merge.merge_duplicate_customers(customers, facts).isEmpty()
 
 
-def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark, warehouse, monkeypatch):
+def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark, warehouse):
     star = star_of(spark, {"at": "2019-01-05"}, {"at": "2019-02-05"})
     staging = staging_of(
         spark,
@@ -118,8 +103,7 @@ def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark
     summary = MonthlySummary(warehouse)
     summary.rebuild(star)
     february = {path for path in summary.table.read().inputFiles() if "month=2" in path}
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before(patch, "replace_partitions", "monthly_summary")
+    with stopped_before("replace_partitions", "monthly_summary"):
         summary.add(staging, star.facts)
 
     summary.add(staging, star.facts)

@@ -108,7 +108,7 @@ def test_segments_are_tight_and_stable(spark, request, folder):
 
 def test_few_distinct_profiles_give_few_segments(spark):
     bought = [(1, 1, "fuel"), (2, 2, "cafés"), (3, 3, "FUEL "), (4, 4, None), (None, 1, "fuel")]
-    star = star_of(spark, *({"customer_id": who, "merchant_id": where, "category": kind} for who, where, kind in bought))
+    star = star_of(spark, *({"customer_id": who, "merchant_id": shop, "category": kind} for who, shop, kind in bought))
     assert sorted_rows(segments.customer_segments(star, min_txns=1)) == [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 1, 1, 0.0)]
 
 

@@ -7,14 +7,15 @@ from pyspark.errors import PySparkException
 from cardlens.plans import end_to_end, sql, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.publish import STANDARD_REPORTS, publish_dashboard_pages, publish_extract, publish_reports
-from cardlens.plans.refresh import PER_KEY, PER_VERSION, REJECTED_ROWS_TABLE, Grain, refresh_star
+from cardlens.plans.refresh import PER_VERSION, REJECTED_ROWS_TABLE, refresh_star
 from cardlens.quality.star import BrokenStarError, require_sound_keys
-from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE
+from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE
 from cardlens.sources import files
 from cardlens.sources.folder import read_staging
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.comparing import assert_matches_statement
+from tests.interrupting import stopped_before
 from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of
 
 AS_OF = date(2020, 6, 30)
@@ -58,12 +59,18 @@ def test_refresh_replaces_the_earlier_star_and_quarantines_the_rest(loaded):
 
 
 def test_a_refresh_that_fails_after_the_dimensions_leaves_the_star_intact(spark, loaded):
-    def stop(*_):
-        raise InterruptedError
+    with stopped_before("draft", FACT_TABLE):
+        refresh_star(staging_of(spark, {}), loaded)
+    star = Star.stored_in(loaded)
+    assert (star.customers.count(), star.facts.count()) == (4, 5)
+
 
-    with pytest.raises(InterruptedError):
-        refresh_star(staging_of(spark, {}), loaded, Grain(PER_KEY.customers, PER_KEY.merchants, stop))
-    assert Star.stored_in(loaded).customers.count() == 4
+def test_a_refresh_that_stops_while_switching_never_pairs_old_facts_with_new_dimensions(spark, six_rows, warehouse):
+    refresh_star(staging_of(spark, {"first_name": "Earlier"}), warehouse)
+    with stopped_before("publish", DATE_TABLE):
+        refresh_star(six_rows, warehouse)
+    star = Star.stored_in(warehouse)
+    assert (star.customers.count(), star.facts.count()) == (4, 0)
 
 
 def test_a_star_of_versions_repeats_transactions(six_rows, warehouse):

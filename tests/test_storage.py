@@ -40,6 +40,15 @@ def test_a_failed_replacement_changes_nothing(spark, warehouse):
     assert sorted_rows(table.replace(spark.sql("SELECT 'new' AS text"))) == sorted_rows(spark.table(table.name))
 
 
+def test_a_draft_that_was_overtaken_is_refused(spark, warehouse):
+    table = warehouse.table("numbers")
+    overtaken = table.draft(spark.range(1))
+    table.replace(spark.range(2))
+    with pytest.raises(RuntimeError, match="has been replaced"):
+        table.publish(overtaken)
+    assert table.read().count() == spark.table(table.name).count() == 2
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     table = warehouse.table("months")
     table.replace_partitions(spark.sql("VALUES (1, 'a'), (2, 'b'), (NULL, 'c') AS (month, text)"), ["month"])
@@ -97,6 +106,22 @@ def test_a_database_returns_rows_unchanged_and_appending_doubles_them(spark):
     assert sorted_rows(database.read(spark, "staged", "unix_time", 0, 100)) == sorted_rows(rows.union(rows))
 
 
+def test_rows_that_a_retried_task_sends_twice_reach_the_database_table_once(spark, monkeypatch):
+    database, write, sent_twice = Database.embedded(spark), Database._write, []
+
+    def write_again_once(self, rows, table, **options):
+        write(self, rows, table, **options)
+        if self.count(spark, table) and not sent_twice:
+            sent_twice.append(table)
+            write(self, spark.range(2), table)
+
+    monkeypatch.setattr(Database, "_write", write_again_once)
+    assert database.append(spark.range(5), "numbers") == 5
+    assert sorted_rows(database.read(spark, "numbers", "id", 0, 5)) == sorted_rows(spark.range(5))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        database.count(spark, sent_twice[0])
+
+
 def test_an_unreachable_database_fails_before_rows_are_read_and_hides_credentials(spark):
     # The address and the password are made up for the test.
     database = Database("jdbc:nowhere:cards", {"password": "made-up"})
