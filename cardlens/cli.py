@@ -6,17 +6,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from cardlens.plans import end_to_end, imports, merge, publish, refresh, typed_star
+from cardlens.plans import ad_hoc, end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BATCH_ROWS, BatchLoad
 from cardlens.quality.star import require_sound_keys, star_row_counts
 from cardlens.schema import CUSTOMER_TABLE, STAGING_TABLE
 from cardlens.session import build_session
+from cardlens.sources.database import Database
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
-from cardlens.streaming import deduplication, inputs, loading, monitors
+from cardlens.streaming import deduplication, inputs, loading, monitors, sinks
 
 QUERY_PACKAGES = ("plans", "star", "quality", "reports", "detection", "sketches", "models", "streaming")
 
@@ -34,7 +36,9 @@ STREAMS = {
 _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the tables"},
     "source": {"help": "the folder of files to read"},
-    "data_dir": {"help": "a folder of input tables, each called <table>.parquet"},
+    "data_dir": {"help": "a warehouse, or a folder of tables called <table>.parquet"},
+    "table": {"help": "the table's name, in the warehouse and in the database"},
+    "url": {"help": "the database's JDBC address"},
     "name": {"help": "a query that 'list' shows"},
     "statement": {"help": "a Spark SQL statement"},
     "job": {"choices": STREAMS},
@@ -42,7 +46,10 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken (default: today)"},
     "--batch-rows": {"type": int, "default": BATCH_ROWS, "help": "staging rows per batch (default: %(default)s)"},
     "--every": {"help": "run a batch this often, such as '1 minute' (default: catch up, then stop)"},
+    "--files-per-batch": {"type": int, "help": "the most files in one batch (default: all that have arrived)"},
     "--keep-versions": {"action": "store_true", "help": "keep every customer version and merchant location"},
+    "--user": {"help": "the database user"},
+    "--password-file": {"type": Path, "help": "a file that holds the user's password"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing it"},
 }
@@ -105,6 +112,11 @@ def check_star(options: argparse.Namespace) -> None:
     require_sound_keys(star)
 
 
+def repair_star(options: argparse.Namespace) -> None:
+    """Remove facts that were loaded twice, and clear unknown foreign keys."""
+    repair.repair_facts(_warehouse(options)).groupBy("reasons").count().show(truncate=False)
+
+
 def publish_reports(options: argparse.Namespace) -> None:
     """Publish the twenty standard reports as tables."""
     warehouse = _warehouse(options)
@@ -121,30 +133,49 @@ def publish_dashboard(options: argparse.Namespace) -> None:
     visuals.show(len(publish.DASHBOARD_VISUALS), truncate=False)
 
 
+def export_table(options: argparse.Namespace) -> None:
+    """Append a table to one of the same name in a relational database."""
+    login = {"user": options.user} if options.user else {}
+    if options.password_file:
+        login["password"] = options.password_file.read_text().rstrip("\n")
+    rows = _warehouse(options).table(options.table).read()
+    print(f"Wrote {Database(options.url, login).append(rows, options.table)} rows")
+
+
 def run_stream(options: argparse.Namespace) -> None:
     """Run a streaming job on a watched folder."""
     warehouse = _warehouse(options)
     watch, start = STREAMS[options.job]
-    start(watch(warehouse.spark, options.source), warehouse, every=options.every).awaitTermination()
+    stream = watch(warehouse.spark, options.source, options.files_per_batch)
+    start(stream, warehouse, every=options.every).awaitTermination()
 
 
-def run_sql(options: argparse.Namespace) -> None:
-    """Run SQL on the tables of a warehouse."""
+def compact_tables(options: argparse.Namespace) -> None:
+    """Merge the small files of stopped streams, and list the folders that no table uses any more."""
     warehouse = _warehouse(options)
-    for table in warehouse.tables():
-        table.register()
     for revised in monitors.revised_tables(warehouse):
-        revised.register()
-    warehouse.spark.catalog.setCurrentDatabase(warehouse.namespace)
+        revised.compact()
+    for table in warehouse.tables():
+        sinks.compact(table)
+        for path in table.superseded_paths():
+            print(path)
+
+
+def run_sql(options: argparse.Namespace) -> None:
+    """Run SQL on the tables of a warehouse, with text compared as in the reports."""
+    warehouse = _warehouse(options)
+    ad_hoc.open_for_sql(warehouse)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def run_query(options: argparse.Namespace) -> None:
-    """Run one query on a folder of input tables."""
-    queries = folder_queries()
-    if options.name not in queries:
+    """Run one query on a warehouse or a folder of tables, without changing it."""
+    query = folder_queries().get(options.name)
+    if query is None:
         raise SystemExit(f"There is no query {options.name!r}; 'list' shows them all")
-    _deliver(queries[options.name](build_session(), options.data_dir), options)
+    takes_ages = "as_of" in inspect.signature(query).parameters
+    as_of = {"as_of": options.as_of or date.today()} if takes_ages else {}
+    _deliver(query(build_session(), options.data_dir, **as_of), options)
 
 
 def list_queries(_: argparse.Namespace) -> None:
@@ -161,11 +192,14 @@ COMMANDS = {
     "load": (load_in_batches, "warehouse --namespace --batch-rows"),
     "merge": (merge_staging, "warehouse --namespace"),
     "check": (check_star, "warehouse --namespace"),
+    "repair": (repair_star, "warehouse --namespace"),
     "publish": (publish_reports, "warehouse --namespace --as-of"),
     "dashboard": (publish_dashboard, "warehouse --namespace --as-of"),
-    "stream": (run_stream, "job warehouse source --namespace --every"),
+    "export": (export_table, "warehouse table url --namespace --user --password-file"),
+    "stream": (run_stream, "job warehouse source --namespace --every --files-per-batch"),
+    "compact": (compact_tables, "warehouse --namespace"),
     "sql": (run_sql, "warehouse statement --namespace --rows --output"),
-    "query": (run_query, "name data_dir --rows --output"),
+    "query": (run_query, "name data_dir --as-of --rows --output"),
     "list": (list_queries, ""),
 }
 

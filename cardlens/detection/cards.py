@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.exact import money_sum
 from cardlens.functions.geo import great_circle_km, is_on_earth
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import is_any_of
@@ -102,6 +103,30 @@ def impossible_travel(staging: DataFrame, min_km: float = 100, max_kmh: float =
     return hops.where((km > min_km) & (km * HOUR > F.col("gap_seconds") * max_kmh))
 
 
+def excess_refunds(staging: DataFrame) -> DataFrame:
+    """Cards that a merchant has refunded more than they paid there, a sign of refund fraud.
+
+    A transaction number counts once, with its greatest amount, so a resent refund is no excess. Purchases
+    made before the rows of ``staging`` are not known, so pass enough history.
+    """
+    amount = F.col("amt")
+    refunded_cards = materialize(staging.where(amount < 0).select("cc_num").distinct())
+    rows = lookup(staging.where(all_present("merchant", "trans_num", "amt")), refunded_cards, "cc_num", "left_semi")
+    return (
+        respell(rows, ["merchant"], among=staging)
+        .groupBy("cc_num", "merchant", "trans_num")
+        .agg(F.max(amount).alias("amt"))
+        .groupBy("cc_num", "merchant")
+        .agg(
+            F.count_if(amount < 0).alias("refunds"),
+            money_sum(F.when(amount < 0, -amount)).alias("refunded"),
+            money_sum(F.when(amount > 0, amount)).alias("paid"),
+            money_sum(-amount).alias("excess"),
+        )
+        .where(F.col("excess") > 0)
+    )
+
+
 def _gap_seconds() -> Column:
     return (epoch_second(F.col("full_date")) - epoch_second(F.col("previous_full_date"))).alias("gap_seconds")
 

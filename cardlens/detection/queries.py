@@ -4,85 +4,166 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.detection import cards, networks, outliers, rules, victims
+from cardlens.detection import cards, merchants, networks, outliers, rules, victims
 from cardlens.sources.folder import REPORTING_DATE, read_staging, read_star
 
 
 def category_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's mean amount, deviation and outlier limit."""
+    """Each category's mean amount, deviation and outlier limit.
+
+    These explain why a transaction was flagged. The deviation is that of the population, and ``upper_limit`` is
+    the last cent within three deviations of the mean.
+    """
     return outliers.category_amount_stats(read_star(spark, data_dir))
 
 
 def anomalous_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions more than three deviations above their category's mean."""
+    """Transactions more than three deviations above their category's mean.
+
+    This is the list for manual review. Each row has its category's mean and deviation and its own z-score.
+    """
     return outliers.anomalous_transactions(read_star(spark, data_dir))
 
 
 def category_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many such transactions each category has, and how many of them are fraud."""
+    """How many such transactions each category has, and how many of them are fraud.
+
+    This measures whether an amount more than three deviations above the category's mean is a good sign of
+    fraud. Categories without such amounts have no row.
+    """
     return outliers.category_anomalies(read_star(spark, data_dir))
 
 
 def category_robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles per category, and the transactions far above them."""
+    """Exact quartiles per category, and the transactions far above them.
+
+    Extreme amounts inflate a deviation and so hide each other, but they do not move quartiles. The fence lies
+    three quartile ranges above the third quartile.
+    """
     return outliers.robust_outliers(read_star(spark, data_dir))
 
 
 def category_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's normal spending level once its outliers are removed again and again."""
+    """Each category's normal spending level once its outliers are removed again and again.
+
+    Up to ten passes each remove the amounts more than three deviations above the mean of those left. The mean
+    and deviation that remain describe ordinary purchases.
+    """
     return outliers.sigma_clipping(read_star(spark, data_dir))
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its card's activity in the last hour and day."""
+    """Each transaction with its card's activity in the last hour and day.
+
+    Stolen cards are used quickly and in many places. The counts, spend, distinct merchants and time since the
+    previous use look only backwards, so rules and models can use them.
+    """
     return cards.card_velocity(read_staging(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards charged the same amount by the same merchant again within five minutes."""
+    """Cards charged the same amount by the same merchant again within five minutes.
+
+    These are likely terminal errors to refund. A row that was only resent has the same transaction number and
+    is not reported.
+    """
     return cards.double_charges(read_staging(spark, data_dir))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive in-person uses of a card too far apart for the time between them."""
+    """Consecutive in-person uses of a card too far apart for the time between them.
+
+    More than 100 km at more than 900 km/h suggests a cloned card. Remote purchases and implausible coordinates
+    are left out.
+    """
     return cards.impossible_travel(read_staging(spark, data_dir))
 
 
+def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that a merchant has refunded more than they paid there.
+
+    Refunding a card that bought nothing is a way to take money out of a till. Returns per card and merchant the
+    refunds, the money refunded and paid, and the excess.
+    """
+    return cards.excess_refunds(read_staging(spark, data_dir))
+
+
 def customer_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions far above what the same customer had spent before."""
+    """Transactions far above what the same customer had spent before.
+
+    An amount that is normal for a category can be abnormal for a person. A row is listed if it is more than
+    three deviations above the mean of at least ten strictly earlier purchases.
+    """
     return victims.spend_anomalies(read_star(spark, data_dir))
 
 
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's runs of fraud, with their length and loss."""
+    """Each customer's runs of fraud, with their length and loss.
+
+    One stolen card causes many frauds, and an episode is that one incident. A pause of more than 48 hours ends
+    it. Genuine purchases during it show that the owner still had the card.
+    """
     return victims.fraud_episodes(read_star(spark, data_dir))
 
 
 def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants that several customers used shortly before their fraud."""
+    """Merchants that several customers used shortly before their fraud.
+
+    Cards may have been copied there. A genuine visit is suspect if that customer is defrauded within the next
+    30 days, and a merchant is listed from two such customers.
+    """
     return victims.compromised_merchants(read_star(spark, data_dir))
 
 
+def high_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose fraud rate exceeds their category's by more than chance explains.
+
+    Raw rates put merchants with very few sales first. Here even the lower end of the rate's confidence interval
+    must be above the category's rate, and ``proven_lift`` says by what factor.
+    """
+    return merchants.high_fraud_merchants(read_star(spark, data_dir))
+
+
 def cardholder_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards of one person or household, across moves, name changes and replacements."""
+    """Cards of one person or household, across moves, name changes and replacements.
+
+    Cards and customers that appear together are linked, through chains of any length, so that a case can cover
+    all related cards. An identity is named after its smallest card number.
+    """
     return networks.cardholder_identities(read_staging(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Victims grouped into cases by fraud at the same merchant on the same day."""
+    """Victims grouped into cases by fraud at the same merchant on the same day.
+
+    Links count through chains of any length, so that related frauds are investigated together. Each victim in a
+    case of two or more is listed with the case's size and loss.
+    """
     return networks.fraud_rings(read_star(spark, data_dir))
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants scored by their closeness to fraud victims."""
+    """Merchants scored by their closeness to fraud victims.
+
+    Risk spreads from the victims over the network of who buys where, for ten steps. This can single out a
+    merchant that has had no fraud of its own.
+    """
     return networks.merchant_risk(read_star(spark, data_dir).facts)
 
 
 def fraud_rule_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Precision and recall of the night, large, online and senior alert rules."""
+    """Precision and recall of the night, large, online and senior alert rules.
+
+    This shows what a rule would cost in reviews and save in losses before it goes live. 'any' and 'two_or_more'
+    combine the four rules.
+    """
     return rules.backtest(read_star(spark, data_dir), as_of)
 
 
 def risk_segment_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of category, hour, amount band and gender with at least twice the overall fraud rate."""
+    """Combinations of category, hour, amount band and gender with at least twice the overall fraud rate.
+
+    These are candidates for new alert rules. A segment fixes up to three of the four traits, leaves the others
+    null, and needs five frauds and one percent of all fraud.
+    """
     return rules.risky_combinations(read_star(spark, data_dir))

@@ -108,6 +108,33 @@ FROM (
 WINDOW w AS (PARTITION BY cc_num ORDER BY full_date, trans_num, merch_lat, merch_lng)
 QUALIFY distance_km > 100 AND distance_km > 900 * gap_seconds / 3600"""
 
+EXCESS_REFUNDS = f"""
+SELECT cc_num, merchant, count(*) FILTER (amt < 0) AS refunds, {money_sum("-amt", "amt < 0")} AS refunded,
+    {money_sum("amt", "amt > 0")} AS paid, {money("refunded - paid")} AS excess
+FROM (
+    SELECT cc_num, merchant, max(amt) AS amt
+    FROM (SELECT * REPLACE ({shown("merchant")} AS merchant) FROM staging_transactions)
+    WHERE cc_num IS NOT NULL AND merchant IS NOT NULL AND trans_num IS NOT NULL
+    GROUP BY cc_num, merchant, trans_num
+)
+GROUP BY cc_num, merchant
+HAVING refunded > paid"""
+
+HIGH_FRAUD_MERCHANTS = f"""
+SELECT merchant_id, merchant_name, category, txns, frauds, fraud_loss, {percent("frauds", "txns")} AS fraud_pct,
+    {percent("all_frauds", "all_txns")} AS category_fraud_pct,
+    (p + 4.5 / txns - 3 * sqrt(p * (1 - p) / txns + 2.25 / txns / txns)) / (1 + 9 / txns) / (all_frauds / all_txns)
+        AS proven_lift
+FROM (
+    SELECT merchant_id, merchant_name, category, count(*) AS txns, {FRAUD_ROWS} AS frauds, {FRAUD_LOSS},
+        frauds / txns AS p, sum(frauds) OVER c AS all_frauds, sum(txns) OVER c AS all_txns
+    FROM fact_transactions JOIN dim_merchant USING (merchant_id)
+    WHERE is_fraud IN (0, 1) AND category IS NOT NULL
+    GROUP BY merchant_id, merchant_name, category
+    WINDOW c AS (PARTITION BY {fold("category")})
+)
+WHERE frauds >= 3 AND proven_lift > 1"""
+
 SPEND_ANOMALIES = f"""
 SELECT f.transaction_id, customer_id, f.amount, CAST(f.is_fraud AS INTEGER) AS is_fraud, count(h.amount) AS prior_txns,
     avg(h.amount) AS prior_mean, stddev_pop(h.amount) AS prior_stddev,

@@ -13,25 +13,55 @@ TRAINING_CUTOFF = date(2019, 7, 1)
 
 
 def fraud_scoring(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """A fraud probability for each transaction from ``cutoff`` on, learnt from those before."""
+    """A fraud probability for each transaction from ``cutoff`` on, learnt from those before.
+
+    The scores order a review queue. The model sees category, hour, amount, distance and age, and never a label
+    from the scored period. It is saved, loaded back to score, and measured on that period.
+    """
     return scoring.train_and_score(read_star(spark, data_dir), Warehouse.temporary(spark), cutoff)
 
 
+def fraud_score_thresholds(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Precision and recall of alerting from each fraud probability up.
+
+    This turns scores into a policy: pick the threshold whose flagged transactions the review team can handle.
+    It is measured on the period that the model has not learnt from.
+    """
+    return scoring.alert_thresholds(fraud_scoring(spark, data_dir, cutoff))
+
+
 def fraud_risk_factors(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Odds ratios of night, weekend, large amount, online shopping and old age."""
+    """Odds ratios of night, weekend, large amount, online shopping and old age.
+
+    Single breakdowns confuse traits that go together. A logistic regression gives the effect of each with the
+    others held equal; a ratio above 1 raises the odds of fraud.
+    """
     return risk_factors.odds_ratios(read_star(spark, data_dir), as_of)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in five segments by the categories they buy in."""
+    """Customers in five segments by the categories they buy in.
+
+    Customers with at least ten purchases are clustered on their share of each category. A large ``distance``
+    marks someone who is unlike their own segment.
+    """
     return segments.customer_segments(read_star(spark, data_dir))
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's revenue for the next six months."""
+    """Each category's revenue for the next six months.
+
+    For planning: a straight trend plus a level for each month of the year. A category needs 24 months of
+    history that cover all twelve.
+    """
     return forecast.category_forecast(read_star(spark, data_dir))
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is in category, amount, time and distance together."""
+    """How unusual each transaction is in category, amount, time and distance together.
+
+    No label is used, so kinds of fraud that nobody has reported yet can surface. The score adds up the
+    surprise, in bits, of those traits and of the pace of the customer's day; ``main_reason`` names the greatest
+    part.
+    """
     return novelty.anomaly_scores(read_star(spark, data_dir))

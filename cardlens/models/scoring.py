@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.functions.exact import sum_or_zero
+from cardlens.functions.exact import percentage, sum_or_zero
 from cardlens.functions.risk import fraud_count, is_fraud, is_labelled
 from cardlens.models.features import transaction_traits
 from cardlens.sources import files
@@ -78,6 +78,27 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def alert_thresholds(scores: DataFrame) -> DataFrame:
+    """What alerting on every score from ``threshold_pct`` percent up would flag and catch among the labelled rows.
+
+    There is a row for each whole percent at which the outcome changes.
+    """
+    steps = (
+        scores.where(is_labelled())
+        .groupBy(F.floor(F.col("score") * 100).cast("int").alias("threshold_pct"))
+        .agg(F.count("*").alias("txns"), fraud_count())
+    )
+    from_top = Window.orderBy(F.desc("threshold_pct"))
+    totals = steps.select(
+        "threshold_pct",
+        F.sum("txns").over(from_top).alias("flagged"),
+        F.sum("frauds").over(from_top).alias("caught"),
+        F.sum("frauds").over(Window.partitionBy()).alias("all_frauds"),
+    )
+    rates = {"precision_pct": percentage("caught", "flagged"), "recall_pct": percentage("caught", "all_frauds")}
+    return totals.withColumns(rates).drop("all_frauds").orderBy("threshold_pct")
+
+
 def train_and_score(star: Star, warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Learn from the facts before ``cutoff`` and score those from that day on. Returns the stored scores.
 

@@ -135,8 +135,8 @@ def merge_duplicate_customers(customers: Table, facts: Table) -> DataFrame:
         repointed = lookup(stored_facts, duplicates, "customer_id", "left").withColumn(
             "customer_id", F.coalesce("surviving_id", "customer_id")
         )
-        facts.replace(repointed.select(stored_facts.columns))
-        customers.replace(stored_customers.join(duplicates, "customer_id", "left_anti"))
+        facts.rewrite(repointed.select(stored_facts.columns))
+        customers.rewrite(stored_customers.join(duplicates, "customer_id", "left_anti"))
 
     moved = stored_facts.groupBy("customer_id").agg(F.count("*").alias("txns"), money_sum("amount").alias("revenue"))
     return duplicates.join(moved, "customer_id", "left").select(

@@ -1,4 +1,7 @@
-"""The batch jobs, each run from a data folder into a temporary warehouse and showing what it stored."""
+"""Trial runs of the batch jobs: each reads a data folder, writes to a temporary warehouse and shows what it stored.
+
+To keep the tables, call the job itself with a ``Warehouse`` of your own, or use the command line.
+"""
 
 import logging
 from datetime import date
@@ -7,7 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.plans import end_to_end, imports, merge, publish, refresh, typed_star
+from cardlens.functions.exact import money_sum
+from cardlens.functions.risk import fraud_loss
+from cardlens.plans import end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAGING_TABLE, STAR_SCHEMAS
@@ -26,7 +31,12 @@ log = logging.getLogger(__name__)
 
 
 def import_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the archived deliveries, as CSV files, into an empty staging table."""
+    """Import the archived deliveries, as CSV files, into an empty staging table.
+
+    Returns staging as stored, one row per loaded line. A file needs a header of 23 fields, and a line must be
+    well formed with plain numbers that fit; the rest is quarantined, since guessing at money data would corrupt
+    every report. Text is kept as delivered and repeats are not removed.
+    """
     warehouse = Warehouse.temporary(spark)
     staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(imports.REJECTED_LINES_TABLE)
     imports.import_deliveries(_delivered_files(spark, data_dir), staging, quarantine)
@@ -34,18 +44,30 @@ def import_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_and_build_distinct_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV files to the star that keeps every customer version and merchant location; its table sizes."""
+    """From CSV files to the star that keeps every customer version and merchant location; its table sizes.
+
+    This star shows how attributes vary, at a price: a transaction is repeated for every version of its customer
+    and every location of its merchant. Returns the stored rows of staging and the four tables.
+    """
     return end_to_end.deliveries_to_versioned_star(_delivered_files(spark, data_dir), Warehouse.temporary(spark))
 
 
 def csv_to_reports(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """From CSV files to staging, the star and the published reports; shows fraud by category."""
+    """From CSV files to staging, the star and the published reports; shows fraud by category.
+
+    This is the whole nightly run. The twenty reports are published only if the star's keys hold and every
+    staging row is either a fact or in quarantine.
+    """
     reports = end_to_end.deliveries_to_reports(_delivered_files(spark, data_dir), Warehouse.temporary(spark), as_of)
     return reports["fraud_by_category"]
 
 
 def staging_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Append staging to a table in ``database`` (default: an embedded one) and read that table back."""
+    """Append staging to a table in ``database`` (default: an embedded one) and read that table back.
+
+    This hands the rows to tools that only read relational databases. They come back unchanged, with their
+    repeats, nulls, full texts and every digit.
+    """
     database = database or Database.embedded(spark)
     staging = read_staging(spark, data_dir)
     log.info("Wrote %d rows to the database", database.append(staging, STAGING_TABLE))
@@ -54,7 +76,11 @@ def staging_to_database(spark: SparkSession, data_dir: str, database: Database |
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed star tables, insert the folder's star, and describe the stored columns."""
+    """Create the typed star tables, insert the folder's star, and describe the stored columns.
+
+    The tables declare text limits and defaults, so that later inserts obey them too. Rows with over-long text
+    are set aside. Returns each column's position, limit, default and non-null rows.
+    """
     warehouse = Warehouse.temporary(spark)
     typed_star.create_star_schema(warehouse)
     typed_star.insert_star(warehouse, read_star(spark, data_dir))
@@ -62,7 +88,11 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the star from staging; shows each stored fact with its stored dimension rows."""
+    """Rebuild the star from staging; shows each stored fact with its stored dimension rows.
+
+    A rebuild replaces all four tables, so it can be repeated safely. Every staging row with a complete
+    customer, merchant and time gives exactly one fact; the others are quarantined.
+    """
     warehouse = Warehouse.temporary(spark)
     refresh.refresh_star(read_staging(spark, data_dir), warehouse)
     when, who, where = ["full_date", "weekday"], [*_NAME_AND_STREET, "job"], ["merchant_name", "category", "merch_lat"]
@@ -71,14 +101,22 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact in batches and report each batch."""
+    """Load the fact in batches and report each batch.
+
+    Staging is cut into batches of 50,000 rows in transaction-number order, each stored as a unit, so that
+    progress can be audited. Returns each batch's range of numbers and its stored facts and revenue.
+    """
     load = BatchLoad(Warehouse.temporary(spark))
     load.run(read_staging(spark, data_dir))
     return load.report()
 
 
 def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a batch load halfway, with one more batch written but not recorded, and let a new one finish it."""
+    """Stop a batch load halfway, with one more batch written but not recorded, and let a new one finish it.
+
+    This rehearses recovery: the second load knows only what is stored, keeps the complete batches and replaces
+    the unfinished one. Returns the stored facts, which equal those of an uninterrupted load.
+    """
     warehouse, staging = Warehouse.temporary(spark), read_staging(spark, data_dir)
     stopped = BatchLoad(warehouse)
     half = stopped.prepare(staging) // 2
@@ -91,26 +129,53 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge staging's customers into a stored copy of the customer dimension."""
+    """Merge staging's customers into a stored copy of the customer dimension.
+
+    Known customers take their latest job, town, state and town size and keep their ids, so existing facts stay
+    valid. Returns every customer with whether they were 'inserted', 'updated' or 'kept'.
+    """
     table = _stored_copy(spark, data_dir, CUSTOMER_TABLE).table(CUSTOMER_TABLE)
     merged = merge.upsert_customers(read_staging(spark, data_dir), table)
     return merged.select("customer_id", "stored_id", *_NAME_AND_STREET, "job", "city", "state", "city_pop", "action")
 
 
 def merge_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge staging into a stored copy of the star."""
+    """Merge staging into a stored copy of the star.
+
+    This is the incremental load: resent transactions correct their amount and label, new ones are inserted, and
+    missing dimension rows are added first. Returns every fact as 'inserted', 'updated' or 'kept'.
+    """
     merged = merge.merge_facts(read_staging(spark, data_dir), _stored_copy(spark, data_dir, *STAR_SCHEMAS))
     return merged.select("transaction_id", "stored_id", "trans_num", "amount", "is_fraud", "action")
 
 
 def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge customers that have several ids, in a stored copy of the customers and the fact."""
+    """Merge customers that have several ids, in a stored copy of the customers and the fact.
+
+    A second id splits one person's spending in every customer report. Returns each removed id with the id that
+    survives it and the facts and revenue that moved there.
+    """
     warehouse = _stored_copy(spark, data_dir, CUSTOMER_TABLE, FACT_TABLE)
     return merge.merge_duplicate_customers(warehouse.table(CUSTOMER_TABLE), warehouse.table(FACT_TABLE))
 
 
+def repair_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a stored copy of the fact; shows how many facts and how much money each kind of fault touched.
+
+    Facts loaded twice inflate revenue, and keys unknown to their dimension fail the audit. The former are
+    removed and the latter set to null. A fact counts under each fault that it has.
+    """
+    faulty = repair.repair_facts(_stored_copy(spark, data_dir, *STAR_SCHEMAS))
+    by_reason = faulty.withColumn("reason", F.explode("reasons")).groupBy("reason")
+    return by_reason.agg(F.count("*").alias("txns"), money_sum("amount").alias("revenue"), fraud_loss())
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the star by month, then add staging's new transactions to the months they touch."""
+    """Summarise the star by month, then add staging's new transactions to the months they touch.
+
+    Late transactions change old months, and only those months are rewritten. Returns the stored summary, with
+    how many transactions each month gained.
+    """
     star = read_star(spark, data_dir)
     summary = MonthlySummary(Warehouse.temporary(spark))
     summary.rebuild(star)
@@ -119,18 +184,30 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_pack(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Publish the twenty standard reports; shows the control totals of each."""
+    """Publish the twenty standard reports; shows the control totals of each.
+
+    The reports share their passes over the fact. The totals are read from the stored tables, so a report that
+    lost rows stands out against the others.
+    """
     stored = publish.publish_reports(read_star(spark, data_dir), Warehouse.temporary(spark), as_of)
     return publish.control_totals(stored)
 
 
 def dashboard_page_datasets(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Publish the table behind each visual of the four dashboard pages; shows them by page."""
+    """Publish the table behind each visual of the four dashboard pages; shows them by page.
+
+    The dashboard then reads small tables and never the fact. Returns one row per visual with its page, its
+    kind, the table that feeds it and that table's control totals.
+    """
     return publish.publish_dashboard_pages(read_star(spark, data_dir), Warehouse.temporary(spark), as_of)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Publish the star as one wide table split by month."""
+    """Publish the star as one wide table split by month.
+
+    Tools that cannot join can filter this by month and slice it freely. Every fact is one row, with its amount
+    and age bands, and with nulls where a dimension does not know its key.
+    """
     table = Warehouse.temporary(spark).table("dashboard_extract")
     return publish.publish_extract(read_star(spark, data_dir), table, as_of)
 

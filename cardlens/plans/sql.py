@@ -125,6 +125,24 @@ FROM (
 WHERE customer_id <> surviving_id
 GROUP BY ALL"""
 
+_UNKNOWN_KEYS = "".join(
+    f"""
+    UNION ALL SELECT 'unknown_{name}_id', amount, is_fraud
+    FROM fact_transactions ANTI JOIN dim_{name} USING ({name}_id) WHERE {name}_id IS NOT NULL"""
+    for name in ("customer", "merchant", "date")
+)
+
+FACT_FAULTS = f"""
+SELECT reason, {TXNS}, {money_sum("amount")} AS revenue, {FRAUD_LOSS}
+FROM (
+    SELECT 'reloaded' AS reason, amount, is_fraud
+    FROM fact_transactions WHERE trans_num IS NOT NULL
+    QUALIFY transaction_id
+        > min(transaction_id) OVER (PARTITION BY trans_num, customer_id, merchant_id, date_id, amount, is_fraud)
+    {_UNKNOWN_KEYS}
+)
+GROUP BY reason"""
+
 MONTHLY_SUMMARY = f"""
 SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, {TXNS},
     {money_sum("amount")} AS revenue, {count_of("coalesce(sum(is_fraud), 0)")} AS frauds,

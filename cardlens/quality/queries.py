@@ -2,45 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.quality import deliveries, staging, star
+from cardlens.quality import deliveries, drift, staging, star
 from cardlens.sources.folder import read_archive, read_staging, read_star
 from cardlens.sources.warehouse import Warehouse
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's width, its loadable lines and whether it came before."""
+    """Each delivered file's width, its loadable lines and whether it came before.
+
+    The import loads a repeated file again, so run this first. ``status`` is 'ok', 'empty', 'wrong_width' or
+    'no_header', and ``copy_of`` names the first file with the same lines.
+    """
     return deliveries.audit_files(read_archive(spark, data_dir))
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, cardinality, skew and length of every staging column."""
+    """Missing values, cardinality, skew and length of every staging column.
+
+    This shows before a load which keys are hot and which texts are too long. Counts are exact, and text
+    compares bytewise so that spelling variants show.
+    """
     return staging.profile(read_staging(spark, data_dir))
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split staging into clean and quarantined rows, and count them per rule."""
+    """Split staging into clean and quarantined rows, and count them per rule.
+
+    A row is quarantined if a customer or merchant key is incomplete, its time or birth date is unreadable, or a
+    text is over the typed star's limit. The amount per rule tells how much money a load would leave out.
+    """
     warehouse = Warehouse.temporary(spark)
     clean, quarantine = warehouse.table("clean_staging"), warehouse.table("invalid_staging")
     return staging.validate(read_staging(spark, data_dir), clean, quarantine)
 
 
 def deduplicate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one staging row per transaction, and list them with their number of copies."""
+    """Store one staging row per transaction, and list them with their number of copies.
+
+    Files get loaded twice and rows get corrected. Per transaction number the greatest label wins, so a fraud
+    report is never lost, then the greatest amount. Rows without a number merge only with exact copies.
+    """
     table = Warehouse.temporary(spark).table("deduplicated_staging")
     stored = table.replace(staging.deduplicate(read_staging(spark, data_dir)))
     return stored.select("trans_num", "trans_datetime", "cc_num", "amt", "is_fraud", "copies")
 
 
+def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far staging's mix of categories, hours, amounts, genders, states and labels is from the star's.
+
+    Rows can each be valid and still come from a broken feed, or no longer resemble what a model learnt from.
+    Returns per trait a population stability index, a verdict and the value that moved most.
+    """
+    return drift.drift(read_staging(spark, data_dir), read_star(spark, data_dir))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the four star tables."""
+    """The sizes of the four star tables.
+
+    This is the closing audit of a load. All rows count, and an empty table gives 0.
+    """
     return star.star_row_counts(read_star(spark, data_dir))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the star's primary and foreign keys."""
+    """Violations of the star's primary and foreign keys.
+
+    Parquet tables enforce no keys, so they are audited instead. Returns seven rules, each with the rows
+    checked, the rows that offend and the smallest offending id. A null foreign key is legal.
+    """
     return star.check_constraints(read_star(spark, data_dir))
 
 
 def reconcile_staging_with_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which transactions are new, missing, changed or repeated between staging and the fact."""
+    """Which transactions are new, missing, changed or repeated between staging and the fact.
+
+    Transaction numbers are grouped by the first way in which the two tables disagree on them. Rows and money
+    add up to each table's totals, so every difference is accounted for.
+    """
     return star.reconcile(read_staging(spark, data_dir), read_star(spark, data_dir).facts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StringType
 
-from cardlens.functions.sql import STAGED, count_of, money_sum
+from cardlens.functions.sql import AMOUNT_BAND, STAGED, WHOLE_STAR, count_of, fold, money_sum, percent
 from cardlens.schema import STAGING, STAR_SCHEMAS
 from cardlens.sources.sql import IS_VALID_HEADER, LOADED_LINES
 
@@ -106,3 +106,26 @@ SELECT CASE WHEN coalesce(s.trans_num, f.trans_num) IS NULL THEN 'no_number'
 FROM ({_per_number("staging_transactions", "amt")}) s
 FULL JOIN ({_per_number("fact_transactions", "amount")}) f ON s.trans_num IS NOT DISTINCT FROM f.trans_num
 GROUP BY ALL"""
+
+_TRAIT_VALUES = f"""unnest(['category', 'hour', 'amount_band', 'gender', 'state', 'is_fraud']) AS trait,
+    unnest([category, hour(full_date)::TEXT, ({AMOUNT_BAND})::TEXT, gender, state, is_fraud::TEXT]) AS value"""
+
+DRIFT = f"""
+WITH counts AS (
+    SELECT trait, min(value) AS top_value, count(*) FILTER (NOT is_staged) AS old, count(*) FILTER (is_staged) AS new
+    FROM (
+        SELECT {_TRAIT_VALUES}, false AS is_staged FROM {WHOLE_STAR.replace("JOIN", "LEFT JOIN")}
+        UNION ALL
+        SELECT {_TRAIT_VALUES}, true FROM (SELECT *, amt AS amount FROM {STAGED})
+    )
+    GROUP BY trait, {fold("value")}
+), parts AS (
+    SELECT *, sum(old) OVER t AS all_old, sum(new) OVER t AS all_new, (old + 0.5) / sum(old + 0.5) OVER t AS p,
+        (new + 0.5) / sum(new + 0.5) OVER t AS q, (q - p) * ln(q / p) AS part
+    FROM counts WINDOW t AS (PARTITION BY trait)
+)
+SELECT trait, sum(part) OVER (PARTITION BY trait) AS psi,
+    CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'shifted' ELSE 'changed' END AS verdict, top_value,
+    {percent("old", "all_old")} AS stored_pct, {percent("new", "all_new")} AS staged_pct
+FROM parts WHERE all_old > 0 AND all_new > 0
+QUALIFY row_number() OVER (PARTITION BY trait ORDER BY round(part, 12) DESC, top_value NULLS FIRST) = 1"""

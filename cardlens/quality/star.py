@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.functions.row_rules import all_present
 from cardlens.operators.joins import union_all
-from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, MERCHANT_TABLE, STAR_SCHEMAS
+from cardlens.schema import DIMENSION_TABLES, STAR_SCHEMAS
 from cardlens.star.model import Star, primary_key
 
 
@@ -34,7 +34,7 @@ def check_constraints(star: Star) -> DataFrame:
     for table in STAR_SCHEMAS:
         ids = _rows_per_id(star.table(table), primary_key(table))
         checks.append(_verdict(f"pk_{table}", ids, F.col("id").isNull() | (F.col("count") > 1)))
-    for table in (CUSTOMER_TABLE, MERCHANT_TABLE, DATE_TABLE):
+    for table in DIMENSION_TABLES:
         key = primary_key(table)
         known = _rows_per_id(star.table(table), key).withColumnRenamed("count", "known")
         ids = _rows_per_id(star.facts.where(all_present(key)), key).join(known, "id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.bands import AGE_BAND_LABELS, age_band, band_label
 from cardlens.functions.exact import money_sum, percentage, sum_or_zero
 from cardlens.functions.risk import fraud_count, fraud_loss, is_fraud
+from cardlens.functions.row_rules import all_present
 from cardlens.operators.ordered import with_running_sums
 from cardlens.operators.spelling import merge_spellings, respell
 from cardlens.reports.rollups import Rollups, in_order, present, total_by, total_by_text
@@ -69,6 +70,28 @@ def revenue_concentration(rollups: Rollups) -> DataFrame:
     )
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """Follow customers from the month of their first transaction, their ``cohort``, through each later month.
+
+    ``retention_pct`` is the share of the cohort that is active ``months_later``; a month in which none of
+    them is has no row. Only facts with a customer id and a known time take part.
+    """
+    active_months = (
+        star.facts_with(date=[F.trunc("full_date", "month").alias("month")])
+        .where(all_present("customer_id", "month"))
+        .groupBy("customer_id", "month")
+        .agg(F.sum("amount").alias("revenue"), fraud_count())
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    cells = active_months.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_later")).agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("frauds") > 0).alias("victims"),
+        money_sum("revenue").alias("revenue"),
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return cells.withColumn("retention_pct", percentage("customers", cohort_size))
+
+
 def geography_rollup(star: Star) -> DataFrame:
     """Customers, victims, revenue and loss per town, per state and overall. Idle customers count too."""
     activity = star.facts.groupBy("customer_id").agg(

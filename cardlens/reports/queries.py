@@ -1,4 +1,9 @@
-"""The reports, run on the star in a data folder."""
+"""The reports, run on the star in a data folder.
+
+They share their measures: ``txns`` counts facts, ``revenue`` sums amounts with fraud and refunds included,
+``frauds`` sums the label, ``fraud_pct`` is frauds per hundred facts and ``fraud_loss`` is the money of the
+frauds. A report that uses a dimension counts the facts whose key that dimension knows.
+"""
 
 from datetime import date
 
@@ -14,155 +19,274 @@ def _rollups(spark: SparkSession, data_dir: str) -> Rollups:
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the whole fact table."""
+    """Headline figures of the whole fact table.
+
+    Always one row. Every fact counts, even with unknown keys, so these are the totals that the other reports
+    are checked against.
+    """
     return overview.overall_kpis(_rollups(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Period covered, volume, revenue, fraud rate and total loss."""
+    """Period covered, volume, revenue, fraud rate and total loss.
+
+    Always one row, for the figure cards at the top of the dashboard.
+    """
     return overview.executive_summary(_rollups(spark, data_dir))
 
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and fraud per year."""
+    """Volume, revenue and fraud per year.
+
+    In year order, to show whether fraud grows faster than the business.
+    """
     return overview.yearly_kpis(_rollups(spark, data_dir))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and fraud per merchant category."""
+    """Revenue and fraud per merchant category.
+
+    This shows where the money is made, with the mean amount of each category.
+    """
     return overview.category_summary(_rollups(spark, data_dir))
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories ranked by revenue and by fraud rate."""
+    """Categories ranked by revenue and by fraud rate.
+
+    Side by side, the two ranks show the categories that bring little and cost much. Ties share a rank.
+    """
     return overview.category_ranking(_rollups(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten merchants with the highest revenue."""
+    """The ten merchants with the highest revenue.
+
+    These are the accounts that matter most. Merchants compete by id, and ties go to the smaller one.
+    """
     return overview.top_merchants(_rollups(spark, data_dir))
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories by fraud rate, with the money lost."""
+    """Categories by fraud rate, with the money lost.
+
+    Highest rate first, to show where stricter checks would pay.
+    """
     return fraud.fraud_by_category(_rollups(spark, data_dir))
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours of the day by fraud rate."""
+    """Hours of the day by fraud rate.
+
+    Highest rate first, to show when alerts should be strictest.
+    """
     return fraud.fraud_by_hour(_rollups(spark, data_dir))
 
 
 def fraud_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud rate and loss in five bands of amount."""
+    """Fraud rate and loss in five bands of amount.
+
+    This shows whether fraud favours large purchases. The bands are below 10 dollars, through 50, through 100,
+    through 500, and the rest, unknown amounts included.
+    """
     return fraud.fraud_by_amount_band(_rollups(spark, data_dir))
 
 
 def fraud_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud on weekends against working days."""
+    """Fraud on weekends against working days.
+
+    Highest rate first, to show whether weekends need more staff for reviews.
+    """
     return fraud.fraud_by_day_type(_rollups(spark, data_dir))
 
 
 def fraud_by_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud by the distance from the cardholder's home to the merchant."""
+    """Fraud by the distance from the cardholder's home to the merchant.
+
+    Stolen cards tend to be used far from home. The bands end at 25, 100 and 500 km; missing or impossible
+    coordinates are 'unknown'.
+    """
     return fraud.fraud_by_home_distance(read_star(spark, data_dir))
 
 
 def riskiest_segments(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """The hour, category, age band and amount band with the highest fraud rate."""
+    """The hour, category, age band and amount band with the highest fraud rate.
+
+    These are the headline findings: the top row of each of the four reports, however small the segment.
+    """
     return fraud.riskiest_segments(_rollups(spark, data_dir), as_of)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and fraud per month."""
+    """Volume, revenue and fraud per month.
+
+    The basic time series, in order. A month without transactions has no row.
+    """
     return trends.monthly_revenue(_rollups(spark, data_dir))
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud count, loss and rate per month."""
+    """Fraud count, loss and rate per month.
+
+    In order, to show whether countermeasures work. Months without fraud stay in.
+    """
     return trends.monthly_fraud_trend(_rollups(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and fraud per day of the week."""
+    """Volume, revenue and fraud per day of the week.
+
+    Busiest day first, for planning capacity.
+    """
     return trends.weekday_revenue(_rollups(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and revenue per hour of the day."""
+    """Volume and revenue per hour of the day.
+
+    In hour order. This is the normal rhythm of a day, against which night-time fraud stands out.
+    """
     return trends.hourly_activity(_rollups(spark, data_dir))
 
 
 def monthly_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue and frauds with their trailing three-month means."""
+    """Monthly revenue and frauds with their trailing three-month means.
+
+    The means smooth out single months. Each covers its own row and the two before it, so fewer at the start,
+    and skips over months without transactions.
+    """
     return trends.monthly_moving_avg(_rollups(spark, data_dir))
 
 
 def yearly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue accumulated through each year, and each month's share."""
+    """Revenue accumulated through each year, and each month's share.
+
+    The total starts again each January, so that years can be compared to date.
+    """
     return trends.yearly_running_total(_rollups(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A complete weekday-by-hour grid of activity and fraud."""
+    """A complete weekday-by-hour grid of activity and fraud.
+
+    Always 168 cells, from Monday (1) to Sunday (7), so that a heatmap has no holes. Each cell also has its
+    share of the day's transactions.
+    """
     return trends.weekday_hour_heatmap(_rollups(spark, data_dir))
 
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily series with trailing 7-day and 30-day fraud rates."""
+    """A gapless daily series with trailing 7-day and 30-day fraud rates.
+
+    Daily rates are too noisy to read; a short rate above the long one shows that fraud is rising. Days without
+    transactions are rows of zeros.
+    """
     return trends.daily_fraud_trend(_rollups(spark, data_dir))
 
 
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue against the month and the year before."""
+    """Each category's monthly revenue against the month and the year before.
+
+    The yearly comparison is free of seasonal effects. A change is null unless the earlier month had revenue
+    above zero.
+    """
     return seasons.category_growth(read_star(spark, data_dir))
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month of the year compares with a category's mean month."""
+    """How each month of the year compares with a category's mean month.
+
+    An index of 100 is the category's mean month, which tells a seasonal peak from real growth.
+    """
     return seasons.category_seasonality(read_star(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the highest revenue."""
+    """The ten customers with the highest revenue.
+
+    These are the cardholders who matter most. They compete by id, so namesakes stay apart.
+    """
     return customers.top_customers(_rollups(spark, data_dir))
 
 
 def fraud_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud rate and loss per cardholder gender."""
+    """Fraud rate and loss per cardholder gender.
+
+    This is part of the profile of who is defrauded. An unknown gender is a group of its own.
+    """
     return customers.fraud_by_gender(_rollups(spark, data_dir))
 
 
 def fraud_by_age_band(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Fraud in six bands of cardholder age."""
+    """Fraud in six bands of cardholder age.
+
+    This shows which ages are targeted. Age is taken on ``as_of`` and not on the day of the transaction, and
+    unknown birth dates fall into the oldest band.
+    """
     return customers.fraud_by_age_band(_rollups(spark, data_dir), as_of)
 
 
 def top_jobs_by_fraud_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten occupations with the highest fraud loss."""
+    """The ten occupations with the highest fraud loss.
+
+    This shows where warnings to cardholders would save most. Ties go to the job that sorts first.
+    """
     return customers.top_jobs_by_fraud_loss(_rollups(spark, data_dir))
 
 
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and fraud for every cardholder state.
+
+    Unlike the top ten, this leaves out no state, so it can fill a map.
+    """
+    return customers.state_summary(_rollups(spark, data_dir))
+
+
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cardholder states with the highest revenue."""
+    """The ten cardholder states with the highest revenue.
+
+    These are the largest markets, each with its fraud rate.
+    """
     return customers.top_states(_rollups(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers by revenue, with the share that the leading ones bring."""
+    """All customers by revenue, with the share that the leading ones bring.
+
+    Position, decile and cumulative share tell how much the business depends on a few customers.
+    """
     return customers.revenue_concentration(_rollups(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first transaction, followed through the later months.
+
+    Totals hide whether customers stay. Each row gives, for a cohort and a number of months later, the active
+    customers, their share of the cohort, the fraud victims among them and their revenue.
+    """
+    return customers.cohort_retention(read_star(spark, data_dir))
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, victims, revenue and loss per town, per state and overall."""
+    """Customers, victims, revenue and loss per town, per state and overall.
+
+    For drilling down on a map: every ``level`` adds up to the same totals. Customers without facts count too.
+    """
     return customers.geography_rollup(read_star(spark, data_dir))
 
 
 def top_merchants_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three merchants where each state's cardholders lost most to fraud."""
+    """The three merchants where each state's cardholders lost most to fraud.
+
+    These give regional teams their first leads, each with its number of distinct victims.
+    """
     return customers.top_merchants_per_state(read_star(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures for every combination of the year, category, state and gender filters."""
+    """Figures for every combination of the year, category, state and gender filters.
+
+    Distinct customers cannot be added up across filters, so a dashboard needs them precomputed. ``rolled_up``
+    adds 8, 4, 2 and 1 for each of the four filters that is left out.
+    """
     return cube.kpi_cube(read_star(spark, data_dir))

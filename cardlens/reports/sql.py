@@ -90,7 +90,8 @@ TOP_JOBS_BY_FRAUD_LOSS = _first_ten(
     _per_text(_WITH_CUSTOMER, "job", TXNS, FRAUDS, FRAUD_PCT, FRAUD_LOSS), "fraud_loss", "job"
 )
 
-TOP_STATES = _first_ten(_per_text(_WITH_CUSTOMER, "state", TXNS, REVENUE, FRAUDS, FRAUD_PCT), "revenue", "state")
+STATE_SUMMARY = _per_text(_WITH_CUSTOMER, "state", TXNS, REVENUE, FRAUDS, FRAUD_PCT)
+TOP_STATES = _first_ten(STATE_SUMMARY, "revenue", "state")
 
 CATEGORY_RANKING = f"""
 SELECT category, revenue, txns, fraud_pct,
@@ -230,3 +231,16 @@ SELECT *, row_number() OVER w AS position, CAST(ceil(10 * position / count(*) OV
     {percent("sum(revenue) OVER w", "sum(revenue) OVER ()", 20)} AS cumulative_pct
 FROM (SELECT customer_id, {money_sum("amount")} AS revenue FROM {_WITH_CUSTOMER} GROUP BY ALL)
 WINDOW w AS (ORDER BY revenue DESC, customer_id)"""
+
+COHORT_RETENTION = f"""
+SELECT cohort, CAST(date_diff('month', cohort, full_date) AS INTEGER) AS months_later,
+    count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) FILTER (is_fraud = 1) AS victims,
+    {money_sum("amount")} AS revenue, {percent("customers", "cohort_size")} AS retention_pct
+FROM (
+    SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY cohort) AS cohort_size
+    FROM (
+        SELECT *, CAST(date_trunc('month', min(full_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort
+        FROM {DATED_FACTS} WHERE customer_id IS NOT NULL
+    )
+)
+GROUP BY cohort, months_later, cohort_size"""

@@ -27,6 +27,8 @@ DATE_TABLE = "dim_date"
 FACT_TABLE = "fact_transactions"
 ARCHIVE_TABLE = "export_lines"
 
+DIMENSION_TABLES = (CUSTOMER_TABLE, MERCHANT_TABLE, DATE_TABLE)
+
 
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

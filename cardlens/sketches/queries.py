@@ -8,17 +8,28 @@ from cardlens.sources.warehouse import Warehouse
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per month, and estimate months, years and the total from the stored sketches."""
+    """Store a customer sketch per month, and estimate months, years and the total from the stored sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so a customer who is active in several
+    months counts once without the fact being read again.
+    """
     table = Warehouse.temporary(spark).table("monthly_customer_sketches")
     stored = table.replace(summaries.monthly_customer_sketches(read_star(spark, data_dir)))
     return summaries.active_customers(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme amounts per category, for fraud and genuine transactions apart."""
+    """Typical and extreme amounts per category, for fraud and genuine transactions apart.
+
+    The median and the 90th and 99th percentiles help to set amount limits. They come from one pass without a
+    sort, and each is an amount that occurs, within 0.1% of the right rank.
+    """
     return summaries.amount_quantiles(read_star(spark, data_dir))
 
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants with at least one percent of all transactions, or of all fraud."""
+    """Merchants with at least one percent of all transactions, or of all fraud.
+
+    These dominate the reports and the joins. They are found in bounded memory, so their counts are estimates.
+    """
     return summaries.heavy_merchants(read_star(spark, data_dir).facts)

@@ -131,6 +131,10 @@ class Table:
         self.publish(self.draft(rows, partition_by))
         return self.read()
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """``replace`` the rows of an existing table, keeping it partitioned as it is."""
+        return self.replace(rows, self._required().partition_by)
+
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` as the next version, which readers do not see until it is published."""
         version = self._next_version(rows.schema, partition_by)

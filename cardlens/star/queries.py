@@ -9,46 +9,82 @@ from cardlens.star import changes, dimensions, facts
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension: one numbered row per name and street."""
+    """The customer dimension: one numbered row per name and street.
+
+    A customer's attributes vary between transactions, so each takes its least value, on its own. That makes the
+    result independent of row order and of repeats.
+    """
     return number_rows(dimensions.CUSTOMERS.members(read_staging(spark, data_dir)), "customer_id")
 
 
 def build_dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant dimension: one numbered row per name and category."""
+    """The merchant dimension: one numbered row per name and category.
+
+    A merchant has several outlets and is placed at the mean location of its transactions. A name that trades in
+    two categories is two merchants.
+    """
     return number_rows(dimensions.MERCHANTS.members(read_staging(spark, data_dir)), "merchant_id")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension: one numbered row per second that has a transaction."""
+    """The time dimension: one numbered row per second that has a transaction.
+
+    It holds the calendar fields that reports group by. Times have no zone, and all unreadable ones share one
+    row of nulls.
+    """
     return number_rows(dimensions.dates(read_staging(spark, data_dir)), "date_id")
 
 
 def dim_customer_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer."""
+    """Every version of every customer.
+
+    One numbered row per distinct combination of the eleven attributes, which shows what the customer dimension
+    condenses. A mere respelling is no new version.
+    """
     return number_rows(dimensions.CUSTOMER_VERSIONS.members(read_staging(spark, data_dir)), "customer_id")
 
 
 def dim_merchant_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every location of every merchant."""
+    """Every location of every merchant.
+
+    One numbered row per distinct name, category and pair of coordinates, for mapping outlets. Missing
+    coordinates are a location of their own.
+    """
     return number_rows(dimensions.MERCHANT_LOCATIONS.members(read_staging(spark, data_dir)), "merchant_id")
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows with the ids that the stored dimensions have for them."""
+    """Staging rows with the ids that the stored dimensions have for them.
+
+    A null id shows what a load would first have to add to that dimension. Where several rows match, the
+    smallest id is taken, so no transaction is repeated.
+    """
     return facts.key_lookup(read_staging(spark, data_dir), read_star(spark, data_dir))
 
 
 def distinct_star_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a star of customer versions and merchant locations would inflate each category."""
+    """How far a star of customer versions and merchant locations would inflate each category.
+
+    Run this before building that star: it compares the true rows and revenue with the inflated ones, from
+    counts alone.
+    """
     return facts.fanout_by_category(read_staging(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless, reproducible id for every staging row."""
+    """A gapless, reproducible id for every staging row.
+
+    The id is the row's place, from 1, in the order of number, time, card, amount and label, so it does not
+    depend on how the table is split into files.
+    """
     return facts.numbered_transactions(read_staging(spark, data_dir))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated history of each customer's job and town size, as stored."""
+    """The dated history of each customer's job and town size, as stored.
+
+    One row per period in which both stayed the same, so that a transaction can be judged by what was true at
+    its time. The current period has no end.
+    """
     history = changes.customer_history(read_staging(spark, data_dir))
     return Warehouse.temporary(spark).table("customer_history").replace(history)

@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed a data folder's table in instalments and showing what it has stored at the end."""
+"""Trial runs of the streams: each is fed a data folder's table in instalments and shows what it has stored.
+
+No row is dropped for being late, so the results do not depend on the order of arrival or on the batches.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -19,7 +22,10 @@ from cardlens.streaming.sinks import BATCH_ID
 
 
 def stream_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import CSV files as they land; shows the rows, revenue and frauds stored from each."""
+    """Import CSV files as they land; shows the rows, revenue and frauds stored from each.
+
+    The rules are those of the batch import, but each file loads exactly once, across restarts too.
+    """
     warehouse = Warehouse.temporary(spark)
     replay_deliveries(read_archive(spark, data_dir), partial(loading.import_deliveries, warehouse=warehouse))
     return (
@@ -35,7 +41,11 @@ def stream_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream staging into an empty star; shows each fact with how many share its customer and its merchant."""
+    """Stream staging into an empty star; shows each fact with how many share its customer and its merchant.
+
+    Reports stay current without a rebuild. A customer, merchant or second gets its id when first seen and keeps
+    it, in whatever spelling it comes later; the two counts show that no one was split.
+    """
     star = Star.stored_in(_replayed(spark, data_dir, loading.load_star, STAGING.names))
     facts = star.facts_with(date=["full_date"])
     for party in ("customer", "merchant"):
@@ -45,31 +55,50 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first occurrence of every transaction and of every correction."""
+    """The first occurrence of every transaction and of every correction.
+
+    A copy is dropped however late it comes, while a row that changes the amount or label passes. Rows without a
+    transaction number are set aside.
+    """
     warehouse = _replayed(spark, data_dir, deduplication.deduplicate, STAGING.names)
     return warehouse.table(deduplication.DISTINCT_TABLE).read().drop(BATCH_ID)
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and fraud per clock hour."""
+    """Volume, revenue and fraud per clock hour.
+
+    These feed a live dashboard. A late row revises the hour that it belongs to.
+    """
     warehouse = _replayed(spark, data_dir, monitors.track_hourly_kpis, monitors.INPUT_COLUMNS)
     return monitors.hourly_kpi_table(warehouse).read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming transactions more than three deviations above their category's stored history."""
+    """Incoming transactions more than three deviations above their category's stored history.
+
+    Alerts are appended as the rows arrive. The baseline is fixed at the first start, so a wave of large frauds
+    cannot raise it.
+    """
     job = partial(monitors.alert_on_anomalies, history=read_star(spark, data_dir))
     return _replayed(spark, data_dir, job, monitors.INPUT_COLUMNS).table(monitors.ALERTS_TABLE).read().drop(BATCH_ID)
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of three or more transactions on one card."""
+    """Bursts of three or more transactions on one card.
+
+    Rapid use is typical of a stolen card. A pause of more than 30 minutes ends a burst, resent rows count once,
+    and a late row can extend a burst or join two.
+    """
     warehouse = _replayed(spark, data_dir, monitors.track_card_bursts, monitors.INPUT_COLUMNS)
     return monitors.burst_table(warehouse).read()
 
 
 def stream_merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants whose fraud rate spikes within a sliding 24-hour window."""
+    """Merchants whose fraud rate spikes within a sliding 24-hour window.
+
+    This catches an attack on one merchant while it lasts. Windows start every six hours, and a spike needs two
+    frauds and a rate of 10%. Late genuine rows can withdraw it.
+    """
     warehouse = _replayed(spark, data_dir, monitors.track_fraud_spikes, monitors.INPUT_COLUMNS)
     return monitors.spike_table(warehouse).read()
 

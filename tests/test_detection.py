@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from cardlens.detection import cards, networks, outliers, victims
+from cardlens.detection import cards, merchants, networks, outliers, victims
 from cardlens.star.changes import customer_history
 from tests.tables import column_of, rows_of, sorted_rows, staging_of, star_of
 
@@ -63,6 +63,19 @@ def test_travel_skips_remote_purchases_and_allows_a_flight(spark):
     assert found == [(120, pytest.approx(222.39, abs=0.01))]
 
 
+def test_refunds_are_set_against_purchases_at_the_same_merchant_and_count_once(spark):
+    rows = [("a", "Fox", 20), ("b", "FOX ", -20), ("b", "Fox", -20), ("c", "Owl", 5), ("d", "owl", -8)]
+    staging = staging_of(spark, *({"trans_num": number, "merchant": shop, "amt": amt} for number, shop, amt in rows))
+    assert rows_of(cards.excess_refunds(staging)) == [(1, "Owl", 1, "8.00", "5.00", "3.00")]
+
+
+def test_the_same_fraud_rate_is_only_conclusive_with_enough_sales(spark):
+    sales = {1: (3, 10), 2: (30, 100), 3: (10, 300)}
+    facts = [{"merchant_id": at, "is_fraud": int(n < bad)} for at, (bad, txns) in sales.items() for n in range(txns)]
+    found = merchants.high_fraud_merchants(star_of(spark, *facts))
+    assert rows_of(found, "merchant_id", "fraud_pct", "category_fraud_pct") == [(2, "30.00", "10.49")]
+
+
 def test_purchases_of_one_second_are_not_history_to_each_other(spark):
     history = [{"amount": 9 + place % 2 * 2, "at": after(place)} for place in range(10)]
     star = star_of(spark, *history, *({"amount": amount, "at": after(60)} for amount in (13, 14, 900)))

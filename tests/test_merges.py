@@ -1,12 +1,13 @@
 from cardlens.plans import merge
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
+from cardlens.plans.repair import repair_facts
 from cardlens.quality.star import require_sound_keys
 from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAR_SCHEMAS
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.interrupting import stopped_before
-from tests.tables import column_of, sorted_rows, staging_of, star_of
+from tests.tables import column_of, sorted_rows, staging_of, star_of, table_of
 
 ADA = {"first_name": "Ada", "last_name": "Lee", "street": "1 Elm St", "merchant_name": "Fox, Inc"}
 
@@ -91,6 +92,22 @@ def test_merging_duplicates_never_orphans_a_fact(spark):
     assert merge.merge_duplicate_customers(customers, facts).isEmpty()
 
 
+def test_a_repair_records_each_faulty_fact_once_and_leaves_a_sound_star(spark):
+    warehouse = stored_star(spark)
+    fact = warehouse.table(FACT_TABLE)
+    orphan, unnumbered = {"trans_num": "lost", "customer_id": 404, "date_id": 1}, {"customer_id": 7}
+    added = [{"transaction_id": at, **row} for at, row in enumerate([orphan, orphan, unnumbered, unnumbered], start=4)]
+    fact.append(table_of(spark, FACT_TABLE, added))
+    with stopped_before("publish", FACT_TABLE):
+        repair_facts(warehouse)
+
+    recorded = [(4, 404, ["unknown_customer_id"]), (5, 404, ["reloaded", "unknown_customer_id"])]
+    for _ in range(2):
+        assert sorted_rows(repair_facts(warehouse), "transaction_id", "customer_id", "reasons") == recorded
+    require_sound_keys(Star.stored_in(warehouse))
+    assert sorted_rows(fact.read(), "transaction_id", "customer_id")[3:] == [(4, None), (6, 7), (7, 7)]
+
+
 def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark, warehouse):
     star = star_of(spark, {"at": "2019-01-05"}, {"at": "2019-02-05"})
     staging = staging_of(

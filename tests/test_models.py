@@ -59,6 +59,15 @@ def test_without_both_labels_every_score_is_the_fraud_share(spark, warehouse, ea
     assert rows_of(scoring.train_and_score(star, warehouse, CUTOFF)) == [(2, 0, share)]
 
 
+def test_each_threshold_flags_the_labelled_scores_from_it_up(spark):
+    scores = spark.sql("VALUES (1, 1D), (0, 0.5D), (1, 0.509D), (NULL, 0.7D), (0, 1e-3), (1, 0D) AS (is_fraud, score)")
+    assert rows_of(scoring.alert_thresholds(scores)) == [
+        (0, 5, 3, "60.00", "100.00"),
+        (50, 3, 2, "66.67", "66.67"),
+        (100, 1, 1, "100.00", "33.33"),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_odds_ratios_minimise_the_loss_over_the_single_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -149,6 +158,7 @@ def test_anomaly_scores_name_what_is_unusual(spark):
     "query",
     [
         queries.fraud_scoring,
+        queries.fraud_score_thresholds,
         queries.fraud_risk_factors,
         queries.customer_segments,
         queries.category_revenue_forecast,

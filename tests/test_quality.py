@@ -1,10 +1,14 @@
+import math
+from decimal import Decimal
+
 import pytest
 
+from cardlens.quality.drift import drift
 from cardlens.quality.staging import deduplicate, validate
 from cardlens.quality.star import BrokenStarError, check_constraints, require_sound_keys
 from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE
 from cardlens.star.model import Star
-from tests.tables import column_of, sorted_rows, staging_of, table_of
+from tests.tables import column_of, sorted_rows, staging_of, star_of, table_of
 
 
 def test_repeated_and_null_ids_and_orphans_are_violations_but_null_foreign_keys_are_not(spark):
@@ -33,3 +37,12 @@ def test_deduplication_keeps_whole_rows_and_is_final(spark):
     kept = deduplicate(staging)
     assert sorted_rows(kept, "job", "amt", "copies") == [("A", "10.00", 1), ("a", "10.00", 2), ("wins", None, 2)]
     assert column_of(deduplicate(kept), "copies") == [1, 1, 1]
+
+
+def test_drift_shows_a_column_that_went_blank_but_not_a_respelling(spark):
+    star = star_of(spark, *[{"at": "2019-01-05 22:00", "gender": "F", "state": "AA"}] * 9)
+    staging = staging_of(spark, *[{"state": "aa "}] * 9, *[{"gender": None}] * 10)
+    found = {row.trait: row for row in drift(staging, star).collect()}
+    blank = found.pop("gender")
+    assert blank[1:] == (pytest.approx(0.475 * math.log(21)), "changed", None, 0, Decimal("52.63"))
+    assert {(row.psi, row.verdict) for row in found.values()} == {(0, "stable")}

@@ -78,6 +78,16 @@ def test_concentration_accumulates_from_the_best_customer(spark):
     ]
 
 
+def test_a_cohort_is_followed_across_years_and_idle_months(spark):
+    visits = [(1, "2018-12-31"), (2, "2018-12-01"), (1, "2019-02-01"), (1, "2019-02-28"), (3, "2019-02-10")]
+    star = star_of(spark, *({"customer_id": who, "at": day} for who, day in visits))
+    assert sorted_rows(customers.cohort_retention(star)) == [
+        ("2018-12-01", 0, 2, 0, "20.00", "100.00"),
+        ("2018-12-01", 2, 1, 0, "20.00", "50.00"),
+        ("2019-02-01", 0, 1, 0, "10.00", "100.00"),
+    ]
+
+
 def test_a_report_reads_only_its_columns_and_totals_facts_before_joining(spark, sample_dir):
     plan = plan_of(queries.fraud_by_hour(spark, sample_dir))
     assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == [

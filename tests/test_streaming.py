@@ -9,7 +9,7 @@ from cardlens.quality.star import require_sound_keys
 from cardlens.schema import FACT_TABLE, STAGING_TABLE
 from cardlens.sources.warehouse import Table
 from cardlens.star.model import Star
-from cardlens.streaming import deduplication, loading, monitors
+from cardlens.streaming import deduplication, loading, monitors, sinks
 from cardlens.streaming.inputs import watch_deliveries, watch_staging
 from cardlens.streaming.queries import stream_hourly_kpis
 from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of, star_of
@@ -119,6 +119,31 @@ def test_late_genuine_rows_withdraw_a_spike(warehouse, feed):
     ]
 
 
+def test_compaction_keeps_the_current_rows_and_lets_the_latest_batch_run_again(spark, warehouse):
+    table = sinks.RevisedTable(warehouse, "totals", ["id"])
+
+    def run_batch(batch_id, scope, kept):
+        table.replace_within(spark.range(*scope), spark.range(*kept).selectExpr("id", f"{batch_id} AS value"), batch_id)
+
+    batches = [(0, (0, 5), (0, 5)), (1, (0, 2), (1, 2)), (2, (1, 3), (2, 3))]
+    for batch in batches:
+        run_batch(*batch)
+    table.compact()
+    assert sinks.stored_batches(table.revisions) == [1, 2]
+    assert sorted_rows(spark.table(table.name)) == [(2, 2), (3, 0), (4, 0)]
+    run_batch(*batches[-1])
+    assert sorted_rows(table.read()) == [(2, 2), (3, 0), (4, 0)]
+
+
+def test_a_stream_that_lost_its_checkpoint_does_not_overwrite_old_batches(spark, warehouse):
+    table = warehouse.table("numbers")
+    for batch_id in (0, 1):
+        sinks.write_batch(table, spark.range(2), batch_id)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        sinks.write_batch(table, spark.range(9), 0)
+    assert table.read().count() == 4
+
+
 def test_a_table_of_many_files_is_replayed_whole(spark, tmp_path):
     staging_of(spark, *[{}] * 40).repartition(5).write.parquet(str(tmp_path / f"{STAGING_TABLE}.parquet"))
     assert column_of(stream_hourly_kpis(spark, str(tmp_path)), "txns") == [40]
