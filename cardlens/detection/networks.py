@@ -7,7 +7,7 @@ from cardlens.functions.exact import money_sum
 from cardlens.functions.risk import fraud_count, fraud_loss, is_fraud
 from cardlens.functions.row_rules import all_present
 from cardlens.operators.components import with_component
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.operators.spelling import respell
 from cardlens.schema import CUSTOMER_KEY
 from cardlens.sources.scratch import materialize
@@ -71,6 +71,7 @@ def merchant_risk(facts: DataFrame, steps: int = 10, restart: float = 0.15) -> D
         "merchant_id": F.lit(0.0),
     }
     degree = F.count("*").alias("degree")
+    hubs = HotKeys(edges, spread_by=F.struct("customer_id", "merchant_id"))
 
     side, other = ("customer_id", "merchant_id") if steps % 2 else ("merchant_id", "customer_id")
     scores = edges.groupBy(side).agg(degree, base[side].alias("score"))
@@ -79,6 +80,6 @@ def merchant_risk(facts: DataFrame, steps: int = 10, restart: float = 0.15) -> D
             scores = materialize(scores)
         shares = scores.select(side, (F.col("score") / F.col("degree")).alias("share"))
         score = restart * base[other] + (1 - restart) * F.sum("share")
-        scores = lookup(edges, shares, side).groupBy(other).agg(degree, score.alias("score"))
+        scores = lookup(edges, shares, side, hot=hubs).groupBy(other).agg(degree, score.alias("score"))
         side, other = other, side
     return scores.withColumnsRenamed({"degree": "customers", "score": "risk_score"})

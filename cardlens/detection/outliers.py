@@ -65,7 +65,7 @@ def anomalous_transactions(star: Star, sigmas: float = SIGMAS) -> DataFrame:
     # The lowest limit rules out most facts in the scan, before any join.
     lowest_limit = baselines.agg(F.min("upper_limit")).scalar()
     candidates = star.facts.where(F.col("amount") > lowest_limit)
-    judged = lookup(candidates, lookup(merchants, baselines, "spelling"), "merchant_id")
+    judged = lookup(candidates, lookup(merchants, baselines, "spelling"), "merchant_id", hot=star.hot_keys)
     return judged.where(F.col("amount") > F.col("upper_limit")).select(
         "transaction_id",
         "category",

@@ -8,10 +8,10 @@ aggregates and joins alone: no node's neighbours are ever gathered in one place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def with_component(rows: DataFrame, member: str, link: Sequence[str]) -> DataFra
     while not edges.isEmpty():
         moves = _moves(edges, seed=len(steps))
         steps.append(moves)
-        edges = _stored_edges(_follow(_follow(edges, "a", moves), "b", moves))
+        edges = _stored_edges(_follow(edges, moves, "a", "b"))
 
     labelled = rows.withColumn("component", F.col(member))
     if not steps:
@@ -37,8 +37,8 @@ def with_component(rows: DataFrame, member: str, link: Sequence[str]) -> DataFra
     # Composing from the last, smallest step backwards touches each step's nodes once.
     destinations = steps.pop()
     for moves in reversed(steps):
-        destinations = _follow(moves, "target", destinations)
-    return materialize(_follow(labelled, "component", destinations))
+        destinations = _follow(moves, destinations, "target")
+    return materialize(_follow(labelled, destinations, "component"))
 
 
 def _stored_edges(pairs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _stored_edges(pairs: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``target`` that ranks first among itself and its neighbours."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -57,7 +57,10 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets. Nodes without a move stay."""
-    joined = lookup(rows, moves.select(F.col("node").alias(column), F.col("target").alias("_to")), column, "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).select(rows.columns)
+def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their targets. Nodes without a move stay."""
+    moved, hot = rows, HotKeys(rows)
+    for column in columns:
+        targets = moves.select(F.col("node").alias(column), F.col("target").alias("_to"))
+        moved = lookup(moved, targets, column, "left", hot).withColumn(column, F.coalesce("_to", column)).drop("_to")
+    return moved.select(rows.columns)

@@ -1,26 +1,84 @@
-"""Combining tables."""
+"""Joining large tables whose keys may be hot."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardlens.functions.row_rules import any_null
+from cardlens.sources.scratch import materialize
+
+# A key is hot from about this many rows on. The heaviest are salted; adaptive execution splits any others.
+HOT_ROWS = 20_000
+MAX_SALTED_KEYS = 100
+
+_SAMPLED_SHARE = 0.01
+_MIN_SALTS = 64
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``table``, which may be of any size.
+class HotKeys:
+    """The keys that hold very many rows of ``source``, estimated from a sample when a join first needs them.
+
+    A hot key's rows are spread over tasks by ``spread_by``. Name a unique column if there is one: the default,
+    the row's partition, also parts exact copies, but keeps later filters from moving below the join.
+    """
+
+    def __init__(self, source: DataFrame, spread_by: Column | str | None = None):
+        self.source = source
+        self.spread_by = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
+        self.among = cache(self._among)
+
+    def _among(self, *keys: str) -> DataFrame | None:
+        """At most ``MAX_SALTED_KEYS`` values of ``keys``, flagged ``_hot``; ``None`` if there are none."""
+        if is_small(self.source):
+            return None
+        counts = self.source.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        heaviest = counts.where(F.col("_rows") >= HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
+        hot = materialize(heaviest.limit(MAX_SALTED_KEYS).select(*keys, F.lit(True).alias("_hot")))
+        return None if hot.isEmpty() else hot
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows``, whose keys may be hot, to ``table``, which may be of any size.
 
-    Nothing is broadcast by force: Spark broadcasts ``table`` if it measures it to be small, and otherwise
-    shuffles and splits the hot partitions. It splits them only if each side has a shuffle of its own and no
-    later step counts on the join's partitioning, which is not so next to an aggregate or another join on
-    the same key. Fencing ``table`` and the result keeps the split possible.
+    A small table is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are spread over
+    many tasks that each get a copy of its entry in ``table``. The result is that of a plain join either way.
+    Finding hot keys reads ``rows`` once more; if that is costly, pass ``hot`` for the table they come from.
     """
-    return fence(rows.join(fence(table), on, how))
+    keys = [on] if isinstance(on, str) else on
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+
+    hot = hot or HotKeys(rows)
+    if (flagged := hot.among(*keys)) is None:
+        return fence(rows.join(fence(table), keys, how))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(flagged), keys, "left").withColumn("_salt", salt).drop("_hot")
+
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    # Null keys match nothing, so they can be spread without copies.
+    one_salt = F.when(F.col("_hot") | any_null(keys), F.pmod(hot.spread_by, F.lit(salts))).otherwise(0).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
+    return with_salt(rows, one_salt).join(with_salt(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the size that Spark derives for ``table`` from its files is within the broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def fence(rows: DataFrame) -> DataFrame:
-    """The same partitions, with no row moved, but the planner no longer knows how they came about."""
+    """The same partitions, with no row moved, but the planner no longer knows how they came about.
+
+    Adaptive execution splits a join's large partitions only if each side has a shuffle of its own and no later
+    step counts on the join's partitioning. Next to an aggregate on the same key, that takes a fence.
+    """
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.numbering import number_rows
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 16_384
 
 POSITION = "position"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import folded
-from cardlens.operators.joins import fence, lookup
+from cardlens.operators.joins import HotKeys, fence, lookup
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
 
@@ -40,14 +40,16 @@ def respell(rows: DataFrame, text: Sequence[str], among: DataFrame | None = None
     ``text`` is one key of one or more columns. Each takes its bytewise least spelling among the rows of
     ``among`` (default: ``rows``) with that key. Keys with a null part stay as they are.
     """
-    return _apply(rows, text, _respellings(rows if among is None else among, text))
+    source = rows if among is None else among
+    return _apply(rows, text, _respellings(source, text), HotKeys(source))
 
 
 def respell_each(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``respell`` several columns, each as a key of its own."""
     found = run_together(rows.sparkSession, [partial(_respellings, rows, [name]) for name in names])
+    hot = HotKeys(rows)
     for name, respellings in zip(names, found, strict=True):
-        rows = _apply(rows, [name], respellings)
+        rows = _apply(rows, [name], respellings, hot)
     return rows
 
 
@@ -86,6 +88,6 @@ def _respellings(rows: DataFrame, text: Sequence[str]) -> DataFrame:
     return materialize(spellings.withColumn("_least", least).where(F.col("_least") != F.struct(*text)))
 
 
-def _apply(rows: DataFrame, text: Sequence[str], respellings: DataFrame) -> DataFrame:
-    joined = lookup(rows, respellings, list(text), "left")
+def _apply(rows: DataFrame, text: Sequence[str], respellings: DataFrame, hot: HotKeys) -> DataFrame:
+    joined = lookup(rows, respellings, list(text), "left", hot)
     return joined.withColumns({name: F.coalesce(f"_least.{name}", name) for name in text}).select(rows.columns)

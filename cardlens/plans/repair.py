@@ -54,7 +54,7 @@ def _with_findings(star: Star) -> DataFrame:
     )
     judged = lookup(star.facts.withColumn("content", F.struct(_CONTENT)), repeats, "content", "left")
     for key, unknown in zip(_FOREIGN_KEYS, orphans, strict=True):
-        judged = lookup(judged, unknown.withColumn(f"unknown_{key}", F.lit(True)), key, "left")
+        judged = lookup(judged, unknown.withColumn(f"unknown_{key}", F.lit(True)), key, "left", star.hot_keys)
     return judged
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.joins import lookup
 from cardlens.operators.spelling import respell_each
 from cardlens.reports.rollups import added_totals, fact_totals, present
 from cardlens.sources.scratch import materialize
@@ -22,7 +21,7 @@ def kpi_cube(star: Star) -> DataFrame:
         .groupBy("customer_id", "year", "category")
         .agg(*fact_totals())
     )
-    located = lookup(purchases, star.customers.select("customer_id", "state", "gender"), "customer_id")
+    located = purchases.join(star.customers.select("customer_id", "state", "gender"), "customer_id")
     counted = respell_each(materialize(located), ["category", "state", "gender"])
 
     per_customer = _cube_within(counted, ["customer_id", "state", "gender"], "year", "category").agg(

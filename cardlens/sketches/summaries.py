@@ -60,7 +60,7 @@ def amount_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> Data
     )
     # Grouping by one spelling per category keeps the sketches that a task holds few.
     merchants = materialize(respell(merchants, ["category"]))
-    facts = lookup(star.facts.where(all_present("amount")), merchants, "merchant_id")
+    facts = lookup(star.facts.where(all_present("amount")), merchants, "merchant_id", hot=star.hot_keys)
     cents = (F.col("amount") * 100).cast("bigint")
     spelling = F.min("spelling").alias("spelling")
     groups = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.exact import money_sum
 from cardlens.functions.row_rules import all_present, fact_rules, passes
 from cardlens.functions.times import purchase_time
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.operators.numbering import number_rows
 from cardlens.operators.spelling import ids_by_spelling, merge_spellings
 from cardlens.schema import CUSTOMER_KEY, MERCHANT_KEY
@@ -29,7 +29,7 @@ def fact_columns() -> list[Column | str]:
 def with_ids(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
     """Add ``full_date`` and the three dimension ids, given tables of the ids for each spelling of the keys."""
     timed = staging.select("*", purchase_time()).select("*", date_key(F.col("full_date")))
-    return lookup(lookup(timed, customer_ids, CUSTOMER_KEY, "left"), merchant_ids, MERCHANT_KEY, "left")
+    return _with_parties(timed, customer_ids, merchant_ids)
 
 
 def facts(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def with_stored_ids(staging: DataFrame, star: Star) -> DataFrame:
         staging.sparkSession, [partial(smallest_ids, party) for party in (dimensions.CUSTOMERS, dimensions.MERCHANTS)]
     )
     date_ids = star.dates.where(all_present("full_date")).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
-    return lookup(with_ids(staging, *party_ids).drop("date_id"), date_ids, "full_date", "left")
+    timed = staging.select("*", purchase_time())
+    return lookup(_with_parties(timed, *party_ids), date_ids, "full_date", "left", HotKeys(timed))
 
 
 def key_lookup(staging: DataFrame, star: Star) -> DataFrame:
@@ -81,10 +82,9 @@ def fanout_by_category(staging: DataFrame) -> DataFrame:
             lambda: members_by_spelling(dimensions.MERCHANT_LOCATIONS, "locations"),
         ],
     )
-    counted = lookup(staging.where(passes(fact_rules())), version_counts, CUSTOMER_KEY)
     factor = F.col("versions") * F.col("locations")
     by_spelling = (
-        lookup(counted, location_counts, MERCHANT_KEY)
+        _with_parties(staging.where(passes(fact_rules())), version_counts, location_counts)
         .groupBy("category")
         .agg(
             F.count("*").alias("staging_rows"),
@@ -106,3 +106,9 @@ def fanout_by_category(staging: DataFrame) -> DataFrame:
 def numbered_transactions(staging: DataFrame) -> DataFrame:
     """Staging rows under a gapless ``transaction_id`` from 1 that is the same in every run."""
     return number_rows(staging.select(TRANSACTION_ORDER), "transaction_id", TRANSACTION_ORDER)
+
+
+def _with_parties(staging: DataFrame, by_customer: DataFrame, by_merchant: DataFrame) -> DataFrame:
+    """Add the columns of two tables that are keyed by the exact spelling of the customer and of the merchant."""
+    hot = HotKeys(staging)
+    return lookup(lookup(staging, by_customer, CUSTOMER_KEY, "left", hot), by_merchant, MERCHANT_KEY, "left", hot)

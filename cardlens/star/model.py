@@ -1,12 +1,12 @@
 """The four tables of the star as one value."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE, STAR_SCHEMAS
 from cardlens.sources.warehouse import Warehouse
 
@@ -44,6 +44,11 @@ class Star:
     def facts(self) -> DataFrame:
         return self.table(FACT_TABLE)
 
+    @cached_property
+    def hot_keys(self) -> HotKeys:
+        """The foreign keys that hold very many facts, for joins of the fact."""
+        return HotKeys(self.facts, spread_by="transaction_id")
+
     def facts_with(
         self, *, date: Attributes = (), merchant: Attributes = (), customer: Attributes = (), how: str = "inner"
     ) -> DataFrame:
@@ -52,7 +57,7 @@ class Star:
         for table, attributes in ((DATE_TABLE, date), (MERCHANT_TABLE, merchant), (CUSTOMER_TABLE, customer)):
             if attributes:
                 key = primary_key(table)
-                rows = lookup(rows, self.table(table).select(key, *attributes), key, how)
+                rows = lookup(rows, self.table(table).select(key, *attributes), key, how, self.hot_keys)
         return rows
 
     def dated_facts(self) -> DataFrame:

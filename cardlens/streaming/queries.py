@@ -50,7 +50,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = star.facts_with(date=["full_date"])
     for party in ("customer", "merchant"):
         sharing = star.facts.groupBy(f"{party}_id").agg(F.count("*").alias(f"{party}_txns"))
-        facts = lookup(facts, sharing, f"{party}_id")
+        facts = lookup(facts, sharing, f"{party}_id", hot=star.hot_keys)
     return facts.select("trans_num", "amount", "is_fraud", "full_date", "customer_txns", "merchant_txns")
 
 

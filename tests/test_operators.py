@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.text import folded
 from cardlens.operators.components import with_component
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.operators.numbering import number_rows, with_unique_ids
 from cardlens.operators.ordered import with_previous, with_running_sums
 from cardlens.operators.sessions import number_sessions, summarise_slots
 from cardlens.operators.spelling import ids_by_spelling, merge_spellings, respell, unmatched
 from cardlens.sources.literals import literal_rows
+from cardlens.sources.scratch import materialize
 from tests.comparing import plan_of
 from tests.tables import column_of, rows_of, sorted_rows
 
@@ -94,7 +96,32 @@ def test_components_equal_a_brute_force_search(spark):
     assert Counter(map(frozenset, column_of(found, "members"))) == expected
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_lookup_spreads_copies_and_null_keys_without_adaptive_execution(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, "HOT ").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    rows = spark.range(300_000, numPartitions=40).select(folded(key).alias("key"))
+    entries = literal_rows(spark, [("hot", 1), ("Hot", 2), ("4", 3), ("absent", 4), (None, 5)], "key string, value int")
+    table = entries.withColumn("key", folded("key"))
+
+    found, expected = lookup(rows, table, "key", how), rows.join(table, "key", how)
+    summary = [F.count("*"), F.sum(F.crc32(F.to_json(F.struct(*expected.columns))))]
+    assert found.columns == expected.columns
+    assert found.agg(*summary).first() == expected.agg(*summary).first()
+    sizes = column_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_filters_reach_the_scan_below_a_salted_lookup(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = materialize(spark.range(100_000).withColumn("key", F.lit(1).cast("bigint")))
+    plan = plan_of(lookup(rows, spark.range(9).toDF("key"), "key", hot=HotKeys(rows, "id")).where("id = 7"))
+    assert "_salt" in plan
+    assert "EqualTo(id,7)" in plan
+
+
+def test_lookup_lets_spark_split_a_merely_large_key_where_a_plain_join_does_not(spark, configure, monkeypatch):
+    monkeypatch.setattr("cardlens.operators.joins.HOT_ROWS", 1_000_000)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
