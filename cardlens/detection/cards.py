@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum
-from cardlens.functions.geo import great_circle_km, is_on_earth
+from cardlens.functions.geo import great_circle_km, is_on_earth, position
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import is_any_of
 from cardlens.functions.times import DAY, HOUR, MINUTE, epoch_second, purchase_time
@@ -95,9 +95,12 @@ def impossible_travel(staging: DataFrame, min_km: float = 100, max_kmh: float =
         .where(all_present("full_date"))
     )
     # A repeated visit follows its own copy at distance 0, so repeats need not be removed first.
-    distance = great_circle_km("previous_merch_lat", "previous_merch_lng", *place).alias("distance_km")
-    hops = with_previous(visits, ["cc_num"], order, order).select(
-        "cc_num", "trans_num", "full_date", "previous_trans_num", _gap_seconds(), distance
+    ends = {"origin": position("previous_merch_lat", "previous_merch_lng"), "destination": position(*place)}
+    distance = great_circle_km(*ends).alias("distance_km")
+    hops = (
+        with_previous(visits, ["cc_num"], order, order)
+        .withColumns(ends)
+        .select("cc_num", "trans_num", "full_date", "previous_trans_num", _gap_seconds(), distance)
     )
     km = F.col("distance_km")
     return hops.where((km > min_km) & (km * HOUR > F.col("gap_seconds") * max_kmh))

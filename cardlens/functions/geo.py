@@ -1,27 +1,44 @@
-"""Distances between coordinates given in degrees."""
+"""Distances between coordinates given in degrees.
+
+A place is first turned into a ``position``. That holds nearly all the trigonometry, and can be done once per
+customer or merchant instead of once per transaction.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+_AXES = ("x", "y", "z")
+
 
 def is_on_earth(lat: str, lng: str) -> Column:
     """Whether both coordinates are within their range; not true if one is null."""
     return F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180)
 
 
-def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
-    """The distance on a sphere, in the arctangent form, which is accurate near and far alike."""
-    sin1, cos1 = F.sin(F.radians(lat1)), F.cos(F.radians(lat1))
-    sin2, cos2 = F.sin(F.radians(lat2)), F.cos(F.radians(lat2))
-    east = F.radians(F.col(lng2) - F.col(lng1))
-    across = F.hypot(cos2 * F.sin(east), cos1 * sin2 - sin1 * cos2 * F.cos(east))
-    along = sin1 * sin2 + cos1 * cos2 * F.cos(east)
-    return EARTH_RADIUS_KM * F.atan2(across, along)
+def position(lat: str, lng: str) -> Column:
+    """The point on the unit sphere, as a struct; null if a coordinate is missing or out of range."""
+    north, east = F.radians(lat), F.radians(lng)
+    point = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return F.when(is_on_earth(lat, lng), F.struct(*(part.alias(axis) for part, axis in zip(point, _AXES, strict=True))))
+
+
+def home_position() -> Column:
+    """Where a customer lives, as ``home``."""
+    return position("lat", "lng").alias("home")
+
+
+def shop_position() -> Column:
+    """Where a merchant is, as ``shop``."""
+    return position("merch_lat", "merch_lng").alias("shop")
+
+
+def great_circle_km(start: str, end: str) -> Column:
+    """The distance between two columns of positions, in the arctangent form, which is accurate near and far."""
 
+    def length(parts: list[Column]) -> Column:
+        return F.sqrt(sum(part * part for part in parts))
 
-def home_distance_km() -> Column:
-    """From a cardholder's home to the merchant; null if a coordinate is missing or out of range."""
-    known = is_on_earth("lat", "lng") & is_on_earth("merch_lat", "merch_lng")
-    return F.when(known, great_circle_km("lat", "lng", "merch_lat", "merch_lng"))
+    pairs = [(F.col(start)[axis], F.col(end)[axis]) for axis in _AXES]
+    return 2 * EARTH_RADIUS_KM * F.atan2(length([a - b for a, b in pairs]), length([a + b for a, b in pairs]))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.geo import home_distance_km
+from cardlens.functions.geo import great_circle_km, home_position, shop_position
 from cardlens.functions.times import completed_years
 from cardlens.star.model import Star
 
@@ -12,11 +12,11 @@ def transaction_traits(star: Star) -> DataFrame:
     """Every fact with its time and with coarse, countable traits. A trait is null where it is unknown."""
     facts = star.facts_with(
         date=["full_date"],
-        merchant=["category", "merch_lat", "merch_lng"],
-        customer=["date_of_birth", "lat", "lng"],
+        merchant=["category", shop_position()],
+        customer=["date_of_birth", home_position()],
         how="left",
     )
-    return facts.withColumn("km", home_distance_km()).select(
+    return facts.withColumn("km", great_circle_km("home", "shop")).select(
         "transaction_id",
         "customer_id",
         F.col("is_fraud").cast("int"),
@@ -24,7 +24,7 @@ def transaction_traits(star: Star) -> DataFrame:
         "full_date",
         "category",
         F.hour("full_date").alias("hour"),
-        _log_bin(F.col("amount"), per_doubling=2).alias("amount_bin"),
+        _log_bin(F.col("amount").cast("double"), per_doubling=2).alias("amount_bin"),
         _log_bin(F.col("km"), per_doubling=1).alias("distance_bin"),
         F.floor(completed_years("date_of_birth", F.col("full_date")) / 10).alias("age_decade"),
     )

@@ -36,12 +36,6 @@ UNION ALL SELECT 'dim_merchant', count(*) FROM ({star.MERCHANT_LOCATIONS})
 UNION ALL SELECT 'dim_date', count(*) FROM ({star.DATES})
 UNION ALL SELECT 'fact_transactions', {count_of("coalesce(sum(fact_rows), 0)")} FROM ({star.FANOUT_BY_CATEGORY})"""
 
-IMPORTED_FRAUD_BY_CATEGORY = f"""
-{_AFTER_IMPORT}
-SELECT min(category) AS category, {TXNS}, {FRAUDS}, {FRAUD_PCT}, {FRAUD_LOSS}
-FROM (SELECT category, amt AS amount, is_fraud FROM {STAGED} WHERE gives_fact)
-GROUP BY {fold("category")}"""
-
 
 def _within_limits(columns: list[str]) -> str:
     limited = [name for name in columns if name in TEXT_LIMITS]
@@ -66,6 +60,12 @@ JOIN (SELECT *, {CUSTOMER_KEY} AS customer_key FROM ({star.CUSTOMERS})) c USING
 JOIN (SELECT *, {star.STORED_MERCHANT_KEY} AS merchant_key FROM ({star.MERCHANTS})) m USING (merchant_key)
 WHERE gives_fact"""
 
+IMPORTED_FRAUD_BY_CATEGORY = f"""
+{_AFTER_IMPORT}
+SELECT min(category) AS category, {TXNS}, {FRAUDS}, {FRAUD_PCT}, {FRAUD_LOSS}
+FROM ({REFRESHED_FACTS})
+GROUP BY {fold("category")}"""
+
 LOADED_FACTS = f"SELECT trans_num, amt AS amount, is_fraud, full_date FROM {STAGED} WHERE gives_fact"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import AMOUNT_BAND_LABELS, band_label, day_type
-from cardlens.functions.geo import home_distance_km
+from cardlens.functions.geo import great_circle_km, home_position, shop_position
 from cardlens.functions.risk import fraud_count, fraud_loss
 from cardlens.functions.row_rules import all_present
 from cardlens.operators.joins import union_all
@@ -75,8 +75,8 @@ def fraud_by_home_distance(star: Star) -> DataFrame:
         F.lit(f"{DISTANCE_EDGES_KM[-1]}_plus"),
     )
     totals = (
-        star.facts_with(merchant=["merch_lat", "merch_lng"], customer=["lat", "lng"])
-        .withColumn("km", home_distance_km())
+        star.facts_with(merchant=[shop_position()], customer=[home_position()])
+        .withColumn("km", great_circle_km("home", "shop"))
         .groupBy(band.alias("distance_band"))
         .agg(F.count("*").alias("txns"), fraud_count(), fraud_loss())
     )

@@ -11,6 +11,8 @@ from tests.tables import awkward_tables, write_folder
 def spark():
     """The time zone has daylight saving, so that anything which depends on it shows."""
     settings = {
+        # Tests run thousands of tiny plans, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",

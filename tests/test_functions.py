@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 from cardlens.functions import csv_lines, times
 from cardlens.functions.bands import age_band, amount_band
 from cardlens.functions.exact import percentage, ratio
-from cardlens.functions.geo import great_circle_km
+from cardlens.functions.geo import great_circle_km, position
 from cardlens.functions.moments import Moments, moment_sums, with_upper_limit
 from cardlens.functions.text import alphabetical_min, is_any_of, is_longer_than
 from cardlens.sources.literals import literal_rows
@@ -109,7 +109,8 @@ def test_length_counts_code_points_before_trailing_spaces(spark):
 
 def test_distance_near_far_and_across_the_date_line(spark):
     rows = literal_rows(spark, [(5, 5, 5, 5), (0, 0, 0, 180), (0, 179, 0, -179)], "a int, b int, c int, d int")
-    found = column_of(rows.select(great_circle_km("a", "b", "c", "d").alias("km")), "km")
+    ends = rows.withColumns({"start": position("a", "b"), "end": position("c", "d")})
+    found = column_of(ends.select(great_circle_km("start", "end").alias("km")), "km")
     assert found == pytest.approx([0, 6371 * math.pi, 6371 * math.pi / 90])
 
 
