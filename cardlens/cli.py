@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cardlens.plans import ad_hoc, end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BATCH_ROWS, BatchLoad
-from cardlens.quality.star import require_sound_keys, star_row_counts
+from cardlens.quality.star import BrokenStarError, require_sound_keys, star_row_counts
 from cardlens.schema import CUSTOMER_TABLE, STAGING_TABLE
 from cardlens.session import build_session
 from cardlens.sources.database import Database
@@ -216,7 +216,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cardlens").setLevel(logging.INFO)
-    options.action(options)
+    try:
+        options.action(options)
+    except (FileNotFoundError, BrokenStarError) as error:
+        raise SystemExit(f"cardlens: {error}") from error
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

@@ -1,6 +1,6 @@
 """A stored monthly summary that takes in new and late transactions without being rebuilt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum, sum_or_zero
@@ -62,7 +62,7 @@ class MonthlySummary:
         self.table.replace_partitions(materialize(outdated), MONTH)
 
 
-def _month_of(time: str) -> dict:
+def _month_of(time: str) -> dict[str, Column]:
     return {"year": F.year(time), "month": F.month(time)}
 
 

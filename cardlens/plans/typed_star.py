@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -53,7 +53,7 @@ def _declaration(field: StructField) -> str:
 
 
 def _describe(name: str, stored: DataFrame) -> DataFrame:
-    def column(position: int, field: StructField):
+    def column(position: int, field: StructField) -> Column:
         limit = field.metadata.get(_DECLARED_TYPE, "").removeprefix("varchar(").removesuffix(")")
         return F.struct(
             F.lit(name).alias("table_name"),

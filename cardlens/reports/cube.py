@@ -1,6 +1,6 @@
 """Dashboard figures precomputed for every combination of its filters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardlens.operators.spelling import respell_each
@@ -39,7 +39,7 @@ def kpi_cube(star: Star) -> DataFrame:
     return present(cube, "rolled_up", *filters, "txns", "revenue", "frauds", "fraud_loss", "customers")
 
 
-def _cube_within(rows: DataFrame, fixed: list[str], first: str, second: str):
+def _cube_within(rows: DataFrame, fixed: list[str], first: str, second: str) -> GroupedData:
     """Group by ``fixed`` together with each subset of two further columns."""
     subsets = [[first, second], [first], [second], []]
     return rows.groupingSets([[*fixed, *subset] for subset in subsets], *fixed, first, second)

@@ -5,7 +5,7 @@ Windows here run over totals, one row per month, day or hour, so the calendar bo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -45,7 +45,7 @@ def monthly_moving_avg(rollups: Rollups, months: int = 3) -> DataFrame:
     """Trailing means over the last ``months`` months that have transactions; fewer at the start."""
     trailing = Window.orderBy(MONTH).rowsBetween(1 - months, 0)
 
-    def mean(name: str, result: DecimalType):
+    def mean(name: str, result: DecimalType) -> Column:
         return ratio(F.sum(name).over(trailing), F.count(name).over(trailing), result)
 
     smoothed = total_by(rollups.by_time, *MONTH).withColumns(
@@ -93,7 +93,7 @@ def daily_fraud_trend(rollups: Rollups, spans: Sequence[int] = (7, 30)) -> DataF
     measures = ["txns", "frauds", "fraud_loss"]
     series = calendar.withColumns({name: F.zeroifnull(F.when(is_own, F.col(name))) for name in measures})
 
-    def trailing_rate(span: int):
+    def trailing_rate(span: int) -> Column:
         trailing = Window.orderBy("calendar_day").rowsBetween(1 - span, 0)
         return percentage(F.sum("frauds").over(trailing), F.sum("txns").over(trailing))
 

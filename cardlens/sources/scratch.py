@@ -12,6 +12,7 @@ from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +85,7 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[shared]
 
 
-def _remove_own_folder(system, made) -> None:
+def _remove_own_folder(system: JavaObject, made: JavaObject) -> None:
+    """Remove a folder that this module made under a random name in this run."""
     with suppress(Py4JError, ConnectionError):
         system.delete(made, True)

@@ -1,6 +1,6 @@
 """Which archived CSV lines load, and as what, stated for DuckDB."""
 
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DecimalType, StringType, StructField
 
 from cardlens.schema import STAGING
 
@@ -10,11 +10,11 @@ HAS_23_FIELDS = f"regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD}){{22}}')"
 IS_VALID_HEADER = rf"regexp_full_match(line_text, '\x{{FEFF}}?{_FIELD}(?:,{_FIELD}){{22}}')"
 
 
-def _typed(place: int, field) -> str:
+def _typed(place: int, field: StructField) -> str:
     return f"TRY_CAST(fields[{place}] AS {field.dataType.simpleString()})"
 
 
-def _fits(place: int, field) -> str:
+def _fits(place: int, field: StructField) -> str:
     plain = r"[+-]?\d+(\.\d+)?" if isinstance(field.dataType, DecimalType) else r"[+-]?\d+"
     return f"(fields[{place}] IS NULL OR fields[{place}] SIMILAR TO '{plain}' AND {_typed(place, field)} IS NOT NULL)"
 

@@ -6,12 +6,16 @@ The folders describe themselves, so a new process finds the tables even if the c
 Each table may have one writer at a time.
 """
 
+import atexit
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -188,12 +192,16 @@ class Table:
             raise FileNotFoundError(f"There is no table {self.name} at {self.folder}")
         return version
 
-    def _next_version(self, schema: StructType, partition_by: Sequence[str], declarations=None) -> Version:
+    def _next_version(
+        self, schema: StructType, partition_by: Sequence[str], declarations: Mapping[str, str] | None = None
+    ) -> Version:
         number = max((int(path[-8:]) for path in _version_paths(self.spark, self.folder)), default=0) + 1
         path = f"{self.folder}/v{number:08d}"
         return Version(path, schema.toNullable(), list(partition_by), dict(declarations or {}))
 
-    def _current_or_new(self, schema: StructType, partition_by: Sequence[str] = (), declarations=None) -> Version:
+    def _current_or_new(
+        self, schema: StructType, partition_by: Sequence[str] = (), declarations: Mapping[str, str] | None = None
+    ) -> Version:
         version = self._current()
         if version is None:
             version = self._next_version(schema, partition_by, declarations)
@@ -236,8 +244,15 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, for trial runs. Its files last as long as the process."""
-        return cls(spark, f"cardlens_{uuid4().hex[:12]}", scratch.new_path(spark, "warehouse"))
+        """An empty warehouse in scratch space, for trial runs. It lasts as long as the process."""
+        warehouse = cls(spark, f"cardlens_{uuid4().hex[:12]}", scratch.new_path(spark, "warehouse"))
+
+        @atexit.register
+        def drop_own_namespace() -> None:
+            with suppress(Py4JError, PySparkException, ConnectionError):
+                spark.sql(f"DROP NAMESPACE IF EXISTS {warehouse.namespace} CASCADE")
+
+        return warehouse
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.namespace}.{_checked_name(name)}", f"{self.location}/{name}")

@@ -120,7 +120,7 @@ def track_card_bursts(staging: DataFrame, warehouse: Warehouse, every: str | Non
         new_txns = F.count_if("is_new").alias("txns")
         write_batch(activity, summarise_slots(batch, "cc_num", "full_date", BURST_GAP, new_txns, max_amount), batch_id)
 
-        cards = read_batch(activity, batch_id).select("cc_num").distinct()
+        cards = materialize(read_batch(activity, batch_id).select("cc_num").distinct())
         slots = lookup(activity.read(), cards, "cc_num", "left_semi").groupBy("cc_num", "slot").agg(*merged)
         sessions = number_sessions(slots, "cc_num", BURST_GAP).groupBy("cc_num", "session_no").agg(*merged)
         bursts = sessions.where(F.col("txns") >= BURST_MIN_TXNS).drop("session_no")
@@ -141,7 +141,8 @@ def track_fraud_spikes(staging: DataFrame, warehouse: Warehouse, every: str | No
         steps = batch.groupBy("step", "merchant").agg(F.count("*").alias("txns"), fraud_count(), fraud_loss("amt"))
         write_batch(counts, steps, batch_id)
 
-        windows = _in_windows(read_batch(counts, batch_id).select("step").distinct()).select("window_start").distinct()
+        touched = _in_windows(read_batch(counts, batch_id).select("step"))
+        windows = materialize(touched.select("window_start").distinct())
         spike_table(warehouse).replace_within(windows, _spikes(counts.read(), windows), batch_id)
 
     rows = staging.select(slot_of(purchase_time(), SPIKE_STEP).alias("step"), "merchant", "amt", "is_fraud")

@@ -13,7 +13,7 @@ from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.operators.joins import lookup
 from cardlens.schema import STAGING, STAGING_TABLE
 from cardlens.sources.deliveries import archived_file_id
-from cardlens.sources.folder import read_archive, read_star, table_path
+from cardlens.sources.folder import find_table, read_archive, read_star
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from cardlens.streaming import deduplication, loading, monitors
@@ -105,5 +105,6 @@ def stream_merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFram
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable, columns: Sequence[str]) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    replay_staging(spark, table_path(spark, data_dir, STAGING_TABLE), partial(job, warehouse=warehouse), columns)
+    path, _ = find_table(spark, data_dir, STAGING_TABLE)
+    replay_staging(spark, path, partial(job, warehouse=warehouse), columns)
     return warehouse

@@ -75,3 +75,8 @@ def test_list_names_every_query_and_an_unknown_one_is_refused(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(folder_queries())
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "absent", "anywhere"])
+
+
+def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table fact_transactions"):
+        main(["query", "overall_kpis", str(tmp_path)])
