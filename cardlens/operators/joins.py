@@ -10,7 +10,7 @@ from cardlens.functions.row_rules import any_null
 from cardlens.sources.scratch import materialize
 
 # A key is hot from about this many rows on. The heaviest are salted; adaptive execution splits any others.
-HOT_ROWS = 20_000
+HOT_ROWS = 5_000
 MAX_SALTED_KEYS = 100
 
 _SAMPLED_SHARE = 0.01

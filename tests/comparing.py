@@ -1,18 +1,13 @@
 """Comparing Spark results with DuckDB, and looking at plans."""
 
-import io
 import math
-import threading
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tests.tables import SCHEMAS
 
-_printing = threading.Lock()
-
 
 def run_statement(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the tables of a data folder."""
@@ -33,9 +28,7 @@ def assert_matches_statement(columns: list[str], rows: Sequence[tuple], statemen
 
 
 def plan_of(rows: DataFrame) -> str:
-    with _printing, redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_plan_scales(rows: DataFrame) -> None:
