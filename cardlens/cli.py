@@ -43,6 +43,7 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL statement"},
     "job": {"choices": STREAMS},
     "--namespace": {"default": "cards", "help": "the warehouse's name in the catalog (default: %(default)s)"},
+    "--staging": {"default": STAGING_TABLE, "help": "the staging table to use (default: %(default)s)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken (default: today)"},
     "--batch-rows": {"type": int, "default": BATCH_ROWS, "help": "staging rows per batch (default: %(default)s)"},
     "--every": {"help": "run a batch this often, such as '1 minute' (default: catch up, then stop)"},
@@ -75,7 +76,7 @@ def run_everything(options: argparse.Namespace) -> None:
 def import_files(options: argparse.Namespace) -> None:
     """Append CSV deliveries to staging."""
     warehouse = _warehouse(options)
-    staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(imports.REJECTED_LINES_TABLE)
+    staging, quarantine = warehouse.table(options.staging), warehouse.table(imports.REJECTED_LINES_TABLE)
     imports.import_deliveries(options.source, staging, quarantine)
 
 
@@ -88,19 +89,19 @@ def refresh_star(options: argparse.Namespace) -> None:
     """Rebuild the star from staging."""
     warehouse = _warehouse(options)
     grain = refresh.PER_VERSION if options.keep_versions else refresh.PER_KEY
-    refresh.refresh_star(warehouse.table(STAGING_TABLE).read(), warehouse, grain)
+    refresh.refresh_star(warehouse.table(options.staging).read(), warehouse, grain)
 
 
 def load_in_batches(options: argparse.Namespace) -> None:
     """Load the star for the first time in batches, or finish such a load."""
     warehouse = _warehouse(options)
-    BatchLoad(warehouse, options.batch_rows).run(warehouse.table(STAGING_TABLE).read())
+    BatchLoad(warehouse, options.batch_rows).run(warehouse.table(options.staging).read())
 
 
 def merge_staging(options: argparse.Namespace) -> None:
     """Merge staging into the stored star, keeping its ids."""
     warehouse = _warehouse(options)
-    staging = warehouse.table(STAGING_TABLE).read()
+    staging = warehouse.table(options.staging).read()
     merge.upsert_customers(staging, warehouse.table(CUSTOMER_TABLE))
     merge.merge_facts(staging, warehouse).groupBy("action").count().show()
 
@@ -186,11 +187,11 @@ def list_queries(_: argparse.Namespace) -> None:
 
 COMMANDS = {
     "run": (run_everything, "warehouse source --namespace --as-of"),
-    "import": (import_files, "warehouse source --namespace"),
+    "import": (import_files, "warehouse source --namespace --staging"),
     "create": (create_tables, "warehouse --namespace"),
-    "refresh": (refresh_star, "warehouse --namespace --keep-versions"),
-    "load": (load_in_batches, "warehouse --namespace --batch-rows"),
-    "merge": (merge_staging, "warehouse --namespace"),
+    "refresh": (refresh_star, "warehouse --namespace --staging --keep-versions"),
+    "load": (load_in_batches, "warehouse --namespace --staging --batch-rows"),
+    "merge": (merge_staging, "warehouse --namespace --staging"),
     "check": (check_star, "warehouse --namespace"),
     "repair": (repair_star, "warehouse --namespace"),
     "publish": (publish_reports, "warehouse --namespace --as-of"),

@@ -152,7 +152,6 @@ class Table:
             raise RuntimeError(f"{self.name} has been replaced since {version.path} was drafted")
         version.mark_complete(self.spark)
         if listed and earlier and not version.partition_by and earlier.definition() == version.definition():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_text(version.path)}")
             self._announce_files(version)
             return
         if listed:
@@ -227,9 +226,11 @@ class Table:
         self._announce_files(version)
 
     def _announce_files(self, version: Version) -> None:
+        """Bring the catalog entry up to date with the files."""
         if version.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_text(version.path)}")
             self.spark.catalog.refreshTable(self.name)
 
 

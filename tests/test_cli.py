@@ -61,6 +61,18 @@ def test_export_reports_the_rows_it_wrote(spark, location, capsys):
     assert database.count(spark, STAGING_TABLE) == 3
 
 
+def test_a_later_delivery_is_merged_from_a_staging_table_of_its_own(spark, tmp_path, result_of):
+    location, namespace = str(tmp_path / "growing"), ("--namespace", "growing")
+    deliveries = {"load": [csv_line()], "merge": [csv_line(amt=12), csv_line(trans_num="t2", first_name="Bo")]}
+    for command, lines in deliveries.items():
+        source, staging = tmp_path / f"{command}.csv", ("--staging", f"to_{command}")
+        source.write_text("\n".join([HEADER, *lines]))
+        main(["import", location, str(source), *staging, *namespace])
+        main([command, location, *staging, *namespace])
+    statement = "SELECT first_name, amount FROM fact_transactions JOIN dim_customer USING (customer_id)"
+    assert sorted_rows(result_of("sql", location, statement, *namespace)) == [("Ada", "12.00"), ("Bo", "10.00")]
+
+
 def test_a_stream_can_be_compacted_and_read_with_sql(spark, tmp_path, capsys, result_of):
     source, location, namespace = str(tmp_path / "staged"), str(tmp_path / "live"), ("--namespace", "live")
     staging_of(spark, *[{}] * 12).repartition(4).write.parquet(source)
