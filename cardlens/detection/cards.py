@@ -95,12 +95,12 @@ def impossible_travel(staging: DataFrame, min_km: float = 100, max_kmh: float =
         .where(all_present("full_date"))
     )
     # A repeated visit follows its own copy at distance 0, so repeats need not be removed first.
-    ends = {"origin": position("previous_merch_lat", "previous_merch_lng"), "destination": position(*place)}
-    distance = great_circle_km(*ends).alias("distance_km")
-    hops = (
-        with_previous(visits, ["cc_num"], order, order)
-        .withColumns(ends)
-        .select("cc_num", "trans_num", "full_date", "previous_trans_num", _gap_seconds(), distance)
+    moves = with_previous(visits, ["cc_num"], order, order)
+    ends = F.struct(position("previous_merch_lat", "previous_merch_lng").alias("start"), position(*place).alias("end"))
+    distance = great_circle_km("start", "end").alias("distance_km")
+    # As plain columns, the positions would be copied into the filter below and computed dozens of times per row.
+    hops = moves.select("*", F.inline(F.array(ends))).select(
+        "cc_num", "trans_num", "full_date", "previous_trans_num", _gap_seconds(), distance
     )
     km = F.col("distance_km")
     return hops.where((km > min_km) & (km * HOUR > F.col("gap_seconds") * max_kmh))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.row_rules import any_of
 from cardlens.operators.numbering import number_rows
 
 BLOCK_ROWS = 16_384
@@ -31,9 +32,10 @@ def with_previous(
     spread = number_rows(rows, POSITION, [*keys, *order_by]).withColumn("_block", blocks)
 
     in_block = Window.partitionBy("_block").orderBy(POSITION)
-    same_key = F.lag(F.struct(*keys)).over(in_block) == F.struct(*keys)
-    previous = {f"previous_{name}": F.when(same_key, F.lag(name).over(in_block)) for name in columns}
-    return spread.withColumns(previous).where(F.col("_block") == own_block).drop("_block", POSITION)
+    lagged = spread.withColumns({f"_before_{name}": F.lag(name).over(in_block) for name in [*keys, *columns]})
+    new_key = any_of(~F.col(f"_before_{name}").eqNullSafe(F.col(name)) for name in keys)
+    previous = [F.when(~new_key, F.col(f"_before_{name}")).alias(f"previous_{name}") for name in columns]
+    return lagged.where(F.col("_block") == own_block).select(*rows.columns, *previous)
 
 
 def with_running_sums(
