@@ -1,3 +1,5 @@
+"""Lets ``python -m cardlens`` and ``spark-submit`` start the command line."""
+
 from cardlens.cli import main
 
 main()

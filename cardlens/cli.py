@@ -206,6 +206,7 @@ COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` (default: those of the process) name."""
     parser = argparse.ArgumentParser(prog="cardlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, argument_names) in COMMANDS.items():

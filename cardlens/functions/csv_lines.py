@@ -44,6 +44,7 @@ def _matches(line: Column, pattern: str) -> Column:
 
 
 def has_line_break(text: Column) -> Column:
+    """Whether ``text`` would be more than one line of a file."""
     return text.contains("\n") | text.contains("\r")
 
 

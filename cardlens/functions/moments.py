@@ -42,9 +42,11 @@ class Moments:
         return cls(*(F.col(prefix + name) for name in MOMENT_COLUMNS))
 
     def mean(self) -> Column:
+        """The mean, not rounded."""
         return self.total.cast("double") / self.count
 
     def stddev(self) -> Column:
+        """The population standard deviation."""
         return F.sqrt(self._spread()) / self.count
 
     def z_score(self, amount: Column) -> Column:

@@ -16,14 +16,17 @@ SENIOR_AGE = 65
 
 
 def is_fraud() -> Column:
+    """Whether the label is 1."""
     return F.col("is_fraud") == 1
 
 
 def is_genuine() -> Column:
+    """Whether the label is 0."""
     return F.col("is_fraud") == 0
 
 
 def is_labelled() -> Column:
+    """Whether the label is 0 or 1. Rows with any other label teach and test nothing."""
     return F.col("is_fraud").isin(0, 1)
 
 
@@ -38,22 +41,27 @@ def fraud_loss(amount: str = "amount") -> Column:
 
 
 def night() -> Column:
+    """The trait of being made in one of ``NIGHT_HOURS``."""
     return _trait("night", F.col("hour").isin(*NIGHT_HOURS))
 
 
 def weekend() -> Column:
+    """The trait of being made on a Saturday or Sunday."""
     return _trait("weekend", F.col("is_weekend") == 1)
 
 
 def large() -> Column:
+    """The trait of an amount above ``LARGE_AMOUNT``."""
     return _trait("large", F.col("amount") > LARGE_AMOUNT)
 
 
 def online() -> Column:
+    """The trait of a merchant in ``ONLINE_CATEGORY``, in any spelling."""
     return _trait("online", is_any_of("category", ONLINE_CATEGORY))
 
 
 def senior(as_of: date | None) -> Column:
+    """The trait of a cardholder who has reached ``SENIOR_AGE`` on ``as_of`` (default: today)."""
     return _trait("senior", completed_years("date_of_birth", as_of) >= SENIOR_AGE)
 
 

@@ -17,10 +17,12 @@ _LIMITS = {**TEXT_LIMITS, "merchant": TEXT_LIMITS["merchant_name"]}
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def any_null(names: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
     return any_of(F.col(name).isNull() for name in names)
 
 
@@ -58,6 +60,7 @@ def number_rules() -> Rules:
 
 
 def passes(rules: Rules) -> Column:
+    """Whether a row breaks none of the rules."""
     return ~any_of(rules.values())
 
 

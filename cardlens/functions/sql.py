@@ -19,18 +19,22 @@ def quotient(numerator: str, denominator: str, places: int = 2, precision: int =
 
 
 def percent(part: str, whole: str, precision: int = 10) -> str:
+    """``100 * part / whole``, rounded as by ``quotient``."""
     return quotient(f"100 * CAST({part} AS DECIMAL(30, 2))", f"CAST({whole} AS DECIMAL(30, 2))", 2, precision)
 
 
 def count_of(value: str) -> str:
+    """A sum of counts in the type of a count."""
     return f"CAST({value} AS BIGINT)"
 
 
 def money(value: str) -> str:
+    """A value in the type of money totals."""
     return f"CAST({value} AS DECIMAL(20, 2))"
 
 
 def money_sum(amount: str, where: str = "true") -> str:
+    """The total of the amounts that meet a condition, 0 if there are none."""
     return money(f"coalesce(sum({amount}) FILTER ({where}), 0)")
 
 

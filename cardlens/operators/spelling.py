@@ -21,9 +21,7 @@ def same_text(*names: str) -> WindowSpec:
     return Window.partitionBy(*map(folded, names))
 
 
-def merge_spellings(
-    rows: DataFrame, text: Sequence[str], *aggregates: Column, exact: Sequence[str] = ()
-) -> DataFrame:
+def merge_spellings(rows: DataFrame, text: Sequence[str], *aggregates: Column, exact: Sequence[str] = ()) -> DataFrame:
     """Group by ``text`` in any spelling and by ``exact`` as it is; show each text's bytewise least spelling.
 
     This sorts under the collation, so pass rows that are already grouped by their exact spelling.

@@ -72,6 +72,7 @@ class BatchLoad:
         self._ledger.replace(self.warehouse.spark.range(1, last + 1).toDF("batch_no"))
 
     def complete_batches(self) -> int:
+        """How many batches, counted from the first, are recorded as complete."""
         return highest_id(self._ledger.read(), "batch_no")
 
     def star(self) -> Star:

@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 
 class ImportCounts(NamedTuple):
+    """How many lines an import added to staging and to the quarantine."""
+
     loaded: int
     rejected: int
 

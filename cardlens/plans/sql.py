@@ -70,6 +70,7 @@ LOADED_FACTS = f"SELECT trans_num, amt AS amount, is_fraud, full_date FROM {STAG
 
 
 def batch_report(batch_rows: int) -> str:
+    """The report of a complete load in batches of ``batch_rows``."""
     return f"""
 SELECT (place - 1) // {batch_rows} + 1 AS batch_no, count(*) AS staging_rows, min(trans_num) AS first_trans_num,
     max(trans_num) AS last_trans_num, count(*) FILTER (gives_fact) AS fact_rows,

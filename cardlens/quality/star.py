@@ -22,6 +22,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def star_row_counts(star: Star) -> DataFrame:
+    """``row_counts`` of the four star tables."""
     return row_counts({name: star.table(name) for name in STAR_SCHEMAS})
 
 

@@ -45,6 +45,7 @@ def time_span() -> list[Column]:
 
 
 def total_by(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Totals added up per value of ``keys``, compared exactly."""
     return totals.groupBy(*keys).agg(*added_totals())
 
 
@@ -84,10 +85,12 @@ class Rollups:
 
     @cached_property
     def by_merchant(self) -> DataFrame:
+        """One row per merchant with facts: its totals and the dimension's columns."""
         return self._per("merchant_id").join(self.star.merchants, "merchant_id")
 
     @cached_property
     def by_customer(self) -> DataFrame:
+        """One row per customer with facts: their totals and the dimension's columns."""
         return self._per("customer_id").join(self.star.customers, "customer_id")
 
     @cached_property

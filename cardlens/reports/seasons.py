@@ -55,9 +55,7 @@ def category_seasonality(star: Star) -> DataFrame:
         .agg(F.count("*").alias("years"), F.sum("revenue").alias("revenue"))
         .withColumns({"all_months": F.sum("years").over(whole), "all_revenue": F.sum("revenue").over(whole)})
     )
-    index = percentage(
-        F.col("revenue") * F.col("all_months"), F.col("all_revenue") * F.col("years"), LARGE_PERCENT
-    )
+    index = percentage(F.col("revenue") * F.col("all_months"), F.col("all_revenue") * F.col("years"), LARGE_PERCENT)
     return totals.select(
         "category",
         "month",

@@ -19,11 +19,13 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, located = locate(spark, path)
     return system.exists(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder with its parents unless it exists, and return its path."""
     system, located = locate(spark, path)
     if not system.mkdirs(located):
         raise OSError(f"Could not create {path}")
@@ -40,12 +42,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
     system, located = locate(spark, source)
     if not system.rename(located, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, located = locate(spark, path)
     stream = system.open(located)
     try:

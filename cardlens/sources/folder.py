@@ -31,17 +31,21 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Stru
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table under its declared schema."""
     path, columns = find_table(spark, data_dir, name)
     return spark.read.schema(columns).parquet(path)
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported transactions."""
     return read_table(spark, data_dir, schema.STAGING_TABLE)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files, one row per line."""
     return read_table(spark, data_dir, schema.ARCHIVE_TABLE)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The stored star. Only the tables that a query uses need to exist."""
     return Star(lambda name: read_table(spark, data_dir, name))

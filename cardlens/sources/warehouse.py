@@ -47,10 +47,12 @@ class Version:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Version":
+        """The complete version at ``path``."""
         layout = json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
         return cls(path, StructType.fromJson(layout["schema"]), layout["partition_by"], layout["declarations"])
 
     def mark_complete(self, spark: SparkSession) -> None:
+        """Write the layout file, which is the moment at which readers start to see this version."""
         layout = {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
@@ -59,14 +61,17 @@ class Version:
         files.write_text(spark, f"{self.path}/{_LAYOUT_FILE}", json.dumps(layout))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of this version, published or not."""
         return spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of ``rows`` in this version's column order, types and partitioning."""
         if sorted(rows.columns) != sorted(self.schema.names):
             raise ValueError(f"{self.path} has the columns {self.schema.names}, not {rows.columns}")
         return rows.to(self.schema).write.partitionBy(self.partition_by)
 
     def definition(self) -> str:
+        """The columns, format and partitioning as they stand in ``CREATE TABLE``."""
         columns = ", ".join(
             f"`{field.name}` {self.declarations.get(field.name, field.dataType.simpleString())}"
             for field in self.schema
@@ -96,6 +101,7 @@ class Table:
     folder: str
 
     def exists(self) -> bool:
+        """Whether a version has been published."""
         return self._current() is not None
 
     def path(self) -> str:
@@ -256,6 +262,7 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.namespace}.{_checked_name(name)}", f"{self.location}/{name}")
 
     def publish(self, drafts: Mapping[str, Version]) -> None:

@@ -38,6 +38,7 @@ class Dimension:
 
     @property
     def id_name(self) -> str:
+        """The name of the dimension's id column."""
         return primary_key(self.table)
 
     def members(self, staging: DataFrame) -> DataFrame:

@@ -40,14 +40,17 @@ SPIKE_MIN_FRAUD_PCT = 10
 
 
 def hourly_kpi_table(warehouse: Warehouse) -> RevisedTable:
+    """What ``track_hourly_kpis`` keeps: one row per clock hour."""
     return RevisedTable(warehouse, "hourly_kpis", ["window_start"])
 
 
 def burst_table(warehouse: Warehouse) -> RevisedTable:
+    """What ``track_card_bursts`` keeps: one row per card and start of a burst."""
     return RevisedTable(warehouse, "card_bursts", ["cc_num", "first_ts"])
 
 
 def spike_table(warehouse: Warehouse) -> RevisedTable:
+    """What ``track_fraud_spikes`` keeps: one row per window and merchant."""
     return RevisedTable(warehouse, "merchant_fraud_spikes", ["window_start", "merchant"])
 
 
@@ -141,9 +144,12 @@ def track_fraud_spikes(staging: DataFrame, warehouse: Warehouse, every: str | No
         steps = batch.groupBy("step", "merchant").agg(F.count("*").alias("txns"), fraud_count(), fraud_loss("amt"))
         write_batch(counts, steps, batch_id)
 
-        touched = _in_windows(read_batch(counts, batch_id).select("step"))
-        windows = materialize(touched.select("window_start").distinct())
-        spike_table(warehouse).replace_within(windows, _spikes(counts.read(), windows), batch_id)
+        touched = materialize(read_batch(counts, batch_id).select("step").distinct())
+        windows = _in_windows(touched).select("window_start").distinct()
+        # With this bound the scan skips the files of all batches that ended before the batch's oldest row.
+        oldest_step = touched.agg(F.min("step")).first()[0] or 0
+        recent = counts.read().where(F.col("step") > oldest_step - SPIKE_STEPS_PER_WINDOW)
+        spike_table(warehouse).replace_within(windows, _spikes(recent, windows), batch_id)
 
     rows = staging.select(slot_of(purchase_time(), SPIKE_STEP).alias("step"), "merchant", "amt", "is_fraud")
     counted = rows.where(all_present("step", "merchant"))

@@ -48,14 +48,17 @@ def stored_batches(table: Table) -> list[int]:
 
 
 def batches_before(table: Table, batch_id: int) -> list[int]:
+    """The ``stored_batches`` that precede ``batch_id``."""
     return [stored for stored in stored_batches(table) if stored < batch_id]
 
 
 def read_batch(table: Table, batch_id: int) -> DataFrame:
+    """What one batch wrote."""
     return table.read().where(F.col(BATCH_ID) == batch_id)
 
 
 def read_before(table: Table, batch_id: int) -> DataFrame:
+    """What earlier batches wrote, without anything that a failed attempt at this one has left."""
     return table.read().where(F.col(BATCH_ID) < batch_id)
 
 
@@ -89,6 +92,7 @@ class RevisedTable:
         self.revisions = warehouse.table(f"{name}_revisions")
 
     def read(self) -> DataFrame:
+        """The rows that are in force now."""
         return self._current(self.revisions.read())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

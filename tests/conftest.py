@@ -1,3 +1,5 @@
+"""The shared session and the data folders."""
+
 import os
 
 import pytest

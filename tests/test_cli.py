@@ -1,5 +1,7 @@
 """The commands, as an operator would chain them. The deliveries are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from cardlens.cli import folder_queries, main
@@ -92,3 +94,8 @@ def test_list_names_every_query_and_an_unknown_one_is_refused(capsys):
 def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="no table fact_transactions"):
         main(["query", "overall_kpis", str(tmp_path)])
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in folder_queries() if f"| `{name}` |" not in catalogue] == []

@@ -1,3 +1,5 @@
+"""Investigations on rows that lie exactly on their limits."""
+
 from datetime import datetime, timedelta
 
 import numpy as np

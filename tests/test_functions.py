@@ -1,3 +1,5 @@
+"""Column expressions against values worked out by hand or in plain Python."""
+
 import csv
 import math
 import random

@@ -1,3 +1,5 @@
+"""Jobs that change stored tables, each stopped midway or run twice."""
+
 from cardlens.plans import merge
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE

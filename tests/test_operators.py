@@ -1,3 +1,5 @@
+"""Skew-proof operators against their plain or brute-force equivalents."""
+
 import random
 from collections import Counter
 from datetime import datetime, timedelta

@@ -1,3 +1,5 @@
+"""Data-quality checks on rows with known faults."""
+
 import math
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Order, ties, gaps and plans of the reports."""
+
 import re
 
 import pytest

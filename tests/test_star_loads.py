@@ -1,3 +1,5 @@
+"""Full loads and what is published from them, including loads that stop midway."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Warehouse tables, scratch space and the database connection."""
+
 from types import SimpleNamespace
 
 import pytest
