@@ -67,6 +67,17 @@ def lookup(
     return with_salt(rows, one_salt).join(with_salt(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
+    """``table``, which is about to be joined to ``rows``, without what cannot match, if that is cheap to tell.
+
+    This keeps a small delivery from shuffling a whole stored table: its keys are broadcast and filter the scan.
+    ``rows`` must be small with all its columns, since Spark underrates the share of keys that compress badly.
+    """
+    if is_small(rows) and not is_small(table):
+        return table.join(F.broadcast(rows.select(on)), on, "left_semi")
+    return table
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the size that Spark derives for ``table`` from its files is within the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import folded
-from cardlens.operators.joins import HotKeys, fence, lookup
+from cardlens.operators.joins import HotKeys, fence, lookup, narrowed
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
 
@@ -71,14 +71,25 @@ def ids_by_spelling(rows: DataFrame, members: DataFrame, key: Sequence[str], id_
     return spellings.withColumn(id_name, F.min(id_name).over(same_text(*key))).where(all_present(id_name))
 
 
+def candidates(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those ``members`` whose ``key`` occurs in ``rows`` in some spelling; see ``narrowed``."""
+    compared = _compared(rows, key)
+    return narrowed(members.withColumns(compared), rows.withColumns(compared), list(compared)).select(members.columns)
+
+
 def unmatched(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` no member has in any spelling. Parts that are not text compare as they are."""
-    text = {name for name, kind in rows.dtypes if kind == "string"}
-    compared = {f"_key_{name}": folded(name) if name in text else F.col(name) for name in key}
-    known = members.select(*key).distinct().withColumns(compared)
+    """The ``rows`` whose ``key`` no member has in any spelling."""
+    compared = _compared(rows, key)
+    known = candidates(rows, members, key).select(*key).distinct().withColumns(compared)
     return rows.withColumns(compared).join(known, list(compared), "left_anti").select(rows.columns)
 
 
+def _compared(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """Join columns for ``key``. Parts that are not text compare as they are."""
+    text = {name for name, kind in rows.dtypes if kind == "string"}
+    return {f"_key_{name}": folded(name) if name in text else F.col(name) for name in key}
+
+
 def _respellings(rows: DataFrame, text: Sequence[str]) -> DataFrame:
     """The spellings that are not the least of their key, each with that least one."""
     spellings = rows.select(*text).where(all_present(*text)).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.exact import money_sum
 from cardlens.functions.row_rules import all_present, any_of, fact_rules, number_rules, passes
 from cardlens.functions.text import folded
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import lookup, narrowed
 from cardlens.operators.numbering import highest_id, number_rows
 from cardlens.operators.spelling import unmatched
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
@@ -149,7 +149,8 @@ def merge_duplicate_customers(customers: Table, facts: Table) -> DataFrame:
 def _winners(usable: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning row of each transaction number, with whether a fact of that number ``is_stored``."""
     best = F.max(F.struct("is_fraud", "amt", "trans_datetime", *CUSTOMER_KEY, *MERCHANT_KEY)).alias("best")
-    compared = usable.groupBy("trans_num").agg(best).join(stored.groupBy("trans_num").count(), "trans_num", "left")
+    known = narrowed(stored.select("trans_num"), usable, ["trans_num"]).groupBy("trans_num").count()
+    compared = usable.groupBy("trans_num").agg(best).join(known, "trans_num", "left")
     return compared.select("trans_num", "best.*", all_present("count").alias("is_stored"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.times import purchase_time
+from cardlens.operators.joins import narrowed
 from cardlens.reports.rollups import Rollups
 from cardlens.sources.scratch import materialize
 from cardlens.sources.warehouse import Warehouse
@@ -44,8 +45,9 @@ class MonthlySummary:
             all_present("trans_num", "full_date")
         )
         best = rows.groupBy("trans_num").agg(F.max(F.struct("is_fraud", "amt", "full_date")).alias("best"))
-        known = facts.select("trans_num").union(self._additions.create(rows.schema).read().select("trans_num"))
-        self._additions.append(best.join(known.distinct(), "trans_num", "left_anti").select("trans_num", "best.*"))
+        counted = facts.select("trans_num").union(self._additions.create(rows.schema).read().select("trans_num"))
+        known = narrowed(counted, staging, ["trans_num"]).distinct()
+        self._additions.append(best.join(known, "trans_num", "left_anti").select("trans_num", "best.*"))
 
         added = self._additions.read().withColumns(
             {

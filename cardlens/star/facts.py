@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum
-from cardlens.functions.row_rules import all_present, fact_rules, passes
+from cardlens.functions.row_rules import fact_rules, passes
 from cardlens.functions.times import purchase_time
-from cardlens.operators.joins import HotKeys, lookup
+from cardlens.operators.joins import HotKeys, lookup, narrowed
 from cardlens.operators.numbering import number_rows
-from cardlens.operators.spelling import ids_by_spelling, merge_spellings
+from cardlens.operators.spelling import candidates, ids_by_spelling, merge_spellings
 from cardlens.schema import CUSTOMER_KEY, MERCHANT_KEY
 from cardlens.session import run_together
 from cardlens.sources.scratch import materialize
@@ -45,14 +45,15 @@ def with_stored_ids(staging: DataFrame, star: Star) -> DataFrame:
     """Add the three ids that an existing star has for each row: the smallest that matches, or else null."""
 
     def smallest_ids(dimension: Dimension) -> DataFrame:
-        members = under_staging_names(star.table(dimension.table))
+        members = candidates(staging, under_staging_names(star.table(dimension.table)), dimension.key)
         return materialize(ids_by_spelling(staging, members, dimension.key, dimension.id_name))
 
     party_ids = run_together(
         staging.sparkSession, [partial(smallest_ids, party) for party in (dimensions.CUSTOMERS, dimensions.MERCHANTS)]
     )
-    date_ids = star.dates.where(all_present("full_date")).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
     timed = staging.select("*", purchase_time())
+    dates = narrowed(star.dates.select("date_id", "full_date"), timed, ["full_date"])
+    date_ids = dates.groupBy("full_date").agg(F.min("date_id").alias("date_id"))
     return lookup(_with_parties(timed, *party_ids), date_ids, "full_date", "left", HotKeys(timed))
 
 

@@ -1,12 +1,15 @@
-"""The plans that only large tables get, with salted shuffle joins, forced onto small and awkward rows."""
+"""The plans that only large tables get, with salted or narrowed joins, forced onto small tables."""
 
+import shutil
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardlens.detection import queries as detection
 from cardlens.plans import queries as plans
 from cardlens.reports import queries as reports
+from cardlens.schema import ARCHIVE_TABLE, STAGING_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
 from cardlens.star import queries as star
 from tests.comparing import plan_of
@@ -22,6 +25,7 @@ LOADS = [
     star.fact_key_lookup,
     star.customer_history,
 ]
+MERGES = [star.fact_key_lookup, plans.upsert_dim_customer, plans.merge_fact_transactions, plans.refresh_monthly_summary]
 ANALYSES = [
     reports.kpi_cube,
     detection.anomalous_transactions,
@@ -34,7 +38,7 @@ ANALYSES = [
 ]
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def nothing_is_small(configure, monkeypatch):
     """No table may be broadcast, and a key with five rows is hot."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -42,10 +46,21 @@ def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr("cardlens.operators.joins._SAMPLED_SHARE", 1.0)
 
 
-def test_hot_foreign_keys_are_salted(spark, awkward_dir):
+def test_hot_foreign_keys_are_salted(spark, awkward_dir, nothing_is_small):
     assert "_salt" in plan_of(reports.fraud_by_home_distance(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("queries", [LOADS, ANALYSES], ids=["loads", "analyses"])
-def test_results_stay_the_same(spark, awkward_dir, queries):
+def test_salting_changes_no_result(spark, awkward_dir, nothing_is_small, queries):
     run_together(spark, [partial(check, spark, query, awkward_dir) for query in queries])
+
+
+def test_narrowing_by_a_small_delivery_changes_no_result(spark, large_sample_dir, tmp_path, configure):
+    for name in [*STAR_SCHEMAS, ARCHIVE_TABLE]:
+        shutil.copyfile(f"{large_sample_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    delivery = tmp_path / f"{STAGING_TABLE}.parquet"
+    pq.write_table(pq.read_table(f"{large_sample_dir}/{delivery.name}")[::500], delivery)
+    configure({"spark.sql.autoBroadcastJoinThreshold": int(1.2 * delivery.stat().st_size)})
+
+    assert "LeftSemi" in plan_of(star.fact_key_lookup(spark, str(tmp_path)))
+    run_together(spark, [partial(check, spark, job, str(tmp_path)) for job in MERGES])
