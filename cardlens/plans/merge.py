@@ -59,9 +59,8 @@ def upsert_customers(staging: DataFrame, table: Table) -> DataFrame:
     known = lookup(stored.withColumns(key), offered, list(key), "left").withColumns(
         {**values, "action": _action(any_of(differs.values()))}
     )
-    merged = materialize(
-        known.select(*stored.columns, "action").unionByName(inserts.withColumn("action", F.lit("inserted")))
-    )
+    inserted = inserts.withColumn("action", F.lit("inserted"))
+    merged = materialize(known.select(*stored.columns, "action").unionByName(inserted, allowMissingColumns=True))
     table.replace(merged.drop("action"))
     return _with_stored_id(merged, "customer_id")
 

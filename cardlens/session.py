@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and report packs repeat more generated code than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

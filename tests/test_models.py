@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardlens.functions.sql import WHOLE_STAR, fold
-from cardlens.models import novelty, queries, risk_factors, scoring, segments
+from cardlens.models import forecast, novelty, queries, risk_factors, scoring, segments
 from cardlens.reports.sql import CATEGORY_MONTHS
 from cardlens.schema import FACT_TABLE
 from cardlens.sources.folder import read_star
@@ -140,6 +140,25 @@ def test_forecasts_equal_a_general_least_squares_fit(spark, sample_dir):
     assert found == pytest.approx(expected)
 
 
+def test_forecasts_continue_an_exact_pattern_and_leave_out_short_or_incomplete_histories(spark):
+    def months(merchant_id, category, numbers):
+        """Revenue grows by 2 a month from January 2017 on, and is 50 higher each December."""
+        shop = {"merchant_id": merchant_id, "category": category}
+        return [
+            {**shop, "at": f"{2017 + n // 12}-{n % 12 + 1:02}-15", "amount": 100 + 2 * n + 50 * (n % 12 == 11)}
+            for n in numbers
+        ]
+
+    respelled_with_gap = months(1, "cafés", range(10)) + months(2, "CAFES", range(11, 30))
+    too_short, no_january = months(3, "fuel", range(10, 33)), months(4, "toys", [n for n in range(33) if n % 12])
+    unusable = [{"merchant_id": 2, "category": "CAFES", "at": "2020-05-01", "amount": None}, *months(5, None, [50])]
+    star = star_of(spark, *respelled_with_gap, *too_short, *no_january, *unusable)
+
+    expected = {(2019, 10): 166, (2019, 11): 168, (2019, 12): 220, (2020, 1): 172, (2020, 2): 174, (2020, 3): 176}
+    found = sorted_rows(forecast.category_forecast(star))
+    assert found == [("CAFES", *month, 29, pytest.approx(revenue)) for month, revenue in expected.items()]
+
+
 def test_anomaly_scores_rank_fraud_high_without_seeing_a_label(spark, sample_dir):
     star = read_star(spark, sample_dir)
     blind = star.facts.withColumn("is_fraud", F.lit(None))

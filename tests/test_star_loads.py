@@ -8,12 +8,19 @@ from pyspark.errors import PySparkException
 
 from cardlens.plans import end_to_end, sql, typed_star
 from cardlens.plans.batch_load import BatchLoad
-from cardlens.plans.publish import STANDARD_REPORTS, publish_dashboard_pages, publish_extract, publish_reports
+from cardlens.plans.publish import (
+    DASHBOARD_VISUALS,
+    STANDARD_REPORTS,
+    publish_dashboard_pages,
+    publish_extract,
+    publish_reports,
+)
 from cardlens.plans.refresh import PER_VERSION, REJECTED_ROWS_TABLE, refresh_star
 from cardlens.quality.star import BrokenStarError, require_sound_keys
+from cardlens.reports import sql as reports_sql
 from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE
 from cardlens.sources import files
-from cardlens.sources.folder import read_staging
+from cardlens.sources.folder import read_staging, read_star
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.comparing import assert_matches_statement
@@ -119,6 +126,13 @@ def test_each_dashboard_visual_has_a_table_and_complete_breakdowns_add_up(loaded
     assert {visual.frauds for visual in breakdowns} == {2, None}
 
 
+def test_every_published_table_equals_its_statement(spark, warehouse, awkward_dir):
+    names = {*STANDARD_REPORTS, *(report for _, _, report in DASHBOARD_VISUALS), "daily_fraud_trend"}
+    for name, stored in publish_reports(read_star(spark, awkward_dir), warehouse, AS_OF, names).items():
+        statement = sql.STANDARD_REPORTS.get(name) or getattr(reports_sql, name.upper())
+        assert_matches_statement(stored.columns, stored.collect(), statement, awkward_dir)
+
+
 def test_the_extract_is_split_by_month_and_replaces_the_earlier_one(spark, loaded, warehouse):
     table = warehouse.table("extract")
     table.replace(spark.sql("SELECT 1 AS transaction_id, 1999 AS year, 1 AS month"), ["year", "month"])
