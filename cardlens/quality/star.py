@@ -60,23 +60,31 @@ def reconcile(staging: DataFrame, facts: DataFrame) -> DataFrame:
     both = staging.select("trans_num", F.col("amt").alias("amount"), "is_fraud", F.lit(True).alias("staged")).union(
         facts.select("trans_num", "amount", "is_fraud", F.lit(False))
     )
-    per_value = both.groupingSets(
-        [["trans_num", "amount"], ["trans_num", "is_fraud"]], "trans_num", "amount", "is_fraud"
-    ).agg(
-        (F.grouping("is_fraud") == 1).alias("of_amount"),
-        F.count_if("staged").alias("in_staging"),
-        F.count_if(~F.col("staged")).alias("in_fact"),
+    # The usual labels are noted as bits beside the amounts. Only other labels are counted in rows of their own.
+    label = F.col("is_fraud")
+    label_bit = F.when(label.isNull(), 1).when(label == 0, 2).when(label == 1, 4)
+    of_amount, staged = F.col("of_amount"), F.col("staged")
+    kinds = F.when(label_bit.isNull(), F.lit([True, False])).otherwise(F.lit([True]))
+    per_value = (
+        both.withColumn("of_amount", F.explode(kinds))
+        .groupBy("trans_num", of_amount, F.when(of_amount, F.col("amount")).otherwise(label).alias("value"))
+        .agg(
+            F.count_if(staged).alias("in_staging"),
+            F.count_if(~staged).alias("in_fact"),
+            F.bit_or(F.when(staged, label_bit)).alias("staging_labels"),
+            F.bit_or(F.when(~staged, label_bit)).alias("fact_labels"),
+        )
     )
 
-    of_amount = F.col("of_amount")
     one_sided = (F.col("in_staging") == 0) | (F.col("in_fact") == 0)
+    same_usual_labels = F.bit_or("staging_labels").eqNullSafe(F.bit_or("fact_labels"))
     per_number = per_value.groupBy("trans_num").agg(
         F.bool_or(one_sided & of_amount).alias("amount_differs"),
-        F.bool_or(one_sided & ~of_amount).alias("label_differs"),
+        (F.bool_or(one_sided & ~of_amount) | ~same_usual_labels).alias("label_differs"),
         F.sum(F.when(of_amount, F.col("in_staging"))).alias("staging_rows"),
         F.sum(F.when(of_amount, F.col("in_fact"))).alias("fact_rows"),
-        F.sum(F.col("amount") * F.col("in_staging")).alias("staging_amount"),
-        F.sum(F.col("amount") * F.col("in_fact")).alias("fact_amount"),
+        F.sum(F.when(of_amount, F.col("value") * F.col("in_staging"))).alias("staging_amount"),
+        F.sum(F.when(of_amount, F.col("value") * F.col("in_fact"))).alias("fact_amount"),
     )
     status = (
         F.when(F.col("trans_num").isNull(), "no_number")

@@ -7,7 +7,7 @@ import pytest
 
 from cardlens.quality.drift import drift
 from cardlens.quality.staging import deduplicate, validate
-from cardlens.quality.star import BrokenStarError, check_constraints, require_sound_keys
+from cardlens.quality.star import BrokenStarError, check_constraints, reconcile, require_sound_keys
 from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE
 from cardlens.star.model import Star
 from tests.tables import column_of, sorted_rows, staging_of, star_of, table_of
@@ -48,3 +48,23 @@ def test_drift_shows_a_column_that_went_blank_but_not_a_respelling(spark):
     blank = found.pop("gender")
     assert blank[1:] == (pytest.approx(0.475 * math.log(21)), "changed", None, 0, Decimal("52.63"))
     assert {(row.psi, row.verdict) for row in found.values()} == {(0, "stable")}
+
+
+def test_reconciliation_compares_whole_sets_of_amounts_and_labels(spark):
+    cases = {
+        "amount_differs": ([(1, 0), (2, 0), (3, 0)], [(1, 0), (3, 0), (3, 0)]),
+        "label_differs": ([(7, 7), (7, 0)], [(7, 8), (7, 0)]),
+        "count_differs": ([(None, None)], [(None, None)] * 4),
+        "equal": ([(1, 0), (2, 1), (2, None), (2, 2), (2, 2)], [(2, 0), (1, 1), (1, None), (1, 2), (1, 2)]),
+    }
+    staged, stored = (
+        [
+            {"trans_num": status, "amt": amount, "amount": amount, "is_fraud": label}
+            for status, sides in cases.items()
+            for amount, label in sides[side]
+        ]
+        for side in (0, 1)
+    )
+    found = reconcile(staging_of(spark, *staged), table_of(spark, FACT_TABLE, stored))
+    expected = sorted((status, *map(len, sides)) for status, sides in cases.items())
+    assert sorted_rows(found, "status", "staging_rows", "fact_rows") == expected
