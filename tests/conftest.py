@@ -10,7 +10,7 @@ from tests.tables import awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone has daylight saving, so that anything which depends on it shows."""
     settings = {
         # Tests run thousands of tiny plans, for which the JVM's optimising compiler costs more than it saves.
@@ -18,6 +18,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
