@@ -9,34 +9,40 @@ from pyspark.sql import functions as F
 from cardlens.functions.row_rules import any_null
 from cardlens.sources.scratch import materialize
 
-# A key is hot from about this many rows on. The heaviest are salted; adaptive execution splits any others.
-HOT_ROWS = 5_000
-MAX_SALTED_KEYS = 100
+# A key is hot if its rows exceed this share of an average shuffle partition. So a join over n partitions has
+# fewer than n / HOT_SHARE hot keys, and their salts add up to less than twice that, whatever the tables hold.
+HOT_SHARE = 0.5
 
 _SAMPLED_SHARE = 0.01
-_MIN_SALTS = 64
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 class HotKeys:
-    """The keys that hold very many rows of ``source``, estimated from a sample when a join first needs them.
+    """The keys that hold very many rows of ``source``, found when a join first needs them.
 
-    A hot key's rows are spread over tasks by ``spread_by``. Name a unique column if there is one: the default,
-    the row's partition, also parts exact copies, but keeps later filters from moving below the join.
+    They are estimated from a sample, unless ``source`` is a condensed table whose column ``counted_in`` tells how
+    many rows each of its own stands for. A hot key's rows are spread over tasks by ``spread_by``. Name a unique
+    column if there is one: the default, the row's partition, also parts exact copies, but keeps later filters
+    from moving below the join.
     """
 
-    def __init__(self, source: DataFrame, spread_by: Column | str | None = None):
+    def __init__(self, source: DataFrame, spread_by: Column | str | None = None, counted_in: str | None = None):
         self.source = source
         self.spread_by = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
+        self.counted_in = counted_in
         self.among = cache(self._among)
 
     def _among(self, *keys: str) -> DataFrame | None:
-        """At most ``MAX_SALTED_KEYS`` values of ``keys``, flagged ``_hot``; ``None`` if there are none."""
-        if is_small(self.source):
+        """The hot values of ``keys``, each with the number of ``_salts`` that cools it; ``None`` if there are none."""
+        if self.counted_in:
+            counts = self.source.groupBy(*keys).agg(F.sum(self.counted_in).alias("_rows"))
+        elif is_small(self.source):
             return None
-        counts = self.source.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        heaviest = counts.where(F.col("_rows") >= HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows"))
-        hot = materialize(heaviest.limit(MAX_SALTED_KEYS).select(*keys, F.lit(True).alias("_hot")))
+        else:
+            counts = self.source.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        allowed = counts.select(F.sum("_rows")).scalar() * (HOT_SHARE / shuffle_partitions(self.source))
+        salts = counts.select(*keys, F.ceil(F.col("_rows") / allowed).cast("int").alias("_salts"))
+        hot = materialize(salts.where(F.col("_salts") > 1))
         return None if hot.isEmpty() else hot
 
 
@@ -58,12 +64,12 @@ def lookup(
         return fence(rows.join(fence(table), keys, how))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(flagged), keys, "left").withColumn("_salt", salt).drop("_hot")
+        return side.join(F.broadcast(flagged), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they can be spread without copies.
-    one_salt = F.when(F.col("_hot") | any_null(keys), F.pmod(hot.spread_by, F.lit(salts))).otherwise(0).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
+    one_salt = F.pmod(hot.spread_by, F.when(any_null(keys), shuffle_partitions(rows)).otherwise(salts)).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return with_salt(rows, one_salt).join(with_salt(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -84,6 +90,11 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many partitions a shuffle of ``rows`` is dealt."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fence(rows: DataFrame) -> DataFrame:
     """The same partitions, with no row moved, but the planner no longer knows how they came about.
 

@@ -40,9 +40,9 @@ ANALYSES = [
 
 @pytest.fixture
 def nothing_is_small(configure, monkeypatch):
-    """No table may be broadcast, and a key with five rows is hot."""
+    """No table may be broadcast, and a key with a two-hundredth of the rows is hot."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("cardlens.operators.joins.HOT_ROWS", 5)
+    monkeypatch.setattr("cardlens.operators.joins.HOT_SHARE", 0.02)
     monkeypatch.setattr("cardlens.operators.joins._SAMPLED_SHARE", 1.0)
 
 

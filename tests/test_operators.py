@@ -114,6 +114,24 @@ def test_lookup_spreads_copies_and_null_keys_without_adaptive_execution(spark, c
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_every_hot_key_is_split_and_no_other(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "400"})
+    key = F.when(F.col("id") % 4 > 0, F.floor(F.col("id") / 4) % 150).otherwise(-F.col("id") - 1)
+    hot = HotKeys(spark.range(2_000_000).select(key.alias("key"))).among("key")
+    assert sorted(column_of(hot, "key")) == list(range(150))
+    assert sum(column_of(hot, "_salts")) < 4 * 400
+
+
+def test_large_but_even_keys_are_not_salted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert HotKeys(spark.range(1_000_000).select((F.col("id") % 50).alias("key"))).among("key") is None
+
+
+def test_hot_keys_come_from_stored_counts_without_a_sample(spark):
+    counts = literal_rows(spark, [("a", 900), ("b", 60), ("c", 40)], "key string, n bigint")
+    assert rows_of(HotKeys(counts, counted_in="n").among("key")) == [("a", 8)]
+
+
 def test_filters_reach_the_scan_below_a_salted_lookup(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = materialize(spark.range(100_000).withColumn("key", F.lit(1).cast("bigint")))
@@ -123,7 +141,7 @@ def test_filters_reach_the_scan_below_a_salted_lookup(spark, configure):
 
 
 def test_lookup_lets_spark_split_a_merely_large_key_where_a_plain_join_does_not(spark, configure, monkeypatch):
-    monkeypatch.setattr("cardlens.operators.joins.HOT_ROWS", 1_000_000)
+    monkeypatch.setattr("cardlens.operators.joins.HOT_SHARE", 1_000_000)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
