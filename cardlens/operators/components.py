@@ -23,13 +23,13 @@ def with_component(rows: DataFrame, member: str, link: Sequence[str]) -> DataFra
     """
     # Joining each member to one hub per link connects as much as all pairs would.
     hubs = rows.groupBy(*link).agg(F.min(member).alias("b"))
-    edges = _stored_edges(lookup(rows, hubs, list(link)).select(F.col(member).alias("a"), "b"))
+    edges = stored_edges(lookup(rows, hubs, list(link)).select(F.col(member).alias("a"), "b"))
 
     steps = []
     while not edges.isEmpty():
         moves = _moves(edges, seed=len(steps))
         steps.append(moves)
-        edges = _stored_edges(_follow(edges, moves, "a", "b"))
+        edges = stored_edges(follow_moves(edges, moves, "a", "b"))
 
     labelled = rows.withColumn("component", F.col(member))
     if not steps:
@@ -37,11 +37,12 @@ def with_component(rows: DataFrame, member: str, link: Sequence[str]) -> DataFra
     # Composing from the last, smallest step backwards touches each step's nodes once.
     destinations = steps.pop()
     for moves in reversed(steps):
-        destinations = _follow(moves, destinations, "target")
-    return materialize(_follow(labelled, destinations, "component"))
+        destinations = follow_moves(moves, destinations, "target")
+    return materialize(follow_moves(labelled, destinations, "component"))
 
 
-def _stored_edges(pairs: DataFrame) -> DataFrame:
+def stored_edges(pairs: DataFrame) -> DataFrame:
+    """The distinct undirected pairs of different nodes ``a`` and ``b``, as a stored table."""
     undirected = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(undirected.where(F.col("a") != F.col("b")).distinct())
 
@@ -57,7 +58,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
 
 
-def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+def follow_moves(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their targets. Nodes without a move stay."""
     moved, hot = rows, HotKeys(rows)
     for column in columns:
