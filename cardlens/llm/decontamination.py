@@ -123,10 +123,11 @@ def _scan(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     table = F.broadcast(windows.withColumn("hash", F.xxhash64("window")))
     matched = tried.join(table, F.xxhash64(words) == F.col("hash"), "left")
 
+    is_hit = F.col("window").isNotNull() & (F.size("window") == F.col("length")) & (words == F.col("window"))
     is_marker = (F.col("segment_no") == 0) & (F.col("start") == 0)
     first = F.col("segment_no") * _SEGMENT_WORDS + F.col("start")
     span = F.when(~is_marker, F.struct(first.alias("first"), (first + F.col("length") - 1).alias("last")))
-    confirmed = matched.where(is_marker | (F.col("window").isNotNull() & (words == F.col("window"))))
+    confirmed = matched.where(is_marker | is_hit)
     hits = confirmed.select("key", "n_words", span.alias("span"), "item_id")
     hit_words = F.transform(F.collect_set("span"), lambda found: F.sequence(found["first"], found["last"]))
     return hits.groupBy("key", "n_words").agg(
