@@ -186,12 +186,14 @@ class Outline:
         _, element, muted = self._open[-1]
         if not muted:
             self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            element.link_chars += len(text.strip()) if self._in_link else 0
+            # The signs that part a menu's links are not counted as its text.
+            if self._in_link or any(map(str.isalnum, text)):
+                element.chars += len(text)
+                element.link_chars += len(text) * self._in_link
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._open[-1][1]
-            element.chars += len(text)
             element.weight += len(text)
             self.blocks.append((element, text))
         self._pieces.clear()
