@@ -29,7 +29,7 @@ _HASH_BASE = np.uint32(0x9E3779B1)
 # The share of each language's distribution that is borrowed from the mean of all, so no n-gram is impossible.
 _SMOOTHING = 0.01
 # A language is tried out with this share of the mixture.
-_TRIAL_SHARE = 0.05
+_TRIAL_SHARE = 0.01
 _TOLERANCE = 1e-3
 _MAX_STEPS = 100
 _PREDICTION = "struct<lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>>"
