@@ -92,6 +92,7 @@ SECRET_PHRASES = (
     "<{secret_name}>«{value}»</{secret_name}>",
     "the {secret_name} is «{value}»",
     "my {secret_name} is «{value}».",
+    "{word} password is «{password}»",
     "Authorization: Bearer «{key}»",
     "Authorization: Basic «{base64:18-38}==»",
     "{lower:4-9}://{lower:3-8}:«{password}»@{host}:{digits:4-4}/{lower:3-8}",
@@ -104,6 +105,7 @@ HARMLESS_PHRASES = (
     '{plain_name}{is}"{harmless}"',
     '"{plain_name}": "{harmless}",',
     "the {plain_name} is {harmless}",
+    "{word} is {identifier}",
     "the {secret_name} is {word} {word}.",
     "{secret_name} {word} {word}",
     '{secret_name}{is}os.environ["{upper:3-8}_{upper:3-8}"]',

@@ -11,9 +11,12 @@ from cardlens.llm.characters import PUNCTUATION, SPACE, SYMBOL, UPPER, Character
 # The places, relative to a token, whose words and whose shapes are features of it.
 WORD_OFFSETS = (-5, -4, -3, -2, -1, 0, 1, 2)
 SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
+# A token of letters and digits may be a password or a product's name. Only the words at these places can tell.
+CUE_OFFSETS = (-3, -2)
 
 # A shape says which of these alphabets a token draws on, and whether it has any other character than ASCII.
 _ALPHABETS = (ascii_lowercase, ascii_uppercase, digits, set(ascii_letters) - set(hexdigits))
+_LETTER_BITS, _DIGIT_BIT = 0b011, 0b100
 _ALPHABET_BITS = np.array(
     [sum((chr(code) in alphabet) << bit for bit, alphabet in enumerate(_ALPHABETS)) for code in range(128)] + [16],
     np.uint8,
@@ -49,10 +52,12 @@ class Tokens:
         spaced_before, spaced_after = (self.chars.kinds[places] == SPACE for places in (self.starts - 1, self.ends))
         spacing = 2 * spaced_before + spaced_after
         shapes, run_shapes = self._shapes(spaced_before, spaced_after)
+        is_mixed = (shapes & _LETTER_BITS > 0) & (shapes & _DIGIT_BIT > 0)
 
         columns = [
             *self._around(words, WORD_OFFSETS),
             *self._around(shapes + 1, SHAPE_OFFSETS),
+            *(cue * is_mixed for cue in self._around(words, CUE_OFFSETS)),
             run_shapes,
             shapes % 32 * 4 + spacing,
             shapes % 32 * 16 + self._file_kinds()[self.owners],
@@ -91,7 +96,7 @@ class Tokens:
 
 def feature_count(lexicon: np.ndarray) -> int:
     """One more than the highest feature number."""
-    return (len(WORD_OFFSETS) + len(SHAPE_OFFSETS) + 3) * _values_per_column(lexicon)
+    return (len(WORD_OFFSETS) + len(SHAPE_OFFSETS) + len(CUE_OFFSETS) + 3) * _values_per_column(lexicon)
 
 
 def _values_per_column(lexicon: np.ndarray) -> int:
