@@ -11,7 +11,7 @@ from cardlens.functions.times import DAY, HOUR, MINUTE, epoch_second, purchase_t
 from cardlens.operators.joins import lookup
 from cardlens.operators.ordered import with_previous
 from cardlens.operators.spelling import respell
-from cardlens.schema import MONEY
+from cardlens.schema import MONEY, STAGING
 from cardlens.sources.scratch import materialize
 
 # Categories in which the card need not be where the merchant is.
@@ -41,7 +41,7 @@ def card_velocity(staging: DataFrame) -> DataFrame:
 
     previous_second = F.coalesce(F.lag("second").over(in_week), "last_use_before")
     activity = (
-        _active_seconds(uses)
+        _active_seconds(_weekly_visits(uses))
         .join(_last_use_before_each_week(uses), ["cc_num", "week"])
         .select(
             "cc_num",
@@ -109,15 +109,18 @@ def impossible_travel(staging: DataFrame, min_km: float = 100, max_kmh: float =
 def excess_refunds(staging: DataFrame) -> DataFrame:
     """Cards that a merchant has refunded more than they paid there, a sign of refund fraud.
 
-    A transaction number counts once, with its greatest amount, so a resent refund is no excess. Purchases
-    made before the rows of ``staging`` are not known, so pass enough history.
+    A transaction number counts once, with its greatest amount, so a resent refund is no excess. Rows without
+    a number are only merged with their exact copies. Purchases made before the rows of ``staging`` are not known,
+    so the ``finding`` tells 'no_purchase_seen' from the stronger 'refunds_exceed_purchases'.
     """
     amount = F.col("amt")
     refunded_cards = materialize(staging.where(amount < 0).select("cc_num").distinct())
-    rows = lookup(staging.where(all_present("merchant", "trans_num", "amt")), refunded_cards, "cc_num", "left_semi")
+    unnumbered = F.when(F.col("trans_num").isNull(), F.struct(STAGING.names)).alias("unnumbered")
+    usable = staging.where(all_present("merchant", "amt")).select("cc_num", "merchant", "amt", "trans_num", unnumbered)
+    rows = materialize(lookup(usable, refunded_cards, "cc_num", "left_semi"))
     return (
         respell(rows, ["merchant"], among=staging)
-        .groupBy("cc_num", "merchant", "trans_num")
+        .groupBy("cc_num", "merchant", "trans_num", "unnumbered")
         .agg(F.max(amount).alias("amt"))
         .groupBy("cc_num", "merchant")
         .agg(
@@ -127,6 +130,7 @@ def excess_refunds(staging: DataFrame) -> DataFrame:
             money_sum(-amount).alias("excess"),
         )
         .where(F.col("excess") > 0)
+        .withColumn("finding", F.when(F.col("paid") > 0, "refunds_exceed_purchases").otherwise("no_purchase_seen"))
     )
 
 
@@ -138,22 +142,31 @@ def _week(second: Column) -> Column:
     return F.floor(second / _WEEK)
 
 
-def _active_seconds(uses: DataFrame) -> DataFrame:
-    """Totals per card and second, listed under every ``week`` that has the second in some trailing day.
+def _weekly_visits(uses: DataFrame) -> DataFrame:
+    """Totals per card, second and merchant, under every ``week`` that has the second in some trailing day.
+
+    They are dealt by card and week, which serves all the windows and groupings that follow.
+    """
+    second = F.col("second")
+    visits = uses.groupBy("cc_num", "second", "merchant").agg(F.count("*").alias("txns"), F.sum("amt").alias("amount"))
+    weeks = F.explode(F.sequence(_week(second), _week(second + DAY)))
+    return visits.withColumn("week", weeks).repartition("cc_num", "week")
+
+
+def _active_seconds(visits: DataFrame) -> DataFrame:
+    """Totals per card, week and second.
 
     A merchant arrives with a visit that has none in the day before it, and departs with one that has none in
     the day after. The merchants of a day are the arrivals so far less the departures at least a day old.
     """
     second = F.col("second")
-    visits = uses.groupBy("cc_num", "second", "merchant").agg(F.count("*").alias("txns"), F.sum("amt").alias("amount"))
     at_merchant = Window.partitionBy("cc_num", "week", "merchant").orderBy("second")
 
     def is_pause(gap: Column) -> Column:
         return all_present("merchant") & F.coalesce(gap >= DAY, F.lit(True))
 
     return (
-        visits.withColumn("week", F.explode(F.sequence(_week(second), _week(second + DAY))))
-        .withColumns(
+        visits.withColumns(
             {
                 "arrives": is_pause(second - F.lag(second).over(at_merchant)),
                 "departs": is_pause(F.lead(second).over(at_merchant) - second),

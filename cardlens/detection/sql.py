@@ -110,12 +110,12 @@ QUALIFY distance_km > 100 AND distance_km > 900 * gap_seconds / 3600"""
 
 EXCESS_REFUNDS = f"""
 SELECT cc_num, merchant, count(*) FILTER (amt < 0) AS refunds, {money_sum("-amt", "amt < 0")} AS refunded,
-    {money_sum("amt", "amt > 0")} AS paid, {money("refunded - paid")} AS excess
+    {money_sum("amt", "amt > 0")} AS paid, {money("refunded - paid")} AS excess,
+    if(paid > 0, 'refunds_exceed_purchases', 'no_purchase_seen') AS finding
 FROM (
-    SELECT cc_num, merchant, max(amt) AS amt
-    FROM (SELECT * REPLACE ({shown("merchant")} AS merchant) FROM staging_transactions)
-    WHERE cc_num IS NOT NULL AND merchant IS NOT NULL AND trans_num IS NOT NULL
-    GROUP BY cc_num, merchant, trans_num
+    FROM (SELECT * REPLACE ({shown("merchant")} AS merchant) FROM (SELECT DISTINCT * FROM staging_transactions))
+    WHERE cc_num IS NOT NULL AND merchant IS NOT NULL
+    QUALIFY trans_num IS NULL OR row_number() OVER (PARTITION BY cc_num, merchant, trans_num ORDER BY amt DESC) = 1
 )
 GROUP BY cc_num, merchant
 HAVING refunded > paid"""

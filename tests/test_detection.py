@@ -68,7 +68,13 @@ def test_travel_skips_remote_purchases_and_allows_a_flight(spark):
 def test_refunds_are_set_against_purchases_at_the_same_merchant_and_count_once(spark):
     rows = [("a", "Fox", 20), ("b", "FOX ", -20), ("b", "Fox", -20), ("c", "Owl", 5), ("d", "owl", -8)]
     staging = staging_of(spark, *({"trans_num": number, "merchant": shop, "amt": amt} for number, shop, amt in rows))
-    assert rows_of(cards.excess_refunds(staging)) == [(1, "Owl", 1, "8.00", "5.00", "3.00")]
+    assert rows_of(cards.excess_refunds(staging)) == [(1, "Owl", 1, "8.00", "5.00", "3.00", "refunds_exceed_purchases")]
+
+
+def test_unnumbered_purchases_and_refunds_count_unless_they_are_exact_copies(spark):
+    rows = [(None, "Fox", 100, 0), ("a", "Fox", -40, 0), *((None, "Owl", -500, second) for second in (0, 0, 1))]
+    staging = staging_of(spark, *(dict(zip(("trans_num", "merchant", "amt", "unix_time"), row)) for row in rows))
+    assert rows_of(cards.excess_refunds(staging)) == [(1, "Owl", 2, "1000.00", "0.00", "1000.00", "no_purchase_seen")]
 
 
 def test_the_same_fraud_rate_is_only_conclusive_with_enough_sales(spark):
