@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from cardlens.plans import ad_hoc, end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BATCH_ROWS, BatchLoad
+from cardlens.plans.export import CHUNK_ROWS, ChunkedExport
 from cardlens.quality.star import BrokenStarError, require_sound_keys, star_row_counts
-from cardlens.schema import CUSTOMER_TABLE, STAGING_TABLE
+from cardlens.schema import BATCH_ID, CUSTOMER_TABLE, STAGING_TABLE
 from cardlens.session import build_session
 from cardlens.sources.database import Database
 from cardlens.sources.warehouse import Warehouse
@@ -47,8 +48,13 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken (default: today)"},
     "--batch-rows": {"type": int, "default": BATCH_ROWS, "help": "staging rows per batch (default: %(default)s)"},
     "--every": {"help": "run a batch this often, such as '1 minute' (default: catch up, then stop)"},
-    "--files-per-batch": {"type": int, "help": "the most files in one batch (default: all that have arrived)"},
+    "--files-per-batch": {"type": int, "help": "the most files in one batch (default: as many as fit 64 GiB)"},
     "--keep-versions": {"action": "store_true", "help": "keep every customer version and merchant location"},
+    "--strict": {"action": "store_true", "help": "fill the typed tables, and quarantine rows that do not fit them"},
+    "--export-name": {"default": "export", "help": "an export of the same name is resumed (default: %(default)s)"},
+    "--chunk-rows": {"type": int, "default": CHUNK_ROWS, "help": "rows per transaction (default: %(default)s)"},
+    "--connections": {"type": int, "default": Database.connections, "help": "chunks at once (default: %(default)s)"},
+    "--insert-rows": {"type": int, "default": Database.batch_rows, "help": "rows per insert (default: %(default)s)"},
     "--user": {"help": "the database user"},
     "--password-file": {"type": Path, "help": "a file that holds the user's password"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (default: %(default)s)"},
@@ -88,8 +94,9 @@ def create_tables(options: argparse.Namespace) -> None:
 def refresh_star(options: argparse.Namespace) -> None:
     """Rebuild the star from staging."""
     warehouse = _warehouse(options)
+    load = typed_star.load_declared_star if options.strict else refresh.refresh_star
     grain = refresh.PER_VERSION if options.keep_versions else refresh.PER_KEY
-    refresh.refresh_star(warehouse.table(options.staging).read(), warehouse, grain)
+    load(warehouse.table(options.staging).read(), warehouse, grain)
 
 
 def load_in_batches(options: argparse.Namespace) -> None:
@@ -135,12 +142,15 @@ def publish_dashboard(options: argparse.Namespace) -> None:
 
 
 def export_table(options: argparse.Namespace) -> None:
-    """Append a table to one of the same name in a relational database."""
+    """Append a table to one of the same name in a relational database, or finish such an export."""
     login = {"user": options.user} if options.user else {}
     if options.password_file:
         login["password"] = options.password_file.read_text().rstrip("\n")
-    rows = _warehouse(options).table(options.table).read()
-    print(f"Wrote {Database(options.url, login).append(rows, options.table)} rows")
+    warehouse, database = _warehouse(options), Database(options.url, login, options.connections, options.insert_rows)
+    rows = warehouse.table(options.table).read().drop(BATCH_ID, "source_file")
+    plan = warehouse.table(f"{options.table}_{options.export_name}_plan")
+    written = ChunkedExport(rows, plan, database, options.table, options.chunk_rows).run()
+    print(f"Wrote {sum(written.values())} rows in {len(written)} chunks")
 
 
 def run_stream(options: argparse.Namespace) -> None:
@@ -157,6 +167,7 @@ def compact_tables(options: argparse.Namespace) -> None:
     for revised in monitors.revised_tables(warehouse):
         revised.compact()
     for table in warehouse.tables():
+        table.finish_swap()
         sinks.compact(table)
         for path in table.superseded_paths():
             print(path)
@@ -189,14 +200,17 @@ COMMANDS = {
     "run": (run_everything, "warehouse source --namespace --as-of"),
     "import": (import_files, "warehouse source --namespace --staging"),
     "create": (create_tables, "warehouse --namespace"),
-    "refresh": (refresh_star, "warehouse --namespace --staging --keep-versions"),
+    "refresh": (refresh_star, "warehouse --namespace --staging --keep-versions --strict"),
     "load": (load_in_batches, "warehouse --namespace --staging --batch-rows"),
     "merge": (merge_staging, "warehouse --namespace --staging"),
     "check": (check_star, "warehouse --namespace"),
     "repair": (repair_star, "warehouse --namespace"),
     "publish": (publish_reports, "warehouse --namespace --as-of"),
     "dashboard": (publish_dashboard, "warehouse --namespace --as-of"),
-    "export": (export_table, "warehouse table url --namespace --user --password-file"),
+    "export": (
+        export_table,
+        "warehouse table url --namespace --user --password-file --export-name --chunk-rows --connections --insert-rows",
+    ),
     "stream": (run_stream, "job warehouse source --namespace --every --files-per-batch"),
     "compact": (compact_tables, "warehouse --namespace"),
     "sql": (run_sql, "warehouse statement --namespace --rows --output"),

@@ -5,13 +5,14 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from cardlens.functions.exact import money_sum
 from cardlens.functions.row_rules import fact_rules, passes
 from cardlens.operators.numbering import highest_id, number_rows
-from cardlens.plans.refresh import draft_dimensions
-from cardlens.schema import FACT_TABLE, MONEY, STAR_SCHEMAS, struct_of
+from cardlens.plans.refresh import StarDraft
+from cardlens.plans.resuming import plan_once
+from cardlens.quality.staging import rejected_rows
+from cardlens.schema import FACT_TABLE, MONEY
 from cardlens.sources import scratch
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.facts import fact_columns, with_ids
@@ -26,9 +27,10 @@ log = logging.getLogger(__name__)
 class BatchLoad:
     """The first load of a warehouse, in batches of staging rows in transaction-number order.
 
-    All that a later run needs is stored: ``fact_load_plan`` assigns every staging row to its batch, and
-    ``fact_load_ledger`` lists the complete batches. Each batch is one partition of the fact, and writing it
-    again replaces it. Many batches share one Spark job, so small batches do not serialise the load.
+    All that a later run needs is stored: ``fact_load_plan`` assigns every staging row to its batch, and the
+    fact records through which batch it is complete. No reader sees a later one. Each batch is one partition of
+    the fact, and writing it again replaces it. Many batches share one Spark job, so small batches do not
+    serialise the load.
     """
 
     def __init__(self, warehouse: Warehouse, batch_rows: int = BATCH_ROWS, rows_per_job: int = ROWS_PER_JOB):
@@ -36,7 +38,6 @@ class BatchLoad:
         self.batch_rows = batch_rows
         self.batches_per_job = math.ceil(rows_per_job / batch_rows)
         self._plan = warehouse.table("fact_load_plan")
-        self._ledger = warehouse.table("fact_load_ledger")
         self._facts = warehouse.table(FACT_TABLE)
 
     def run(self, staging: DataFrame) -> None:
@@ -50,16 +51,17 @@ class BatchLoad:
 
     @scratch.scope()
     def prepare(self, staging: DataFrame) -> int:
-        """Store the dimensions and then the plan, unless there is a plan. Returns the number of batches."""
-        if not self._plan.exists():
-            if self._facts.exists():
-                raise ValueError(f"{self._facts.name} exists already; a batch load needs an empty warehouse")
-            drafts, customer_ids, merchant_ids = draft_dimensions(staging, self.warehouse)
-            self.warehouse.publish(drafts)
-            self._plan.replace(self._planned_rows(with_ids(staging, customer_ids, merchant_ids)))
-        plan = self._plan.read()
-        self._facts.create(plan.drop("gives_fact").schema, partition_by=["batch_no"])
-        self._ledger.create(struct_of(batch_no=LongType()))
+        """Store the dimensions and then the plan, unless there is a plan. Returns the number of batches.
+
+        Other staging rows than those that were planned are refused.
+        """
+        has_begun = self._facts.exists() and self._facts.version().visible_through is not None
+        if not has_begun and self._facts.exists() and not self._facts.read().isEmpty():
+            raise ValueError(f"{self._facts.name} has rows already; a batch load needs an empty warehouse")
+        plan = plan_once(self._plan, staging, self._planned_rows).rows
+        if not has_begun:
+            self._facts.replace(plan.drop("gives_fact").limit(0), partition_by=["batch_no"])
+            self._facts.show_through(0)
         return highest_id(plan, "batch_no")
 
     def write_batches(self, first: int, last: int) -> None:
@@ -69,18 +71,15 @@ class BatchLoad:
 
     def mark_complete(self, last: int) -> None:
         """Record, in one step, that all batches through ``last`` are complete."""
-        self._ledger.replace(self.warehouse.spark.range(1, last + 1).toDF("batch_no"))
+        self._facts.show_through(last)
 
     def complete_batches(self) -> int:
         """How many batches, counted from the first, are recorded as complete."""
-        return highest_id(self._ledger.read(), "batch_no")
+        return self._facts.version().visible_through
 
     def star(self) -> Star:
-        """The stored star, with the facts of complete batches only."""
-        complete = self.complete_batches()
-        tables = {name: self.warehouse.table(name).read() for name in STAR_SCHEMAS}
-        tables[FACT_TABLE] = tables[FACT_TABLE].where(F.col("batch_no") <= complete)
-        return Star(tables.__getitem__)
+        """The stored star, which shows the facts of complete batches only."""
+        return Star.stored_in(self.warehouse)
 
     def report(self) -> DataFrame:
         """Per batch, the staging rows and numbers planned for it and the facts and revenue stored for it."""
@@ -96,8 +95,11 @@ class BatchLoad:
             {"fact_rows": F.zeroifnull("fact_rows"), "revenue": F.zeroifnull("revenue").cast(MONEY)}
         )
 
-    def _planned_rows(self, keyed: DataFrame) -> DataFrame:
+    def _planned_rows(self, staging: DataFrame) -> DataFrame:
         """Every staging row as a would-be fact. Its place in the order is its id, whichever run writes it."""
-        rows = keyed.select(*fact_columns(), passes(fact_rules()).alias("gives_fact"))
+        draft = StarDraft(self.warehouse)
+        ids = draft.add_dimensions(staging, rejected_rows(staging, fact_rules()))
+        draft.publish()
+        rows = with_ids(staging, ids).select(*fact_columns(), passes(fact_rules()).alias("gives_fact"))
         numbered = number_rows(rows, "transaction_id", ["trans_num", F.desc("gives_fact"), "amount"])
         return numbered.withColumn("batch_no", F.ceil(F.col("transaction_id") / self.batch_rows))

@@ -3,12 +3,20 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardlens.schema import BATCH_ID
 from cardlens.sources import files, scratch
-from cardlens.sources.deliveries import check_lines, read_lines
+from cardlens.sources.deliveries import check_lines, hidden_deliveries, read_lines
+from cardlens.sources.literals import literal_rows
 from cardlens.sources.warehouse import Table
 
 REJECTED_LINES_TABLE = "rejected_lines"
 
+# Imports share their tables with the import stream, whose batches count from 0.
+_OUTSIDE_THE_STREAM = -1
+
 log = logging.getLogger(__name__)
 
 
@@ -24,14 +32,27 @@ def import_deliveries(source: str, staging: Table, quarantine: Table) -> ImportC
     """Append the lines of the CSV files under ``source`` to ``staging``, which is created if it is absent.
 
     Lines that cannot load, and all lines of a file with a bad header, go to ``quarantine`` with their file
-    and a reason. Nothing is deduplicated: importing the same files again doubles their rows. Staging is
-    therefore written last, so that an import which fails can simply be repeated.
+    and a reason. A file that Spark cannot see by its name is listed there as a 'hidden_file' without a line.
+    Staging is not deduplicated: importing the same files again doubles their rows. It is therefore written last,
+    and the quarantine takes nothing twice, so that an import which fails can simply be repeated.
     """
     spark = staging.spark
     if not files.exists(spark, source):
         raise FileNotFoundError(f"There are no deliveries at {source}")
-    with check_lines(read_lines(spark.read, source)) as lines:
-        rejected = quarantine.append(lines.rejected)
-        counts = ImportCounts(staging.append(lines.loaded.drop("source_file")), rejected)
+    loaded, rejected = check_lines(read_lines(spark.read, source))
+    if hidden := hidden_deliveries(spark, source):
+        log.warning("Rename these files to import them: %s", ", ".join(hidden))
+        notices = [(path, "hidden_file", None) for path in hidden]
+        rejected = rejected.union(literal_rows(spark, notices, rejected.schema))
+    if quarantine.exists():
+        rejected = rejected.exceptAll(quarantine.read().select(rejected.columns))
+
+    counts = ImportCounts(rejected=_append(quarantine, rejected), loaded=_append(staging, loaded))
     log.info("Loaded %d rows into %s and quarantined %d lines", counts.loaded, staging.name, counts.rejected)
     return counts
+
+
+def _append(table: Table, rows: DataFrame) -> int:
+    """Append ``rows`` with their file and batch, unless the table was made without columns for those."""
+    marked = rows.withColumn(BATCH_ID, F.lit(_OUTSIDE_THE_STREAM).cast("bigint"))
+    return table.append(marked.select(table.version().schema.names) if table.exists() else marked, [BATCH_ID])

@@ -1,10 +1,10 @@
 """Changing a stored star in place while all ids that are in use stay valid.
 
-Each job replaces tables in one step each, in an order that leaves a sound star wherever it stops, and gives
+Each job changes tables in one step each, in an order that leaves a sound star wherever it stops, and gives
 the same ids when it is run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from cardlens.functions.text import folded
 from cardlens.operators.joins import lookup, narrowed
 from cardlens.operators.numbering import highest_id, number_rows
 from cardlens.operators.spelling import unmatched
+from cardlens.plans.changing import FILE, change_rows, read_for_change
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.staging import rejected_rows
 from cardlens.schema import (
@@ -45,6 +46,7 @@ def upsert_customers(staging: DataFrame, table: Table) -> DataFrame:
     A value that staging lacks, or only spells differently, stays as stored. Returns every customer after the
     merge with ``stored_id``, null for inserts, and the ``action`` 'inserted', 'updated' or 'kept'.
     """
+    table.finish_swap()
     stored = table.read()
     incoming = materialize(changes.latest_customers(staging))
     inserts = _numbered_after(stored, unmatched(incoming, stored, CUSTOMER_KEY), CUSTOMER_KEY)
@@ -61,7 +63,8 @@ def upsert_customers(staging: DataFrame, table: Table) -> DataFrame:
     )
     inserted = inserts.withColumn("action", F.lit("inserted"))
     merged = materialize(known.select(*stored.columns, "action").unionByName(inserted, allowMissingColumns=True))
-    table.replace(merged.drop("action"))
+    table.make_room(incoming)
+    table.rewrite(merged.drop("action"))
     return _with_stored_id(merged, "customer_id")
 
 
@@ -69,11 +72,13 @@ def merge_facts(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load ``staging`` incrementally: correct the facts whose number it repeats and insert the others.
 
     Per transaction number the row with the greatest label, then amount, wins. Unknown customers, merchants
-    and seconds are added first. Unusable rows go to ``REJECTED_ROWS_TABLE``. Returns every stored fact after
-    the merge with ``stored_id`` and ``action``, as ``upsert_customers`` does.
+    and seconds are added first. Unusable rows go to ``REJECTED_ROWS_TABLE``. New rows go into new files, and
+    only the files that hold a corrected fact are written again. Returns every stored fact after the merge with
+    ``stored_id`` and ``action``, as ``upsert_customers`` does.
     """
     rules = {**fact_rules(), **number_rules()}
-    usable, stored = staging.where(passes(rules)), warehouse.table(FACT_TABLE).read()
+    fact = warehouse.table(FACT_TABLE)
+    usable, stored = staging.where(passes(rules)), read_for_change(fact)
     winners, last_stored_id, *_ = run_together(
         warehouse.spark,
         [
@@ -90,34 +95,31 @@ def merge_facts(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
             lambda: _new_facts(Star.stored_in(warehouse), winners.where("NOT is_stored"), last_stored_id),
         ],
     )
-    is_corrected = all_present("new")
-    corrected = stored.join(corrections, "transaction_id", "left").withColumns(
-        {name: F.when(is_corrected, F.col(f"new.{name}")).otherwise(F.col(name)) for name in ("amount", "is_fraud")}
-    )
-    merged = warehouse.table(FACT_TABLE).replace(corrected.select(inserts.columns).union(inserts))
+    change_rows(fact, corrections.drop(FILE).unionByName(inserts, allowMissingColumns=True), replaced=corrections)
 
-    action = F.when(F.col("transaction_id") > last_stored_id, "inserted").otherwise(_action(is_corrected))
-    outcome = merged.join(corrections, "transaction_id", "left").select(*merged.columns, action.alias("action"))
+    merged, flags = fact.read(), corrections.select("transaction_id", F.lit(True).alias("corrected"))
+    action = F.when(F.col("transaction_id") > last_stored_id, "inserted").otherwise(_action(F.col("corrected")))
+    outcome = merged.join(flags, "transaction_id", "left").select(*merged.columns, action.alias("action"))
     return _with_stored_id(outcome, "transaction_id")
 
 
 def add_missing_members(staging: DataFrame, warehouse: Warehouse) -> None:
-    """Add the customers, merchants and seconds of ``staging`` that the stored dimensions lack."""
+    """Append the customers, merchants and seconds of ``staging`` that the stored dimensions lack."""
 
-    def extend(name: str, members: DataFrame, key: list[str]) -> None:
+    def extend(name: str, members: DataFrame, key: list[str], with_ids: Callable = _numbered_after) -> None:
         table = warehouse.table(name)
-        stored = table.read()
+        stored = read_for_change(table)
         missing = materialize(unmatched(members, stored, key))
         if not missing.isEmpty():
-            added = _numbered_after(stored, missing, key)
-            table.replace(stored.select(added.columns).union(added))
+            change_rows(table, with_ids(stored, missing, key))
 
+    customers, merchants = dimensions.condense_together(staging, [dimensions.CUSTOMERS, dimensions.MERCHANTS])
     run_together(
         warehouse.spark,
         [
-            lambda: extend(CUSTOMER_TABLE, dimensions.CUSTOMERS.members(staging), CUSTOMER_KEY),
-            lambda: extend(MERCHANT_TABLE, dimensions.MERCHANTS.members(staging), STORED_MERCHANT_KEY),
-            lambda: extend(DATE_TABLE, dimensions.dates(staging), ["full_date"]),
+            lambda: extend(CUSTOMER_TABLE, dimensions.CUSTOMERS.merge(customers), CUSTOMER_KEY),
+            lambda: extend(MERCHANT_TABLE, dimensions.MERCHANTS.merge(merchants), STORED_MERCHANT_KEY),
+            lambda: extend(DATE_TABLE, dimensions.dates(staging), ["full_date"], _keyed_by_calendar),
         ],
     )
 
@@ -154,13 +156,14 @@ def _winners(usable: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _corrections(stored: DataFrame, resent: DataFrame) -> DataFrame:
-    """The ids of the facts that change, with their ``new`` amount and label.
+    """The facts that change, with their new amount and label.
 
     Resent rows are usually few. Storing them shows Spark their size, so that the fact is then not shuffled.
     """
     offered = materialize(resent.select("trans_num", F.struct(F.col("amt").alias("amount"), "is_fraud").alias("new")))
     unchanged = F.col("new.amount").eqNullSafe(F.col("amount")) & F.col("new.is_fraud").eqNullSafe(F.col("is_fraud"))
-    return materialize(lookup(stored, offered, "trans_num").where(~unchanged).select("transaction_id", "new"))
+    changed = lookup(stored, offered, "trans_num").where(~unchanged)
+    return materialize(changed.select(*stored.drop("amount", "is_fraud").columns, "new.*"))
 
 
 def _new_facts(star: Star, unknown: DataFrame, above: int) -> DataFrame:
@@ -173,6 +176,12 @@ def _numbered_after(stored: DataFrame, members: DataFrame, key: Sequence[str]) -
     return number_rows(members, id_name, key, above=highest_id(stored, id_name))
 
 
+def _keyed_by_calendar(stored: DataFrame, seconds: DataFrame, key: Sequence[str]) -> DataFrame:
+    """New seconds under their ``date_key``, unless a star from elsewhere uses one of those ids for another second."""
+    keyed = seconds.select(dimensions.date_key(F.col("full_date")), "*")
+    return keyed if stored.join(keyed, "date_id", "left_semi").isEmpty() else _numbered_after(stored, seconds, key)
+
+
 def _differs(offered: Column, own: Column) -> Column:
     return offered.isNotNull() & ~offered.eqNullSafe(own)
 

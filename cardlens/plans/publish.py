@@ -16,7 +16,8 @@ from cardlens.schema import MONEY
 from cardlens.session import run_together
 from cardlens.sources import scratch
 from cardlens.sources.literals import literal_rows
-from cardlens.sources.warehouse import Table, Version, Warehouse
+from cardlens.sources.versions import Version
+from cardlens.sources.warehouse import Table, Warehouse
 from cardlens.star.model import Star
 
 STANDARD_REPORTS = (

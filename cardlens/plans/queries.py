@@ -3,7 +3,6 @@
 To keep the tables, call the job itself with a ``Warehouse`` of your own, or use the command line.
 """
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -14,11 +13,12 @@ from cardlens.functions.exact import money_sum
 from cardlens.functions.risk import fraud_loss
 from cardlens.plans import end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BatchLoad
+from cardlens.plans.export import CHUNK_ROWS, ChunkedExport
 from cardlens.plans.monthly_summary import MonthlySummary
-from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAGING_TABLE, STAR_SCHEMAS
+from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAGING, STAGING_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
 from cardlens.sources import scratch
-from cardlens.sources.database import Database
+from cardlens.sources.database import CHUNK_NO, Database
 from cardlens.sources.deliveries import restore_files
 from cardlens.sources.folder import REPORTING_DATE, read_archive, read_staging, read_star, read_table
 from cardlens.sources.warehouse import Warehouse
@@ -27,8 +27,6 @@ from cardlens.star.model import Star
 _FACT_VALUES = ["transaction_id", "trans_num", "amount", "is_fraud"]
 _NAME_AND_STREET = ["first_name", "last_name", "street"]
 
-log = logging.getLogger(__name__)
-
 
 def import_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived deliveries, as CSV files, into an empty staging table.
@@ -40,7 +38,7 @@ def import_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(imports.REJECTED_LINES_TABLE)
     imports.import_deliveries(_delivered_files(spark, data_dir), staging, quarantine)
-    return staging.read()
+    return staging.read().select(STAGING.names)
 
 
 def import_and_build_distinct_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +68,30 @@ def staging_to_database(spark: SparkSession, data_dir: str, database: Database |
     """
     database = database or Database.embedded(spark)
     staging = read_staging(spark, data_dir)
-    log.info("Wrote %d rows to the database", database.append(staging, STAGING_TABLE))
+    ChunkedExport(staging, Warehouse.temporary(spark).table("export_plan"), database, STAGING_TABLE).run()
     low, high = staging.agg(F.min("unix_time"), F.max("unix_time")).first()
     return database.read(spark, STAGING_TABLE, "unix_time", low or 0, high or 0)
 
 
+def chunked_database_export(
+    spark: SparkSession, data_dir: str, database: Database | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Stop an export of staging halfway, with one more chunk sent but not committed, and let a new one finish it.
+
+    This rehearses recovery: the second export knows only what is stored, and leaves the committed chunks as they
+    are. Returns the rows that the database then holds, each with the chunk that carried it.
+    """
+    database = database or Database.embedded(spark)
+    staging, plan = read_staging(spark, data_dir), Warehouse.temporary(spark).table("export_plan")
+    export = partial(ChunkedExport, staging, plan, database, STAGING_TABLE, chunk_rows, with_chunk_no=True)
+    stopped = export()
+    half = len(stopped.chunks) // 2
+    stopped.deliver(stopped.chunks[:half])
+    with stopped.sent([half + 1]):
+        export().run()
+    return database.read(spark, STAGING_TABLE, CHUNK_NO, 1, len(stopped.chunks) + 1)
+
+
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed star tables, insert the folder's star, and describe the stored columns.
 
@@ -84,7 +101,21 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     typed_star.create_star_schema(warehouse)
     typed_star.insert_star(warehouse, read_star(spark, data_dir))
-    return typed_star.describe_star(warehouse)
+    return typed_star.describe_star(warehouse).drop("data_type", "total")
+
+
+def load_declared_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed star tables and refill them from the staging rows that fit; shows each stored column.
+
+    The tables keep their types, limits and defaults, so later inserts still obey them. Returns those with each
+    column's rows, distinct values and total.
+    """
+    warehouse = Warehouse.temporary(spark)
+    typed_star.load_declared_star(read_staging(spark, data_dir), warehouse)
+    described = typed_star.describe_star(warehouse).drop("position")
+    counted = described.join(typed_star.count_distinct_values(warehouse), ["table_name", "column_name"], "left")
+    distinct_values = F.zeroifnull("distinct_values").alias("distinct_values")
+    return counted.select(*described.drop("total").columns, distinct_values, "total")
 
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +177,7 @@ def merge_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     missing dimension rows are added first. Returns every fact as 'inserted', 'updated' or 'kept'.
     """
     merged = merge.merge_facts(read_staging(spark, data_dir), _stored_copy(spark, data_dir, *STAR_SCHEMAS))
-    return merged.select("transaction_id", "stored_id", "trans_num", "amount", "is_fraud", "action")
+    return merged.select("transaction_id", "stored_id", "trans_num", "amount", F.col("is_fraud").cast("int"), "action")
 
 
 def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,20 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardlens.functions.row_rules import fact_rules
+from cardlens.functions.row_rules import Rules, fact_rules, passes
+from cardlens.operators.joins import HotKeys
 from cardlens.quality.staging import rejected_rows
-from cardlens.quality.star import star_row_counts
-from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE
+from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
 from cardlens.sources import scratch
-from cardlens.sources.warehouse import Table, Version, Warehouse
+from cardlens.sources.versions import Version
+from cardlens.sources.warehouse import Warehouse
 from cardlens.star import dimensions, facts
 from cardlens.star.dimensions import Dimension
-from cardlens.star.model import Star
+from cardlens.star.facts import PartyIds
 
 REJECTED_ROWS_TABLE = "rejected_rows"
 
@@ -37,58 +38,71 @@ PER_VERSION = Grain(dimensions.CUSTOMER_VERSIONS, dimensions.MERCHANT_LOCATIONS)
 """A row per customer version and per merchant location, and a fact for each combination of them."""
 
 
-class DraftedDimensions(NamedTuple):
-    """Tables that are written but not yet published, and the ids that they hold for each spelling in staging."""
+class StarDraft:
+    """Tables of a new star that are written but not yet published, and their ``sizes``."""
 
-    drafts: dict[str, Version]
-    customer_ids: DataFrame
-    merchant_ids: DataFrame
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.sizes: dict[str, int] = {}
+        self._versions: dict[str, Version] = {}
 
+    def add(self, name: str, rows: DataFrame) -> Version:
+        """Write ``rows`` as the next version of a table, counting them on the way."""
+        written = Observation()
+        self._versions[name] = self.warehouse.table(name).draft(rows.observe(written, F.count("*").alias("rows")))
+        self.sizes[name] = written.get["rows"]
+        return self._versions[name]
 
-@scratch.scope()
-def refresh_star(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> dict[str, int]:
-    """Replace all four star tables by a star built from ``staging``, and return their stored sizes.
+    def add_dimensions(self, staging: DataFrame, rejected: DataFrame, grain: Grain = PER_KEY) -> PartyIds:
+        """Write the three dimensions of all staging rows, and ``rejected`` as the quarantine.
 
-    The dimensions are written first and the fact takes its ids from them as written, so every foreign key
-    exists. Readers are switched over only once all is written, so a run that fails before leaves the earlier
-    star intact. Staging rows that give no fact go to ``REJECTED_ROWS_TABLE`` with their reasons.
-    """
-    drafts, customer_ids, merchant_ids = draft_dimensions(staging, warehouse, grain)
-    fact_table = warehouse.table(FACT_TABLE)
-    emptied = {FACT_TABLE: fact_table.draft(fact_table.read().limit(0))} if fact_table.exists() else {}
-    fact_draft = _draft_with_ids(fact_table, facts.facts(staging, customer_ids, merchant_ids), "transaction_id")
+        Returns the ids that they hold for each spelling in staging. Declared columns, those of the fact too, are
+        first widened if staging needs more room.
+        """
+        spark = self.warehouse.spark
+        for name in (CUSTOMER_TABLE, MERCHANT_TABLE, FACT_TABLE):
+            self.warehouse.table(name).make_room(staging.withColumnRenamed("merchant", "merchant_name"))
 
-    # Ids change with every refresh. Old facts must never meet new dimensions, even if the switch is cut short.
-    warehouse.publish(emptied)
-    warehouse.publish({**drafts, FACT_TABLE: fact_draft})
+        def add_party(party: Dimension, condensed: DataFrame) -> DataFrame:
+            members = self.add(party.table, _with_ids(party.merge(condensed), party.id_name)).read(spark)
+            return scratch.materialize(party.ids(condensed, members))
 
-    sizes = dict(star_row_counts(Star.stored_in(warehouse)).collect())
-    log.info("Refreshed the star in %s: %s", warehouse.namespace, sizes)
-    return sizes
+        def add_parties() -> PartyIds:
+            condensed = dimensions.condense_together(staging, grain)
+            ids = run_together(spark, [partial(add_party, *pair) for pair in zip(grain, condensed, strict=True)])
+            return PartyIds(*ids, *(HotKeys(rows, counted_in="n_rows") for rows in condensed))
 
+        add_dates = partial(self.add, DATE_TABLE, dimensions.keyed_dates(staging))
+        return run_together(spark, [add_parties, add_dates, partial(self.add, REJECTED_ROWS_TABLE, rejected)])[0]
 
-def draft_dimensions(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> DraftedDimensions:
-    """Write, without publishing, the three dimensions of all staging rows and the rows that give no fact."""
-    spark = warehouse.spark
+    def publish(self) -> None:
+        """Switch readers to all the tables at once."""
+        self.warehouse.publish(self._versions)
 
-    def draft_party(dimension: Dimension) -> tuple[Version, DataFrame]:
-        condensed = scratch.materialize(dimension.condense(staging))
-        draft = _draft_with_ids(warehouse.table(dimension.table), dimension.merge(condensed), dimension.id_name)
-        return draft, scratch.materialize(dimension.ids(condensed, draft.read(spark)))
 
-    (customers, customer_ids), (merchants, merchant_ids), dates, rejected = run_together(
-        spark,
-        [
-            partial(draft_party, grain.customers),
-            partial(draft_party, grain.merchants),
-            lambda: warehouse.table(DATE_TABLE).draft(dimensions.keyed_dates(staging)),
-            lambda: warehouse.table(REJECTED_ROWS_TABLE).draft(rejected_rows(staging, fact_rules())),
-        ],
-    )
-    drafts = {CUSTOMER_TABLE: customers, MERCHANT_TABLE: merchants, DATE_TABLE: dates, REJECTED_ROWS_TABLE: rejected}
-    return DraftedDimensions(drafts, customer_ids, merchant_ids)
+@scratch.scope()
+def refresh_star(
+    staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY, screen: Rules | None = None
+) -> dict[str, int]:
+    """Replace the contents of all four star tables by a star built from ``staging``, and return their sizes.
+
+    The dimensions are written first and the fact takes its ids from them as written, so every foreign key
+    exists. Readers are switched over in one step once all is written, so wherever a run stops they have the
+    earlier star or the new one. Staging rows that give no fact go to ``REJECTED_ROWS_TABLE`` with their reasons.
+    So do rows that break a rule of ``screen``, and those are kept out of the dimensions too.
+    """
+    rejected = rejected_rows(staging, {**fact_rules(), **(screen or {})})
+    admitted = staging.where(passes(screen)) if screen else staging
+    draft = StarDraft(warehouse)
+    ids = draft.add_dimensions(admitted, rejected, grain)
+    draft.add(FACT_TABLE, _with_ids(facts.facts(admitted, ids), "transaction_id"))
+    draft.publish()
+
+    sizes = {name: draft.sizes[name] for name in STAR_SCHEMAS}
+    log.info("Refreshed the star in %s: %s", warehouse.namespace, sizes)
+    return sizes
 
 
-def _draft_with_ids(table: Table, rows: DataFrame, id_name: str) -> Version:
-    """Write ``rows`` under unique positive ids. They have gaps, which spares a pass to count the rows."""
-    return table.draft(rows.select((F.monotonically_increasing_id() + 1).alias(id_name), "*"))
+def _with_ids(rows: DataFrame, id_name: str) -> DataFrame:
+    """``rows`` under unique positive ids. They have gaps, which spares a pass to count the rows."""
+    return rows.select((F.monotonically_increasing_id() + 1).alias(id_name), "*")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import all_present, passes, reasons
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
+from cardlens.plans.changing import FILE, change_rows, read_for_change
 from cardlens.schema import DIMENSION_TABLES, FACT_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
 from cardlens.sources import scratch
@@ -23,39 +24,42 @@ _FOREIGN_KEYS = [primary_key(table) for table in DIMENSION_TABLES]
 def repair_facts(warehouse: Warehouse) -> DataFrame:
     """Remove facts that were loaded twice, and set foreign keys that their dimension does not know to null.
 
-    A fact is 'reloaded' if it has a transaction number and equals a fact with a smaller id in all else. The
-    other reasons are 'unknown_customer_id', 'unknown_merchant_id' and 'unknown_date_id'. Every such fact is
-    first added, as it was and with its ``reasons``, to ``FAULTY_FACTS_TABLE``, which is returned. Running
-    this again, after a stop or after success, records nothing twice.
+    A fact is 'reloaded' if it has a transaction number and, once unknown keys are cleared, equals a fact with a
+    smaller id in all else. The other reasons are 'unknown_customer_id', 'unknown_merchant_id' and
+    'unknown_date_id'. Every such fact is first added, as it was and with its ``reasons``, to
+    ``FAULTY_FACTS_TABLE``, which is returned. Only the files that hold one are written again. Running this again,
+    after a stop or after success, records nothing twice, and a repaired fact does not change.
     """
-    star = Star.stored_in(warehouse)
-    columns = star.facts.columns
-    judged = _with_findings(star)
+    table = warehouse.table(FACT_TABLE)
+    facts = read_for_change(table)
+    judged = _with_findings(facts, Star.stored_in(warehouse))
     reloaded = F.coalesce(F.col("transaction_id") > F.col("first_id"), F.lit(False))
     rules = {"reloaded": reloaded, **{f"unknown_{key}": all_present(f"unknown_{key}") for key in _FOREIGN_KEYS}}
-    faulty = scratch.materialize(judged.where(~passes(rules)).select(*columns, reasons(rules)))
+    faulty = scratch.materialize(judged.where(~passes(rules)).select(*facts.columns, "content", reasons(rules)))
 
-    record = warehouse.table(FAULTY_FACTS_TABLE).create(faulty.schema)
+    found = faulty.select(*STAR_SCHEMAS[FACT_TABLE].names, "reasons")
+    record = warehouse.table(FAULTY_FACTS_TABLE).create(found.schema)
     if not faulty.isEmpty():
-        record.append(faulty.subtract(record.read()))
-        known_keys = {key: F.when(~rules[f"unknown_{key}"], F.col(key)) for key in _FOREIGN_KEYS}
-        warehouse.table(FACT_TABLE).rewrite(judged.where(~reloaded).withColumns(known_keys).select(columns))
+        record.make_room(found)
+        record.append(found.subtract(record.read()))
+        mended = faulty.where(~F.array_contains("reasons", "reloaded"))
+        change_rows(table, mended.select(*facts.drop(FILE, *_CONTENT).columns, "content.*"), replaced=faulty)
     return record.read()
 
 
-def _with_findings(star: Star) -> DataFrame:
-    """The facts with the ``first_id`` of their content if it repeats, and a flag for each key that is unknown.
+def _with_findings(facts: DataFrame, star: Star) -> DataFrame:
+    """Add a flag for each unknown key, the ``content`` without those keys, and its ``first_id`` if it repeats.
 
     Findings are few. They are stored first, so that the wide fact rows need not be shuffled to meet them.
     """
-    repeats, *orphans = run_together(
-        star.facts.sparkSession,
-        [partial(_repeated_content, star.facts), *(partial(_unknown_ids, star, table) for table in DIMENSION_TABLES)],
-    )
-    judged = lookup(star.facts.withColumn("content", F.struct(_CONTENT)), repeats, "content", "left")
+    orphans = run_together(facts.sparkSession, [partial(_unknown_ids, star, table) for table in DIMENSION_TABLES])
+    judged = facts
     for key, unknown in zip(_FOREIGN_KEYS, orphans, strict=True):
         judged = lookup(judged, unknown.withColumn(f"unknown_{key}", F.lit(True)), key, "left", star.hot_keys)
-    return judged
+    cleared = {key: F.when(F.col(f"unknown_{key}").isNull(), F.col(key)).alias(key) for key in _FOREIGN_KEYS}
+    judged = judged.withColumn("content", F.struct(*(cleared.get(name, name) for name in _CONTENT)))
+    hot = HotKeys(facts.select(F.struct(_CONTENT).alias("content")), "transaction_id")
+    return lookup(judged, _repeated_content(judged.select("transaction_id", "content.*")), "content", "left", hot)
 
 
 def _repeated_content(facts: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from cardlens.functions.sql import (
     HAS_CUSTOMER,
     STAGED,
     TXNS,
+    WHOLE_STAR,
     count_of,
     fold,
     money,
     money_sum,
 )
 from cardlens.reports import sql as reports
-from cardlens.schema import COLUMN_DEFAULTS, STAR_SCHEMAS, TEXT_LIMITS
+from cardlens.schema import COLUMN_DEFAULTS, STAGING, STAR_SCHEMAS, TEXT_LIMITS
 from cardlens.sources.sql import LOADED_LINES
 from cardlens.star import sql as star
 
@@ -52,6 +53,40 @@ TYPED_STAR_COLUMNS = " UNION ALL ".join(
     for position, name in enumerate(schema.names, start=1)
 )
 
+_FITTING_ROWS = f"""
+SELECT {", ".join(STAGING.names)} FROM {STAGED}
+WHERE gives_fact AND (dob IS NULL OR date_of_birth IS NOT NULL) AND coalesce(is_fraud, 0) BETWEEN -128 AND 127
+    AND {_within_limits(STAGING.names)} AND length(rtrim(merchant, ' ')) <= {TEXT_LIMITS["merchant_name"]}"""
+
+_KEYED_FACTS = f"""
+SELECT row_number() OVER () AS transaction_id, customer_key AS customer_id, merchant_key AS merchant_id,
+    full_date AS date_id, amt AS amount, trans_num, is_fraud
+FROM {STAGED}"""
+
+
+def _column_figures(table: str, name: str, kind: str) -> str:
+    adds_up = kind not in ("string", "date", "timestamp_ntz") and not name.endswith("_id")
+    return f"""
+SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type,
+    CAST({TEXT_LIMITS.get(name, "NULL")} AS INTEGER) AS max_length,
+    CAST({COLUMN_DEFAULTS.get(name, "NULL")} AS INTEGER) AS default_value, count(*) AS n_rows,
+    count(value) AS non_null_rows, count(DISTINCT {fold("value") if kind == "string" else "value"}) AS distinct_values,
+    CAST({"sum(value)" if adds_up else "NULL"} AS DECIMAL(38, 6)) AS total
+FROM (SELECT "{name}" AS value FROM {table})"""
+
+
+DECLARED_STAR_COLUMNS = f"""
+WITH fitting AS MATERIALIZED ({_FITTING_ROWS}), staging_transactions AS (FROM fitting),
+dim_customer AS MATERIALIZED (SELECT row_number() OVER () AS customer_id, * FROM ({star.CUSTOMERS})),
+dim_merchant AS MATERIALIZED (SELECT row_number() OVER () AS merchant_id, * FROM ({star.MERCHANTS})),
+dim_date AS MATERIALIZED (SELECT row_number() OVER () AS date_id, * FROM ({star.DATES})),
+fact_transactions AS MATERIALIZED ({_KEYED_FACTS})
+""" + " UNION ALL ".join(
+    _column_figures(table, field.name, field.dataType.simpleString())
+    for table, schema in STAR_SCHEMAS.items()
+    for field in schema
+)
+
 REFRESHED_FACTS = f"""
 SELECT trans_num, amt AS amount, is_fraud, full_date, dayname(full_date) AS weekday,
     c.first_name, c.last_name, c.street, c.job, m.merchant_name, m.category, m.merch_lat
@@ -137,9 +172,10 @@ FACT_FAULTS = f"""
 SELECT reason, {TXNS}, {money_sum("amount")} AS revenue, {FRAUD_LOSS}
 FROM (
     SELECT 'reloaded' AS reason, amount, is_fraud
-    FROM fact_transactions WHERE trans_num IS NOT NULL
-    QUALIFY transaction_id
-        > min(transaction_id) OVER (PARTITION BY trans_num, customer_id, merchant_id, date_id, amount, is_fraud)
+    FROM {WHOLE_STAR.replace("JOIN", "LEFT JOIN")} WHERE trans_num IS NOT NULL
+    QUALIFY transaction_id > min(transaction_id) OVER (
+        PARTITION BY trans_num, dim_customer.customer_id, dim_merchant.merchant_id, dim_date.date_id, amount, is_fraud
+    )
     {_UNKNOWN_KEYS}
 )
 GROUP BY reason"""

@@ -4,12 +4,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from cardlens.functions.row_rules import has_too_long_text
+from cardlens.functions.row_rules import has_too_long_text, typed_star_rules
 from cardlens.operators.joins import union_all
+from cardlens.operators.spelling import merge_spellings
+from cardlens.plans.refresh import PER_KEY, Grain, refresh_star
 from cardlens.schema import COLUMN_DEFAULTS, STAR_SCHEMAS, TEXT_LIMITS
 from cardlens.session import run_together
+from cardlens.sources.columns import Columns
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 
@@ -17,11 +20,26 @@ from cardlens.star.model import Star
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _DECLARED_DEFAULT = "CURRENT_DEFAULT"
 
+_TOTAL = "decimal(38,6)"
+
 
 def create_star_schema(warehouse: Warehouse) -> None:
     """Create those of the four tables that are absent. Existing tables keep their rows."""
     for name, schema in STAR_SCHEMAS.items():
-        warehouse.table(name).create(schema, declarations={field.name: _declaration(field) for field in schema})
+        limits = {column: limit for column, limit in TEXT_LIMITS.items() if column in schema.names}
+        defaults = {column: value for column, value in COLUMN_DEFAULTS.items() if column in schema.names}
+        warehouse.table(name).create(Columns(schema, limits, defaults))
+
+
+def load_declared_star(staging: DataFrame, warehouse: Warehouse, grain: Grain = PER_KEY) -> dict[str, int]:
+    """Refill the typed tables, creating any that is absent, from the staging rows that fit them as declared.
+
+    The others are quarantined, where a plain refresh would widen a column for them. Returns the table sizes.
+    """
+    create_star_schema(warehouse)
+    label = F.col("is_fraud")
+    rules = {**typed_star_rules(), "bad_label": label.isNotNull() & label.try_cast("tinyint").isNull()}
+    return refresh_star(staging, warehouse, grain, screen=rules)
 
 
 def insert_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
@@ -41,28 +59,48 @@ def insert_star(warehouse: Warehouse, star: Star) -> None:
 
 
 def describe_star(warehouse: Warehouse) -> DataFrame:
-    """One row per stored column: its place, limit and default from the catalog, and how well it is filled."""
-    return union_all(_describe(name, warehouse.spark.table(warehouse.table(name).name)) for name in STAR_SCHEMAS)
+    """One row per stored column: its place, type, limit and default from the catalog, its rows and their total.
+
+    Only numbers that are not ids have a ``total``.
+    """
+    return union_all(_describe(name, stored) for name, stored in _as_listed(warehouse).items())
+
+
+def count_distinct_values(warehouse: Warehouse) -> DataFrame:
+    """``distinct_values`` of each stored column that has any, with all spellings of a text counting as one."""
+
+    def values(name: str, stored: DataFrame) -> DataFrame:
+        def cell(field: StructField) -> Column:
+            value, nothing = F.col(field.name).cast("string"), F.lit("")
+            text, other = (value, nothing) if isinstance(field.dataType, StringType) else (nothing, value)
+            return F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), other.alias("other"))
+
+        return stored.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(cell, stored.schema))))
+
+    column = ["table_name", "column_name"]
+    spellings = union_all(values(*table) for table in _as_listed(warehouse).items()).dropna().distinct()
+    merged = merge_spellings(spellings, ["text"], exact=[*column, "other"])
+    return merged.groupBy(column).agg(F.count("*").alias("distinct_values"))
 
 
-def _declaration(field: StructField) -> str:
-    if field.name in TEXT_LIMITS:
-        return f"VARCHAR({TEXT_LIMITS[field.name]})"
-    default = f" DEFAULT {COLUMN_DEFAULTS[field.name]}" if field.name in COLUMN_DEFAULTS else ""
-    return field.dataType.simpleString() + default
+def _as_listed(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.spark.table(warehouse.table(name).name) for name in STAR_SCHEMAS}
 
 
 def _describe(name: str, stored: DataFrame) -> DataFrame:
     def column(position: int, field: StructField) -> Column:
         limit = field.metadata.get(_DECLARED_TYPE, "").removeprefix("varchar(").removesuffix(")")
+        adds_up = isinstance(field.dataType, NumericType) and not field.name.endswith("_id")
         return F.struct(
             F.lit(name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
             F.lit(limit).try_cast("int").alias("max_length"),
             F.lit(field.metadata.get(_DECLARED_DEFAULT)).try_cast("int").alias("default_value"),
             F.count("*").alias("n_rows"),
             F.count(field.name).alias("non_null_rows"),
+            F.sum(F.col(field.name).cast(_TOTAL) if adds_up else F.lit(None).cast(_TOTAL)).alias("total"),
         )
 
     columns = [column(position, field) for position, field in enumerate(stored.schema, start=1)]

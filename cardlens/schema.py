@@ -29,6 +29,9 @@ ARCHIVE_TABLE = "export_lines"
 
 DIMENSION_TABLES = (CUSTOMER_TABLE, MERCHANT_TABLE, DATE_TABLE)
 
+# The partition column of tables that streams write to.
+BATCH_ID = "batch_id"
+
 
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

@@ -1,20 +1,26 @@
-"""Delivered CSV files: reading and checking them, and restoring them from the archive table."""
+"""Delivered CSV files: reading and checking them, and restoring them from the archive table.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+A delivery is one file, or a folder whose subfolders ``from_line=<n>`` each hold one part of it.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cardlens.functions import csv_lines
 from cardlens.operators.joins import lookup
 from cardlens.schema import STAGING
-from cardlens.sources.scratch import cached, materialize
+from cardlens.sources import files
+from cardlens.sources.literals import literal_rows
+from cardlens.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
 
+_PART = "from_line"
+
 
 class CheckedLines(NamedTuple):
     """Every line is in exactly one of the two tables, except the headers of accepted files."""
@@ -28,74 +34,77 @@ class CheckedLines(NamedTuple):
 def read_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
     """The lines of all files under ``source``, from ``spark.read`` or ``spark.readStream``.
 
-    Large files are split across tasks, so only a file's first split can hold its header.
+    Large files are split across tasks, so only a delivery's first split can hold its header.
     """
+    path = F.col("_metadata.file_path")
+    is_first_part = ~path.contains(f"/{_PART}=") | path.contains(f"/{_PART}=1/")
     return reader.text(source, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.substring_index(path, f"/{_PART}=", 1).alias("source_file"),
+        (is_first_part & (F.col("_metadata.file_block_start") == 0)).alias("in_first_split"),
         F.col("value").alias("line"),
     )
 
 
-@contextmanager
-def check_lines(lines: DataFrame) -> Iterator[CheckedLines]:
+def hidden_deliveries(spark: SparkSession, source: str) -> list[str]:
+    """The CSV files under ``source`` that Spark does not read, because their names begin with '_' or '.'."""
+    return [path for path in files.find(spark, source, "[_.]*.[cC][sS][vV]*") if not path.endswith(".crc")]
+
+
+def check_lines(lines: DataFrame) -> CheckedLines:
     """Type the output of ``read_lines`` under the staging schema, and separate what cannot load.
 
-    A file whose header is not 23 well-formed fields is rejected whole, with the reason 'bad_header'. Lines
-    are parsed once and cached for the duration of the block. A lost part of the cache is rebuilt from the
-    same splits in the same order, so each file's header stays the same line.
+    A delivery whose header is missing or is not 23 well-formed fields is rejected whole, with the reason
+    'bad_header'. Lines are parsed once and stored typed, with their text only if they fail. Just the rejected
+    deliveries are read a second time. One verdict per delivery is collected, as Spark's list of the files is.
     """
     record, line = F.col("record"), F.col("line")
     place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    parsed = lines.withColumns({"place": place, "record": csv_lines.parse_line(line)}).select(
-        "source_file",
-        "line",
-        "place",
-        (record.isNotNull() | csv_lines.is_valid_header(line)).alias("right_width"),
-        csv_lines.is_loadable(record).alias("loadable"),
-        *csv_lines.staging_columns(record),
-    )
-    with cached(parsed):
-        headers = parsed.groupBy("source_file").agg(
-            F.min("place").alias("header_place"), F.min_by("right_width", "place").alias("accepted")
-        )
-        is_header = F.col("place").eqNullSafe(F.col("header_place"))
-        body = lookup(parsed, materialize(headers), "source_file").where(~(is_header & F.col("accepted")))
-        loads = F.col("accepted") & F.col("loadable")
-        reason = F.when(F.col("accepted"), csv_lines.rejection_reason(line)).otherwise("bad_header")
-        yield CheckedLines(
-            loaded=body.where(loads).select(*STAGING.names, "source_file"),
-            rejected=body.where(~loads).select("source_file", reason.alias("reason"), "line"),
+    parsed = materialize(
+        lines.withColumns({"place": place, "record": csv_lines.parse_line(line)}).select(
+            "source_file",
+            "place",
+            F.when(~csv_lines.is_loadable(record), line).alias("line"),
+            *csv_lines.staging_columns(record),
         )
+    )
+    right_width = line.isNull() | csv_lines.is_valid_header(line)
+    verdicts = parsed.groupBy("source_file").agg(F.when(F.min_by(right_width, "place"), F.min("place"))).collect()
+    headers = literal_rows(lines.sparkSession, verdicts, "source_file string, header_place bigint").dropna()
+    body = lookup(parsed, headers, "source_file").where(~F.col("place").eqNullSafe(F.col("header_place")))
+
+    failed = body.where(line.isNotNull()).select("source_file", csv_lines.rejection_reason(line).alias("reason"), line)
+    refused = lines.where(F.col("source_file").isin([name for name, header_place in verdicts if header_place is None]))
+    return CheckedLines(
+        loaded=body.where(line.isNull()).select(*STAGING.names, "source_file"),
+        rejected=failed.union(refused.select("source_file", F.lit("bad_header"), line)),
+    )
 
 
 def restore_files(
     archive: DataFrame, folder: str, grouped_by: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> str:
-    """Write archived lines back as CSV files under the new ``folder``, in ``delivery=<file_id>_<part>``.
+    """Write archived lines back as CSV files under the new ``folder``, in ``delivery=<file_id>``.
 
-    A long delivery becomes several parts, each with the header, so that no single task has to write it.
+    A long delivery becomes several parts, so that no single task has to write it. No line is added or repeated.
     ``grouped_by`` names further columns, constant within a delivery, to put into folders above it.
     """
-    layout = [*grouped_by, "delivery"]
-    line_no = F.col("line_no")
-    delivery = F.concat_ws("_", "file_id", F.floor(line_no / lines_per_part))
-    lines = archive.where(line_no >= 1).withColumns(
-        {"delivery": delivery, "line_text": _on_one_line(F.col("line_text"))}
+    layout, line_no = [*grouped_by, "delivery", _PART], F.col("line_no")
+    in_part = Window.partitionBy("file_id", F.floor(line_no / lines_per_part))
+    parts = archive.where(line_no >= 1).select(
+        *grouped_by,
+        F.col("file_id").alias("delivery"),
+        F.min(line_no).over(in_part).alias(_PART),
+        line_no,
+        _on_one_line(F.col("line_text")).alias("line_text"),
     )
-    first_lines = lines.where(line_no == 1).select("file_id", "line_text")
-    headers = lines.select(*layout, "file_id").distinct().join(first_lines, "file_id", "left")
-    # A blank line stands for a missing header, or the first record would be taken for it.
-    headers = headers.select(*layout, F.coalesce("line_text", F.lit("")), F.lit(1))
-    parts = lines.where(line_no > 1).select(*layout, "line_text", "line_no").union(headers)
-    in_order = parts.repartition(*layout).sortWithinPartitions(*layout, "line_no").drop("line_no")
+    in_order = parts.sortWithinPartitions(*layout, line_no).drop("line_no")
     in_order.write.option("maxRecordsPerFile", 0).partitionBy(layout).text(folder)
     return folder
 
 
 def archived_file_id(source_file: Column | str) -> Column:
-    """The ``file_id`` of a file that ``restore_files`` wrote."""
-    return F.regexp_extract(source_file, r"/delivery=(-?[0-9]+)_[0-9]+/[^/]+$", 1).cast("bigint")
+    """The ``file_id`` of a delivery that ``restore_files`` wrote."""
+    return F.regexp_extract(source_file, r"/delivery=(-?[0-9]+)$", 1).cast("bigint")
 
 
 def _on_one_line(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system Spark can reach (HDFS, object stores, local)."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def names_below(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative paths of all that ``names_in`` finds ``depth`` folders down."""
+    names = names_in(spark, folder)
+    if depth == 0:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in names_below(spark, f"{folder}/{name}", depth - 1)]
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths at any depth under ``folder`` whose last part matches a glob ``pattern``, hidden or not."""
+
+    def glob(path: str) -> Sequence[JavaObject]:
+        system, located = locate(spark, path)
+        return system.globStatus(located) or []
+
+    found = [status.getPath().toString() for status in glob(f"{folder}/{pattern}")]
+    return found + find(spark, f"{folder}/*", pattern) if glob(f"{folder}/*/*") else found
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, located = locate(spark, source)

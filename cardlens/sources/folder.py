@@ -7,11 +7,10 @@ called ``<table>.parquet``. It is only ever read.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cardlens import schema
 from cardlens.sources import files
-from cardlens.sources.warehouse import current_version
+from cardlens.sources.versions import current_version
 from cardlens.star.model import Star
 
 # Queries on a data folder take ages on this day unless told otherwise, so that their results do not drift.
@@ -20,20 +19,14 @@ REPORTING_DATE = date(2020, 6, 30)
 _SCHEMAS = {**schema.STAR_SCHEMAS, schema.STAGING_TABLE: schema.STAGING, schema.ARCHIVE_TABLE: schema.ARCHIVE}
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, StructType]:
-    """Where the Parquet files of an input table are, and their declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table with its declared columns."""
     if stored := current_version(spark, f"{data_dir}/{name}"):
-        return stored.path, stored.schema
+        return stored.read(spark).select(_SCHEMAS[name].names)
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
-    return path, _SCHEMAS[name]
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    path, columns = find_table(spark, data_dir, name)
-    return spark.read.schema(columns).parquet(path)
+    return spark.read.schema(_SCHEMAS[name]).parquet(path)
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,25 @@ Each table may have one writer at a time.
 
 import atexit
 import json
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
+from zlib import crc32
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlens.sources import files, scratch
+from cardlens.sources.columns import Columns
+from cardlens.sources.versions import Version, current_version, partition_numbers, version_paths
 
-_LAYOUT_FILE = "_layout.json"
-_VERSION_NAME = re.compile(r"v[0-9]{8}")
+log = logging.getLogger(__name__)
 
 
 def _checked_name(name: str) -> str:
@@ -36,62 +39,6 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One version folder. It is complete once it holds its layout file."""
-
-    path: str
-    schema: StructType
-    partition_by: list[str]
-    declarations: dict[str, str]
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Version":
-        """The complete version at ``path``."""
-        layout = json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
-        return cls(path, StructType.fromJson(layout["schema"]), layout["partition_by"], layout["declarations"])
-
-    def mark_complete(self, spark: SparkSession) -> None:
-        """Write the layout file, which is the moment at which readers start to see this version."""
-        layout = {
-            "schema": self.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "declarations": self.declarations,
-        }
-        files.write_text(spark, f"{self.path}/{_LAYOUT_FILE}", json.dumps(layout))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of this version, published or not."""
-        return spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` in this version's column order, types and partitioning."""
-        if sorted(rows.columns) != sorted(self.schema.names):
-            raise ValueError(f"{self.path} has the columns {self.schema.names}, not {rows.columns}")
-        return rows.to(self.schema).write.partitionBy(self.partition_by)
-
-    def definition(self) -> str:
-        """The columns, format and partitioning as they stand in ``CREATE TABLE``."""
-        columns = ", ".join(
-            f"`{field.name}` {self.declarations.get(field.name, field.dataType.simpleString())}"
-            for field in self.schema
-        )
-        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        return f"({columns}) USING parquet {partitions}"
-
-
-def current_version(spark: SparkSession, folder: str) -> Version | None:
-    """The newest complete version in a table's folder, if there is one."""
-    for path in reversed(_version_paths(spark, folder)):
-        if files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
-            return Version.load(spark, path)
-    return None
-
-
-def _version_paths(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name in files.names_in(spark, folder) if _VERSION_NAME.fullmatch(name)]
-
-
 @dataclass(frozen=True)
 class Table:
     """A table of a ``Warehouse``, which need not exist yet. ``name`` is its full name in the catalog."""
@@ -104,34 +51,35 @@ class Table:
         """Whether a version has been published."""
         return self._current() is not None
 
+    def version(self) -> Version:
+        """The version that readers see now."""
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"There is no table {self.name} at {self.folder}")
+        return version
+
     def path(self) -> str:
         """The folder that holds the current rows."""
-        return self._required().path
+        return self.version().path
 
     def read(self) -> DataFrame:
         """The rows stored now. Later appends and replacements do not change the result."""
-        return self._required().read(self.spark)
+        return self.version().read(self.spark)
 
-    def create(
-        self,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        declarations: Mapping[str, str] | None = None,
-    ) -> "Table":
-        """Create the table empty unless it exists.
-
-        ``declarations`` gives columns a fuller SQL type in the catalog, such as ``VARCHAR(2)``.
-        """
-        self._current_or_new(schema, partition_by, declarations)
+    def create(self, columns: StructType | Columns, partition_by: Sequence[str] = ()) -> "Table":
+        """Create the table empty unless it exists. Declared types, limits and defaults outlast every refill."""
+        self._current_or_new(columns, partition_by)
         return self
 
-    def append(self, rows: DataFrame) -> int:
+    def make_room(self, rows: DataFrame) -> None:
+        """Widen just those columns, if any, that the values of the same name in ``rows`` do not fit."""
+        if (version := self._current()) and (wider := version.columns.widened_for(rows)) != version.columns:
+            log.warning("Widening %s to (%s)", self.name, wider.definition())
+            self.publish(replace(version, columns=wider))
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add ``rows`` by column name, creating the table if it is absent. Returns how many were added."""
-        version = self._current_or_new(rows.schema)
-        added = Observation()
-        version.writer(rows.observe(added, F.count("*").alias("rows"))).mode("append").parquet(version.path)
-        self._announce_files(version)
-        return added.get["rows"]
+        return self._write(self._current_or_new(rows.schema, partition_by), rows, "append")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content in one step, and return them as stored.
@@ -143,100 +91,149 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """``replace`` the rows of an existing table, keeping it partitioned as it is."""
-        return self.replace(rows, self._required().partition_by)
+        return self.replace(rows, self.version().partition_by)
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` as the next version, which readers do not see until it is published."""
-        version = self._next_version(rows.schema, partition_by)
+        earlier, schema = self._current(), rows.schema.toNullable()
+        version = self._next_version(earlier.columns.succeeded_by(schema) if earlier else Columns(schema), partition_by)
         version.writer(rows).parquet(version.path)
         return version
 
     def publish(self, version: Version) -> None:
         """Switch readers to a drafted version."""
-        earlier, listed = self._current(), self._is_listed()
+        earlier, listed = self._current(), self._catalog_comment()
         if earlier and earlier.path > version.path:
             raise RuntimeError(f"{self.name} has been replaced since {version.path} was drafted")
         version.mark_complete(self.spark)
-        if listed and earlier and not version.partition_by and earlier.definition() == version.definition():
-            self._announce_files(version)
-            return
-        if listed:
-            # Dropping an external table forgets the entry and keeps its files.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._list_in_catalog(version)
+        if current := self._current():
+            self._update_catalog(current, listed)
 
     def clear(self) -> None:
         """Leave the table, if it exists, with its columns and no rows."""
         if version := self._current():
-            self.publish(self._next_version(version.schema, version.partition_by, version.declarations))
+            self.publish(self._next_version(version.columns, version.partition_by))
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
         version = self._current_or_new(rows.schema, partition_by)
         if not partition_by or version.partition_by != list(partition_by):
             raise ValueError(f"{self.name} is partitioned by {version.partition_by}, not {partition_by}")
-        version.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(version.path)
-        self._announce_files(version)
+        self._write(version, rows, "overwrite")
+
+    def show_through(self, last: int) -> None:
+        """Let all readers see the numbered partitions up to ``last``, and none that is written beyond it."""
+        version = self.version()
+        stored = partition_numbers(self.spark, version.path, *version.partition_by)
+        self._list_partitions(version, [[n] for n in stored if (version.visible_through or 0) < n <= last])
+        replace(version, visible_through=last).mark_complete(self.spark)
+
+    def swap(self, outdated: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the data files ``outdated``. All other files stay untouched.
+
+        The new files are written aside. Then the moves are listed and made, during which the table refuses to be
+        read. After a stop, ``finish_swap`` completes them. Outdated files are kept among the ``superseded_paths``.
+        """
+        version, work = self.version(), f"{self.folder}/swaps/{uuid4().hex}"
+        grouped = rows.hint("rebalance", *version.partition_by) if version.partition_by else rows
+        version.writer(grouped).parquet(work)
+        added = files.names_below(self.spark, work, len(version.partition_by))
+        moves = {f"{work}/{name}": f"{version.path}/{name}" for name in added}
+        moves |= {path: f"{work}/outdated/{number}" for number, path in enumerate([*outdated, version.pending_moves])}
+        files.write_text(self.spark, version.pending_moves, json.dumps(moves))
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Make the moves, if any, that a ``swap`` has listed and not yet made."""
+        version = self.version()
+        if not files.exists(self.spark, version.pending_moves):
+            return
+        for source, target in json.loads(files.read_text(self.spark, version.pending_moves)).items():
+            if files.exists(self.spark, source):
+                files.make_folder(self.spark, target.rpartition("/")[0])
+                files.move(self.spark, source, target)
+        self.register()
+        # Swapped rows keep their partition, and added ones have none.
+        self._list_partitions(version, [[None] * len(version.partition_by)])
 
     def register(self) -> None:
-        """List the stored table in a catalog that has not seen it yet."""
-        if not self._is_listed():
-            self._list_in_catalog(self._required())
+        """List the stored table in the catalog, or bring its entry up to date."""
+        self._update_catalog(self.version(), self._catalog_comment())
+
+    def unregister(self) -> None:
+        """Remove the catalog entry, if there is one. The table is external, so its files stay."""
+        if self._catalog_comment():
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def superseded_paths(self) -> list[str]:
-        """Version folders older than the current one, which a retention job may remove."""
-        current = self.path()
-        return [path for path in _version_paths(self.spark, self.folder) if path < current]
+        """Older version folders and the leftovers of swaps, which a retention job may remove between loads."""
+        current, swaps = self.path(), f"{self.folder}/swaps"
+        older = [path for path in version_paths(self.spark, self.folder) if path < current]
+        return older + [f"{swaps}/{name}" for name in files.names_in(self.spark, swaps)]
 
     def _current(self) -> Version | None:
         return current_version(self.spark, self.folder)
 
-    def _required(self) -> Version:
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"There is no table {self.name} at {self.folder}")
-        return version
-
-    def _next_version(
-        self, schema: StructType, partition_by: Sequence[str], declarations: Mapping[str, str] | None = None
-    ) -> Version:
-        number = max((int(path[-8:]) for path in _version_paths(self.spark, self.folder)), default=0) + 1
-        path = f"{self.folder}/v{number:08d}"
-        return Version(path, schema.toNullable(), list(partition_by), dict(declarations or {}))
+    def _next_version(self, columns: Columns, partition_by: Sequence[str]) -> Version:
+        number = max((int(path[-8:]) for path in version_paths(self.spark, self.folder)), default=0) + 1
+        return Version(f"{self.folder}/v{number:08d}", columns, list(partition_by))
 
-    def _current_or_new(
-        self, schema: StructType, partition_by: Sequence[str] = (), declarations: Mapping[str, str] | None = None
-    ) -> Version:
+    def _current_or_new(self, columns: StructType | Columns, partition_by: Sequence[str]) -> Version:
         version = self._current()
         if version is None:
-            version = self._next_version(schema, partition_by, declarations)
-            self.publish(version)
-        elif not self._is_listed():
-            self._list_in_catalog(version)
+            declared = columns if isinstance(columns, Columns) else Columns(columns.toNullable())
+            self.publish(version := self._next_version(declared, partition_by))
+        elif (listed := self._catalog_comment()) != self._comment(version):
+            self._update_catalog(version, listed)
         return version
 
-    def _is_listed(self) -> bool:
-        """Whether the catalog has this table. An entry of the same name that is not ours is an error."""
+    def _write(self, version: Version, rows: DataFrame, mode: str) -> int:
+        """Write into ``version``, list just the partitions that got rows, and return the number of rows."""
+        written, partition = Observation(), F.array(*(F.col(name).cast("string") for name in version.partition_by))
+        observed = rows.observe(written, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions"))
+        version.writer(observed).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(version.path)
+        if version.visible_through is None:
+            self._list_partitions(version, written.get["partitions"])
+        return written.get["rows"]
+
+    def _catalog_comment(self) -> str | None:
+        """The comment of the catalog entry, if there is one. An entry that is not ours is an error."""
         if not self.spark.catalog.tableExists(self.name):
-            return False
-        if self.spark.catalog.getTable(self.name).description != self._comment():
+            return None
+        comment = self.spark.catalog.getTable(self.name).description or ""
+        if not comment.startswith(self._comment()):
             raise ValueError(f"The catalog entry {self.name} does not belong to the table at {self.folder}")
-        return True
-
-    def _comment(self) -> str:
-        return f"Maintained by cardlens at {self.folder}"
+        return comment
 
-    def _list_in_catalog(self, version: Version) -> None:
-        comment, location = _sql_text(self._comment()), _sql_text(version.path)
-        self.spark.sql(f"CREATE TABLE {self.name} {version.definition()} COMMENT {comment} LOCATION {location}")
-        self._announce_files(version)
+    def _comment(self, version: Version | None = None) -> str:
+        """Whose entry it is, and a checksum of all about ``version`` that cannot be altered in an entry."""
+        fixed = version and version.definition() + (version.path if version.partition_by else "")
+        return f"Maintained by cardlens at {self.folder}, layout {crc32(fixed.encode()) if fixed else ''}"
 
-    def _announce_files(self, version: Version) -> None:
-        """Bring the catalog entry up to date with the files."""
-        if version.partition_by:
+    def _update_catalog(self, version: Version, listed: str | None) -> None:
+        comment, location = self._comment(version), _sql_text(version.path)
+        if listed == comment:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+            return
+        if listed:
+            self.unregister()
+        self.spark.sql(
+            f"CREATE TABLE {self.name} {version.definition()} COMMENT {_sql_text(comment)} LOCATION {location}"
+        )
+        if version.visible_through is not None:
+            stored = partition_numbers(self.spark, version.path, *version.partition_by)
+            self._list_partitions(version, [[number] for number in stored if number <= version.visible_through])
+        elif version.partition_by and files.names_in(self.spark, version.path):
             self.spark.catalog.recoverPartitions(self.name)
+
+    def _list_partitions(self, version: Version, partitions: Iterable[Sequence]) -> None:
+        def clause(values: Sequence) -> str:
+            texts = ("NULL" if value is None else _sql_text(str(value)) for value in values)
+            return f"PARTITION ({', '.join(map('{} = {}'.format, version.partition_by, texts))})"
+
+        if clauses := " ".join(clause(values) for values in partitions if values):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_text(version.path)}")
             self.spark.catalog.refreshTable(self.name)
 
 
@@ -266,9 +263,19 @@ class Warehouse:
         return Table(self.spark, f"{self.namespace}.{_checked_name(name)}", f"{self.location}/{name}")
 
     def publish(self, drafts: Mapping[str, Version]) -> None:
-        """Switch several tables, by name, to their drafted versions in quick succession."""
-        for name, version in drafts.items():
-            self.table(name).publish(version)
+        """Switch several tables, by name, to their drafted versions, all at the moment that the last is published.
+
+        The catalog cannot switch in one step. The last table is missing from it until the others are switched, so
+        that SQL which joins them fails rather than mixes old and new rows.
+        """
+        *others, (last, decisive) = ((self.table(name), version) for name, version in drafts.items())
+        for table, version in others:
+            table.publish(replace(version, waits_for=decisive.path.removeprefix(f"{self.location}/")))
+        if others:
+            last.unregister()
+        decisive.mark_complete(self.spark)
+        for name in drafts:
+            self.table(name).register()
 
     def tables(self) -> list[Table]:
         """All tables stored at the location."""

@@ -1,6 +1,6 @@
 """Dimension rows derived from staging. Ids are added by whoever stores them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from cardlens.functions.text import alphabetical_min
 from cardlens.functions.times import date_digits, day_name, day_number, parse_date, purchase_time
 from cardlens.operators.spelling import matching_ids, merge_spellings
 from cardlens.schema import COORDINATE, CUSTOMER_KEY, CUSTOMER_TABLE, MERCHANT_KEY, MERCHANT_TABLE, STAR_SCHEMAS
+from cardlens.sources.scratch import materialize
 from cardlens.star.model import primary_key
 
 CUSTOMER_COLUMNS = STAR_SCHEMAS[CUSTOMER_TABLE].names[1:]
@@ -20,20 +21,22 @@ LOCATION = ["merch_lat", "merch_lng"]
 
 UNKNOWN_DATE_KEY = 1
 
+_CUSTOMER_ATTRIBUTES = [*CUSTOMER_TEXTS, *CUSTOMER_NUMBERS, "dob"]
+
 
 @dataclass(frozen=True)
 class Dimension:
     """How the customer or the merchant dimension follows from staging, in two steps.
 
     ``condense`` is the only step that sees every staging row. It compares bytes, which is fast, and leaves
-    each spelling of the natural ``key`` in at least one row. ``merge`` then unites the spellings into
-    dimension rows. A load keeps the condensed rows, and so learns the id of every spelling in staging
-    without another pass over it.
+    a row for each spelling of the natural ``key`` and of the ``attributes``. ``merge`` then unites the
+    spellings into dimension rows. A load keeps the condensed rows, and so learns the id and the size of
+    every spelling in staging without another pass over it.
     """
 
     table: str
     key: list[str]
-    condense: Callable[[DataFrame], DataFrame]
+    attributes: list[str]
     merge: Callable[[DataFrame], DataFrame]
 
     @property
@@ -41,6 +44,10 @@ class Dimension:
         """The name of the dimension's id column."""
         return primary_key(self.table)
 
+    def condense(self, staging: DataFrame) -> DataFrame:
+        """The distinct keys and attributes, each with its ``n_rows`` and the sums of its merchant locations."""
+        return staging.groupBy(*self.key, *self.attributes).agg(*_row_totals())
+
     def members(self, staging: DataFrame) -> DataFrame:
         """The dimension's rows, without ids. Null is a key value like any other."""
         return self.merge(self.condense(staging))
@@ -55,8 +62,21 @@ def under_staging_names(members: DataFrame) -> DataFrame:
     return members.withColumnRenamed("merchant_name", "merchant")
 
 
-def _distinct_customer_rows(staging: DataFrame) -> DataFrame:
-    return staging.select(*CUSTOMER_KEY, *CUSTOMER_TEXTS, *CUSTOMER_NUMBERS, "dob").distinct()
+def condense_together(staging: DataFrame, parties: Sequence[Dimension]) -> list[DataFrame]:
+    """``condense`` for dimensions that share no column, in one pass over ``staging``. The results are stored."""
+    groupings = [[*party.key, *party.attributes] for party in parties]
+    left_out = [F.grouping(party.key[0]).alias(f"not_{party.table}") for party in parties]
+    grouped = staging.groupingSets(groupings, *(name for names in groupings for name in names))
+    stored = materialize(grouped.agg(*_row_totals(), *left_out))
+    return [stored.where(F.col(f"not_{party.table}") == 0) for party in parties]
+
+
+def _row_totals() -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        *(F.sum(name).alias(f"{name}_sum") for name in LOCATION),
+        *(F.count(name).alias(f"{name}_count") for name in LOCATION),
+    ]
 
 
 def _least_attributes(rows: DataFrame) -> DataFrame:
@@ -76,22 +96,11 @@ def _distinct_versions(rows: DataFrame) -> DataFrame:
     return merged.select(CUSTOMER_COLUMNS)
 
 
-def _location_sums(staging: DataFrame) -> DataFrame:
-    return staging.groupBy(MERCHANT_KEY).agg(
-        *(F.sum(name).alias(f"{name}_sum") for name in LOCATION),
-        *(F.count(name).alias(f"{name}_count") for name in LOCATION),
-    )
-
-
 def _mean_locations(sums: DataFrame) -> DataFrame:
     means = [ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), COORDINATE).alias(name) for name in LOCATION]
     return _as_merchant_rows(merge_spellings(sums, MERCHANT_KEY, *means))
 
 
-def _distinct_merchant_rows(staging: DataFrame) -> DataFrame:
-    return staging.select(*MERCHANT_KEY, *LOCATION).distinct()
-
-
 def _distinct_locations(rows: DataFrame) -> DataFrame:
     return _as_merchant_rows(merge_spellings(rows, MERCHANT_KEY, exact=LOCATION))
 
@@ -100,16 +109,16 @@ def _as_merchant_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("merchant").alias("merchant_name"), "category", *LOCATION)
 
 
-CUSTOMERS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _distinct_customer_rows, _least_attributes)
+CUSTOMERS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _CUSTOMER_ATTRIBUTES, _least_attributes)
 """One row per name and street, with the least value of each attribute, each taken on its own."""
 
-CUSTOMER_VERSIONS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _distinct_customer_rows, _distinct_versions)
+CUSTOMER_VERSIONS = Dimension(CUSTOMER_TABLE, CUSTOMER_KEY, _CUSTOMER_ATTRIBUTES, _distinct_versions)
 """One row per distinct combination of all customer attributes."""
 
-MERCHANTS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, _location_sums, _mean_locations)
+MERCHANTS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, [], _mean_locations)
 """One row per name and category, at the exact mean location of its transactions."""
 
-MERCHANT_LOCATIONS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, _distinct_merchant_rows, _distinct_locations)
+MERCHANT_LOCATIONS = Dimension(MERCHANT_TABLE, MERCHANT_KEY, LOCATION, _distinct_locations)
 """One row per distinct name, category and pair of coordinates."""
 
 

@@ -1,6 +1,7 @@
 """Turning staging rows into facts by replacing their natural keys with dimension ids."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +27,28 @@ def fact_columns() -> list[Column | str]:
     return ["customer_id", "merchant_id", "date_id", F.col("amt").alias("amount"), "trans_num", "is_fraud"]
 
 
-def with_ids(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
-    """Add ``full_date`` and the three dimension ids, given tables of the ids for each spelling of the keys."""
+class PartyIds(NamedTuple):
+    """The ids for each spelling of the customer and the merchant key, and their hot spellings if those are known."""
+
+    customers: DataFrame
+    merchants: DataFrame
+    hot_customers: HotKeys | None = None
+    hot_merchants: HotKeys | None = None
+
+
+def with_ids(staging: DataFrame, ids: PartyIds) -> DataFrame:
+    """Add ``full_date`` and the three dimension ids."""
     timed = staging.select("*", purchase_time()).select("*", date_key(F.col("full_date")))
-    return _with_parties(timed, customer_ids, merchant_ids)
+    return _with_parties(timed, ids)
 
 
-def facts(staging: DataFrame, customer_ids: DataFrame, merchant_ids: DataFrame) -> DataFrame:
+def facts(staging: DataFrame, ids: PartyIds) -> DataFrame:
     """The facts of the staging rows with complete keys and a valid time, for ids that cover ``staging``.
 
     A row gives one fact per pair of ids that match it. With a dimension row per key that is exactly one; with
     customer versions and merchant locations it is more, and ``fanout_by_category`` tells how many.
     """
-    return with_ids(staging.where(passes(fact_rules())), customer_ids, merchant_ids).select(fact_columns())
+    return with_ids(staging.where(passes(fact_rules())), ids).select(fact_columns())
 
 
 def with_stored_ids(staging: DataFrame, star: Star) -> DataFrame:
@@ -54,7 +64,7 @@ def with_stored_ids(staging: DataFrame, star: Star) -> DataFrame:
     timed = staging.select("*", purchase_time())
     dates = narrowed(star.dates.select("date_id", "full_date"), timed, ["full_date"])
     date_ids = dates.groupBy("full_date").agg(F.min("date_id").alias("date_id"))
-    return lookup(_with_parties(timed, *party_ids), date_ids, "full_date", "left", HotKeys(timed))
+    return lookup(_with_parties(timed, PartyIds(*party_ids)), date_ids, "full_date", "left", HotKeys(timed))
 
 
 def key_lookup(staging: DataFrame, star: Star) -> DataFrame:
@@ -85,7 +95,7 @@ def fanout_by_category(staging: DataFrame) -> DataFrame:
     )
     factor = F.col("versions") * F.col("locations")
     by_spelling = (
-        _with_parties(staging.where(passes(fact_rules())), version_counts, location_counts)
+        _with_parties(staging.where(passes(fact_rules())), PartyIds(version_counts, location_counts))
         .groupBy("category")
         .agg(
             F.count("*").alias("staging_rows"),
@@ -109,7 +119,8 @@ def numbered_transactions(staging: DataFrame) -> DataFrame:
     return number_rows(staging.select(TRANSACTION_ORDER), "transaction_id", TRANSACTION_ORDER)
 
 
-def _with_parties(staging: DataFrame, by_customer: DataFrame, by_merchant: DataFrame) -> DataFrame:
+def _with_parties(staging: DataFrame, ids: PartyIds) -> DataFrame:
     """Add the columns of two tables that are keyed by the exact spelling of the customer and of the merchant."""
-    hot = HotKeys(staging)
-    return lookup(lookup(staging, by_customer, CUSTOMER_KEY, "left", hot), by_merchant, MERCHANT_KEY, "left", hot)
+    sampled = HotKeys(staging)
+    with_customer = lookup(staging, ids.customers, CUSTOMER_KEY, "left", ids.hot_customers or sampled)
+    return lookup(with_customer, ids.merchants, MERCHANT_KEY, "left", ids.hot_merchants or sampled)

@@ -23,10 +23,13 @@ class Star:
     def stored_in(cls, warehouse: Warehouse) -> "Star":
         """The star as the warehouse holds it now.
 
-        Loads add dimension rows before their facts, so opening the fact first never finds an unknown key.
+        Loads add dimension rows before their facts, so opening the fact first never finds an unknown key. If a
+        refresh switches the tables meanwhile, they are opened again.
         """
+        fact = warehouse.table(FACT_TABLE)
+        opened = fact.path()
         tables = {name: warehouse.table(name).read() for name in reversed(STAR_SCHEMAS)}
-        return cls(tables.__getitem__)
+        return cls(tables.__getitem__) if fact.path() == opened else cls.stored_in(warehouse)
 
     @property
     def customers(self) -> DataFrame:

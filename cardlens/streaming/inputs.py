@@ -1,7 +1,6 @@
 """Streams over watched folders, and replaying stored tables through them for backfills and trial runs."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,8 @@ from cardlens.sources import files, scratch
 from cardlens.sources.deliveries import read_lines, restore_files
 
 INSTALMENTS = 3
+# Unless its files are counted instead, a batch takes at most this much of what has arrived.
+BATCH_BYTES = 64 << 30
 
 Job = Callable[[DataFrame], StreamingQuery]
 
@@ -27,23 +28,16 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
     return read_lines(_reader(spark, files_per_batch), folder)
 
 
-def replay_staging(
-    spark: SparkSession, path: str, job: Job, columns: Sequence[str] = STAGING.names, instalments: int = INSTALMENTS
-) -> None:
-    """Feed the whole staging table at ``path`` to a job, in about ``instalments`` batches.
+def replay_staging(staging: DataFrame, job: Job, instalments: int = INSTALMENTS) -> None:
+    """Let all rows of ``staging`` land in instalments, stopping and restarting the job in between.
 
-    A table with enough files is streamed where it lies. One with fewer is first dealt out row by row into
-    instalments, which land one after the other with a stop and a restart of the job between them. Only the
-    ``columns`` that the job reads are copied for that.
+    The rows are copied for that, so pass only the columns that the job reads. To backfill without a copy, watch
+    the table's own folder instead.
     """
-    staging = spark.read.schema(STAGING).parquet(path)
-    stored_files = len(staging.inputFiles())
-    if stored_files >= instalments:
-        job(watch_staging(spark, path, math.ceil(stored_files / instalments))).awaitTermination()
-        return
+    spark = staging.sparkSession
     waiting = scratch.new_path(spark, "instalments")
     in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
-    staging.select(*columns, in_turn.alias("instalment")).write.partitionBy("instalment").parquet(waiting)
+    staging.withColumn("instalment", in_turn).write.partitionBy("instalment").parquet(waiting)
     if not files.names_in(spark, waiting):
         staging.write.parquet(f"{waiting}/empty")
     _land_in_turn(spark, waiting, partial(watch_staging, spark), job)
@@ -62,7 +56,9 @@ def replay_deliveries(archive: DataFrame, job: Job, instalments: int = INSTALMEN
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def _land_in_turn(spark: SparkSession, waiting: str, watch: Callable[[str], DataFrame], job: Job) -> None:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions.row_rules import fact_rules, passes
@@ -17,55 +18,56 @@ from cardlens.sources.scratch import cached, materialize
 from cardlens.sources.warehouse import Table, Warehouse
 from cardlens.star import dimensions
 from cardlens.star.dimensions import Dimension
-from cardlens.star.facts import facts
-from cardlens.streaming.sinks import batches_before, read_batch, read_before, start_stream, write_batch
+from cardlens.star.facts import PartyIds, facts
+from cardlens.streaming.sinks import Periods, batches_before, read_before, read_partitions, start_stream, write_batch
 
 
 def import_deliveries(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Import each file of ``watch_deliveries`` once, by the rules of the batch import.
-
-    Staging rows also record their ``source_file``.
-    """
+    """Import each file of ``watch_deliveries`` once, by the rules and into the tables of the batch import."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with check_lines(batch) as checked:
-            run_together(
-                warehouse.spark,
-                [
-                    lambda: write_batch(warehouse.table(STAGING_TABLE), checked.loaded, batch_id),
-                    lambda: write_batch(warehouse.table(REJECTED_LINES_TABLE), checked.rejected, batch_id),
-                ],
-            )
+        checked = check_lines(batch)
+        run_together(
+            warehouse.spark,
+            [
+                lambda: write_batch(warehouse.table(STAGING_TABLE), checked.loaded, batch_id),
+                lambda: write_batch(warehouse.table(REJECTED_LINES_TABLE), checked.rejected, batch_id),
+            ],
+        )
 
     return start_stream(lines, handle, warehouse.job_folder("import_deliveries"), every)
 
 
-def load_star(staging: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def load_star(
+    staging: DataFrame, warehouse: Warehouse, every: str | None = None, periods: Periods = Periods()
+) -> StreamingQuery:
     """Keep a star, empty at first, current with a stream of staging rows.
 
     A customer, merchant or second gets its id and attributes in the batch that first sees it, before that
-    batch's facts are written. Rows that give no fact go to ``REJECTED_ROWS_TABLE``.
+    batch's facts are written. Rows that give no fact go to ``REJECTED_ROWS_TABLE``. Of the time dimension, which
+    grows like the fact, a batch reads only the ``periods`` that it has rows in.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            _load_batch(batch, warehouse, batch_id)
+            _load_batch(batch, warehouse, batch_id, periods)
 
     return start_stream(staging, handle, warehouse.job_folder("load_star"), every)
 
 
-def _load_batch(arrived: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+def _load_batch(arrived: DataFrame, warehouse: Warehouse, batch_id: int, periods: Periods) -> None:
     usable, rejected = arrived.where(passes(fact_rules())), rejected_rows(arrived, fact_rules())
     customer_ids, merchant_ids, *_ = run_together(
         warehouse.spark,
         [
             partial(_add_members, dimensions.CUSTOMERS, usable, warehouse, batch_id),
             partial(_add_members, dimensions.MERCHANTS, usable, warehouse, batch_id),
-            partial(_add_dates, usable, warehouse.table(DATE_TABLE), batch_id),
+            partial(_add_dates, usable, warehouse.table(DATE_TABLE), batch_id, periods),
             partial(write_batch, warehouse.table(REJECTED_ROWS_TABLE), rejected, batch_id),
         ],
     )
-    _write_with_ids(warehouse.table(FACT_TABLE), facts(arrived, customer_ids, merchant_ids), "transaction_id", batch_id)
+    new_facts = facts(arrived, PartyIds(customer_ids, merchant_ids))
+    _write_with_ids(warehouse.table(FACT_TABLE), new_facts, "transaction_id", batch_id)
 
 
 def _add_members(dimension: Dimension, usable: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
@@ -81,16 +83,18 @@ def _add_members(dimension: Dimension, usable: DataFrame, warehouse: Warehouse,
     return materialize(dimension.ids(condensed, table.read()))
 
 
-def _add_dates(usable: DataFrame, table: Table, batch_id: int) -> None:
-    dates = dimensions.keyed_dates(usable)
-    if batches_before(table, batch_id):
+def _add_dates(usable: DataFrame, table: Table, batch_id: int, periods: Periods) -> None:
+    time = F.col("full_date")
+    dates = dimensions.keyed_dates(usable).select("*", periods.of(time))
+    if table.exists():
         seen = materialize(dates)
-        dates = seen.join(read_before(table, batch_id).join(seen, "date_id", "left_semi"), "date_id", "left_anti")
+        stored = read_before(table, batch_id, periods.around(seen, time))
+        dates = seen.join(stored.join(seen, "date_id", "left_semi"), "date_id", "left_anti")
     write_batch(table, dates, batch_id)
 
 
 def _write_with_ids(table: Table, rows: DataFrame, id_name: str, batch_id: int) -> None:
     """Store ``rows`` under ids above all earlier ones. Ids grow, so the latest stored batch has the highest."""
     earlier = batches_before(table, batch_id)
-    above = highest_id(read_batch(table, earlier[-1]), id_name) if earlier else 0
+    above = highest_id(read_partitions(table, earlier[-1:]), id_name) if earlier else 0
     write_batch(table, with_unique_ids(rows, id_name, above), batch_id)

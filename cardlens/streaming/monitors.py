@@ -3,7 +3,7 @@
 There are no watermarks: rows come months late and must still count, so results are revised instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,16 +12,24 @@ from cardlens.functions.exact import money_sum, percentage
 from cardlens.functions.risk import fraud_count, fraud_loss
 from cardlens.functions.row_rules import all_present
 from cardlens.functions.text import folded
-from cardlens.functions.times import HOUR, MINUTE, purchase_time, slot_of, slot_start
+from cardlens.functions.times import DAY, HOUR, MINUTE, duration, purchase_time, slot_of, slot_start
 from cardlens.operators.joins import lookup
-from cardlens.operators.sessions import number_sessions, summarise_slots
+from cardlens.operators.sessions import summarise_slots
 from cardlens.operators.spelling import matching_ids, merge_spellings
 from cardlens.reports.rollups import time_span
 from cardlens.sources.scratch import materialize
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from cardlens.streaming.deduplication import sightings
-from cardlens.streaming.sinks import RevisedTable, read_batch, start_stream, write_batch
+from cardlens.streaming.sinks import (
+    WITHDRAWN,
+    Periods,
+    RevisedTable,
+    read_before,
+    read_partitions,
+    start_stream,
+    write_batch,
+)
 
 # The staging columns that the monitors read.
 INPUT_COLUMNS = ["trans_num", "trans_datetime", "cc_num", "merchant", "category", "amt", "is_fraud"]
@@ -32,6 +40,13 @@ BASELINES_TABLE = "anomaly_baselines"
 BURST_GAP = 30 * MINUTE
 BURST_MIN_TXNS = 3
 
+# A burst is stored under the day of its start, where a row within a day finds it. The few that last longer than
+# this share a folder that every batch reads.
+_LONG_BURST = 22 * HOUR
+_LONG_BURSTS_PERIOD = -(10**9)
+# What a span of a card's activity can be, in the order in which spans with the same start are merged.
+_STORED_BURST, _STORED_SLOT, _NEW_SLOT = range(3)
+
 # Spikes are looked for in windows of 24 hours that start every 6 hours.
 SPIKE_STEP = 6 * HOUR
 SPIKE_STEPS_PER_WINDOW = 4
@@ -106,50 +121,86 @@ def alert_on_anomalies(
     return start_stream(candidates, handle, warehouse.job_folder("anomaly_alerts"), every)
 
 
-def track_card_bursts(staging: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_card_bursts(
+    staging: DataFrame, warehouse: Warehouse, every: str | None = None, periods: Periods = Periods()
+) -> StreamingQuery:
     """Keep in ``burst_table`` each card's runs of three or more transactions at most 30 minutes apart.
 
     The state store tells which transactions are new. Each batch stores what it adds to each half hour of a
-    card, and then redraws the sessions of just those cards, so a late row can extend or join bursts.
+    card, and merges that with the card's bursts and half hours of the days around. So a late row can extend or
+    join bursts, and even a card that never rests needs none of its older history.
     """
     identity = ["cc_num", "trans_num", "full_date"]
     rows = staging.select("cc_num", "trans_num", purchase_time(), "amt").where(all_present(*identity))
     transactions = sightings(rows, identity, F.max("amt").alias("max_amount"))
-    activity = warehouse.table("card_activity")
-    max_amount = F.max("max_amount").alias("max_amount")
-    merged = [*time_span(), F.sum("txns").alias("txns"), max_amount]
+    activity, bursts = warehouse.table("card_activity"), burst_table(warehouse)
+    start, max_amount = F.col("first_ts"), F.max("max_amount").alias("max_amount")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_txns = F.count_if("is_new").alias("txns")
-        write_batch(activity, summarise_slots(batch, "cc_num", "full_date", BURST_GAP, new_txns, max_amount), batch_id)
-
-        cards = materialize(read_batch(activity, batch_id).select("cc_num").distinct())
-        slots = lookup(activity.read(), cards, "cc_num", "left_semi").groupBy("cc_num", "slot").agg(*merged)
-        sessions = number_sessions(slots, "cc_num", BURST_GAP).groupBy("cc_num", "session_no").agg(*merged)
-        bursts = sessions.where(F.col("txns") >= BURST_MIN_TXNS).drop("session_no")
-        burst_table(warehouse).replace_within(cards, bursts, batch_id)
+        slots = summarise_slots(batch, "cc_num", "full_date", BURST_GAP, F.count_if("is_new").alias("txns"), max_amount)
+        slots = materialize(slots.select("*", periods.of(start)))
+        write_batch(activity, slots, batch_id)
+
+        near, cards = periods.around(slots, start, DAY), materialize(slots.select("cc_num").distinct())
+        earlier = lookup(read_before(activity, batch_id, near), cards, "cc_num", "left_semi").groupBy("cc_num", "slot")
+        stored = {_STORED_SLOT: earlier.agg(*time_span(), F.sum("txns").alias("txns"), max_amount)}
+        if bursts.revisions.exists():
+            stored[_STORED_BURST] = bursts.before(batch_id, cards, {*near, _LONG_BURSTS_PERIOD})
+        spans = slots.withColumn("kind", F.lit(_NEW_SLOT))
+        for kind, found in stored.items():
+            spans = spans.unionByName(found.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+        bursts.revise(_burst_revisions(spans, periods), batch_id)
 
     return start_stream(transactions, handle, warehouse.job_folder("card_bursts"), every, mode="update")
 
 
-def track_fraud_spikes(staging: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def _burst_revisions(spans: DataFrame, periods: Periods) -> DataFrame:
+    """Each burst that has a new slot, and the withdrawal of the stored bursts that it absorbs."""
+    first, last, kind = F.col("first_ts"), F.col("last_ts"), F.col("kind")
+    in_time = Window.partitionBy("cc_num").orderBy(first, kind)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    continues = first <= F.max(last).over(before) + duration(BURST_GAP)
+    is_counted = (kind == _STORED_SLOT) & (last <= F.max(F.when(kind == _STORED_BURST, last)).over(before))
+    marked = spans.withColumns(
+        {"starts": F.when(continues, 0).otherwise(1), "txns": F.when(is_counted, 0).otherwise(F.col("txns"))}
+    )
+    sessions = marked.withColumn("session_no", F.sum("starts").over(in_time)).groupBy("cc_num", "session_no")
+    withdrawal = F.struct(first.alias("start"), periods.name, F.lit(True).alias(WITHDRAWN))
+    grown = sessions.agg(
+        *time_span(),
+        F.sum("txns").alias("txns"),
+        F.max("max_amount").alias("max_amount"),
+        F.max(kind).alias("kind"),
+        F.collect_list(F.when(kind == _STORED_BURST, withdrawal)).alias("absorbed"),
+    ).where((kind == _NEW_SLOT) & (F.col("txns") >= BURST_MIN_TXNS))
+
+    period = F.when(last > first + duration(_LONG_BURST), _LONG_BURSTS_PERIOD).otherwise(periods.of(first))
+    itself = F.struct(first.alias("start"), period.alias(periods.name), F.lit(False).alias(WITHDRAWN))
+    revisions = F.concat(F.array(itself), F.filter("absorbed", lambda burst: burst["start"] != first))
+    shown = grown.select("cc_num", F.inline(revisions), last, "txns", "max_amount")
+    return shown.withColumnRenamed("start", "first_ts")
+
+
+def track_fraud_spikes(
+    staging: DataFrame, warehouse: Warehouse, every: str | None = None, periods: Periods = Periods()
+) -> StreamingQuery:
     """Keep in ``spike_table`` the windows in which a merchant has two or more frauds and at least 10% fraud.
 
-    Each batch stores its counts per merchant and six hours, and judges again the windows that those fall in.
-    Late genuine rows can dilute a spike, which is then withdrawn.
+    Each batch stores its counts per merchant and six hours, and judges again the windows that those fall in,
+    from the counts of the days around. Late genuine rows can dilute a spike, which is then withdrawn.
     """
     counts = warehouse.table("merchant_activity")
+    start = slot_start(F.col("step"), SPIKE_STEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         steps = batch.groupBy("step", "merchant").agg(F.count("*").alias("txns"), fraud_count(), fraud_loss("amt"))
+        steps = materialize(steps.select("*", periods.of(start)))
         write_batch(counts, steps, batch_id)
 
-        touched = materialize(read_batch(counts, batch_id).select("step").distinct())
-        windows = _in_windows(touched).select("window_start").distinct()
-        # With this bound the scan skips the files of all batches that ended before the batch's oldest row.
-        oldest_step = touched.agg(F.min("step")).first()[0] or 0
-        recent = counts.read().where(F.col("step") > oldest_step - SPIKE_STEPS_PER_WINDOW)
-        spike_table(warehouse).replace_within(windows, _spikes(recent, windows), batch_id)
+        touched = materialize(steps.select("step").distinct())
+        near, windows = periods.around(touched, start, DAY), _in_windows(touched).select("window_start").distinct()
+        spikes = _spikes(read_partitions(counts, near), windows).select("*", periods.of(F.col("window_start")))
+        spike_table(warehouse).replace_within(windows, spikes, batch_id, near)
 
     rows = staging.select(slot_of(purchase_time(), SPIKE_STEP).alias("step"), "merchant", "amt", "is_fraud")
     counted = rows.where(all_present("step", "merchant"))

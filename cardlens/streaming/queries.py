@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum, sum_or_zero
 from cardlens.operators.joins import lookup
-from cardlens.schema import STAGING, STAGING_TABLE
+from cardlens.schema import BATCH_ID, STAGING, STAGING_TABLE
 from cardlens.sources.deliveries import archived_file_id
-from cardlens.sources.folder import find_table, read_archive, read_star
+from cardlens.sources.folder import read_archive, read_staging, read_star
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from cardlens.streaming import deduplication, loading, monitors
 from cardlens.streaming.inputs import replay_deliveries, replay_staging
-from cardlens.streaming.sinks import BATCH_ID
+from cardlens.streaming.sinks import Periods
+
+# Every instalment of a replay has rows of every day, so a folder per day would only make the files small.
+_REPLAY_PERIODS = Periods(days=64)
 
 
 def stream_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports stay current without a rebuild. A customer, merchant or second gets its id when first seen and keeps
     it, in whatever spelling it comes later; the two counts show that no one was split.
     """
-    star = Star.stored_in(_replayed(spark, data_dir, loading.load_star, STAGING.names))
+    star = Star.stored_in(_replayed(spark, data_dir, loading.load_star, STAGING.names, periods=_REPLAY_PERIODS))
     facts = star.facts_with(date=["full_date"])
     for party in ("customer", "merchant"):
         sharing = star.facts.groupBy(f"{party}_id").agg(F.count("*").alias(f"{party}_txns"))
@@ -89,7 +92,7 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     Rapid use is typical of a stolen card. A pause of more than 30 minutes ends a burst, resent rows count once,
     and a late row can extend a burst or join two.
     """
-    warehouse = _replayed(spark, data_dir, monitors.track_card_bursts, monitors.INPUT_COLUMNS)
+    warehouse = _replayed(spark, data_dir, monitors.track_card_bursts, monitors.INPUT_COLUMNS, periods=_REPLAY_PERIODS)
     return monitors.burst_table(warehouse).read()
 
 
@@ -99,12 +102,11 @@ def stream_merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFram
     This catches an attack on one merchant while it lasts. Windows start every six hours, and a spike needs two
     frauds and a rate of 10%. Late genuine rows can withdraw it.
     """
-    warehouse = _replayed(spark, data_dir, monitors.track_fraud_spikes, monitors.INPUT_COLUMNS)
+    warehouse = _replayed(spark, data_dir, monitors.track_fraud_spikes, monitors.INPUT_COLUMNS, periods=_REPLAY_PERIODS)
     return monitors.spike_table(warehouse).read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable, columns: Sequence[str]) -> Warehouse:
+def _replayed(spark: SparkSession, data_dir: str, job: Callable, columns: Sequence[str], **options) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    path, _ = find_table(spark, data_dir, STAGING_TABLE)
-    replay_staging(spark, path, partial(job, warehouse=warehouse), columns)
+    replay_staging(read_staging(spark, data_dir).select(*columns), partial(job, warehouse=warehouse, **options))
     return warehouse

@@ -1,21 +1,48 @@
 """Tables that streams write to exactly once.
 
 After a stop, Spark runs the last micro-batch again with the same rows and the same id. Each batch therefore
-owns one partition, which it replaces, and looks only at the partitions of earlier batches.
+owns its partitions, which it replaces, and looks only at the partitions of earlier batches. Tables that
+batches look back into are laid out by event time first, so that a batch reads only the days around its rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlens.functions.times import DAY, duration, slot_of
+from cardlens.schema import BATCH_ID
 from cardlens.sources import files, scratch
+from cardlens.sources.versions import partition_numbers
 from cardlens.sources.warehouse import Table, Warehouse
 
-BATCH_ID = "batch_id"
 WITHDRAWN = "withdrawn"
 
+_PERIOD_PREFIX = "event_period_"
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Event time in periods of so many ``days``, each with a folder of its own. A table keeps the length it has."""
+
+    days: int = 1
+
+    @property
+    def name(self) -> str:
+        """The name of the partition column."""
+        return f"{_PERIOD_PREFIX}{self.days}d"
+
+    def of(self, time: Column) -> Column:
+        """The period that holds ``time``."""
+        return slot_of(time, self.days * DAY).alias(self.name)
+
+    def around(self, rows: DataFrame, time: Column, margin: int = 0) -> set[int]:
+        """The periods within ``margin`` seconds of a row's ``time``. The calendar bounds their number."""
+        reach = F.sequence(self.of(time - duration(margin)), self.of(time + duration(margin)))
+        return set(rows.select(F.explode(reach).alias("period")).agg(F.collect_set("period")).first()[0])
+
 
 def start_stream(
     rows: DataFrame,
@@ -35,16 +62,21 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
 
     A stream that has lost its checkpoint counts from 0 again and would overwrite old batches; that is refused.
     """
-    if (latest := max(stored_batches(table), default=batch_id)) > batch_id:
-        raise RuntimeError(f"{table.name} already holds batch {latest}, so batch {batch_id} is from another checkpoint")
-    table.replace_partitions(_in_batch(rows, batch_id), [BATCH_ID])
+    begun = f"{table.folder}/batches"
+    if files.exists(table.spark, f"{begun}/{batch_id + 1}"):
+        raise RuntimeError(f"{table.name} already holds a later batch, so batch {batch_id} is from another checkpoint")
+    files.make_folder(table.spark, f"{begun}/{batch_id}")
+    period = _period_column(rows.columns)
+    grouped = rows.hint("rebalance", *period) if period else rows
+    table.replace_partitions(_in_batch(grouped, batch_id), [*period, BATCH_ID])
 
 
 def stored_batches(table: Table) -> list[int]:
     """The batches that have rows in ``table``, in order. They are listed from its folders, without a scan."""
-    prefix = f"{BATCH_ID}="
-    names = files.names_in(table.spark, table.path()) if table.exists() else []
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    if not table.exists() or BATCH_ID not in (version := table.version()).partition_by:
+        return []
+    names = files.names_below(table.spark, version.path, version.partition_by.index(BATCH_ID))
+    return sorted({int(name.rpartition("=")[2]) for name in names})
 
 
 def batches_before(table: Table, batch_id: int) -> list[int]:
@@ -52,18 +84,21 @@ def batches_before(table: Table, batch_id: int) -> list[int]:
     return [stored for stored in stored_batches(table) if stored < batch_id]
 
 
-def read_batch(table: Table, batch_id: int) -> DataFrame:
-    """What one batch wrote."""
-    return table.read().where(F.col(BATCH_ID) == batch_id)
+def read_partitions(table: Table, wanted: Collection[int]) -> DataFrame:
+    """The rows with some values of the first partition column. The folders of all others are not even listed."""
+    version = table.version()
+    name = version.partition_by[0]
+    stored = partition_numbers(table.spark, version.path, name)
+    return version.read(table.spark, [f"{version.path}/{name}={value}" for value in stored if value in wanted])
 
 
-def read_before(table: Table, batch_id: int) -> DataFrame:
-    """What earlier batches wrote, without anything that a failed attempt at this one has left."""
-    return table.read().where(F.col(BATCH_ID) < batch_id)
+def read_before(table: Table, batch_id: int, periods: Collection[int] | None = None) -> DataFrame:
+    """What earlier batches wrote, in all or some ``periods``, without what a failed attempt at this one has left."""
+    return (table.read() if periods is None else read_partitions(table, periods)).where(F.col(BATCH_ID) < batch_id)
 
 
 def compact(table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-    """Merge the many small partitions of a stream's table into one. Run this while the stream is stopped.
+    """Merge the many small batches of a stream's table into one. Run this while the stream is stopped.
 
     The latest batch keeps its own partition, since Spark may run it again. ``keep`` picks what is still
     needed of all earlier ones.
@@ -71,7 +106,12 @@ def compact(table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows:
     batches = stored_batches(table)
     if len(batches) > 2:
         settled = _in_batch(keep(read_before(table, batches[-1])), batches[-2])
-        table.replace(read_batch(table, batches[-1]).unionByName(settled).hint("rebalance"), [BATCH_ID])
+        rows = table.read().where(F.col(BATCH_ID) == batches[-1]).unionByName(settled)
+        table.rewrite(rows.hint("rebalance", *_period_column(rows.columns)))
+
+
+def _period_column(names: Sequence[str]) -> list[str]:
+    return [name for name in names if name.startswith(_PERIOD_PREFIX)]
 
 
 def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -93,23 +133,35 @@ class RevisedTable:
 
     def read(self) -> DataFrame:
         """The rows that are in force now."""
-        return self._current(self.revisions.read())
+        rows = self._current(self.revisions.read())
+        return rows.drop(*_period_column(rows.columns))
+
+    def before(self, batch_id: int, scope: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows in force before a batch that match ``scope``, a table of values for some of the key columns."""
+        return self._current(read_before(self.revisions, batch_id, periods).join(scope, scope.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add ``rows``, replacing those with the same key."""
-        self._store(_in_force(rows), batch_id)
+        self.revise(_in_force(rows), batch_id)
 
-    def replace_within(self, scope: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only rows that match ``scope``, a table of values for some of the key columns."""
-        if not batches_before(self.revisions, batch_id):
+    def replace_within(
+        self, scope: DataFrame, rows: DataFrame, batch_id: int, periods: Collection[int] | None = None
+    ) -> None:
+        """Make ``rows`` the only rows that match ``scope``. If all of those lie in some ``periods``, name them."""
+        if not self.revisions.exists():
             self.upsert(rows, batch_id)
             return
-        earlier = read_before(self.revisions, batch_id).join(scope, scope.columns, "left_semi")
-        values = F.struct(*rows.drop(*self.key).columns)
-        old = self._current(earlier).select(*self.key, values.alias("old"))
-        compared = rows.select(*self.key, values.alias("new")).join(old, self.key, "full")
+        key = [*self.key, *_period_column(rows.columns)]
+        values = F.struct(*rows.drop(*key).columns)
+        old = self.before(batch_id, scope, periods).select(*key, values.alias("old"))
+        compared = rows.select(*key, values.alias("new")).join(old, key, "full")
         changed = compared.where(~F.col("new").eqNullSafe(F.col("old")))
-        self._store(changed.select(*self.key, "new.*", F.col("new").isNull().alias(WITHDRAWN)), batch_id)
+        self.revise(changed.select(*key, "new.*", F.col("new").isNull().alias(WITHDRAWN)), batch_id)
+
+    def revise(self, revisions: DataFrame, batch_id: int) -> None:
+        """Store rows that each replace their key or, if ``WITHDRAWN``, remove it."""
+        write_batch(self.revisions, revisions, batch_id)
+        self.register()
 
     def compact(self) -> None:
         """Forget superseded and withdrawn revisions. Run this while the stream is stopped."""
@@ -119,12 +171,8 @@ class RevisedTable:
         """List the view in the catalog, which must know the revisions."""
         spark = self.revisions.spark
         if not spark.catalog.tableExists(self.name):
-            query = self._latest_rows_sql(self.revisions.read().columns, self.revisions.name)
-            spark.sql(f"CREATE VIEW {self.name} AS {query}")
-
-    def _store(self, revisions: DataFrame, batch_id: int) -> None:
-        write_batch(self.revisions, revisions, batch_id)
-        self.register()
+            shown = [name for name in self.revisions.version().schema.names if not _period_column([name])]
+            spark.sql(f"CREATE VIEW {self.name} AS {self._latest_rows_sql(shown, self.revisions.name)}")
 
     def _current(self, revisions: DataFrame) -> DataFrame:
         return revisions.sparkSession.sql(self._latest_rows_sql(revisions.columns, "{rows}"), rows=revisions)

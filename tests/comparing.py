@@ -1,13 +1,18 @@
 """Comparing Spark results with DuckDB, and looking at plans."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.tables import SCHEMAS
 
+# The longest series that reports handle in one task is a few years of days. Sample facts are several times more.
+MAX_ROWS_IN_ONE_WINDOW = 2500
+
 
 def run_statement(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the tables of a data folder."""
@@ -32,10 +37,37 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def assert_plan_scales(rows: DataFrame) -> None:
-    """No step pairs every row with every other or hands rows to Python."""
+    """No step pairs every row with every other, hands rows to Python or puts a large table through one window."""
     plan = plan_of(rows)
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert step not in plan, plan
+    if "Window" in plan and "SinglePartition" in plan:
+        state = rows.sparkSession._jsparkSession.sessionState()
+        for source in _global_window_inputs(rows._jdf.queryExecution().analyzed()):
+            size = state.executePlan(source, rows._jdf.queryExecution().mode()).toRdd().count()
+            assert size <= MAX_ROWS_IN_ONE_WINDOW, f"{size} rows in one window\n{plan}"
+
+
+@contextmanager
+def watching_writes(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``look_at`` every intermediate result and table that any thread is about to store."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        look_at(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
+def _global_window_inputs(step) -> Iterator:
+    if step.nodeName() == "Window" and step.partitionSpec().isEmpty():
+        yield step.child()
+    children = step.children()
+    for number in range(children.size()):
+        yield from _global_window_inputs(children.apply(number))
 
 
 def _order(row: tuple) -> list:

@@ -6,7 +6,8 @@ import pytest
 
 from cardlens.plans.imports import import_deliveries
 from cardlens.schema import ARCHIVE_TABLE
-from cardlens.sources.deliveries import restore_files
+from cardlens.sources.deliveries import archived_file_id, restore_files
+from tests.interrupting import stopped_before
 from tests.tables import HEADER, archive_lines, column_of, csv_line, sorted_rows, table_of
 
 
@@ -34,7 +35,7 @@ def test_every_line_is_loaded_or_quarantined_with_its_file_and_reason(staging, q
 
     assert import_deliveries(str(tmp_path), staging, quarantine) == (1, 6)
     assert sorted_rows(staging.read(), "merchant", "job", "city") == [('Lee, Fox and "Co"', "NA", None)]
-    found = {(path.rsplit("/")[-1], line, reason) for path, reason, line in quarantine.read().collect()}
+    found = {(path.rsplit("/")[-1], line, reason) for path, reason, line, _ in quarantine.read().collect()}
     whole_file = {("wide.csv", line, "bad_header") for line in (f"{HEADER},extra", good)}
     assert found == whole_file | {("mixed.csv", *entry) for entry in bad.items()}
 
@@ -53,10 +54,36 @@ def test_only_the_first_line_of_a_split_file_is_its_header(staging, quarantine,
     assert sorted(column_of(staging.read(), "zip")) == [number // 2 for number in range(1, 200)]
 
 
-def test_a_long_delivery_is_restored_in_order_as_parts_with_headers(spark, tmp_path, many_partitions):
-    lines = [csv_line(zip=number) for number in range(25)]
-    archive = table_of(spark, ARCHIVE_TABLE, archive_lines({3: [HEADER, *lines]})).repartition(4)
+def test_a_long_delivery_is_restored_in_order_as_parts_of_just_its_lines(spark, tmp_path, many_partitions):
+    lines = [HEADER, *(csv_line(zip=number) for number in range(25))]
+    archive = table_of(spark, ARCHIVE_TABLE, archive_lines({3: lines})).repartition(4)
     restore_files(archive, str(tmp_path / "restored"), lines_per_part=10)
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("restored/*/part-*"))]
-    assert [part[0] for part in parts] == [HEADER] * 3
-    assert [line for part in parts for line in part[1:]] == lines
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("restored/*/*/part-*"))]
+    assert parts == [lines[:9], lines[9:19], lines[19:]]
+
+
+@pytest.mark.parametrize("lines_per_part", [4, 1000])
+def test_each_delivered_line_counts_once_whatever_the_part_size(spark, staging, quarantine, tmp_path, lines_per_part):
+    lines = [csv_line(zip=number) for number in range(10)]
+    delivered = {1: [HEADER, *lines, ""], 2: [f"{HEADER},extra", *lines], 3: [None, *lines]}
+    archive = table_of(spark, ARCHIVE_TABLE, archive_lines(delivered))
+    source = restore_files(archive, str(tmp_path / "restored"), lines_per_part=lines_per_part)
+    assert import_deliveries(source, staging, quarantine).loaded == 10
+    rejected = [(1, ""), *((file_id, line) for file_id in (2, 3) for line in delivered[file_id] if line)]
+    assert sorted_rows(quarantine.read(), archived_file_id("source_file"), "line") == sorted(rejected)
+
+
+def test_an_import_that_failed_and_is_repeated_quarantines_nothing_twice(staging, quarantine, tmp_path):
+    (tmp_path / "one.csv").write_text("\n".join([HEADER, csv_line(), "cut,short", "cut,short"]))
+    with stopped_before("append", "staging"):
+        import_deliveries(str(tmp_path), staging, quarantine)
+    import_deliveries(str(tmp_path), staging, quarantine)
+    assert (staging.read().count(), quarantine.read().count()) == (1, 2)
+
+
+def test_a_file_that_spark_hides_is_reported(staging, quarantine, tmp_path):
+    (tmp_path / "late").mkdir()
+    for name in ("a.csv", "late/_b.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{csv_line()}")
+    assert import_deliveries(str(tmp_path), staging, quarantine) == (1, 1)
+    assert sorted_rows(quarantine.read(), "source_file", "reason") == [(f"file:{tmp_path}/late/_b.csv", "hidden_file")]

@@ -11,8 +11,10 @@ from cardlens.plans import queries as plans
 from cardlens.reports import queries as reports
 from cardlens.schema import ARCHIVE_TABLE, STAGING_TABLE, STAR_SCHEMAS
 from cardlens.session import run_together
+from cardlens.sources.folder import read_star
+from cardlens.sources.scratch import materialize
 from cardlens.star import queries as star
-from tests.comparing import plan_of
+from tests.comparing import assert_plan_scales, plan_of, watching_writes
 from tests.test_statements import check
 
 LOADS = [
@@ -64,3 +66,12 @@ def test_narrowing_by_a_small_delivery_changes_no_result(spark, large_sample_dir
 
     assert "LeftSemi" in plan_of(star.fact_key_lookup(spark, str(tmp_path)))
     run_together(spark, [partial(check, spark, job, str(tmp_path)) for job in MERGES])
+
+
+def test_the_plan_check_catches_a_fault_inside_a_stored_step(spark, sample_dir, warehouse):
+    facts = read_star(spark, sample_dir).facts
+    with watching_writes(assert_plan_scales):
+        with pytest.raises(AssertionError, match="NestedLoop"):
+            materialize(facts.crossJoin(spark.range(2)))
+        with pytest.raises(AssertionError, match="rows in one window"):
+            warehouse.table("ranked").replace(facts.selectExpr("rank() OVER (ORDER BY amount) AS place"))

@@ -1,11 +1,12 @@
 """Jobs that change stored tables, each stopped midway or run twice."""
 
 from cardlens.plans import merge
+from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.plans.repair import repair_facts
 from cardlens.quality.star import require_sound_keys
-from cardlens.schema import CUSTOMER_TABLE, FACT_TABLE, STAR_SCHEMAS
+from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, STAR_SCHEMAS
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.interrupting import stopped_before
@@ -60,7 +61,7 @@ def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark):
     )
     straight, interrupted = stored_star(spark), stored_star(spark)
     merge.merge_facts(staging, straight)
-    with stopped_before("publish", FACT_TABLE):
+    with stopped_before("swap", FACT_TABLE):
         merge.merge_facts(staging, interrupted)
     merge.merge_facts(staging, interrupted)
     assert column_of(merge.merge_facts(staging, interrupted), "action") == ["kept"] * 5
@@ -79,6 +80,28 @@ def test_a_fact_merge_that_stopped_ends_as_one_that_did_not(spark):
     assert column_of(straight.table(REJECTED_ROWS_TABLE).read(), "reasons") == [["no_number"]]
 
 
+def test_a_small_merge_touches_only_the_file_that_it_corrects_and_keeps_the_layout(spark, warehouse):
+    def files_of(name):
+        return set(warehouse.table(name).read().inputFiles())
+
+    load = BatchLoad(warehouse, batch_rows=2)
+    load.run(staging_of(spark, *({"trans_num": f"t{number}"} for number in range(6))))
+    fact_files, date_files = files_of(FACT_TABLE), files_of(DATE_TABLE)
+    late = {"trans_num": "late", "trans_datetime": "2018-03-03 03:03:03"}
+    delivery = staging_of(spark, {"trans_num": "t2", "amt": 99}, late)
+    merge.merge_facts(delivery, warehouse)
+
+    (outdated,) = fact_files - files_of(FACT_TABLE)
+    assert "batch_no=2" in outdated and date_files < files_of(DATE_TABLE)
+    assert sorted_rows(load.report(), "batch_no", "revenue") == [(1, "20.00"), (2, "109.00"), (3, "20.00")]
+    by_sql = spark.table(warehouse.table(FACT_TABLE).name)
+    assert sorted_rows(by_sql.groupBy("date_id").count()) == [(20180303030303, 1), (20190105221000, 6)]
+
+    merged_files = [files_of(name) for name in STAR_SCHEMAS]
+    merge.merge_facts(delivery, warehouse)
+    assert [files_of(name) for name in STAR_SCHEMAS] == merged_files
+
+
 def test_merging_duplicates_never_orphans_a_fact(spark):
     warehouse = stored_star(spark)
     customers, facts = warehouse.table(CUSTOMER_TABLE), warehouse.table(FACT_TABLE)
@@ -100,7 +123,7 @@ def test_a_repair_records_each_faulty_fact_once_and_leaves_a_sound_star(spark):
     orphan, unnumbered = {"trans_num": "lost", "customer_id": 404, "date_id": 1}, {"customer_id": 7}
     added = [{"transaction_id": at, **row} for at, row in enumerate([orphan, orphan, unnumbered, unnumbered], start=4)]
     fact.append(table_of(spark, FACT_TABLE, added))
-    with stopped_before("publish", FACT_TABLE):
+    with stopped_before("swap", FACT_TABLE):
         repair_facts(warehouse)
 
     recorded = [(4, 404, ["unknown_customer_id"]), (5, 404, ["reloaded", "unknown_customer_id"])]
@@ -110,6 +133,21 @@ def test_a_repair_records_each_faulty_fact_once_and_leaves_a_sound_star(spark):
     assert sorted_rows(fact.read(), "transaction_id", "customer_id")[3:] == [(4, None), (6, 7), (7, 7)]
 
 
+def test_facts_that_become_equal_by_a_repair_count_once_and_a_second_repair_writes_nothing(spark):
+    warehouse = stored_star(spark)
+    fact = warehouse.table(FACT_TABLE)
+    sound_files = set(fact.read().inputFiles())
+    twins = [{"transaction_id": 4, "trans_num": "twin", "customer_id": 404}, {"transaction_id": 5, "trans_num": "twin"}]
+    fact.append(table_of(spark, FACT_TABLE, twins))
+    found = sorted_rows(repair_facts(warehouse), "transaction_id", "reasons")
+    assert found == [(4, ["unknown_customer_id"]), (5, ["reloaded"])]
+    assert sorted_rows(fact.read(), "transaction_id", "customer_id")[3:] == [(4, None)]
+
+    repaired_files = set(fact.read().inputFiles())
+    repair_facts(warehouse)
+    assert sound_files < repaired_files == set(fact.read().inputFiles())
+
+
 def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark, warehouse):
     star = star_of(spark, {"at": "2019-01-05"}, {"at": "2019-02-05"})
     staging = staging_of(

@@ -1,12 +1,13 @@
 """Full loads and what is published from them, including loads that stop midway."""
 
+import re
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cardlens.plans import end_to_end, sql, typed_star
+from cardlens.plans import end_to_end, merge, repair, sql, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.publish import (
     DASHBOARD_VISUALS,
@@ -18,12 +19,12 @@ from cardlens.plans.publish import (
 from cardlens.plans.refresh import PER_VERSION, REJECTED_ROWS_TABLE, refresh_star
 from cardlens.quality.star import BrokenStarError, require_sound_keys
 from cardlens.reports import sql as reports_sql
-from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE
+from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, STAR_SCHEMAS
 from cardlens.sources import files
 from cardlens.sources.folder import read_staging, read_star
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, plan_of, watching_writes
 from tests.interrupting import stopped_before
 from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of
 
@@ -40,6 +41,14 @@ _PURCHASES = [
 ]
 
 
+def sizes_by_reader(warehouse) -> list[list[int]]:
+    """The sizes of the star tables as a job, a query on the folder and SQL see them."""
+    spark = warehouse.spark
+    by_sql = Star(lambda name: spark.table(warehouse.table(name).name))
+    stars = (Star.stored_in(warehouse), read_star(spark, warehouse.location), by_sql)
+    return [[star.table(name).count() for name in STAR_SCHEMAS] for star in stars]
+
+
 @pytest.fixture(scope="module")
 def six_rows(spark):
     return staging_of(spark, *(dict(zip(_COLUMNS, row, strict=True)) for row in _PURCHASES))
@@ -74,12 +83,22 @@ def test_a_refresh_that_fails_after_the_dimensions_leaves_the_star_intact(spark,
     assert (star.customers.count(), star.facts.count()) == (4, 5)
 
 
-def test_a_refresh_that_stops_while_switching_never_pairs_old_facts_with_new_dimensions(spark, six_rows, warehouse):
+def test_a_refresh_that_stops_while_switching_leaves_the_earlier_star_to_every_reader(spark, six_rows, warehouse):
     refresh_star(staging_of(spark, {"first_name": "Earlier"}), warehouse)
-    with stopped_before("publish", DATE_TABLE):
-        refresh_star(six_rows, warehouse)
-    star = Star.stored_in(warehouse)
-    assert (star.customers.count(), star.facts.count()) == (4, 0)
+    for last_step in (DATE_TABLE, CUSTOMER_TABLE):
+        with stopped_before("publish", last_step):
+            refresh_star(six_rows, warehouse)
+        assert sizes_by_reader(warehouse) == [[1, 1, 1, 1]] * 3
+    refresh_star(six_rows, warehouse)
+    assert sizes_by_reader(warehouse) == [[4, 3, 5, 5]] * 3
+
+
+def test_a_large_refresh_scans_staging_four_times(spark, warehouse, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        refresh_star(read_staging(spark, awkward_dir), warehouse)
+    assert len(re.findall(rf"FileScan .*{re.escape(awkward_dir)}", "\n".join(plans))) == 4
 
 
 def test_a_star_of_versions_repeats_transactions(six_rows, warehouse):
@@ -155,7 +174,13 @@ def test_a_stopped_batch_load_resumes_without_losing_or_doubling(spark, warehous
     assert stopped.prepare(staging) == 8
     stopped.write_batches(1, 5)
     stopped.mark_complete(4)
-    assert set(column_of(stopped.star().facts, "batch_no")) == {1, 2, 3, 4}
+    other_process = Warehouse(spark, "watching_load", warehouse.location).table(FACT_TABLE)
+    other_process.register()
+    by_sql = [spark.table(table.name) for table in (fact, other_process)]
+    for seen in (stopped.star().facts, Star.stored_in(warehouse).facts, *by_sql):
+        assert set(column_of(seen, "batch_no")) == {1, 2, 3, 4}
+    with pytest.raises(ValueError, match="other rows"):
+        BatchLoad(warehouse, batch_rows=100).run(staging.replace("baker", "cook"))
     complete_files = {path for path in fact.read().inputFiles() if "batch_no=5" not in path}
     customer_files = warehouse.table(CUSTOMER_TABLE).read().inputFiles()
 
@@ -163,6 +188,7 @@ def test_a_stopped_batch_load_resumes_without_losing_or_doubling(spark, warehous
     resumed.run(staging)
     final_files = set(fact.read().inputFiles())
     assert complete_files < final_files
+    assert spark.table(f"resumed_load.{FACT_TABLE}").count() == fact.read().count()
     assert warehouse.table(CUSTOMER_TABLE).read().inputFiles() == customer_files
     require_sound_keys(resumed.star())
     facts = resumed.star().dated_facts().select("trans_num", "amount", "is_fraud", "full_date")
@@ -190,3 +216,36 @@ def test_typed_tables_apply_defaults_and_limits_and_survive_being_created_again(
     assert column_of(warehouse.table(f"{FACT_TABLE}_too_long").read(), "transaction_id") == [2]
     with pytest.raises((PySparkException, Py4JJavaError), match="EXCEED_LIMIT_LENGTH"):
         spark.sql(f"INSERT INTO {fact.name} (trans_num) VALUES (repeat('x', 51))")
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        refresh_star,
+        lambda staging, warehouse: BatchLoad(warehouse).run(staging),
+        lambda staging, warehouse: (refresh_star(staging.union(staging), warehouse), repair.repair_facts(warehouse)),
+        merge.merge_facts,
+    ],
+    ids=["refresh", "load", "repair", "merge"],
+)
+def test_declarations_outlast_a_load_which_widens_only_what_it_must(spark, warehouse, load):
+    declared = ("table_name", "column_name", "data_type", "max_length", "default_value")
+    typed_star.create_star_schema(warehouse)
+    before = set(rows_of(typed_star.describe_star(warehouse), *declared))
+    load(staging_of(spark, {"job": "j" * 120, "gender": "F  "}), warehouse)
+    after = set(rows_of(typed_star.describe_star(warehouse).where("column_name <> 'batch_no'"), *declared))
+    assert before ^ after == {(CUSTOMER_TABLE, "job", "string", limit, None) for limit in (100, 120)}
+
+    fact = warehouse.table(FACT_TABLE)
+    spark.sql(f"INSERT INTO {fact.name} (trans_num) VALUES ('by hand')")
+    assert sorted_rows(fact.read(), "trans_num", "is_fraud") == [("by hand", 0), ("t1", 0)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="EXCEED_LIMIT_LENGTH"):
+        spark.sql(f"INSERT INTO {fact.name} (trans_num) VALUES (repeat('x', 51))")
+
+
+def test_a_strict_load_quarantines_what_does_not_fit_and_can_be_repeated(spark, warehouse):
+    staging = staging_of(spark, {}, {"first_name": "Bo", "job": "j" * 101}, {"is_fraud": 128}, {"street": None})
+    for _ in range(2):
+        assert list(typed_star.load_declared_star(staging, warehouse).values()) == [1, 1, 1, 1]
+    reasons = column_of(warehouse.table(REJECTED_ROWS_TABLE).read(), "reasons")
+    assert sorted(reasons) == [["bad_label"], ["no_customer_key"], ["too_long"]]

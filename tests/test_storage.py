@@ -7,11 +7,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardlens.plans.changing import change_rows, read_for_change
 from cardlens.session import run_together
 from cardlens.sources import files, scratch
-from cardlens.sources.database import Database
 from cardlens.sources.warehouse import Warehouse
-from tests.tables import sorted_rows, staging_of
+from tests.interrupting import stopped_before
+from tests.tables import sorted_rows
 
 
 def test_append_creates_the_table_and_matches_columns_by_name(spark, warehouse):
@@ -51,7 +52,20 @@ def test_a_draft_that_was_overtaken_is_refused(spark, warehouse):
     assert table.read().count() == spark.table(table.name).count() == 2
 
 
-def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
+def test_a_swap_that_stopped_is_never_read_half_done_and_can_be_finished(spark, tmp_path):
+    table = Warehouse(spark, "swapping", str(tmp_path / "a warehouse")).table("numbers")
+    table.replace(spark.range(6, numPartitions=3))
+    replaced = read_for_change(table).where("id = 2")
+    with stopped_before("finish_swap", "numbers"):
+        change_rows(table, spark.range(9, 10), replaced)
+    with pytest.raises(RuntimeError, match="being swapped"):
+        table.read()
+    table.finish_swap()
+    assert sorted_rows(table.read()) == sorted_rows(spark.table(table.name)) == [(0,), (1,), (3,), (4,), (5,), (9,)]
+
+
+def test_replacing_partitions_leaves_the_others_alone_and_unlisted(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(type(spark.catalog), "recoverPartitions")
     table = warehouse.table("months")
     table.replace_partitions(spark.sql("VALUES (1, 'a'), (2, 'b'), (NULL, 'c') AS (month, text)"), ["month"])
     table.replace_partitions(spark.sql("VALUES (2, 'new') AS (month, text)"), ["month"])
@@ -98,35 +112,3 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(session("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session("yarn", {}))
-
-
-def test_a_database_returns_rows_unchanged_and_appending_doubles_them(spark):
-    extreme = {"job": "É " * 20_000, "cc_num": 2**63 - 1, "amt": "-99999999.99", "unix_time": 10**12}
-    rows = staging_of(spark, {}, {}, extreme, {"job": "", "city": None, "unix_time": None})
-    database = Database.embedded(spark)
-    assert [database.append(rows, "staged"), database.append(rows, "staged")] == [4, 4]
-    assert sorted_rows(database.read(spark, "staged", "unix_time", 0, 100)) == sorted_rows(rows.union(rows))
-
-
-def test_rows_that_a_retried_task_sends_twice_reach_the_database_table_once(spark, monkeypatch):
-    database, write, sent_twice = Database.embedded(spark), Database._write, []
-
-    def write_again_once(self, rows, table, **options):
-        write(self, rows, table, **options)
-        if self.count(spark, table) and not sent_twice:
-            sent_twice.append(table)
-            write(self, spark.range(2), table)
-
-    monkeypatch.setattr(Database, "_write", write_again_once)
-    assert database.append(spark.range(5), "numbers") == 5
-    assert sorted_rows(database.read(spark, "numbers", "id", 0, 5)) == sorted_rows(spark.range(5))
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        database.count(spark, sent_twice[0])
-
-
-def test_an_unreachable_database_fails_before_rows_are_read_and_hides_credentials(spark):
-    # The address and the password are made up for the test.
-    database = Database("jdbc:nowhere:cards", {"password": "made-up"})
-    with pytest.raises(Py4JJavaError, match="No suitable"):
-        database.append(spark.range(1).where(F.raise_error("rows were read").isNull()), "staged")
-    assert "made-up" not in repr(database)

@@ -1,16 +1,20 @@
 """Each stream gets late rows, and is stopped after a batch is written but before Spark has recorded it."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardlens.plans.imports import REJECTED_LINES_TABLE
+from cardlens.plans.imports import REJECTED_LINES_TABLE, import_deliveries
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.star import require_sound_keys
-from cardlens.schema import FACT_TABLE, STAGING_TABLE
+from cardlens.schema import DATE_TABLE, FACT_TABLE, STAGING_TABLE
 from cardlens.sources.warehouse import Table
 from cardlens.star.model import Star
 from cardlens.streaming import deduplication, loading, monitors, sinks
-from cardlens.streaming.inputs import watch_deliveries, watch_staging
+from cardlens.streaming.inputs import replay_staging, watch_deliveries, watch_staging
 from cardlens.streaming.queries import stream_hourly_kpis
 from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of, star_of
 
@@ -60,6 +64,15 @@ def test_each_file_is_imported_once(spark, warehouse, tmp_path, run):
         assert sorted(path.rsplit("/")[-1] for path in sources) == ["copy.csv", "first.csv"]
 
 
+def test_stream_and_batch_imports_share_their_tables(spark, warehouse, tmp_path, run):
+    (tmp_path / "one.csv").write_text("\n".join([HEADER, csv_line(), ","]))
+    tables = [warehouse.table(name) for name in (STAGING_TABLE, REJECTED_LINES_TABLE)]
+    import_deliveries(str(tmp_path), *tables)
+    run(lambda: loading.import_deliveries(watch_deliveries(spark, str(tmp_path)), warehouse))
+    import_deliveries(str(tmp_path), *tables)
+    assert spark.table(tables[0].name).count() == 3
+
+
 def test_members_of_a_streamed_star_keep_their_ids(warehouse, feed):
     feed(loading.load_star, {}, {"street": None})
     first_customers = rows_of(Star.stored_in(warehouse).customers)
@@ -107,6 +120,38 @@ def test_a_late_row_joins_two_bursts(warehouse, feed):
     assert rows_of(bursts.read()) == [(1, "2019-03-10 01:40:00", "2019-03-10 03:20:00", 7, "70.00")]
 
 
+def test_a_burst_of_many_days_grows_in_its_middle_and_at_both_ends(warehouse, feed):
+    def after(minutes):
+        return {"trans_datetime": str(datetime(2019, 3, 1) + timedelta(minutes=minutes)), "trans_num": str(minutes)}
+
+    feed(monitors.track_card_bursts, *map(after, range(0, 7201, 30)), after(7260))
+    feed(monitors.track_card_bursts, after(4321), after(7230), stop_after="card_bursts_revisions")
+    feed(monitors.track_card_bursts, after(-30))
+    expected = [(1, "2019-02-28 23:30:00", "2019-03-06 01:00:00", 245, "10.00")]
+    assert rows_of(monitors.burst_table(warehouse).read()) == expected
+    monitors.burst_table(warehouse).compact()
+    assert rows_of(monitors.burst_table(warehouse).read()) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (monitors.track_card_bursts, ["card_activity", "card_bursts_revisions"]),
+        (monitors.track_fraud_spikes, ["merchant_activity", "merchant_fraud_spikes_revisions"]),
+        (loading.load_star, [DATE_TABLE]),
+    ],
+    ids=["bursts", "spikes", "star"],
+)
+def test_a_batch_with_a_very_late_row_does_not_read_the_days_in_between(warehouse, feed, job, history):
+    feed(job, *(at(clock, is_fraud=1) for clock in ("10:00", "10:10", "10:20")))
+    for name in history:
+        assert (paths := warehouse.table(name).read().inputFiles())
+        for path in paths:
+            # This damage is made up for the test: a batch that reads the file fails.
+            Path(urlparse(path).path).write_text("not Parquet")
+    feed(job, {"trans_datetime": "2019-01-05 12:00:00"}, {"trans_datetime": "2019-03-12 12:00:00"})
+
+
 def test_late_genuine_rows_withdraw_a_spike(warehouse, feed):
     spikes = monitors.spike_table(warehouse)
     feed(monitors.track_fraud_spikes, at("05:00", is_fraud=1), at("05:59", is_fraud=1))
@@ -147,3 +192,19 @@ def test_a_stream_that_lost_its_checkpoint_does_not_overwrite_old_batches(spark,
 def test_a_table_of_many_files_is_replayed_whole(spark, tmp_path):
     staging_of(spark, *[{}] * 40).repartition(5).write.parquet(str(tmp_path / f"{STAGING_TABLE}.parquet"))
     assert column_of(stream_hourly_kpis(spark, str(tmp_path)), "txns") == [40]
+
+
+@pytest.mark.parametrize("stored_files", [1, 5])
+def test_a_replay_stops_and_resumes_in_bounded_batches(spark, warehouse, tmp_path, monkeypatch, stored_files):
+    monkeypatch.setattr("cardlens.streaming.inputs.BATCH_BYTES", 1)
+    staging_of(spark, *[{}] * 40).repartition(stored_files).write.parquet(str(tmp_path / "staged"))
+    runs = []
+
+    def job(stream):
+        runs.append([])
+        checkpoint = warehouse.job_folder("counting")
+        return sinks.start_stream(stream, lambda batch, _: runs[-1].append(batch.count()), checkpoint, every=None)
+
+    replay_staging(spark.read.parquet(str(tmp_path / "staged")), job)
+    assert [len(batches) for batches in runs] == [stored_files] * 3
+    assert sum(map(sum, runs)) == 40
