@@ -19,7 +19,6 @@ from cardlens.star.model import Star
 def spend_anomalies(star: Star, sigmas: float = SIGMAS, min_history: int = 10) -> DataFrame:
     """Facts more than ``sigmas`` deviations above what the same customer spent at strictly earlier times."""
     facts = star.dated_facts().where(all_present("customer_id", "amount"))
-    facts = materialize(facts.select("transaction_id", "customer_id", "full_date", "amount", "is_fraud"))
     seconds = facts.groupBy("customer_id", "full_date").agg(*moment_sums(), F.max("amount").alias("highest"))
     prior = {f"prior_{name}": F.col(f"running_{name}") - F.col(name) for name in MOMENT_COLUMNS}
     histories = with_running_sums(seconds, ["customer_id"], ["full_date"], MOMENT_COLUMNS).withColumns(prior)
@@ -28,8 +27,9 @@ def spend_anomalies(star: Star, sigmas: float = SIGMAS, min_history: int = 10) -
     history = Moments.from_columns("prior_")
     comparable = (history.count >= min_history) & history.varies()
     flagged = histories.where(comparable & history.is_beyond(F.col("highest"), sigmas))
-    second = ["customer_id", "full_date"]
-    judged = lookup(facts, materialize(flagged.select(*second, *prior)), second)
+    flagged = materialize(flagged.select("customer_id", "full_date", *prior))
+    keyed = materialize(lookup(star.dates.select("date_id", "full_date"), flagged, "full_date"))
+    judged = lookup(star.facts, keyed, ["customer_id", "date_id"], hot=star.hot_keys)
     return judged.where(history.is_beyond(F.col("amount"), sigmas)).select(
         "transaction_id",
         "customer_id",
@@ -50,7 +50,8 @@ def fraud_episodes(star: Star, gap: int = 48 * HOUR) -> DataFrame:
     episodes = with_session_span(slots, "customer_id").withColumnRenamed("session_no", "episode_no")
 
     # An episode has fraud in every slot that it reaches, so this join finds all the facts inside it.
-    inside = lookup(facts.withColumn("slot", slot_of(F.col("full_date"), gap)), episodes, ["customer_id", "slot"])
+    slotted = facts.withColumn("slot", slot_of(F.col("full_date"), gap))
+    inside = lookup(slotted, materialize(episodes), ["customer_id", "slot"])
     return (
         inside.where(F.col("full_date").between(F.col("first_ts"), F.col("last_ts")))
         .groupBy("customer_id", "episode_no", "first_ts", "last_ts")
@@ -76,7 +77,7 @@ def compromised_merchants(star: Star, horizon: int = 30 * DAY, min_victims: int
     next_slot = fraud_slots.select(
         "customer_id", (F.col("slot") - 1).alias("slot"), F.col("first_ts").alias("next_fraud")
     )
-    frauds_ahead = this_slot.join(next_slot, ["customer_id", "slot"], "full")
+    frauds_ahead = materialize(this_slot.join(next_slot, ["customer_id", "slot"], "full"))
 
     visits = facts.where(is_genuine()).withColumn("slot", slot_of(time, horizon))
     suspect_time = F.when((F.col("last_fraud") > time) | (F.col("next_fraud") <= time + duration(horizon)), time)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.row_rules import all_present
 from cardlens.models.features import transaction_traits
-from cardlens.operators.joins import lookup
+from cardlens.operators.joins import HotKeys, lookup
 from cardlens.operators.spelling import same_text
 from cardlens.sources.scratch import materialize
 from cardlens.star.model import Star
@@ -23,7 +23,7 @@ def anomaly_scores(star: Star) -> DataFrame:
     """
     cell = F.struct("category", *ASPECTS.values()).alias("cell")
     traits = _with_pace(materialize(transaction_traits(star).drop("is_fraud", "age_decade")))
-    facts = materialize(traits.select("transaction_id", "amount", cell))
+    facts = traits.select("transaction_id", "amount", cell)
     # Traits are binned, so a category has a bounded number of cells however many facts it has.
     cells = facts.groupBy("cell").count().select("cell", "cell.*", "count")
     cells = materialize(cells.withColumn("category", F.min("category").over(same_text("category"))))
@@ -38,7 +38,7 @@ def anomaly_scores(star: Star) -> DataFrame:
     scored = scored.fillna(0.0, parts).select(
         "cell", "category", sum(map(F.col, parts)).alias("score"), strongest["name"].alias("main_reason"), *parts
     )
-    return lookup(facts, materialize(scored), "cell").drop("cell")
+    return lookup(facts, materialize(scored), "cell", hot=HotKeys(cells, "transaction_id", "count")).drop("cell")
 
 
 def _with_pace(traits: DataFrame) -> DataFrame:
@@ -47,7 +47,10 @@ def _with_pace(traits: DataFrame) -> DataFrame:
     days = dated.where(all_present("customer_id", "day")).groupBy("customer_id", "day").count()
     times_usual = F.round(F.col("count") / F.avg("count").over(Window.partitionBy("customer_id")))
     pace = F.ceil(F.log2(F.greatest(times_usual, F.lit(1)))).alias("pace_bin")
-    return lookup(dated, days.select("customer_id", "day", pace), ["customer_id", "day"], "left")
+    # Few days are busy, so only those are stored and joined.
+    busy = materialize(days.select("customer_id", "day", pace).where(F.col("pace_bin") > 0))
+    paced = lookup(dated, busy, ["customer_id", "day"], "left", HotKeys(dated, "transaction_id"))
+    return paced.withColumn("pace_bin", F.when(all_present("customer_id", "day"), F.zeroifnull("pace_bin")))
 
 
 def _rows_where(known: Column, *within: str) -> Column:

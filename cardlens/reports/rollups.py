@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.bands import amount_band
 from cardlens.functions.exact import percentage, ratio
-from cardlens.functions.risk import fraud_loss
+from cardlens.functions.risk import fraud_loss, is_fraud
 from cardlens.functions.times import HOUR, slot_of
+from cardlens.operators.joins import is_small
 from cardlens.operators.spelling import merge_spellings
 from cardlens.schema import AMOUNT, MONEY
 from cardlens.session import run_together
@@ -34,6 +35,18 @@ def fact_totals() -> list[Column]:
     ]
 
 
+def _own_totals() -> list[Column]:
+    """``TOTALS`` of a single fact."""
+    amount = F.col("amount")
+    return [
+        F.lit(1).alias("txns"),
+        amount.isNotNull().cast("int").alias("amounts"),
+        amount.alias("revenue"),
+        F.col("is_fraud").alias("frauds"),
+        F.zeroifnull(F.when(is_fraud(), amount)).alias("fraud_loss"),
+    ]
+
+
 def added_totals() -> list[Column]:
     """Aggregates giving ``TOTALS`` from rows that have them."""
     return [F.sum(name).alias(name) for name in TOTALS]
@@ -95,9 +108,18 @@ class Rollups:
 
     @cached_property
     def by_time(self) -> DataFrame:
-        """Totals with their calendar fields, for spans from ``first_ts`` to ``last_ts`` within one hour."""
+        """Totals with their calendar fields, for spans from ``first_ts`` to ``last_ts`` within one hour.
+
+        Few facts share a second. So where the time dimension can be broadcast, facts are not totalled before they
+        meet it, and only the report's own few groups are shuffled.
+        """
+        dates = self.star.dates
+        if is_small(dates):
+            timed = self.star.facts.select("date_id", *_own_totals()).join(F.broadcast(dates), "date_id")
+        else:
+            timed = self._per("date_id").join(dates, "date_id")
         span = [F.col("full_date").alias("first_ts"), F.col("full_date").alias("last_ts")]
-        return self._per("date_id").join(self.star.dates, "date_id").select(*CALENDAR, *span, *TOTALS)
+        return timed.select(*CALENDAR, *span, *TOTALS)
 
     @cached_property
     def by_amount_band(self) -> DataFrame:
