@@ -5,12 +5,12 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from cardlens.plans import ad_hoc, end_to_end, imports, merge, publish, refresh, repair, typed_star
+from cardlens.plans import ad_hoc, archiving, end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BATCH_ROWS, BatchLoad
 from cardlens.plans.export import CHUNK_ROWS, ChunkedExport
 from cardlens.quality.star import BrokenStarError, require_sound_keys, star_row_counts
@@ -36,6 +36,8 @@ STREAMS = {
 
 _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the tables"},
+    "archive": {"help": "the folder of the archive star"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "facts before this day or time are moved"},
     "source": {"help": "the folder of files to read"},
     "data_dir": {"help": "a warehouse, or a folder of tables called <table>.parquet"},
     "table": {"help": "the table's name, in the warehouse and in the database"},
@@ -125,6 +127,12 @@ def repair_star(options: argparse.Namespace) -> None:
     repair.repair_facts(_warehouse(options)).groupBy("reasons").count().show(truncate=False)
 
 
+def archive_facts(options: argparse.Namespace) -> None:
+    """Move old facts, with the dimension rows that they need, to an archive star."""
+    live = _warehouse(options)
+    archiving.archive_facts(live, Warehouse(live.spark, f"{live.namespace}_archive", options.archive), options.cutoff)
+
+
 def publish_reports(options: argparse.Namespace) -> None:
     """Publish the twenty standard reports as tables."""
     warehouse = _warehouse(options)
@@ -205,6 +213,7 @@ COMMANDS = {
     "merge": (merge_staging, "warehouse --namespace --staging"),
     "check": (check_star, "warehouse --namespace"),
     "repair": (repair_star, "warehouse --namespace"),
+    "archive": (archive_facts, "warehouse archive cutoff --namespace"),
     "publish": (publish_reports, "warehouse --namespace --as-of"),
     "dashboard": (publish_dashboard, "warehouse --namespace --as-of"),
     "export": (

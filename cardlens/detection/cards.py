@@ -10,6 +10,7 @@ from cardlens.functions.text import is_any_of
 from cardlens.functions.times import DAY, HOUR, MINUTE, epoch_second, purchase_time
 from cardlens.operators.joins import lookup
 from cardlens.operators.ordered import with_previous
+from cardlens.operators.sessions import number_sessions, summarise_slots
 from cardlens.operators.spelling import respell
 from cardlens.schema import MONEY, STAGING
 from cardlens.sources.scratch import materialize
@@ -17,6 +18,9 @@ from cardlens.sources.scratch import materialize
 # Categories in which the card need not be where the merchant is.
 REMOTE_CATEGORIES = ("online_shopping", "digital_services", "travel")
 
+BURST_GAP = 30 * MINUTE
+BURST_MIN_TXNS = 3
+
 _WEEK = 7 * DAY
 
 
@@ -106,6 +110,16 @@ def impossible_travel(staging: DataFrame, min_km: float = 100, max_kmh: float =
     return hops.where((km > min_km) & (km * HOUR > F.col("gap_seconds") * max_kmh))
 
 
+def card_bursts(staging: DataFrame) -> DataFrame:
+    """Each card's runs of three or more transactions at most 30 minutes apart. A resent row counts once."""
+    timed = staging.select("cc_num", "trans_num", purchase_time())
+    transactions = timed.where(all_present(*timed.columns)).distinct()
+    slots = summarise_slots(transactions, "cc_num", "full_date", BURST_GAP, F.count("*").alias("txns"))
+    sessions = number_sessions(slots, "cc_num", BURST_GAP).groupBy("cc_num", "session_no")
+    spans = sessions.agg(F.min("first_ts").alias("first_ts"), F.sum("txns").alias("txns"))
+    return spans.where(F.col("txns") >= BURST_MIN_TXNS).drop("session_no")
+
+
 def excess_refunds(staging: DataFrame) -> DataFrame:
     """Cards that a merchant has refunded more than they paid there, a sign of refund fraud.
 

@@ -11,6 +11,7 @@ from cardlens.functions.exact import sum_or_zero
 from cardlens.functions.moments import MOMENT_COLUMNS, Moments, moment_sums, with_upper_limit
 from cardlens.functions.risk import fraud_count
 from cardlens.functions.row_rules import all_present
+from cardlens.functions.text import folded
 from cardlens.operators.joins import lookup
 from cardlens.operators.ordered import with_running_sums
 from cardlens.operators.spelling import respell, same_text
@@ -58,6 +59,13 @@ def z_score(amount: str) -> Column:
     return F.try_divide(distance, "category_stddev").alias("z_score")
 
 
+def above_baselines(staging: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The rows whose ``amt`` is beyond their category's limit in ``category_amount_stats``, with their ``z_score``."""
+    varied = baselines.where(F.col("category_stddev") > 0).withColumn("key", folded("category")).drop("category")
+    judged = lookup(staging.withColumn("key", folded("category")), varied, "key")
+    return judged.where(F.col("amt") > F.col("upper_limit")).select(*staging.columns, z_score("amt"))
+
+
 def anomalous_transactions(star: Star, sigmas: float = SIGMAS) -> DataFrame:
     """Every fact strictly more than ``sigmas`` deviations above its category's mean."""
     baselines = materialize(category_baselines(star, sigmas))

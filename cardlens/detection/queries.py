@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.detection import cards, merchants, networks, outliers, rules, victims
+from cardlens.detection import cards, merchants, networks, outliers, review, rules, victims
 from cardlens.sources.folder import REPORTING_DATE, read_staging, read_star
+from cardlens.sources.warehouse import Warehouse
 
 
 def category_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +84,21 @@ def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that a merchant has refunded more than they paid there.
 
     Refunding a card that bought nothing is a way to take money out of a till. Returns per card and merchant the
-    refunds, the money refunded and paid, and the excess.
+    refunds, the money refunded and paid, the excess, and whether any purchase was seen.
     """
     return cards.excess_refunds(read_staging(spark, data_dir))
 
 
+def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily queue of cards to review, ranked by how many detectors agree and by the money at stake.
+
+    Double charges, impossible travel, bursts and unusual amounts each raise alerts. Merging those per card and day
+    lets an investigator look at each case once, the strongest first. No fraud label is used.
+    """
+    staging, history = read_staging(spark, data_dir), read_star(spark, data_dir)
+    return review.publish_review_queue(staging, history, Warehouse.temporary(spark))
+
+
 def customer_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far above what the same customer had spent before.
 

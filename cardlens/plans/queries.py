@@ -3,7 +3,7 @@
 To keep the tables, call the job itself with a ``Warehouse`` of your own, or use the command line.
 """
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.exact import money_sum
 from cardlens.functions.risk import fraud_loss
-from cardlens.plans import end_to_end, imports, merge, publish, refresh, repair, typed_star
+from cardlens.plans import archiving, corrections, end_to_end, imports, merge, publish, refresh, repair, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.export import CHUNK_ROWS, ChunkedExport
 from cardlens.plans.monthly_summary import MonthlySummary
@@ -24,6 +24,8 @@ from cardlens.sources.folder import REPORTING_DATE, read_archive, read_staging,
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 
+ARCHIVE_CUTOFF = datetime(2019, 1, 1)
+
 _FACT_VALUES = ["transaction_id", "trans_num", "amount", "is_fraud"]
 _NAME_AND_STREET = ["first_name", "last_name", "street"]
 
@@ -201,6 +203,26 @@ def repair_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_reason.agg(F.count("*").alias("txns"), money_sum("amount").alias("revenue"), fraud_loss())
 
 
+def archive_old_facts(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the facts before a cutoff from a stored copy of the star to an archive; shows where each row then is.
+
+    Daily reports then scan only recent years, while the archive is a complete star of its own. A dimension row
+    that facts on both sides refer to is in 'both'.
+    """
+    live, archive = _stored_copy(spark, data_dir, *STAR_SCHEMAS), Warehouse.temporary(spark)
+    archiving.archive_facts(live, archive, cutoff)
+    return archiving.row_places(live, archive)
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount and label that was delivered for each transaction, with when it became and ceased to be current.
+
+    Chargebacks and amount corrections come days later. With their history the latest one wins, and what was known
+    on any earlier day can still be told.
+    """
+    return corrections.track_corrections(read_archive(spark, data_dir), Warehouse.temporary(spark))
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the star by month, then add staging's new transactions to the months they touch.
 

@@ -23,7 +23,7 @@ from cardlens.schema import COLUMN_DEFAULTS, STAGING, STAR_SCHEMAS, TEXT_LIMITS
 from cardlens.sources.sql import LOADED_LINES
 from cardlens.star import sql as star
 
-IMPORTED_STAGING = f"SELECT * EXCLUDE (file_id) FROM ({LOADED_LINES})"
+IMPORTED_STAGING = f"SELECT * EXCLUDE (file_id, line_no, delivered_at) FROM ({LOADED_LINES})"
 
 DATABASE_COPY = "SELECT * FROM staging_transactions"
 
@@ -180,6 +180,30 @@ FROM (
 )
 GROUP BY reason"""
 
+ARCHIVED_ROW_PLACES = """
+WITH judged AS (
+    SELECT f.*, coalesce(full_date < TIMESTAMP '2019-01-01', false) AS is_old
+    FROM fact_transactions f LEFT JOIN dim_date USING (date_id)
+)
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {schema.names[0]} AS row_id,
+        CASE WHEN bool_and(is_old) THEN 'archive' WHEN bool_or(is_old) THEN 'both' ELSE 'live' END AS place
+    FROM {table} LEFT JOIN judged USING ({schema.names[0]}) GROUP BY row_id"""
+    for table, schema in STAR_SCHEMAS.items()
+)
+
+TRANSACTION_VERSIONS = f"""
+SELECT trans_num, CAST(row_number() OVER w AS INTEGER) AS version_no, amt, is_fraud, file_id,
+    delivered_at AS known_from, lead(delivered_at) OVER w AS known_to, deliveries,
+    CASE WHEN version_no = 1 THEN 'new' WHEN is_fraud IS NOT DISTINCT FROM lag(is_fraud) OVER w THEN 'amount'
+        WHEN amt IS NOT DISTINCT FROM lag(amt) OVER w THEN 'label' ELSE 'both' END AS change
+FROM (
+    SELECT *, count(*) OVER version AS deliveries FROM ({LOADED_LINES}) WHERE trans_num IS NOT NULL
+    WINDOW version AS (PARTITION BY trans_num, amt, is_fraud)
+    QUALIFY row_number() OVER (version ORDER BY delivered_at, file_id, line_no) = 1
+)
+WINDOW w AS (PARTITION BY trans_num ORDER BY delivered_at, file_id, line_no)"""
+
 MONTHLY_SUMMARY = f"""
 SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, {TXNS},
     {money_sum("amount")} AS revenue, {count_of("coalesce(sum(is_fraud), 0)")} AS frauds,

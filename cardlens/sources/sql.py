@@ -22,9 +22,10 @@ def _fits(place: int, field: StructField) -> str:
 _PLACED = list(enumerate(STAGING, start=2))
 
 LOADED_LINES = f"""
-SELECT file_id, {", ".join(f"{_typed(place, field)} AS {field.name}" for place, field in _PLACED)}
+SELECT file_id, line_no, delivered_at,
+    {", ".join(f"{_typed(place, field)} AS {field.name}" for place, field in _PLACED)}
 FROM (
-    SELECT file_id, [
+    SELECT file_id, line_no, delivered_at, [
         nullif(if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw), '')
         FOR raw IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)
     ] AS fields

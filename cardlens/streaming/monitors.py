@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlens.detection.outliers import SIGMAS, category_amount_stats, z_score
+from cardlens.detection.cards import BURST_GAP, BURST_MIN_TXNS
+from cardlens.detection.outliers import SIGMAS, above_baselines, category_amount_stats
 from cardlens.functions.exact import money_sum, percentage
 from cardlens.functions.risk import fraud_count, fraud_loss
 from cardlens.functions.row_rules import all_present
-from cardlens.functions.text import folded
-from cardlens.functions.times import DAY, HOUR, MINUTE, duration, purchase_time, slot_of, slot_start
+from cardlens.functions.times import DAY, HOUR, duration, purchase_time, slot_of, slot_start
 from cardlens.operators.joins import lookup
 from cardlens.operators.sessions import summarise_slots
 from cardlens.operators.spelling import matching_ids, merge_spellings
@@ -37,9 +37,6 @@ INPUT_COLUMNS = ["trans_num", "trans_datetime", "cc_num", "merchant", "category"
 ALERTS_TABLE = "anomaly_alerts"
 BASELINES_TABLE = "anomaly_baselines"
 
-BURST_GAP = 30 * MINUTE
-BURST_MIN_TXNS = 3
-
 # A burst is stored under the day of its start, where a row within a day finds it. The few that last longer than
 # this share a folder that every batch reads.
 _LONG_BURST = 22 * HOUR
@@ -107,15 +104,12 @@ def alert_on_anomalies(
     stored = warehouse.table(BASELINES_TABLE)
     if not stored.exists():
         stored.replace(category_amount_stats(history or Star.stored_in(warehouse), sigmas))
-    varied = stored.read().where(F.col("category_stddev") > 0)
-    baselines = varied.withColumn("key", folded("category")).drop("category")
+    baselines = stored.read()
     lowest_limit = baselines.agg(F.min("upper_limit")).first()[0]
     shown = ["trans_num", "trans_datetime", "cc_num", "category", "amt"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = lookup(batch.withColumn("key", folded("category")), baselines, "key")
-        alerts = judged.where(F.col("amt") > F.col("upper_limit")).select(*shown, z_score("amt"))
-        write_batch(warehouse.table(ALERTS_TABLE), alerts, batch_id)
+        write_batch(warehouse.table(ALERTS_TABLE), above_baselines(batch, baselines), batch_id)
 
     candidates = staging.select(shown).where(F.col("amt") > F.lit(lowest_limit or 0))
     return start_stream(candidates, handle, warehouse.job_folder("anomaly_alerts"), every)

@@ -14,7 +14,7 @@ def stopped_before(method: str, table: str) -> Iterator[None]:
     original = getattr(Table, method)
 
     def stopping(self, *arguments):
-        if self.name.endswith(f".{table}"):
+        if table in (self.name, self.name.partition(".")[2]):
             raise InterruptedError
         return original(self, *arguments)
 

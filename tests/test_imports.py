@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from cardlens.plans import corrections
 from cardlens.plans.imports import import_deliveries
 from cardlens.schema import ARCHIVE_TABLE
 from cardlens.sources.deliveries import archived_file_id, restore_files
@@ -87,3 +88,12 @@ def test_a_file_that_spark_hides_is_reported(staging, quarantine, tmp_path):
         (tmp_path / name).write_text(f"{HEADER}\n{csv_line()}")
     assert import_deliveries(str(tmp_path), staging, quarantine) == (1, 1)
     assert sorted_rows(quarantine.read(), "source_file", "reason") == [(f"file:{tmp_path}/late/_b.csv", "hidden_file")]
+
+
+def test_the_latest_correction_is_current_and_a_resent_line_does_not_undo_it(spark, warehouse):
+    changes = [{}, {"amt": 12}, {"amt": 12, "is_fraud": 1}, {"amt": None, "job": "pilot"}, {}, {"trans_num": None}]
+    archive = table_of(spark, ARCHIVE_TABLE, archive_lines({1: [HEADER, *(csv_line(**change) for change in changes)]}))
+    versions = sorted_rows(corrections.track_corrections(archive, warehouse), "version_no", "change", "deliveries")
+    assert versions == [(1, "new", 2), (2, "amount", 1), (3, "label", 1), (4, "both", 1)]
+    assert sorted_rows(warehouse.table(corrections.CURRENT_TABLE).read(), "amt", "job") == [(None, "pilot")]
+    assert column_of(warehouse.table(corrections.UNUSABLE_LINES_TABLE).read(), "reason") == ["no_number"]

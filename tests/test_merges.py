@@ -1,6 +1,11 @@
 """Jobs that change stored tables, each stopped midway or run twice."""
 
+from datetime import datetime
+
+import pytest
+
 from cardlens.plans import merge
+from cardlens.plans.archiving import archive_facts
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.monthly_summary import MonthlySummary
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
@@ -148,6 +153,24 @@ def test_facts_that_become_equal_by_a_repair_count_once_and_a_second_repair_writ
     assert sound_files < repaired_files == set(fact.read().inputFiles())
 
 
+@pytest.mark.parametrize("stop_at", [FACT_TABLE, CUSTOMER_TABLE])
+def test_archiving_that_stopped_before_a_removal_loses_and_doubles_nothing(spark, warehouse, stop_at):
+    def ids(star):
+        return [sorted(row[0] for row in star.table(name).read().collect()) for name in STAR_SCHEMAS]
+
+    live, cutoff = stored_star(spark), datetime(2019, 2, 1)
+    with stopped_before("swap", live.table(stop_at).name):
+        archive_facts(live, warehouse, cutoff)
+    archive_facts(live, warehouse, cutoff)
+    assert ids(warehouse) == [[7, 9], [1], [1, 2], [1, 2]]
+    assert ids(live) == [[2**40], [1], [3], [3]]
+
+    live.table(DATE_TABLE).append(warehouse.table(DATE_TABLE).read())
+    live.table(FACT_TABLE).append(table_of(spark, FACT_TABLE, [{"transaction_id": 1, "date_id": 1}]))
+    with pytest.raises(ValueError, match="other facts under the ids"):
+        archive_facts(live, warehouse, cutoff)
+
+
 def test_the_summary_rewrites_only_touched_months_and_counts_nothing_twice(spark, warehouse):
     star = star_of(spark, {"at": "2019-01-05"}, {"at": "2019-02-05"})
     staging = staging_of(
