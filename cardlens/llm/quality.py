@@ -17,7 +17,7 @@ from cardlens.llm.documents import bounded_sample
 from cardlens.llm.text_statistics import STATISTICS, text_statistics
 from cardlens.llm.workers import from_texts, matrix_rows
 
-# The shrinkages that are tried, strongest first, so that a tie goes to the steadier model.
+# The shrinkages that are tried, strongest first.
 POOLING = (0.95, 0.8, 0.5, 0.2)
 SPHERING = (0.1, 0.03, 0.01)
 
@@ -91,9 +91,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10
     examples = examples.toArrow().sort_by("doc_id")
     statistics = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     marks = examples["label"].to_numpy().astype(int)
-
-    best = min(product(POOLING, SPHERING), key=lambda shrinkage: _validation_errors(statistics, marks, *shrinkage))
-    return QualityModel.estimate(statistics, marks, *best)
+    return QualityModel.estimate(statistics, marks, *_choose_shrinkage(statistics, marks))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -118,6 +116,16 @@ def _statistics(texts: pa.Array) -> pa.Array:
     return matrix_rows(text_statistics(texts.to_pylist()))
 
 
+def _choose_shrinkage(statistics: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The strongest shrinkage whose errors are within two standard errors of the fewest.
+
+    Bad texts vary the most. With little shrinkage, any text that is merely unusual is therefore taken for one.
+    """
+    errors = {shrinkage: _validation_errors(statistics, labels, *shrinkage) for shrinkage in product(POOLING, SPHERING)}
+    fewest = min(errors.values())
+    return next(shrinkage for shrinkage, made in errors.items() if made <= fewest + 2 * np.sqrt(fewest + 1))
+
+
 def _validation_errors(statistics: np.ndarray, labels: np.ndarray, pooling: float, sphering: float) -> int:
     errors = 0
     for fold in range(_FOLDS):
