@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm import minhash
-from cardlens.llm.documents import document_key, with_document, without
+from cardlens.llm.documents import document_key, with_document
 from cardlens.llm.hamming_join import HammingIndex
 from cardlens.llm.link_components import components
 from cardlens.llm.workers import from_texts
@@ -76,7 +76,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     linked = materialize(_connect(nodes, docs, similarity).join(nodes.select("node", "first_id"), "node"))
-    leaders = materialize(linked.groupBy("component").agg(F.min("first_id").alias("leader"), F.count("*").alias("size")))
+    leader, size = F.min("first_id").alias("leader"), F.count("*").alias("size")
+    leaders = materialize(linked.groupBy("component").agg(leader, size))
     led = lookup(linked, leaders, "component", hot=HotKeys(leaders, "node", "size")).select("node", "leader")
     labels = nodes.join(led, "node", "left").select("set_id", F.coalesce("leader", "first_id").alias("leader"))
 
@@ -91,9 +92,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``find_near_duplicates`` keeps: the smallest id of each group."""
-    dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("key").distinct()
-    return without(docs, document_key(docs), materialize(dropped))
+    """The rows of ``docs``, unchanged, that ``find_near_duplicates`` keeps. A repeated row stays once."""
+    kept = find_near_duplicates(docs, similarity).where("kept").select("key").distinct()
+    return with_document(kept, docs).select("row.*")
 
 
 def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

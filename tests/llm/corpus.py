@@ -28,7 +28,7 @@ def prose(count: int, seed: int, lang: str = "aa") -> str:
 def junk(count: int, seed: int) -> str:
     """Shouting, a row of signs or one word over and over."""
     chosen = words(count, seed)
-    return ["!! ".join(chosen).upper(), "### ".join(chosen), " ".join(chosen[:1] * count)][seed % 3]
+    return ["!! ".join(chosen).upper(), "### ".join(chosen), " ".join(["".join(chosen[:2])] * count)][seed % 3]
 
 
 def docs_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
