@@ -75,10 +75,10 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
 
     languages = sorted(totals)
     sizes = np.array([totals[language] for language in languages], float)
-    table = counts.toArrow()
-    columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     shares = np.zeros((1 << _HASH_BITS, len(languages)), np.float32)
-    shares[table["bucket"].to_numpy(), columns] = table["count"].to_numpy() / sizes[columns]
+    for column, language in enumerate(languages):
+        table = counts.where(F.col("lang") == language).select("bucket", "count").toArrow()
+        shares[table["bucket"].to_numpy(), column] = table["count"].to_numpy() / sizes[column]
     mean = shares.sum(axis=1, keepdims=True) / max(len(languages), 1)
     relative = np.divide(shares, mean, out=np.ones_like(shares), where=mean > 0)
     return LanguageModel(languages, (1 - _SMOOTHING) * relative + _SMOOTHING, np.log(sizes))
