@@ -53,7 +53,7 @@ def signature_matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def hamming_radius(percent: int, miss_rate: float) -> int:
-    """The distance that the signatures of two sets of ``percent`` similarity exceed no more often than ``miss_rate``."""
+    """The distance that signatures of ``percent`` similar sets exceed no more often than ``miss_rate``."""
     differ, tail = 1 - percent / 100, 0.0
     for distance in range(SYMBOLS, 0, -1):
         tail += math.comb(SYMBOLS, distance) * differ**distance * (1 - differ) ** (SYMBOLS - distance)

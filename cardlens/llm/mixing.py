@@ -28,7 +28,7 @@ _EPSILON = 1e-12
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``, with the weights of ``cycle`` dealt in turn to the sources by code point, null last."""
+    """``source`` and ``weight``, with ``cycle`` dealt in turn to the sources by code point, null last."""
     sources = number_rows(docs.select("source").distinct(), "position", [F.asc_nulls_last("source")])
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))

@@ -175,7 +175,8 @@ def _date(value: Column, permutation: Permutation) -> Column:
 
     def reading(pattern: str, layout: str) -> Column:
         day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY))
-        return F.when(value.rlike(f"^{pattern}$") & day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("as")))
+        fits = value.rlike(f"^{pattern}$") & day.isNotNull()
+        return F.when(fits, F.struct(day.alias("day"), F.lit(layout).alias("as")))
 
     def rewritten(read: Column) -> Column:
         rows, width = _DAY_RADICES

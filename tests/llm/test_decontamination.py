@@ -28,7 +28,8 @@ def test_hits_equal_a_brute_force_search_across_segments_and_shards(spark, broad
 
     benchmark = benchmark_of(spark, [(number, "-".join(item).upper()) for number, item in items.items()])
     findings = find_contamination(docs_of(spark, map(" ".join, texts)), benchmark, 5, broadcast_bytes=broadcast_bytes)
-    assert by_id(findings.selectExpr("doc_id", "(n_words, hit_words, item_ids) AS hits"), "hits") == [*map(expected, texts)]
+    found = findings.select("doc_id", "n_words", "hit_words", "item_ids").collect()
+    assert sorted(found) == [(number, *expected(words)) for number, words in enumerate(texts)]
 
 
 def test_a_twentieth_of_the_words_contaminates_and_only_ascii_case_is_ignored(spark):

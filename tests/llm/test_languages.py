@@ -12,7 +12,8 @@ from tests.llm.corpus import SYLLABLES, by_id, docs_of, prose
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(lang, prose(300, seed, lang)) for lang in SYLLABLES for seed in range(10)]
-    return literal_rows(spark, [*rows, (None, prose(9, 0)), ("digits", "123"), ("aa", None)], "lang string, text string")
+    unusable = [(None, prose(9, 0)), ("digits", "123"), ("aa", None)]
+    return literal_rows(spark, rows + unusable, "lang string, text string")
 
 
 @pytest.fixture(scope="module")

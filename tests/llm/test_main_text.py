@@ -13,6 +13,7 @@ from cardlens.llm.main_text import article, extract_main_text, winning_paths
 from cardlens.sources.literals import literal_rows
 from tests.llm.corpus import by_id, prose
 
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a </a> <svg> <!-- <![ < > ' = &# x <nav> <h1>".split()
 FRAME = """<!doctype html><head><title>Site</title><style>p {{}}</style><script>x = "</p><p>no"</script></head>
 <body class="nav-open"><div id="cookieBar">We use cookies</div><header><h1>Site</h1><p>Motto</p></header>
 <div><a href=/a>Home</a> | <a href=/b>Shop</a> | <a href=/c>About</a></div>
@@ -29,8 +30,8 @@ FRAME = """<!doctype html><head><title>Site</title><style>p {{}}</style><script>
         ("<article><p>One<button>Like</button></p><form><p>Join</p></form><p hidden>No</p><p>Two</article>", "One|Two"),
         ("<article><header><h1>Title</h1></header><p>Text</p><footer>Tags</footer></article>", "Title|Text"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>f</article>", "a|b|c|d|e|f"),
-        ("<article><p><a href=x>All of it a link</a></p><p>See <a href=y>me</a>.</article>", "All of it a link|See me."),
-        ('<div><h1>Title</h1><div class="entry"><p>A rather long body of text</p></div></div>', "Title|A rather long body of text"),
+        ("<article><p><a href=x>All a link</a></p><p>See <a href=y>me</a>.</article>", "All a link|See me."),
+        ('<div><h1>Title</h1><div class="entry"><p>Quite some text</div></div>', "Title|Quite some text"),
         ("<form><div><h1>Title</h1><p>One</p><p>Two</p></div></form>", "Title|One|Two"),
         ("", ""),
     ],
@@ -40,7 +41,7 @@ def test_only_the_article_is_extracted(content, blocks):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a </a> <svg> <!-- <![ < > ' = &# x <nav> <h1>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text, _ = article(" ".join(parts), ["body>div"])
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +43,15 @@ def awkward_texts() -> list[str]:
     texts += [" ".join(ribbon[start : start + 100]) for start in range(0, 200, 5)]
     texts += [" ".join(passage + words(12, seed)) for seed in range(60)]
     texts += [" ".join(numbered), " ".join(numbered[:89]), " ".join(numbered[16:])]
-    texts += ["Two  words", "two\nWORDS ", "words two", "É", "é", "a\xa0b", "a b", "", " ", "go " * 9, "go " * 5, "go " * 4]
+    texts += ["Two  words", "two\nWORDS ", "words two", "É", "é", "a\xa0b", "a b", "", " "]
+    texts += ["go " * 9, "go " * 5, "go " * 4]
     random.Random(0).shuffle(texts)
     return texts
 
 
 def test_shingle_sets_have_the_sizes_and_overlaps_of_real_shingles():
     texts = awkward_texts()
-    hashed, real = [set(found) for found in minhash.shingle_sets(pa.array(["skipped", *texts])[1:], 5)], map(shingles_of, texts)
+    hashed, real = map(set, minhash.shingle_sets(pa.array(["skipped", *texts])[1:], 5)), map(shingles_of, texts)
     assert all(len(a & b) == len(c & d) and len(a) == len(c) for (a, c), (b, d) in combinations(zip(hashed, real), 2))
 
 
@@ -79,7 +80,8 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, chunk_errors)
 
 def test_components_are_found_when_no_task_sees_all_links(spark):
     nodes = random.Random(0).sample(range(-(2**61), 2**61), 300)
-    links = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[201:290]), *zip(nodes[290::2], nodes[291::2])]
+    chain, star = pairwise(nodes[:200]), ((nodes[200], node) for node in nodes[201:290])
+    links = [*chain, *star, *batched(nodes[290:], 2)]
     groups = defaultdict(set)
     for node, component in components(literal_rows(spark, links, "a long, b long"), links_per_task=80).collect():
         groups[component].add(node)

@@ -36,7 +36,8 @@ def texts_of(spark, texts, key="first key", restore=False):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     values = [value for examples in VALUES.values() for value in examples]
-    rows = sorted(pseudonymise(docs_of(spark, (f"😀 {value}, or «{value}»." for value in values)), "first key").collect())
+    docs = docs_of(spark, (f"😀 {value}, or «{value}»." for value in values))
+    rows = sorted(pseudonymise(docs, "first key").collect())
     found = {}
     for value, row in zip(values, rows, strict=True):
         assert {kind: row[f"n_{kind}"] for kind in FORMATS} == {kind: 2 * (value in VALUES[kind]) for kind in FORMATS}

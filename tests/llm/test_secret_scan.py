@@ -27,10 +27,12 @@ def tagger(sample):
 
 def path_scores(transitions, scores):
     """The score of every way to tag one sequence."""
-    return {
-        tags: scores[range(len(tags)), tags].sum() + sum(map(transitions.__getitem__, pairwise((OUTSIDE, *tags, OUTSIDE))))
-        for tags in product(TAGS, repeat=len(scores))
-    }
+
+    def score(tags):
+        moves = pairwise((OUTSIDE, *tags, OUTSIDE))
+        return scores[range(len(tags)), tags].sum() + sum(transitions[move] for move in moves)
+
+    return {tags: score(tags) for tags in product(TAGS, repeat=len(scores))}
 
 
 def test_viterbi_finds_the_best_of_all_paths():

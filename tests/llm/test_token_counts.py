@@ -13,7 +13,7 @@ from tokenizers.models import BPE
 from cardlens.llm import queries
 from cardlens.llm.token_counts import count_tokens
 from cardlens.llm.vocabularies import Vocabulary
-from tests.llm.corpus import by_id, docs_of, prose
+from tests.llm.corpus import docs_of, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
@@ -64,8 +64,8 @@ def test_counts_equal_the_library_however_the_join_is_split(spark, tokenizer_dir
 def test_the_sample_corpus_is_counted_exactly(spark, sample_dir, tokenizer_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = list(map(library_counter(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}"), texts))
-    found = by_id(queries.token_counts(spark, sample_dir).selectExpr("doc_id", "(n_tokens, over_limit) AS both"), "both")
-    assert found == [(count, count > 2048) for count in expected]
+    found = sorted(queries.token_counts(spark, sample_dir).collect())
+    assert [(row.n_tokens, row.over_limit) for row in found] == [(count, count > 2048) for count in expected]
 
 
 def test_a_tokenizer_whose_tokens_may_span_words_is_refused(tmp_path):
