@@ -43,8 +43,8 @@ def track_corrections(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
         CURRENT_TABLE: used.join(versions.where(F.col("known_to").isNull()), _LINE, "left_semi").select(STAGING.names),
         VERSIONS_TABLE: versions.drop("line_no"),
     }
-    drafts = run_together(warehouse.spark, [partial(warehouse.table(name).draft, rows) for name, rows in tables.items()])
-    warehouse.publish(dict(zip(tables, drafts, strict=True)))
+    writes = [partial(warehouse.table(name).draft, rows) for name, rows in tables.items()]
+    warehouse.publish(dict(zip(tables, run_together(warehouse.spark, writes), strict=True)))
     return warehouse.table(VERSIONS_TABLE).read()
 
 
@@ -69,7 +69,8 @@ def _judged_lines(archive: DataFrame) -> DataFrame:
 def _with_neighbours(numbered: DataFrame) -> DataFrame:
     """Compare each version with the one before, and end it at the one after. Positions are unique, so never hot."""
     position, version_no = F.col(POSITION), F.col("running_versions")
-    ends = numbered.where(version_no > 1).select((position - 1).alias(POSITION), F.col("delivered_at").alias("known_to"))
+    later = numbered.where(version_no > 1)
+    ends = later.select((position - 1).alias(POSITION), F.col("delivered_at").alias("known_to"))
     ended = numbered.join(ends, POSITION, "left")
     superseded = ended.where(F.col("known_to").isNotNull())
     earlier = superseded.select((position + 1).alias(POSITION), F.struct(_VALUES).alias("before"))

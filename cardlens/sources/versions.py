@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cardlens.sources.columns import Columns
 from cardlens.sources.literals import literal_rows
 
 _LAYOUTS = "_layouts"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
 
@@ -74,6 +76,12 @@ class Version:
         """A writer of ``rows`` in this version's columns and partitioning."""
         return self.columns.conform(rows).write.partitionBy(self.partition_by)
 
+    def partition_of(self, file: str) -> tuple[str | None, ...]:
+        """The partition values in the path of a data file; none if it is not in this version."""
+        folders = file.removeprefix(f"{self.path}/").split("/")[:-1] if file.startswith(f"{self.path}/") else []
+        values = (unquote(folder.partition("=")[2]) for folder in folders)
+        return tuple(None if value == _NULL_PARTITION else value for value in values)
+
     def definition(self) -> str:
         """The columns, format and partitioning as they stand in ``CREATE TABLE``."""
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""

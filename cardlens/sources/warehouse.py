@@ -148,13 +148,14 @@ class Table:
         version = self.version()
         if not files.exists(self.spark, version.pending_moves):
             return
-        for source, target in json.loads(files.read_text(self.spark, version.pending_moves)).items():
+        moves = json.loads(files.read_text(self.spark, version.pending_moves))
+        self.register()
+        self._list_partitions(version, set(map(version.partition_of, moves.values())))
+        for source, target in moves.items():
             if files.exists(self.spark, source):
                 files.make_folder(self.spark, target.rpartition("/")[0])
                 files.move(self.spark, source, target)
-        self.register()
-        # Swapped rows keep their partition, and added ones have none.
-        self._list_partitions(version, [[None] * len(version.partition_by)])
+        self.spark.catalog.refreshTable(self.name)
 
     def register(self) -> None:
         """List the stored table in the catalog, or bring its entry up to date."""

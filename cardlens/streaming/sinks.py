@@ -75,8 +75,10 @@ def stored_batches(table: Table) -> list[int]:
     """The batches that have rows in ``table``, in order. They are listed from its folders, without a scan."""
     if not table.exists() or BATCH_ID not in (version := table.version()).partition_by:
         return []
-    names = files.names_below(table.spark, version.path, version.partition_by.index(BATCH_ID))
-    return sorted({int(name.rpartition("=")[2]) for name in names})
+    folders = [version.path]
+    if _period_column(version.partition_by):
+        folders = [f"{version.path}/{name}" for name in files.names_in(table.spark, version.path)]
+    return sorted({batch for folder in folders for batch in partition_numbers(table.spark, folder, BATCH_ID)})
 
 
 def batches_before(table: Table, batch_id: int) -> list[int]:
@@ -106,7 +108,7 @@ def compact(table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows:
     batches = stored_batches(table)
     if len(batches) > 2:
         settled = _in_batch(keep(read_before(table, batches[-1])), batches[-2])
-        rows = table.read().where(F.col(BATCH_ID) == batches[-1]).unionByName(settled)
+        rows = table.read().where((F.col(BATCH_ID) == batches[-1]) | F.col(BATCH_ID).isNull()).unionByName(settled)
         table.rewrite(rows.hint("rebalance", *_period_column(rows.columns)))
 
 
