@@ -27,16 +27,19 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark an element as boilerplate, or as the article.
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
+    "discussion disqus foot footer ftr gdpr hdr header login masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pagination popular popup promo rail recommended related replies reply respond search share "
+    "sharing side sidebar signup skip social sponsor sponsored subscribe teaser toolbar topbar topnav trending "
     "widget".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 # What a container's text is worth to the container around it.
 _DECAY = 0.6
+# The factor for the innermost container that has both a headline and other text.
+_HEADLINE_BONUS = 2.0
 _PATH_STEPS = 6
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
 
@@ -75,6 +78,8 @@ class Element:
     essential: bool = False
     dropped: bool = False
     has_headline: bool = False
+    is_headed: bool = False
+    holds_headed: bool = False
     paragraphs: int = 0
     links: int = 0
     link_chars: int = 0
@@ -83,7 +88,7 @@ class Element:
 
     @property
     def score(self) -> float:
-        return self.weight * self.traits.bonus
+        return self.weight * self.traits.bonus * (_HEADLINE_BONUS if self.is_headed else 1)
 
     @property
     def path(self) -> str:
@@ -105,7 +110,7 @@ class Outline:
         self._open = [("body", self.elements[0], False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = False
+        self._in_link = self._after_break = False
 
         parts = _MARKUP.split(html)
         self._text(parts[0])
@@ -137,10 +142,11 @@ class Outline:
         return "\n\n".join(text for _, text in blocks)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
+        elif tag == "br":
+            self._pieces.append(" ")
+            self._after_break = True
         elif tag in INLINE_TAGS:
             self._start_inline(tag, attributes)
         elif tag not in VOID_TAGS and tag not in ("html", "head", "body") and not self._n_open["svg"]:
@@ -185,6 +191,7 @@ class Outline:
     def _text(self, text: str) -> None:
         _, element, muted = self._open[-1]
         if not muted:
+            self._after_break &= text.isspace()
             self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             # The signs that part a menu's links are not counted as its text.
             if self._in_link or any(map(str.isalnum, text)):
@@ -206,7 +213,10 @@ class Outline:
             element.paragraphs += element.tag == "p"
             element.essential |= _is_the_article(element)
             element.dropped = not element.essential and _is_boilerplate(element)
+            if element.tag in CONTAINER_TAGS and element.has_headline and not element.holds_headed:
+                element.is_headed = element.holds_headed = element.end - element.first > 1
             if not element.dropped:
+                parent.holds_headed |= element.holds_headed
                 parent.essential |= element.essential
                 parent.has_headline |= element.has_headline
                 parent.paragraphs += element.paragraphs
@@ -222,8 +232,9 @@ def _is_the_article(element: Element) -> bool:
     """Whether the element, and all around it, must stay even if named like boilerplate."""
     if element.tag == "main":
         return True
+    is_named = element.paragraphs > 0 and element.traits.bonus > 1 and not element.traits.boilerplate
     is_long = element.paragraphs > 1 and element.tag not in FRAME_TAGS
-    return element.has_headline and (element.tag == "article" or is_long)
+    return element.has_headline and (element.tag == "article" or is_named or is_long)
 
 
 def _is_boilerplate(element: Element) -> bool:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cardlens.llm import queries
 from cardlens.llm.main_text import article, extract_main_text, winning_paths
 from cardlens.sources.literals import literal_rows
-from tests.llm.corpus import by_id, prose
+from tests.llm.corpus import by_id, prose, words
 
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a </a> <svg> <!-- <![ < > ' = &# x <nav> <h1>".split()
 FRAME = """<!doctype html><head><title>Site</title><style>p {{}}</style><script>x = "</p><p>no"</script></head>
@@ -33,6 +33,8 @@ FRAME = """<!doctype html><head><title>Site</title><style>p {{}}</style><script>
         ("<article><p><a href=x>All a link</a></p><p>See <a href=y>me</a>.</article>", "All a link|See me."),
         ('<div><h1>Title</h1><div class="entry"><p>Quite some text</div></div>', "Title|Quite some text"),
         ("<form><div><h1>Title</h1><p>One</p><p>Two</p></div></form>", "Title|One|Two"),
+        ('<div class="content-sidebar"><div class="post"><h1>Title</h1><p>One</p></div></div>', "Title|One"),
+        ("<table><tr><td>One<br>line<br> <br>Two</table>", "One line|Two"),
         ("", ""),
     ],
 )
@@ -70,6 +72,22 @@ def test_the_host_outvotes_a_page_whose_teaser_is_longer_than_its_article(spark,
     assert by_id(extract_main_text(pages, paths), "text") == expected
 
 
+def test_a_template_with_meaningless_names_is_learned_from_its_pages(spark):
+    def page(number):
+        links = "".join(f'<li><a href="/{word}">{word}</a>' for word in words(6, 0))
+        remarks = "".join(f'<div class="k"><p>{prose(25, 100 * number + n)}</p></div>' for n in range(3))
+        return (
+            f'<div class="q"><ul>{links}</ul></div><div class="v">{prose(20, 0)}</div><div class="w">'
+            f'<div class="x"><h1>Title</h1><p>{prose(10 * number, number)}</p></div>'
+            f'<div class="y">{remarks}</div><div class="z">{prose(30, 1)}</div></div>'
+        )
+
+    rows = [(number, "https://blog.example/", page(number)) for number in range(1, 21)]
+    pages = literal_rows(spark, rows, "page_id long, url string, html string")
+    expected = [f"Title\n\n{prose(10 * number, number)}" for number in range(1, 21)]
+    assert by_id(extract_main_text(pages, winning_paths(pages)), "text") == expected
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def blocks_of(html):
         inside = html.partition("<article>")[2].partition("</article>")[0]
