@@ -26,8 +26,8 @@ NGRAM_LENGTHS = (1, 2, 4)
 
 _HASH_BITS = 18
 _HASH_BASE = np.uint32(0x9E3779B1)
-# The share of each language's distribution that is borrowed from the mean of all, so no n-gram is impossible.
-_SMOOTHING = 0.01
+# Each language borrows at least this share of its distribution from the mean of all, so no n-gram is impossible.
+_MIN_BORROWED = 1e-4
 # A language is tried out with this share of the mixture.
 _TRIAL_SHARE = 0.01
 _TOLERANCE = 1e-3
@@ -76,12 +76,16 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
     languages = sorted(totals)
     sizes = np.array([totals[language] for language in languages], float)
     shares = np.zeros((1 << _HASH_BITS, len(languages)), np.float32)
+    borrowed = np.zeros(len(languages), np.float32)
     for column, language in enumerate(languages):
         table = counts.where(F.col("lang") == language).select("bucket", "count").toArrow()
-        shares[table["bucket"].to_numpy(), column] = table["count"].to_numpy() / sizes[column]
+        buckets, seen = (values.to_numpy() for values in table.columns)
+        shares[buckets, column] = seen / sizes[column]
+        # The share of n-grams that were seen once estimates the share of unseen ones (Good, 1953).
+        borrowed[column] = max(np.count_nonzero(seen == 1) / sizes[column], _MIN_BORROWED)
     mean = shares.sum(axis=1, keepdims=True) / max(len(languages), 1)
     relative = np.divide(shares, mean, out=np.ones_like(shares), where=mean > 0)
-    return LanguageModel(languages, (1 - _SMOOTHING) * relative + _SMOOTHING, np.log(sizes))
+    return LanguageModel(languages, (1 - borrowed) * relative + borrowed, np.log(sizes))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1.0) -> DataFrame:
