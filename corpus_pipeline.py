@@ -2,9 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds
 ``documents``, ``labels`` and ``benchmark``. It returns rows of its input with all their columns unchanged, whatever
-those are called, and no rows for an empty input. A null text counts as empty throughout.
+those are called, and no rows for an empty input. A null text counts as empty, long texts are judged whole, and rows
+without an id are judged like any other. Repeated rows share their fate unless a stage says otherwise.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.llm.decontamination import drop_contaminated, find_contamination
@@ -13,11 +16,12 @@ from cardlens.llm.mixing import apply_mix, plan_mix, repeating_weights
 from cardlens.llm.near_duplicates import drop_near_duplicates
 from cardlens.llm.quality import drop_low_quality
 from cardlens.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_model, read_table
+from cardlens.session import build_session
 from cardlens.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the classifier accepts. Each is judged by its text alone, with or without an id."""
+    """Keep the rows that the classifier accepts. Each is judged by its text alone."""
     return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY)
 
 
@@ -27,7 +31,10 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked at 80% of its five-word shingles. Wordless texts stay."""
+    """Keep the smallest id of each group that is linked at 80% of its five-word shingles.
+
+    Wordless texts link with nothing and stay. Repeated rows become one.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -56,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
