@@ -5,11 +5,11 @@ errors. So each signature enters one bucket per chunk and choice of e places to
 within the radius is certain to share a bucket.
 
 Buckets may be huge, so pairs are never written out. Nodes are dealt into blocks instead, and the join tells each
-node which other blocks hold a partner for it.
+node which other blocks hold a partner for it. A pair counts only in the first bucket that it shares.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +42,15 @@ class HammingIndex:
     buckets: DataFrame
     hot: HotKeys
     radius: int
+    layout: list[list[int]]
 
     @classmethod
     def build(cls, nodes: DataFrame, radius: int, chunk_errors: int) -> "HammingIndex":
         """Index a stored table with a unique integer ``node`` and its ``signature``."""
-        members = materialize(_in_shared_buckets(_bucket_entries(nodes, radius, chunk_errors)))
+        layout = probes(radius, chunk_errors)
+        members = materialize(_in_shared_buckets(_bucket_entries(nodes, layout, chunk_errors)))
         buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub")))
-        return cls(members, buckets, HotKeys(buckets, spread_by="node", counted_in="size"), radius)
+        return cls(members, buckets, HotKeys(buckets, spread_by="node", counted_in="size"), radius, layout)
 
     def members_with(self, buckets: DataFrame) -> DataFrame:
         """The members of ``buckets``, with the columns of those."""
@@ -82,24 +84,29 @@ class HammingIndex:
             F.greatest("cell", "met").alias("high"),
             *("cell", "node", "component", "block", "signature"),
         )
-        radius = self.radius
+        radius, layout = self.radius, self.layout
 
         def compare(meeting: pa.Table) -> pa.Table:
-            return _partner_blocks(meeting, radius)
+            return _partner_blocks(meeting, radius, layout)
 
-        return meetings.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, other_block long").distinct()
+        found = meetings.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, blocks array<long>")
+        merged = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
+        return found.groupBy("node").agg(merged).select("node", F.explode("blocks").alias("other_block"))
 
 
-def _bucket_entries(nodes: DataFrame, radius: int, chunk_errors: int) -> DataFrame:
+def _bucket_entries(nodes: DataFrame, layout: list[list[int]], chunk_errors: int) -> DataFrame:
+    """Each node's buckets. The remainder of a bucket by the number of probes tells which probe it is for."""
+
     def in_bytes(field: int) -> Column:
         return F.col("probe")[field] * SYMBOL_TYPE.itemsize
 
     chunk = F.substr("signature", in_bytes(0) + 1, in_bytes(1))
     for blank in range(chunk_errors):
         chunk = F.overlay(chunk, F.lit(bytes(SYMBOL_TYPE.itemsize)), in_bytes(2 + blank) + 1)
-    listed = F.from_json(F.lit(str(probes(radius, chunk_errors))), "array<array<int>>")
+    listed = F.from_json(F.lit(str(layout)), "array<array<int>>")
     probed = nodes.select("node", "signature", F.posexplode(listed).alias("probe_no", "probe"))
-    return probed.select(F.xxhash64("probe_no", chunk).alias("bucket"), "node")
+    bucket = F.shiftright(F.xxhash64(chunk), len(layout).bit_length()) * len(layout) + F.col("probe_no")
+    return probed.select(bucket.alias("bucket"), "node")
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
@@ -112,20 +119,35 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return counted.where((F.col("company") > 1) | F.col("salt").isNotNull()).select("bucket", "node")
 
 
-def _partner_blocks(meeting: pa.Table, radius: int) -> pa.Table:
+def _partner_blocks(meeting: pa.Table, radius: int, layout: list[list[int]]) -> pa.Table:
     cells, nodes, components, blocks = (meeting[name].to_numpy() for name in ("cell", "node", "component", "block"))
-    symbols = signature_matrix(meeting["signature"]).T
     left, right = (np.flatnonzero(cells == meeting[side][0].as_py()) for side in ("low", "high"))
-
-    distances = np.zeros((len(left), len(right)), np.uint8)
-    for ours, theirs in zip(symbols.take(left, axis=1), symbols.take(right, axis=1), strict=True):
-        distances += (ours[:, None] != theirs).view(np.uint8)
+    symbols, own = signature_matrix(meeting["signature"]).T, meeting["bucket"][0].as_py() % len(layout)
+    close = _close_and_not_met(symbols.take(left, axis=1), symbols.take(right, axis=1), radius, layout, own)
     apart = (components[left, None] != components[right]) & (blocks[left, None] != blocks[right])
-    first, second = np.nonzero(apart & (distances <= radius))
+    first, second = np.nonzero(close & apart)
 
     names, block_of = np.unique(blocks, return_inverse=True)
     has_partner = np.zeros((len(nodes), len(names)), bool)
     has_partner[left[first], block_of[right[second]]] = True
     has_partner[right[second], block_of[left[first]]] = True
-    rows, columns = np.nonzero(has_partner)
-    return pa.table({"node": nodes[rows], "other_block": names[columns]})
+    rows = np.flatnonzero(has_partner.any(axis=1))
+    lists = pa.array([names[has_partner[row]] for row in rows], pa.list_(pa.int64()))
+    return pa.table({"node": nodes[rows], "blocks": lists})
+
+
+def _close_and_not_met(left: np.ndarray, right: np.ndarray, radius: int, layout: list, own: int) -> np.ndarray:
+    """For each pair of columns, whether it is within ``radius`` and matches by no probe before the ``own`` one."""
+    distances = np.zeros((left.shape[1], right.shape[1]), np.uint8)
+    has_met = np.zeros(distances.shape, bool)
+    for (start, length), numbered in groupby(enumerate(layout), key=lambda probe: probe[1][:2]):
+        misses = (left[start : start + length, :, None] != right[start : start + length, None]).view(np.uint8)
+        errors = misses.sum(axis=0, dtype=np.uint8)
+        distances += errors
+        earlier = [probe[2:] for number, probe in numbered if number < own]
+        if start < layout[own][0]:
+            has_met |= errors <= len(earlier[0])
+        else:
+            for blanks in earlier:
+                has_met |= errors == misses[blanks].sum(axis=0, dtype=np.uint8)
+    return (distances <= radius) & ~has_met
