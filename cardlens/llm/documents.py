@@ -26,7 +26,8 @@ def document_key(docs: DataFrame) -> Column:
 
     It is never null and follows from the row alone, so a task that runs again computes the same one.
     """
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(text_of(docs)).alias("fingerprint"))
+    # With the very type that it has once stored, a join on it can reuse an earlier shuffle on it.
+    return F.struct(docs["doc_id"], F.xxhash64(text_of(docs))).cast("struct<doc_id: long, fingerprint: long>")
 
 
 def without(docs: DataFrame, value: Column, unwanted: DataFrame) -> DataFrame:
