@@ -89,9 +89,11 @@ class HammingIndex:
         def compare(meeting: pa.Table) -> pa.Table:
             return _partner_blocks(meeting, radius, layout)
 
-        found = meetings.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, blocks array<long>")
-        merged = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
-        return found.groupBy("node").agg(merged).select("node", F.explode("blocks").alias("other_block"))
+        grouped = meetings.groupBy("bucket", "low", "high")
+        found = grouped.applyInArrow(compare, "block long, other_block long, node_list array<long>")
+        # No pair counts twice, so the size of two blocks bounds what is gathered for them.
+        nodes = F.array_distinct(F.flatten(F.collect_list("node_list"))).alias("nodes")
+        return found.groupBy("block", "other_block").agg(nodes).select(F.explode("nodes").alias("node"), "other_block")
 
 
 def _bucket_entries(nodes: DataFrame, layout: list[list[int]], chunk_errors: int) -> DataFrame:
@@ -131,9 +133,9 @@ def _partner_blocks(meeting: pa.Table, radius: int, layout: list[list[int]]) ->
     has_partner = np.zeros((len(nodes), len(names)), bool)
     has_partner[left[first], block_of[right[second]]] = True
     has_partner[right[second], block_of[left[first]]] = True
-    rows = np.flatnonzero(has_partner.any(axis=1))
-    lists = pa.array([names[has_partner[row]] for row in rows], pa.list_(pa.int64()))
-    return pa.table({"node": nodes[rows], "blocks": lists})
+    rows, columns = np.nonzero(has_partner)
+    trips = pa.table({"block": blocks[rows], "other_block": names[columns], "node": nodes[rows]})
+    return trips.group_by(["block", "other_block"], use_threads=False).aggregate([("node", "list")])
 
 
 def _close_and_not_met(left: np.ndarray, right: np.ndarray, radius: int, layout: list, own: int) -> np.ndarray:
