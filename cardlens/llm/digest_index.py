@@ -5,9 +5,13 @@ anti-joined to it by a sort-merge join and appended. Only the new digests are sh
 buckets however large it has grown. Everything here is a built-in Spark function.
 """
 
+import atexit
 import json
+from contextlib import suppress
 from hashlib import sha256
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +49,14 @@ class DigestIndex:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "DigestIndex":
         """An empty index in scratch space, for a corpus that is deduplicated only once."""
-        return cls(spark, new_path(spark, "digests"))
+        index = cls(spark, new_path(spark, "digests"))
+
+        @atexit.register
+        def drop_own_entry() -> None:
+            with suppress(Py4JError, PySparkException, ConnectionError):
+                spark.sql(f"DROP TABLE IF EXISTS {index.table}")
+
+        return index
 
     def entries(self) -> DataFrame:
         """The stored rows, as they are now."""
