@@ -175,6 +175,7 @@ def compact_tables(options: argparse.Namespace) -> None:
     for revised in monitors.revised_tables(warehouse):
         revised.compact()
     for table in warehouse.tables():
+        table.register()
         table.finish_swap()
         sinks.compact(table)
         for path in table.superseded_paths():

@@ -5,8 +5,9 @@ A delivery is one file, or a folder whose subfolders ``from_line=<n>`` each hold
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,6 +21,7 @@ from cardlens.sources.scratch import materialize
 LINES_PER_PART = 100_000
 
 _PART = "from_line"
+_IN_ANOTHER_BATCH = -1
 
 
 class CheckedLines(NamedTuple):
@@ -31,7 +33,7 @@ class CheckedLines(NamedTuple):
     """``source_file``, ``reason`` and the ``line`` as delivered."""
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
     """The lines of all files under ``source``, from ``spark.read`` or ``spark.readStream``.
 
     Large files are split across tasks, so only a delivery's first split can hold its header.
@@ -58,22 +60,20 @@ def check_lines(lines: DataFrame) -> CheckedLines:
     deliveries are read a second time. One verdict per delivery is collected, as Spark's list of the files is.
     """
     record, line = F.col("record"), F.col("line")
-    place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
     parsed = materialize(
-        lines.withColumns({"place": place, "record": csv_lines.parse_line(line)}).select(
+        lines.withColumns({"place": _place(), "record": csv_lines.parse_line(line)}).select(
             "source_file",
             "place",
             F.when(~csv_lines.is_loadable(record), line).alias("line"),
             *csv_lines.staging_columns(record),
         )
     )
-    right_width = line.isNull() | csv_lines.is_valid_header(line)
-    verdicts = parsed.groupBy("source_file").agg(F.when(F.min_by(right_width, "place"), F.min("place"))).collect()
-    headers = literal_rows(lines.sparkSession, verdicts, "source_file string, header_place bigint").dropna()
+    places = _header_places(parsed)
+    headers = literal_rows(lines.sparkSession, places.items(), "source_file string, header_place bigint").dropna()
     body = lookup(parsed, headers, "source_file").where(~F.col("place").eqNullSafe(F.col("header_place")))
 
     failed = body.where(line.isNotNull()).select("source_file", csv_lines.rejection_reason(line).alias("reason"), line)
-    refused = lines.where(F.col("source_file").isin([name for name, header_place in verdicts if header_place is None]))
+    refused = lines.where(F.col("source_file").isin([name for name in places if places[name] is None]))
     return CheckedLines(
         loaded=body.where(line.isNull()).select(*STAGING.names, "source_file"),
         rejected=failed.union(refused.select("source_file", F.lit("bad_header"), line)),
@@ -107,6 +107,29 @@ def archived_file_id(source_file: Column | str) -> Column:
     return F.regexp_extract(source_file, r"/delivery=(-?[0-9]+)$", 1).cast("bigint")
 
 
+def _place() -> Column:
+    return F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+
+
+def _header_places(lines: DataFrame) -> dict[str, int | None]:
+    """For each delivery, the ``place`` of its header if that is valid. A ``line`` that is null is one that loads.
+
+    A stream may get the parts of a delivery in different batches. Their header is then read from the first part.
+    """
+
+    def first_lines(rows: DataFrame) -> list[Row]:
+        is_valid = F.col("line").isNull() | csv_lines.is_valid_header(F.col("line"))
+        return rows.groupBy("source_file").agg(F.min("place"), F.min_by(is_valid, "place")).collect()
+
+    spark, found = lines.sparkSession, first_lines(lines)
+    places = {name: place if is_valid else None for name, place, is_valid in found}
+    first_parts = [f"{unquote(name)}/{_PART}=1" for name, place, _ in found if place is None]
+    if delivered := [path for path in first_parts if files.exists(spark, path)]:
+        elsewhere = first_lines(read_lines(spark.read, delivered).withColumn("place", _place()))
+        places |= {name: _IN_ANOTHER_BATCH for name, _, is_valid in elsewhere if is_valid}
+    return places
+
+
 def _on_one_line(text: Column) -> Column:
     """Keep a record that holds line breaks one line, and keep it malformed by a stray quote in front."""
     escaped = F.concat(F.lit('\\"'), F.regexp_replace(text, r"[\r\n]", r"\\n"))

@@ -159,7 +159,11 @@ class Table:
 
     def register(self) -> None:
         """List the stored table in the catalog, or bring its entry up to date."""
-        self._update_catalog(self.version(), self._catalog_comment())
+        version = self.version()
+        if version.waits_for:
+            # The wait is over. From now on this version must outlive the folder of the one it waited for.
+            replace(version, waits_for=None).mark_complete(self.spark)
+        self._update_catalog(version, self._catalog_comment())
 
     def unregister(self) -> None:
         """Remove the catalog entry, if there is one. The table is external, so its files stay."""
@@ -272,11 +276,12 @@ class Warehouse:
         *others, (last, decisive) = ((self.table(name), version) for name, version in drafts.items())
         for table, version in others:
             table.publish(replace(version, waits_for=decisive.path.removeprefix(f"{self.location}/")))
-        if others:
+        try:
             last.unregister()
-        decisive.mark_complete(self.spark)
-        for name in drafts:
-            self.table(name).register()
+            decisive.mark_complete(self.spark)
+        finally:
+            for table in filter(Table.exists, map(self.table, drafts)):
+                table.register()
 
     def tables(self) -> list[Table]:
         """All tables stored at the location."""

@@ -24,7 +24,7 @@ def watch_staging(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV files that land under ``folder``. A file must be complete when it appears."""
+    """The lines of the CSV files that land under ``folder``. A delivery must be complete when it appears."""
     return read_lines(_reader(spark, files_per_batch), folder)
 
 

@@ -1,10 +1,12 @@
 """Stopping a job at a chosen step, as a crash would."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 
+from cardlens.sources import files
 from cardlens.sources.warehouse import Table
 
 
@@ -21,3 +23,18 @@ def stopped_before(method: str, table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, method, stopping)
         yield
+
+
+@contextmanager
+def stopped_before_writing(pattern: str) -> Iterator[None]:
+    """Stop the job in this block just as it is about to write a small file whose path has ``pattern`` in it."""
+    original = files.write_text
+
+    def stopping(spark, path, text):
+        if re.search(pattern, path):
+            raise InterruptedError
+        original(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stopping)
+        yield

@@ -25,7 +25,7 @@ from cardlens.sources.folder import read_staging, read_star
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.comparing import assert_matches_statement, plan_of, watching_writes
-from tests.interrupting import stopped_before
+from tests.interrupting import stopped_before, stopped_before_writing
 from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of
 
 AS_OF = date(2020, 6, 30)
@@ -85,10 +85,12 @@ def test_a_refresh_that_fails_after_the_dimensions_leaves_the_star_intact(spark,
 
 def test_a_refresh_that_stops_while_switching_leaves_the_earlier_star_to_every_reader(spark, six_rows, warehouse):
     refresh_star(staging_of(spark, {"first_name": "Earlier"}), warehouse)
-    for last_step in (DATE_TABLE, CUSTOMER_TABLE):
-        with stopped_before("publish", last_step):
-            refresh_star(six_rows, warehouse)
-        assert sizes_by_reader(warehouse) == [[1, 1, 1, 1]] * 3
+    with stopped_before("publish", DATE_TABLE):
+        refresh_star(six_rows, warehouse)
+    assert sizes_by_reader(warehouse) == [[1, 1, 1, 1]] * 3
+    with stopped_before_writing(f"{FACT_TABLE}/v[0-9]+/_layouts"):
+        refresh_star(six_rows, warehouse)
+    assert sizes_by_reader(warehouse) == [[1, 1, 1, 1]] * 3
     refresh_star(six_rows, warehouse)
     assert sizes_by_reader(warehouse) == [[4, 3, 5, 5]] * 3
 

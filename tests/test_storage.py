@@ -52,6 +52,11 @@ def test_a_draft_that_was_overtaken_is_refused(spark, warehouse):
     assert table.read().count() == spark.table(table.name).count() == 2
 
 
+def test_tables_that_were_published_together_then_stand_on_their_own(spark, warehouse):
+    warehouse.publish({name: warehouse.table(name).draft(spark.range(2)) for name in ("first", "last")})
+    assert [table.version().waits_for for table in warehouse.tables()] == [None, None]
+
+
 def test_a_swap_that_stopped_is_never_read_half_done_and_can_be_finished(spark, tmp_path):
     table = Warehouse(spark, "swapping", str(tmp_path / "a warehouse")).table("numbers")
     table.replace(spark.range(6, numPartitions=3))

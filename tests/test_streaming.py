@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from cardlens.plans.imports import REJECTED_LINES_TABLE, import_deliveries
 from cardlens.plans.refresh import REJECTED_ROWS_TABLE
 from cardlens.quality.star import require_sound_keys
-from cardlens.schema import DATE_TABLE, FACT_TABLE, STAGING_TABLE
+from cardlens.schema import ARCHIVE_TABLE, DATE_TABLE, FACT_TABLE, STAGING_TABLE
+from cardlens.sources.deliveries import restore_files
 from cardlens.sources.warehouse import Table
 from cardlens.star.model import Star
 from cardlens.streaming import deduplication, loading, monitors, sinks
 from cardlens.streaming.inputs import replay_staging, watch_deliveries, watch_staging
 from cardlens.streaming.queries import stream_hourly_kpis
-from tests.tables import HEADER, column_of, csv_line, rows_of, sorted_rows, staging_of, star_of
+from tests.tables import HEADER, archive_lines, column_of, csv_line, rows_of, sorted_rows, staging_of, star_of, table_of
 
 
 @pytest.fixture
@@ -64,6 +65,14 @@ def test_each_file_is_imported_once(spark, warehouse, tmp_path, run):
         assert sorted(path.rsplit("/")[-1] for path in sources) == ["copy.csv", "first.csv"]
 
 
+def test_the_parts_of_a_delivery_may_fall_into_different_batches(spark, warehouse, tmp_path, run):
+    delivered = {1: [HEADER, *[csv_line()] * 3], 2: [f"{HEADER},extra", *[csv_line()] * 3]}
+    archive = table_of(spark, ARCHIVE_TABLE, archive_lines(delivered))
+    source = restore_files(archive, str(tmp_path / "an inbox"), lines_per_part=3)
+    run(lambda: loading.import_deliveries(watch_deliveries(spark, source, files_per_batch=1), warehouse))
+    assert [warehouse.table(name).read().count() for name in (STAGING_TABLE, REJECTED_LINES_TABLE)] == [3, 4]
+
+
 def test_stream_and_batch_imports_share_their_tables(spark, warehouse, tmp_path, run):
     (tmp_path / "one.csv").write_text("\n".join([HEADER, csv_line(), ","]))
     tables = [warehouse.table(name) for name in (STAGING_TABLE, REJECTED_LINES_TABLE)]
