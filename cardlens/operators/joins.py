@@ -10,9 +10,11 @@ from cardlens.functions.row_rules import any_null
 from cardlens.sources.scratch import materialize
 
 # A key is hot if its rows exceed this share of an average shuffle partition. So a join over n partitions has
-# fewer than n / HOT_SHARE hot keys, and their salts add up to less than twice that, whatever the tables hold.
+# fewer than n / HOT_SHARE hot keys, whatever the tables hold.
 HOT_SHARE = 0.5
 
+# Salts land in partitions at random. Only if there are many for each such share do they come out even.
+_SALTS_PER_SHARE = 16
 _SAMPLED_SHARE = 0.01
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -40,9 +42,10 @@ class HotKeys:
             return None
         else:
             counts = self.source.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        allowed = counts.select(F.sum("_rows")).scalar() * (HOT_SHARE / shuffle_partitions(self.source))
-        salts = counts.select(*keys, F.ceil(F.col("_rows") / allowed).cast("int").alias("_salts"))
-        hot = materialize(salts.where(F.col("_salts") > 1))
+        partitions = int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        allowed = counts.select(F.sum("_rows")).scalar() * (HOT_SHARE / partitions)
+        salts = counts.select(*keys, F.ceil(_SALTS_PER_SHARE * F.col("_rows") / allowed).cast("int").alias("_salts"))
+        hot = materialize(salts.where(F.col("_salts") > _SALTS_PER_SHARE))
         return None if hot.isEmpty() else hot
 
 
@@ -68,7 +71,7 @@ def lookup(
 
     salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they can be spread without copies.
-    one_salt = F.pmod(hot.spread_by, F.when(any_null(keys), shuffle_partitions(rows)).otherwise(salts)).cast("int")
+    one_salt = F.pmod(hot.spread_by, F.when(any_null(keys), _ANY_NUMBER_OF_PARTITIONS).otherwise(salts)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return with_salt(rows, one_salt).join(with_salt(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
@@ -90,11 +93,6 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Over how many partitions a shuffle of ``rows`` is dealt."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fence(rows: DataFrame) -> DataFrame:
     """The same partitions, with no row moved, but the planner no longer knows how they came about.
 

@@ -119,7 +119,7 @@ def test_every_hot_key_is_split_and_no_other(spark, configure):
     key = F.when(F.col("id") % 4 > 0, F.floor(F.col("id") / 4) % 150).otherwise(-F.col("id") - 1)
     hot = HotKeys(spark.range(2_000_000).select(key.alias("key"))).among("key")
     assert sorted(column_of(hot, "key")) == list(range(150))
-    assert sum(column_of(hot, "_salts")) < 4 * 400
+    assert all(32 < salts < 128 for salts in column_of(hot, "_salts"))
 
 
 def test_large_but_even_keys_are_not_salted(spark, configure):
@@ -128,8 +128,8 @@ def test_large_but_even_keys_are_not_salted(spark, configure):
 
 
 def test_hot_keys_come_from_stored_counts_without_a_sample(spark):
-    counts = literal_rows(spark, [("a", 900), ("b", 60), ("c", 40)], "key string, n bigint")
-    assert rows_of(HotKeys(counts, counted_in="n").among("key")) == [("a", 8)]
+    counts = literal_rows(spark, [("a", 810), ("b", 120), ("c", 70)], "key string, n bigint")
+    assert sorted_rows(HotKeys(counts, counted_in="n").among("key")) == [("a", 182), ("b", 27)]
 
 
 def test_filters_reach_the_scan_below_a_salted_lookup(spark, configure):

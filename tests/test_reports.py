@@ -90,7 +90,8 @@ def test_a_cohort_is_followed_across_years_and_idle_months(spark):
     ]
 
 
-def test_a_report_reads_only_its_columns_and_totals_facts_before_joining(spark, sample_dir):
+def test_a_report_reads_only_its_columns_and_totals_facts_before_a_shuffled_join(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(queries.fraud_by_hour(spark, sample_dir))
     assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == [
         "date_id:bigint,hour:tinyint",
@@ -99,5 +100,11 @@ def test_a_report_reads_only_its_columns_and_totals_facts_before_joining(spark,
     assert plan.index("Join") < plan.index("HashAggregate(keys=[date_id")
 
 
+def test_a_report_on_a_small_time_dimension_shuffles_only_its_own_groups(spark, sample_dir):
+    plan = plan_of(queries.fraud_by_hour(spark, sample_dir))
+    assert re.findall(r"ReadSchema: struct<date_id:bigint,(\w+):tinyint>", plan) == ["is_fraud", "hour"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["hour"]
+
+
 def test_a_top_list_needs_no_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(queries.top_customers(spark, sample_dir))
