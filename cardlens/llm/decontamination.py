@@ -108,8 +108,9 @@ def _scan(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
         F.sequence(F.lit(0), F.size("words"), F.lit(_SEGMENT_WORDS)),
         lambda skipped: F.slice("words", skipped + 1, _SEGMENT_WORDS + window - 1),
     )
-    n_words = F.size("words").cast("long").alias("n_words")
-    segmented = split.select("key", n_words, F.posexplode(segments).alias("segment_no", "segment"))
+    # Counted in the same step as the segments are made, all words would be copied into the row of each.
+    counted = split.withColumn("n_words", F.size("words").cast("long"))
+    segmented = counted.select("key", "n_words", F.posexplode(segments).alias("segment_no", "segment"))
     # Start 0 has no word. It carries a document without hits into the result.
     starts = F.sequence(F.lit(0), F.least(F.size("segment"), F.lit(_SEGMENT_WORDS)))
     places = segmented.withColumn("start", F.explode(starts))
