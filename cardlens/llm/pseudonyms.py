@@ -23,6 +23,21 @@ Permutation = Callable[[Column, Column], Column]
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Countries whose IBAN ends with a full group of four, by the groups after the check digits. Only that number tells
+# the last group from a word in capitals after it, such as a currency.
+IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
+_IBAN_FORMS = (
+    *(rf"(?:{countries})\d\d{_IBAN_GROUP}{{{groups}}}" for groups, countries in IBAN_GROUPS.items()),
+    rf"[A-Z][A-Z]\d\d{_IBAN_GROUP}{{2,7}} ?[A-Z0-9]{{1,4}}",
+)
 # Ways to write a date. The first one that fits and gives a real day counts.
 DATE_FORMATS = (
     (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
@@ -155,7 +170,7 @@ def _ip_address(value: Column, permutation: Permutation) -> Column:
 
 
 def _email(value: Column, permutation: Permutation) -> Column:
-    """Letters stay letters of the same case and digits stay digits. The top-level domain is kept."""
+    """Letters become letters of the same case, and digits digits. Accented letters and the top-level domain stay."""
     sign = r"[A-Za-z0-9](?=.*\.)"
     codes = F.transform(_parts(value, sign), lambda character: F.ascii(character))
     zero, upper, lower = map(ord, "0Aa")
@@ -195,9 +210,11 @@ class Format(NamedTuple):
 
 
 FORMATS = {
-    "email": Format(r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?", _iban),
-    "card": Format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "email": Format(
+        rf"[{_LATIN}\d][{_LATIN}\d_.%+-]{{0,63}}+@(?:[{_LATIN}\d-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email
+    ),
+    "iban": Format("|".join(_IBAN_FORMS), _iban),
+    "card": Format(r"[1-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": Format(r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     "ip_address": Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     "date": Format("|".join(dict(DATE_FORMATS)), _date),
@@ -212,7 +229,7 @@ FORMATS = {
 # A value is no part of a longer word or dotted number, but the time of a timestamp may follow it. The look-ahead
 # passes over ordinary words at once, instead of trying every format on them.
 _CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?=[A-Za-z]*+(?:[\d(_%+@-]|\.\w)|{_MONTH} )(?<!\d\.)"
+    rf"(?<![A-Za-z0-9])(?=[{_LATIN}]{{0,64}}+(?:[\d(_%+@-]|\.\w)|{_MONTH} )(?<!\d\.)"
     rf"(?:{'|'.join(form.pattern for form in FORMATS.values())})"
     r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 )

@@ -14,12 +14,12 @@ from tests.comparing import plan_of
 from tests.llm.corpus import by_id, docs_of
 
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "9792020000000001"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "NO9386011117947"],
     "ssn": ["078-05-1120", "667-01-0001", "899-99-9999"],
     "phone": ["+1 (974) 555-3436", "974-555-3436", "(974) 555-3436", "+19745553436", "+44 20 7946 0958"],
     "ip_address": ["192.0.2.17", "255.255.255.255"],
-    "email": ["Ann.Lee+9@mail2.example.com", "ann.lee+9@mail2.example.com", "bo@example.org"],
+    "email": ["Ann.Lee+9@mail2.example.com", "ann.lee+9@mail2.example.com", "bo@example.org", "garcía@bücher.example"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "February 29, 1984", "29 February 1984", "1900/01/01"],
 }
 LOOK_ALIKES = [
@@ -101,6 +101,15 @@ def test_values_side_by_side_and_in_timestamps_are_each_replaced(spark, pseudony
     assert texts_of(spark, [" ".join(row) + "T10:00:00", "29/02/1984"]) == [expected, f"{day:%d/%m/%Y}"]
 
 
+def test_an_account_is_replaced_whatever_follows_it(spark, pseudonyms):
+    cases = [(iban, tail) for iban in VALUES["iban"] for tail in (" EUR", " BANK", " 100")]
+    assert texts_of(spark, map("".join, cases)) == [pseudonyms[iban] + tail for iban, tail in cases]
+
+
+def test_no_part_of_an_accented_address_stays_readable(pseudonyms):
+    assert not re.search("garc|cher", pseudonyms["garcía@bücher.example"])
+
+
 def test_the_sample_corpus_makes_an_exact_round_trip_without_python_or_a_shuffle(spark, sample_dir):
     hidden = queries.pseudonymised_texts(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(hidden))
