@@ -25,7 +25,7 @@ class DigestIndex:
     """The texts seen so far, each as its SHA-256 ``digest`` and the ``keep_id`` of the document that holds it.
 
     The index in the folder ``path`` is opened, or created with ``buckets`` buckets, by default one per shuffle
-    partition. Choose enough for the size it will reach, as the number stays fixed. One job may add at a time.
+    partition. Only a copy can have another number. One job may add at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -89,6 +89,16 @@ class DigestIndex:
         kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id"))
         return judged.select("key.doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "key")
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """The same entries as an index in another folder, by default with as many ``buckets``.
+
+        Every delivery adds a file to each bucket, and the copy has just one. An index that has outgrown its buckets
+        gets more this way. This one is left as it is, and a copy that stopped can be made again.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy.unseen(self.entries()).write.insertInto(copy.table)
+        return copy
+
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to ``index``, and return those that it keeps, with all their columns. A repeated row stays once."""

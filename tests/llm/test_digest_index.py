@@ -52,6 +52,19 @@ def test_the_index_is_sorted_in_buckets_and_joined_without_being_shuffled(spark,
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_copy_has_one_file_per_bucket_and_knows_every_text(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 50):
+        index.add(delivery(spark, {number: str(number) for number in range(first, first + 50)}))
+    for _ in range(2):
+        copy = index.copy_to(str(tmp_path / "copy"), buckets)
+        assert sorted(copy.entries().collect()) == sorted(index.entries().collect())
+        assert len(copy.entries().inputFiles()) == (buckets or 2)
+    verdicts = sorted_rows(copy.add(delivery(spark, {100: "7", 101: "new"})), *VERDICT)
+    assert verdicts == [(100, 7, 1, False), (101, 101, 1, True)]
+
+
 def test_a_text_that_a_third_of_the_rows_share_is_spread_over_tasks(spark, configure):
     settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "12"}
     configure({f"spark.sql.{name}": value for name, value in settings.items()})
