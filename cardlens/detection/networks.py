@@ -22,13 +22,14 @@ def cardholder_identities(staging: DataFrame) -> DataFrame:
     ``identity_id`` is the identity's smallest card. A card never seen with a complete customer stands alone.
     """
     seen = materialize(staging.where(all_present("cc_num")).select("cc_num", *CUSTOMER_KEY).distinct())
-    links = with_component(respell(seen, CUSTOMER_KEY), "cc_num", CUSTOMER_KEY)
+    links = with_component(materialize(respell(seen, CUSTOMER_KEY)), "cc_num", CUSTOMER_KEY)
     identities = links.groupBy("component").agg(
         F.min("cc_num").alias("identity_id"),
         F.count_distinct("cc_num").alias("cards"),
         F.count_distinct(*CUSTOMER_KEY).alias("customer_keys"),
     )
-    return lookup(links.select("cc_num", "component").distinct(), identities, "component").drop("component")
+    cards = links.select("cc_num", "component").distinct()
+    return lookup(cards, identities, "component", hot=HotKeys(links, "cc_num")).drop("component")
 
 
 def fraud_rings(star: Star) -> DataFrame:
@@ -49,8 +50,8 @@ def fraud_rings(star: Star) -> DataFrame:
         F.sum("frauds").alias("ring_frauds"),
         money_sum("fraud_loss").alias("ring_loss"),
     )
-    victims = linked.select("customer_id", "component").distinct()
-    return lookup(victims, rings.where(F.col("ring_customers") >= 2), "component").drop("component")
+    victims, cases = linked.select("customer_id", "component").distinct(), rings.where(F.col("ring_customers") >= 2)
+    return lookup(victims, cases, "component", hot=HotKeys(linked, "customer_id")).drop("component")
 
 
 def merchant_risk(facts: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:

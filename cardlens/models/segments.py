@@ -24,7 +24,8 @@ def customer_profiles(star: Star, min_txns: int = 10) -> DataFrame:
     spellings = star.merchants.select("category").where(all_present("category")).distinct()
     categories = number_rows(merge_spellings(spellings, ["category"]), "category_no", ["category"])
     numbers = materialize(ids_by_spelling(spellings, categories, ["category"], "category_no"))
-    facts = lookup(star.facts_with(merchant=["category"]).where(all_present("customer_id")), numbers, "category")
+    merchants = materialize(lookup(star.merchants, numbers, "category").select("merchant_id", "category_no"))
+    facts = lookup(star.facts.where(all_present("customer_id")), merchants, "merchant_id", hot=star.hot_keys)
 
     # A customer's map has at most one entry per category.
     counted = (

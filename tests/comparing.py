@@ -43,9 +43,16 @@ def assert_plan_scales(rows: DataFrame) -> None:
         assert step not in plan, plan
     if "Window" in plan and "SinglePartition" in plan:
         state = rows.sparkSession._jsparkSession.sessionState()
-        for source in _global_window_inputs(rows._jdf.queryExecution().analyzed()):
-            size = state.executePlan(source, rows._jdf.queryExecution().mode()).toRdd().count()
-            assert size <= MAX_ROWS_IN_ONE_WINDOW, f"{size} rows in one window\n{plan}"
+        for window in _steps(rows._jdf.queryExecution().analyzed(), "Window"):
+            if window.partitionSpec().isEmpty():
+                size = state.executePlan(window.child(), rows._jdf.queryExecution().mode()).toRdd().count()
+                assert size <= MAX_ROWS_IN_ONE_WINDOW, f"{size} rows in one window\n{plan}"
+
+
+def assert_samples_only_scans(rows: DataFrame) -> None:
+    """No join, aggregate or window runs just so that a sample can be drawn from its result."""
+    for sample in _steps(rows._jdf.queryExecution().analyzed(), "Sample"):
+        assert not list(_steps(sample, "Join", "Aggregate", "Deduplicate", "Window")), sample.toString()
 
 
 @contextmanager
@@ -62,12 +69,12 @@ def watching_writes(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
         yield
 
 
-def _global_window_inputs(step) -> Iterator:
-    if step.nodeName() == "Window" and step.partitionSpec().isEmpty():
-        yield step.child()
+def _steps(step, *kinds: str) -> Iterator:
+    if step.nodeName() in kinds:
+        yield step
     children = step.children()
     for number in range(children.size()):
-        yield from _global_window_inputs(children.apply(number))
+        yield from _steps(children.apply(number), *kinds)
 
 
 def _order(row: tuple) -> list:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardlens.detection import queries as detection
+from cardlens.models.segments import customer_profiles
 from cardlens.plans import queries as plans
 from cardlens.reports import queries as reports
 from cardlens.schema import ARCHIVE_TABLE, STAGING_TABLE, STAR_SCHEMAS
@@ -14,7 +15,7 @@ from cardlens.session import run_together
 from cardlens.sources.folder import read_star
 from cardlens.sources.scratch import materialize
 from cardlens.star import queries as star
-from tests.comparing import assert_plan_scales, plan_of, watching_writes
+from tests.comparing import assert_plan_scales, assert_samples_only_scans, plan_of, watching_writes
 from tests.test_statements import check
 
 LOADS = [
@@ -35,6 +36,7 @@ ANALYSES = [
     detection.double_charges,
     detection.fraud_episodes,
     detection.compromised_merchants,
+    detection.cardholder_identities,
     detection.fraud_rings,
     detection.merchant_risk_propagation,
 ]
@@ -57,6 +59,14 @@ def test_salting_changes_no_result(spark, awkward_dir, nothing_is_small, queries
     run_together(spark, [partial(check, spark, query, awkward_dir) for query in queries])
 
 
+def test_finding_hot_keys_repeats_no_shuffle(spark, empty_dir, nothing_is_small):
+    jobs = [partial(query, spark, empty_dir) for query in (detection.cardholder_identities, detection.fraud_rings)]
+    with watching_writes(assert_samples_only_scans):
+        run_together(spark, [*jobs, partial(customer_profiles, read_star(spark, empty_dir))])
+        with pytest.raises(AssertionError, match="Sample"):
+            materialize(spark.range(9).distinct().sample(0.5))
+
+
 def test_narrowing_by_a_small_delivery_changes_no_result(spark, large_sample_dir, tmp_path, configure):
     for name in [*STAR_SCHEMAS, ARCHIVE_TABLE]:
         shutil.copyfile(f"{large_sample_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
