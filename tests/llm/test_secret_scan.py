@@ -65,18 +65,24 @@ def test_gradients_are_those_of_the_conditional_likelihood():
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("😀é API_Key' : 'abcd.efgh'", [("assign", 15, 24)]),
-        ("token=short token=password=x", [("assign", 18, 28)]),
+        ("😀é API_Key' : 'abcd.efgh'", [("assign", 3, 24)]),
+        ("token=short token=password=x", [("assign", 12, 28)]),
         ("toKen=abcdefgh ſecret=abcdefgh token\t=abcdefgh", []),
         ("xAKIA0123456789ABc AKIA0123456789A", [("access", 1, 17)]),
         (f"z{HEX[:32]}z {HEX[:31]} {HEX.upper()}", [("hex", 1, 33)]),
-        (f"secret={HEX}", [("assign", 7, 47), ("hex", 7, 47)]),
+        (f"secret={HEX}", [("assign", 0, 47), ("hex", 7, 47)]),
     ],
 )
 def test_patterns_match_leftmost_in_code_points_and_drop_short_matches(text, spans):
     assert pattern_spans(pa.array([text])) == [spans]
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long_enough():
+    text = 'password = "1234567" db_PASSWD: "12345678"'
+    (spans,) = pattern_spans(pa.array([text]))
+    assert [(kind, text[start:end]) for kind, start, end in spans] == [("assign", 'PASSWD: "12345678')]
+
+
 def test_the_tagger_finds_secrets_that_no_pattern_does(spark, tagger):
     planted = [
         ("use {} to push", "ghp_" + "aB3dE5gH7jK9" * 3),
@@ -105,6 +111,6 @@ def test_the_tagger_leaves_look_alikes_and_the_sample_corpus_alone(spark, sample
 def test_the_report_orders_spans_and_digests_only_pattern_matches(spark, tmp_path):
     text = f"my password is hunter42 and token={HEX}"
     docs_of(spark, [text, prose(500, 1)]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:34:74,hex:34:74"
+    base = "assign:28:74,hex:34:74"
     expected = (0, 1, 0, 1, sha256(base.encode()).hexdigest(), f"tagged:15:23,{base}")
     assert min(queries.secret_spans(spark, str(tmp_path)).collect()) == expected
