@@ -32,6 +32,19 @@ def merge_spellings(rows: DataFrame, text: Sequence[str], *aggregates: Column, e
     return fence(rows).withColumns(keys).groupBy(*exact, *keys).agg(*shown, *aggregates).drop(*keys)
 
 
+def distinct_texts(rows: DataFrame, text: str, per: str) -> DataFrame:
+    """One row for each non-null ``text``, in some spelling, and each of the few non-null values of ``per``.
+
+    Two texts of printable ASCII are the same only if they differ in just case and trailing spaces, so hashing
+    unites them. Only the other spellings are sorted under the collation, and kept unless an ASCII text matches.
+    """
+    is_plain = F.col(text).rlike(r"\A[ -~]*\z")
+    plain = rows.where(is_plain).select(per, F.lower(F.rtrim(text)).alias(text)).distinct()
+    others = materialize(merge_spellings(rows.where(~is_plain).select(per, text).distinct(), [text], exact=[per]))
+    rivals = plain.where(F.col(per).isin([row[per] for row in others.select(per).distinct().collect()]))
+    return plain.unionByName(unmatched(others, rivals, [text, per]))
+
+
 def respell(rows: DataFrame, text: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Give equal texts one spelling, so that later steps can compare bytes.
 

@@ -60,8 +60,8 @@ class StarDraft:
         first widened if staging needs more room.
         """
         spark = self.warehouse.spark
-        for name in (CUSTOMER_TABLE, MERCHANT_TABLE, FACT_TABLE):
-            self.warehouse.table(name).make_room(staging.withColumnRenamed("merchant", "merchant_name"))
+        under_star_names = staging.withColumnRenamed("merchant", "merchant_name")
+        self.warehouse.make_room((CUSTOMER_TABLE, MERCHANT_TABLE, FACT_TABLE), under_star_names)
 
         def add_party(party: Dimension, condensed: DataFrame) -> DataFrame:
             members = self.add(party.table, _with_ids(party.merge(condensed), party.id_name)).read(spark)

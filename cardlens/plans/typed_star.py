@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
-from cardlens.functions.row_rules import has_too_long_text, typed_star_rules
+from cardlens.functions.row_rules import all_present, has_too_long_text, typed_star_rules
 from cardlens.operators.joins import union_all
-from cardlens.operators.spelling import merge_spellings
+from cardlens.operators.spelling import distinct_texts
 from cardlens.plans.refresh import PER_KEY, Grain, refresh_star
 from cardlens.schema import COLUMN_DEFAULTS, STAR_SCHEMAS, TEXT_LIMITS
 from cardlens.session import run_together
@@ -67,20 +67,29 @@ def describe_star(warehouse: Warehouse) -> DataFrame:
 
 
 def count_distinct_values(warehouse: Warehouse) -> DataFrame:
-    """``distinct_values`` of each stored column that has any, with all spellings of a text counting as one."""
+    """``distinct_values`` of each stored column that has any, with all spellings of a text counting as one.
 
-    def values(name: str, stored: DataFrame) -> DataFrame:
-        def cell(field: StructField) -> Column:
-            value, nothing = F.col(field.name).cast("string"), F.lit("")
-            text, other = (value, nothing) if isinstance(field.dataType, StringType) else (nothing, value)
-            return F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), other.alias("other"))
-
-        return stored.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(cell, stored.schema))))
-
-    column = ["table_name", "column_name"]
-    spellings = union_all(values(*table) for table in _as_listed(warehouse).items()).dropna().distinct()
-    merged = merge_spellings(spellings, ["text"], exact=[*column, "other"])
-    return merged.groupBy(column).agg(F.count("*").alias("distinct_values"))
+    Values are hashed in their own type, which keeps ids, amounts and times away from the slow text collation.
+    """
+    tables = _as_listed(warehouse)
+    columns = [(name, field) for name, stored in tables.items() for field in stored.schema]
+
+    def row_per_value(kind: DataType) -> DataFrame:
+        cells = union_all(
+            tables[name].select(F.lit(number).alias("column_no"), F.col(field.name).alias("value"))
+            for number, (name, field) in enumerate(columns)
+            if field.dataType == kind
+        ).where(all_present("value"))
+        values = distinct_texts(cells, "value", "column_no") if isinstance(kind, StringType) else cells.distinct()
+        return values.select("column_no")
+
+    kinds = dict.fromkeys(field.dataType for _, field in columns)
+    counts = union_all(map(row_per_value, kinds)).groupBy("column_no").agg(F.count("*").alias("distinct_values"))
+    return counts.select(
+        F.get(F.lit([name for name, _ in columns]), "column_no").alias("table_name"),
+        F.get(F.lit([field.name for _, field in columns]), "column_no").alias("column_name"),
+        "distinct_values",
+    )
 
 
 def _as_listed(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -49,8 +49,8 @@ class Columns:
             {name: value for name, value in self.defaults.items() if name in schema.names},
         )
 
-    def widened_for(self, rows: DataFrame) -> "Columns":
-        """These columns, with just those limits and integer types raised that values of ``rows`` exceed."""
+    def room_needed(self, rows: DataFrame) -> list[Column]:
+        """Aggregates of ``rows``, named as these columns: the longest limited text, or whether an integer overflows."""
         shared = [column for column in self.schema if column.name in rows.columns]
         texts = [column.name for column in shared if column.name in self.limits]
         numbers = [
@@ -58,12 +58,17 @@ class Columns:
             for column in shared
             if isinstance(column.dataType, IntegralType) and column.dataType != rows.schema[column.name].dataType
         ]
-        if not texts and not numbers:
-            return self
-        found = rows.agg(
+        return [
             *(F.max(F.length(F.rtrim(name))).alias(name) for name in texts),
             *((F.count(rows[c.name].try_cast(c.dataType)) < F.count(c.name)).alias(c.name) for c in numbers),
-        ).first()
-        fields = [rows.schema[old.name] if old in numbers and found[old.name] else old for old in self.schema]
-        raised = {name: max(self.limits[name], found[name] or 0) for name in texts}
-        return replace(self, schema=StructType(fields).toNullable(), limits={**self.limits, **raised})
+        ]
+
+    def widened_for(self, schema: StructType, needed: Mapping[str, int | bool | None]) -> "Columns":
+        """These columns, with just those limits and integer types raised that rows of ``schema`` exceed.
+
+        ``needed`` holds the values of ``room_needed`` for those rows.
+        """
+        overflowing = {name for name, found in needed.items() if found and name not in self.limits}
+        fields = [schema[old.name] if old.name in overflowing else old for old in self.schema]
+        limits = {name: max(limit, needed.get(name) or 0) for name, limit in self.limits.items()}
+        return replace(self, schema=StructType(fields).toNullable(), limits=limits)

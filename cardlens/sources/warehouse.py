@@ -73,9 +73,7 @@ class Table:
 
     def make_room(self, rows: DataFrame) -> None:
         """Widen just those columns, if any, that the values of the same name in ``rows`` do not fit."""
-        if (version := self._current()) and (wider := version.columns.widened_for(rows)) != version.columns:
-            log.warning("Widening %s to (%s)", self.name, wider.definition())
-            self.publish(replace(version, columns=wider))
+        _make_room([self], rows)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add ``rows`` by column name, creating the table if it is absent. Returns how many were added."""
@@ -242,6 +240,21 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
 
 
+def _make_room(tables: Iterable[Table], rows: DataFrame) -> None:
+    bounded = [
+        (table, version, F.struct(*aggregates))
+        for table in tables
+        if (version := table._current()) and (aggregates := version.columns.room_needed(rows))
+    ]
+    if not bounded:
+        return
+    found = rows.agg(*(aggregates for _, _, aggregates in bounded)).first()
+    for (table, version, _), needed in zip(bounded, found, strict=True):
+        if (wider := version.columns.widened_for(rows.schema, needed.asDict())) != version.columns:
+            log.warning("Widening %s to (%s)", table.name, wider.definition())
+            table.publish(replace(version, columns=wider))
+
+
 class Warehouse:
     """A catalog namespace, created if absent, whose tables lie in the folders under ``location``."""
 
@@ -267,6 +280,10 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.namespace}.{_checked_name(name)}", f"{self.location}/{name}")
 
+    def make_room(self, names: Iterable[str], rows: DataFrame) -> None:
+        """``Table.make_room`` for several tables, in one pass over ``rows``."""
+        _make_room(map(self.table, names), rows)
+
     def publish(self, drafts: Mapping[str, Version]) -> None:
         """Switch several tables, by name, to their drafted versions, all at the moment that the last is published.
 

@@ -2,11 +2,14 @@
 
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from cardlens.operators import spelling
 from cardlens.plans import end_to_end, merge, repair, sql, typed_star
 from cardlens.plans.batch_load import BatchLoad
 from cardlens.plans.publish import (
@@ -19,9 +22,10 @@ from cardlens.plans.publish import (
 from cardlens.plans.refresh import PER_VERSION, REJECTED_ROWS_TABLE, refresh_star
 from cardlens.quality.star import BrokenStarError, require_sound_keys
 from cardlens.reports import sql as reports_sql
-from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, STAR_SCHEMAS
+from cardlens.schema import CUSTOMER_TABLE, DATE_TABLE, FACT_TABLE, MERCHANT_TABLE, STAR_SCHEMAS
 from cardlens.sources import files
 from cardlens.sources.folder import read_staging, read_star
+from cardlens.sources.literals import literal_rows
 from cardlens.sources.warehouse import Warehouse
 from cardlens.star.model import Star
 from tests.comparing import assert_matches_statement, plan_of, watching_writes
@@ -251,3 +255,47 @@ def test_a_strict_load_quarantines_what_does_not_fit_and_can_be_repeated(spark,
         assert list(typed_star.load_declared_star(staging, warehouse).values()) == [1, 1, 1, 1]
     reasons = column_of(warehouse.table(REJECTED_ROWS_TABLE).read(), "reasons")
     assert sorted(reasons) == [["bad_label"], ["no_customer_key"], ["too_long"]]
+
+
+def test_counting_values_sorts_neither_numbers_nor_plain_texts_under_the_collation(spark, warehouse, monkeypatch):
+    merge_spellings, sorted_sizes = spelling.merge_spellings, []
+
+    def counting_rows(rows, *arguments, **options):
+        sorted_sizes.append(rows.count())
+        return merge_spellings(rows, *arguments, **options)
+
+    monkeypatch.setattr(spelling, "merge_spellings", counting_rows)
+    typed_star.create_star_schema(warehouse)
+    spark.sql(
+        f"INSERT INTO {warehouse.table(FACT_TABLE).name} (transaction_id, date_id, amount, trans_num) VALUES "
+        "(1, 1, 1.01, 'É1'), (2, 1, 1.02, 'e1 '), (3, 2, 1.01, 'e2'), (4, 2, NULL, 'e2'), (5, 3, 0, NULL)"
+    )
+    counts = {"transaction_id": 5, "date_id": 3, "amount": 3, "trans_num": 2, "is_fraud": 1}
+    found = typed_star.count_distinct_values(warehouse).collect()
+    assert sorted(found) == sorted((FACT_TABLE, name, count) for name, count in counts.items())
+    assert sorted_sizes == [1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_distinct_texts_agree_with_the_collation(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    plain = list(map("".join, product(["", *map(chr, range(32, 127))], repeat=2)))
+    # These odd spellings, some with control characters, are made up for the test.
+    odd = ["É ", "e\u0301", "ß", "Ａ１", "a\x01", "a \x01", "a\n", "a\t", "a\xa0", "\x7f", "商店", "商店 ", "éèê"]
+    cells = [(group, text) for group, texts in enumerate([plain + odd, odd, ["A", "a "]]) for text in texts]
+    rows = literal_rows(spark, cells, "part int, text string")
+    expected = spelling.merge_spellings(rows, ["text"], exact=["part"]).groupBy("part").count()
+    assert sorted_rows(spelling.distinct_texts(rows, "text", "part").groupBy("part").count()) == sorted_rows(expected)
+
+
+def test_several_tables_are_widened_in_one_pass_over_the_rows(spark, warehouse):
+    passes = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: passes.add(1) is None, "boolean").asNondeterministic()
+    values = ("repeat('j', 120) AS job", "'F  ' AS gender", "repeat('c', 81) AS category", "128 AS is_fraud")
+    names = (CUSTOMER_TABLE, MERCHANT_TABLE, FACT_TABLE)
+    typed_star.create_star_schema(warehouse)
+    warehouse.make_room(names, spark.range(0, 1, 1, 1).where(counted()).selectExpr(*values))
+    customers, merchants, facts = (warehouse.table(name).version().columns for name in names)
+    assert (customers.limits["job"], customers.limits["gender"], merchants.limits["category"]) == (120, 1, 81)
+    assert facts.schema["is_fraud"].dataType.simpleString() == "int"
+    assert passes.value == 1
